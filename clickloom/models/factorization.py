@@ -1,0 +1,103 @@
+"""A factorization machine on counted text features, fitted by full-batch gradient descent.
+
+``score = bias + w·x + Σ_(i<j) (V_i·V_j) x_i x_j``. Each feature's vector holds its weight and then its factors.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from clickloom.functions.literals import quoted
+from clickloom.plans.blockwise import KEYS, Blocks, LocalVectors, Merge, RandomStart, Report, Vectors, sum_by
+from clickloom.plans.fitting import fit_tasks
+
+_KEYED = f"transform(features, feature -> xxhash64(feature)) AS {KEYS}"
+
+
+class _Pass(NamedTuple):
+    """A block's scores, and for each distinct (row, feature) cell the derivative of the score by its vector."""
+
+    scores: np.ndarray
+    rows: np.ndarray
+    keys: np.ndarray
+    slopes: np.ndarray
+
+
+def _forward(block: pa.Table, vectors: LocalVectors, start: RandomStart, bias: float) -> _Pass:
+    lists = block[KEYS].combine_chunks()
+    keys, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    owners = np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
+    cells, counts = np.unique(owners * len(keys) + places, return_counts=True)
+    rows, places = np.divmod(cells, max(len(keys), 1))
+    terms = vectors.take(keys, start)[places] * counts[:, None]
+    sums = np.zeros((len(block), terms.shape[1]))
+    filled, filled_sums = sum_by(rows, terms)
+    sums[filled] = filled_sums
+    slopes = sums[rows] - terms
+    slopes[:, 0] = 1
+    pairs = np.bincount(rows, np.einsum("ij,ij->i", slopes[:, 1:], terms[:, 1:]), len(block)) / 2
+    return _Pass(bias + sums[:, 0] + pairs, rows, keys[places], slopes * counts[:, None])
+
+
+def _gradient(start: RandomStart, bias: float, block: pa.Table, vectors: LocalVectors) -> Report:
+    found = _forward(block, vectors, start, bias)
+    errors = found.scores - block["label"].to_numpy()
+    keys, amounts = sum_by(found.keys, 2 * errors[found.rows, None] * found.slopes)
+    return Report(keys, amounts, np.array([2 * errors.sum(), errors @ errors]))
+
+
+@dataclass(frozen=True)
+class FactorizationMachine:
+    """Rows list their ``features`` as an array of texts, in which a repeat counts again."""
+
+    vectors: Vectors
+    start: RandomStart
+    bias: float
+    train_errors: tuple[float, ...]
+
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        key: str,
+        factors: int = 10,
+        steps: int = 50,
+        rate: float = 0.01,
+        penalty: float = 0.001,
+        deviation: float = 0.01,
+        seed: int = 42,
+    ) -> FactorizationMachine:
+        """Descend on ``mean squared error + penalty × (Σw² + ΣV²)``. ``train_errors`` holds the error before each step."""
+        size = examples.count()
+        if not size:
+            raise ValueError("there are no rows to fit")
+        start = RandomStart((0.0, *[deviation] * factors), seed)
+        merge = Merge(lambda values, sums: values - rate * (sums / size + 2 * penalty * values), factors + 1, start)
+        rows = examples.selectExpr(quoted(key), "label", _KEYED)
+        bias, errors = 0.0, []
+        with Blocks(rows, [key], size, multiple_of=fit_tasks(examples.sparkSession, size)) as blocks:
+            vectors = Vectors.for_training([blocks], merge, totals=2)
+            for _ in range(steps):
+                vectors, (slope, squares) = vectors.step(blocks, partial(_gradient, start, bias), merge)
+                bias -= rate * float(slope) / size
+                errors.append(float(squares) / size)
+        return cls(vectors, start, bias, tuple(errors))
+
+    def score(self, df: DataFrame, key: str) -> DataFrame:
+        """Replace ``features`` by ``score``."""
+        start, bias = self.start, self.bias
+        kept = [field for field in df.schema if field.name != "features"]
+        names = [field.name for field in kept]
+
+        def scored(block: pa.Table, vectors: LocalVectors) -> pa.Table:
+            return block.select(names).append_column("score", pa.array(_forward(block, vectors, start, bias).scores.round(12)))
+
+        schema = StructType([*kept, StructField("score", DoubleType())])
+        return self.vectors.map_rows(df.selectExpr(*map(quoted, names), _KEYED), [key], scored, schema)

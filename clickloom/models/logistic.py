@@ -1,0 +1,99 @@
+"""Logistic regression on sparse features: by mini-batch descent on indicators, and to convergence on word counts."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from clickloom.functions.arrow import to_lists, to_matrix
+from clickloom.functions.literals import doubles
+from clickloom.functions.values import sigmoid
+from clickloom.functions.vectors import total
+from clickloom.plans.blockwise import BLOCK, TOTALS_SCHEMA, Blocks
+
+_SIDE_BY_SIDE_BLOCKS = 8
+
+
+def descend_on_indicators(
+    examples: DataFrame, key: str, width: int, epochs: int = 30, rate: float = 0.01, batch_size: int = 32
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Yield the weights, with the intercept last, and the mean train loss of every epoch.
+
+    Examples have a ``label`` and equally many ``positions`` below ``width``. In an epoch each block descends through
+    its own mini-batches, and the results are averaged. That is like descending with larger batches, so the rate
+    grows with the number of blocks, up to a factor of eight.
+    """
+    size = examples.count()
+    if not size:
+        raise ValueError("there are no rows to fit")
+    weights = np.zeros(width + 1)
+    with Blocks(examples.select(key, "label", "positions"), [key], size, multiple_of=_SIDE_BY_SIDE_BLOCKS) as blocks:
+        for epoch in range(epochs):
+            task = partial(_descend_block, weights, rate * _SIDE_BY_SIDE_BLOCKS, batch_size, epoch)
+            means = blocks.total(blocks.map(task, TOTALS_SCHEMA), width + 2) / size
+            weights = means[:-1]
+            yield weights, float(means[-1])
+
+
+def _descend_block(weights: np.ndarray, rate: float, batch_size: int, epoch: int, block: pa.Table) -> pa.Table:
+    weights, loss = weights.copy(), 0.0
+    order = np.random.default_rng([epoch, block[BLOCK][0].as_py()]).permutation(len(block))
+    positions = np.insert(to_matrix(block["positions"], -1), 0, len(weights) - 1, axis=1)[order]
+    labels = block["label"].to_numpy()[order]
+    for first in range(0, len(block), batch_size):
+        rows = slice(first, first + batch_size)
+        logits = weights[positions[rows]].sum(axis=1)
+        soft = np.logaddexp(0, logits)
+        loss += (soft - labels[rows] * logits).sum()
+        np.subtract.at(weights, positions[rows], (rate / len(logits) * (np.exp(logits - soft) - labels[rows]))[:, None])
+    return pa.table({"totals": to_lists(np.append(weights * len(block), loss)[None])})
+
+
+def score_indicators(df: DataFrame, weights: Sequence[np.ndarray], fields: int) -> DataFrame:
+    """One row per input row and weight vector, with its place as ``model_no`` and the probability as ``prediction``."""
+    logit = total(["element_at(_weights, -1)", *(f"_weights[positions[{field}]]" for field in range(fields))])
+    rows = df.selectExpr("*", f"posexplode({doubles(weights)}) AS (model_no, _weights)")
+    return rows.selectExpr("*", f"{sigmoid(logit)} AS prediction").drop("_weights")
+
+
+def with_count_vectors(df: DataFrame, key: str, counts: DataFrame, width: int) -> DataFrame:
+    """Add ``features``, a sparse Spark ML vector of the row's ``(key, term_index, n)`` counts, empty if it has none."""
+    cells = counts.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("term_index", "n"))).alias("_cells"))
+    stored = (
+        f"struct(0 AS type, {max(width, 1)} AS size, coalesce(_cells.term_index, array()) AS indices, "
+        "coalesce(_cells.n, array()) AS values)"
+    )
+    # Parsing its stored form is the only built-in way to make a sparse vector without leaving the JVM.
+    parsed = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), StructType([StructField("vector", VectorUDT())]))
+    return df.join(cells, key, "left").withColumn("features", parsed["vector"]).drop("_cells")
+
+
+@dataclass(frozen=True)
+class CountClassifier:
+    """Logistic regression with an intercept on sparse ``features``."""
+
+    model: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame, loss_weight: float = 1000.0) -> CountClassifier:
+        """Minimise ``½Σw² + loss_weight × summed log loss``."""
+        penalty = 1 / (loss_weight * max(examples.count(), 1))
+        solver = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=1000)
+        label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+        return cls(solver.fit(examples.select(label, "features")))
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1 and the ``prediction``."""
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        scored = self.model.transform(df).select(*df.columns, probability)
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))

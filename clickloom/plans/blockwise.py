@@ -1,0 +1,302 @@
+"""Passes over a table with a model that holds one vector per key, however many keys there are.
+
+Rows are dealt at random into blocks of bounded size, so a hot key never makes a large block. A task sees one block
+and the vectors of its keys, and reports once per distinct key. Two strategies bring vectors and blocks together:
+
+* :class:`BroadcastVectors`, while everything that a pass reports stays under a checked size;
+* :class:`JoinedVectors` beyond it. The vectors stay a table: a join serves each block only the ones it uses, and a
+  grouped sum merges the reports. No process ever holds them all.
+
+Both give the same numbers.
+"""
+
+from __future__ import annotations
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickloom.functions.arrow import to_lists, to_matrix
+from clickloom.functions.values import key_hash
+from clickloom.functions.vectors import vector_sum
+from clickloom.plans.storage import ScratchTable, ship_package
+from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, most_tasks
+from clickloom.sources.tables import small_table
+
+BLOCK = "_block"
+KEYS = "_keys"
+BLOCK_ROWS = 32_768
+VECTORS_SCHEMA = "key BIGINT, vector ARRAY<FLOAT>"
+TOTALS_SCHEMA = "totals ARRAY<DOUBLE>"
+
+
+@dataclass(frozen=True)
+class RandomStart:
+    """Normal starting values that follow from the key alone, so every task agrees on them without a table."""
+
+    deviations: tuple[float, ...]
+    seed: int
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        # Keys are hashes already; random odd multipliers derive a separate draw from them for each position.
+        factors = np.random.default_rng(self.seed).integers(2**64, size=(2, len(self.deviations)), dtype=np.uint64)
+        draws = (keys.astype(np.uint64)[:, None, None] * (factors | np.uint64(1))) >> np.uint64(41)
+        radius, angle = ((draws.astype(np.float32) + 0.5) / 2**23).transpose(1, 0, 2)
+        return np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle) * np.float32(self.deviations)
+
+
+@dataclass(frozen=True)
+class LocalVectors:
+    """The vectors that one task can see, by rising key."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table | pa.RecordBatch, width: int) -> LocalVectors:
+        keys = table["key"].to_numpy()
+        order = np.argsort(keys)
+        return cls(keys[order], to_matrix(table["vector"], width)[order])
+
+    def take(self, keys: np.ndarray, start: RandomStart | None = None) -> np.ndarray:
+        """A copy of the vectors of ``keys``. An unknown key gets its starting values, or zeros without ``start``."""
+        places = np.searchsorted(self.keys, keys)
+        known = places < len(self.keys)
+        known[known] = self.keys[places[known]] == keys[known]
+        values = np.zeros((len(keys), self.values.shape[1]), np.float32)
+        values[known] = self.values[places[known]]
+        if start is not None:
+            values[~known] = start(keys[~known])
+        return values
+
+
+class Report(NamedTuple):
+    """What a block contributes to a step: a row of ``amounts`` per distinct key, and ``totals`` for the whole model."""
+
+    keys: np.ndarray
+    amounts: np.ndarray
+    totals: np.ndarray
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How a step changes the vectors: ``apply(vectors, summed amounts)``, with ``width`` amounts per key."""
+
+    apply: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    width: int
+    start: RandomStart
+
+
+def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places in rising order, and the sum of the rows of ``amounts`` at each."""
+    order = np.argsort(places)
+    places = places[order]
+    first = np.ones(len(places), bool)
+    first[1:] = places[1:] != places[:-1]
+    return places[first], np.add.reduceat(amounts[order], np.flatnonzero(first))
+
+
+class Blocks:
+    """``size`` rows dealt into blocks and ordered within them, both by a hash of the row key.
+
+    A block that is lost with its executor comes back identical. Inside a ``with`` statement the blocks are cached.
+    """
+
+    def __init__(
+        self, df: DataFrame, row_key: Sequence[str], size: int, block_rows: int = BLOCK_ROWS, multiple_of: int = 1
+    ):
+        ship_package(df.sparkSession)
+        self.size = size
+        self.count = multiple_of * max(1, math.ceil(size / (block_rows * multiple_of)))
+        self._tasks = min(self.count, most_tasks(df.sparkSession))
+        block = F.expr(f"CAST(pmod({key_hash(row_key, 'block')}, {self.count}) AS INT)")
+        dealt = self.alongside(df.withColumn(BLOCK, block))
+        self.rows = dealt.sortWithinPartitions(BLOCK, F.expr(key_hash(row_key, "order")))
+
+    def __enter__(self) -> Blocks:
+        self.rows.persist()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.rows.unpersist()
+
+    def alongside(self, df: DataFrame) -> DataFrame:
+        """Rows with a block number, each in the partition of its block."""
+        return df.repartitionById(self._tasks, BLOCK)
+
+    def map(self, task: Callable[[pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
+        return self.rows.groupBy(BLOCK).applyInArrow(lambda block: task(block), schema)
+
+    def total(self, results: DataFrame, length: int) -> np.ndarray:
+        """The sum of one ``totals`` array per block. Spark adds them up unless they are few and short."""
+        if self.count * length * 8 <= EXCHANGE_BYTES.of(results.sparkSession):
+            return to_matrix(results.toArrow()["totals"], length).sum(axis=0)
+        sums = results.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
+        return np.bincount(sums["pos"].to_numpy(), sums["total"].to_numpy(), length)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The distinct keys of each block, from the array column ``_keys``."""
+        return self.rows.select(BLOCK, F.explode(KEYS).alias("key")).distinct()
+
+
+class Vectors(ABC):
+    """One vector of ``width`` numbers per 64-bit key."""
+
+    width: int
+
+    @staticmethod
+    def for_training(blocks: Sequence[Blocks], merge: Merge, totals: int, table: DataFrame | None = None) -> Vectors:
+        """Vectors for steps over ``blocks`` that report that many ``totals``, starting from a table or from nothing."""
+        spark, width = blocks[0].rows.sparkSession, len(merge.start.deviations)
+        table = small_table(spark, [], VECTORS_SCHEMA) if table is None else table
+        room = EXCHANGE_BYTES.of(spark) - sum(part.count for part in blocks) * 4 * totals
+        if room > 0 and sum(part.requests.count() for part in blocks) * (8 + 4 * merge.width) <= room:
+            return BroadcastVectors(spark, LocalVectors.from_arrow(table.toArrow(), width))
+        return JoinedVectors(table, width)
+
+    @staticmethod
+    def of(table: DataFrame, width: int) -> Vectors:
+        """Vectors from a ``(key, vector)`` table."""
+        if table.count() * (8 + 4 * width) <= BROADCAST_BYTES.of(table.sparkSession):
+            return BroadcastVectors(table.sparkSession, LocalVectors.from_arrow(table.toArrow(), width))
+        return JoinedVectors(table, width)
+
+    @abstractmethod
+    def table(self) -> DataFrame:
+        """The vectors as ``(key, vector)``."""
+
+    @abstractmethod
+    def map_blocks(
+        self, blocks: Blocks, task: Callable[[pa.Table, LocalVectors], pa.Table], schema: str | StructType
+    ) -> DataFrame:
+        """Run ``task`` on every block with the vectors of its keys."""
+
+    @abstractmethod
+    def map_rows(
+        self,
+        df: DataFrame,
+        row_key: Sequence[str],
+        task: Callable[[pa.Table, LocalVectors], pa.Table],
+        schema: str | StructType,
+    ) -> DataFrame:
+        """Like :meth:`map_blocks`, for a task that treats each row on its own."""
+
+    @abstractmethod
+    def step(
+        self, blocks: Blocks, task: Callable[[pa.Table, LocalVectors], Report], merge: Merge
+    ) -> tuple[Vectors, np.ndarray]:
+        """Sum the reports of all blocks. Returns the vectors that take the place of these, and the summed totals."""
+
+
+class BroadcastVectors(Vectors):
+    def __init__(self, spark: SparkSession, local: LocalVectors):
+        self.width = local.values.shape[1]
+        self._spark = spark
+        self._local = local
+        self._broadcast = spark.sparkContext.broadcast(local)
+
+    def table(self):
+        columns = pa.table({"key": self._local.keys, "vector": to_lists(self._local.values)})
+        return self._spark.createDataFrame(columns, VECTORS_SCHEMA)
+
+    def map_blocks(self, blocks, task, schema):
+        vectors = self._broadcast
+        return blocks.map(lambda block: task(block, vectors.value), schema)
+
+    def map_rows(self, df, row_key, task, schema):
+        ship_package(self._spark)
+        vectors = self._broadcast
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from task(pa.Table.from_batches([batch]), vectors.value).to_batches()
+
+        return df.mapInArrow(run, schema)
+
+    def step(self, blocks, task, merge):
+        def packed(block: pa.Table, vectors: LocalVectors) -> pa.Table:
+            keys, amounts, totals = task(block, vectors)
+            parts = {"keys": keys, "amounts": np.asarray(amounts, np.float32), "totals": np.asarray(totals, np.float32)}
+            return pa.table({"block": block[BLOCK][:1], **{name: [part.tobytes()] for name, part in parts.items()}})
+
+        reports = self.map_blocks(blocks, packed, "block INT, keys BINARY, amounts BINARY, totals BINARY").toArrow()
+        in_order = np.argsort(reports["block"].to_numpy())
+
+        def unpacked(name: str, dtype: type) -> list[np.ndarray]:
+            return [np.frombuffer(reports[name][row].as_buffer(), dtype) for row in in_order]
+
+        # Keys that no block reports take part with amounts of zero.
+        keys = np.concatenate([self._local.keys, *unpacked("keys", np.int64)])
+        amounts = np.concatenate([np.zeros(len(self._local.keys) * merge.width), *unpacked("amounts", np.float32)])
+        keys, sums = sum_by(keys, amounts.reshape(-1, merge.width))
+        values = merge.apply(self._local.take(keys, merge.start), sums).astype(np.float32)
+        first, *others = unpacked("totals", np.float32)
+        totals = first.astype(np.float64)
+        for other in others:
+            totals += other
+        return BroadcastVectors(self._spark, LocalVectors(keys, values)), totals
+
+
+class JoinedVectors(Vectors):
+    def __init__(self, table: DataFrame, width: int, scratch: ScratchTable | None = None):
+        self.width = width
+        self._table = table
+        self._scratch = scratch
+
+    def table(self):
+        return self._table
+
+    def map_blocks(self, blocks, task, schema):
+        width = self.width
+        served = blocks.requests.join(self._table, "key").select(F.col(BLOCK).alias(BLOCK), "key", "vector")
+        pairs = blocks.rows.groupBy(BLOCK).cogroup(blocks.alongside(served).groupBy(BLOCK))
+        return pairs.applyInArrow(lambda block, own: task(block, LocalVectors.from_arrow(own, width)), schema)
+
+    def map_rows(self, df, row_key, task, schema):
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        return self.map_blocks(Blocks(df, row_key, df.count(), multiple_of=cores), task, schema)
+
+    def step(self, blocks, task, merge):
+        width = self.width
+
+        def as_rows(block: pa.Table, vectors: LocalVectors) -> pa.Table:
+            # The totals are cut into numbered rows, so the one grouped sum spreads them over the cluster too.
+            keys, amounts, totals = task(block, vectors)
+            pieces = np.pad(totals, (0, -len(totals) % merge.width)).reshape(-1, merge.width)
+            return pa.table(
+                {
+                    "n_totals": np.repeat(np.int64([0, len(totals)]), [len(keys), len(pieces)]),
+                    "key": np.concatenate([keys, np.arange(len(pieces))]),
+                    "amounts": to_lists(np.concatenate([amounts, pieces], dtype=np.float32)),
+                }
+            )
+
+        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known = LocalVectors.from_arrow(batch.filter(batch["vector"].is_valid()), width)
+                values = known.take(batch["key"].to_numpy(), merge.start)
+                values = merge.apply(values, to_matrix(batch["sums"], merge.width)).astype(np.float32)
+                yield pa.record_batch({"key": batch["key"], "vector": to_lists(values)})
+
+        reports = self.map_blocks(blocks, as_rows, "n_totals BIGINT, key BIGINT, amounts ARRAY<FLOAT>")
+        summed = reports.groupBy("n_totals", "key").agg(F.expr(f"{vector_sum('amounts', merge.width)} AS sums"))
+        sums = ScratchTable(summed, "sums")
+        pieces = sums.rows.where("n_totals > 0").toArrow().sort_by("key")
+        totals = to_matrix(pieces["sums"], merge.width).ravel()[: pieces["n_totals"][0].as_py()]
+        pairs = self._table.join(sums.rows.where("n_totals = 0"), "key", "full")
+        pairs = pairs.selectExpr("key", "vector", f"coalesce(sums, array_repeat(0D, {merge.width})) AS sums")
+        table = ScratchTable(pairs.mapInArrow(merged, VECTORS_SCHEMA), "vectors")
+        sums.drop()
+        if self._scratch:
+            self._scratch.drop()
+        return JoinedVectors(table.rows, width, table), totals
