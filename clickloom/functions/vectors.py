@@ -1,6 +1,7 @@
 """Arithmetic on array columns.
 
-Sums over a known width are written out term by term, which Spark compiles; lambdas would be interpreted.
+Short sums are written out term by term, which Spark compiles. Anything longer loops in a lambda, because the JVM
+would interpret an oversized generated method, which is slower still.
 """
 
 from __future__ import annotations
@@ -9,8 +10,7 @@ from collections.abc import Iterable
 
 from clickloom.functions.literals import array
 
-# Beyond this width, generated code grows too large and a lambda is the faster form.
-_UNROLLED_WIDTH = 128
+_UNROLLED_WIDTH = 24
 
 
 def total(terms: Iterable[str]) -> str:
@@ -22,6 +22,11 @@ def total(terms: Iterable[str]) -> str:
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
 
 
+def per_dimension(width: int, value: str) -> str:
+    """The vector whose entry at ``dim`` is ``value``, an expression in ``dim``."""
+    return f"transform(sequence(0, {width - 1}), dim -> {value})"
+
+
 def dot(left: str, right: str, width: int) -> str:
     """The dot product of the first ``width`` values."""
     if width > _UNROLLED_WIDTH:

@@ -16,7 +16,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickloom.functions.literals import quoted
 from clickloom.plans.blockwise import KEYS, Blocks, LocalVectors, Merge, RandomStart, Report, Vectors, sum_by
-from clickloom.plans.fitting import fit_tasks
 
 _KEYED = f"transform(features, feature -> xxhash64(feature)) AS {KEYS}"
 
@@ -82,7 +81,7 @@ class FactorizationMachine:
         merge = Merge(lambda values, sums: values - rate * (sums / size + 2 * penalty * values), factors + 1, start)
         rows = examples.selectExpr(quoted(key), "label", _KEYED)
         bias, errors = 0.0, []
-        with Blocks(rows, [key], size, multiple_of=fit_tasks(examples.sparkSession, size)) as blocks:
+        with Blocks(rows, [key], size) as blocks:
             vectors = Vectors.for_training([blocks], merge, totals=2)
             for _ in range(steps):
                 vectors, (slope, squares) = vectors.step(blocks, partial(_gradient, start, bias), merge)

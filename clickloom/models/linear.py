@@ -1,35 +1,38 @@
 """Linear classifiers on dense features: gradient descent for logistic and hinge loss, and naive Bayes.
 
-Examples have a ``label`` and an array of ``features``. Everything here runs in the JVM.
+Examples have a ``label`` and an array of ``features``.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.literals import array, doubles
-from clickloom.functions.values import key_hash, sigmoid, uniform
-from clickloom.functions.vectors import dot, vector_sum
-from clickloom.models.tuning import Trial
-from clickloom.plans.storage import Location, cached
+from clickloom.functions.arrow import to_lists, to_matrix
+from clickloom.functions.vectors import vector_sum
+from clickloom.models.tuning import DenseModel, Trial
+from clickloom.plans.blockwise import BLOCK, TOTALS_SCHEMA, Blocks
+from clickloom.plans.storage import Location
 from clickloom.sources.output import new_version, require_latest
 
 # The derivative of each loss by the margin w·x, for labels 0 and 1.
 _SLOPES = {
-    "logistic": f"{sigmoid('margin')} - label",
-    "hinge": "IF((2 * label - 1) * margin < 1, 1D - 2 * label, 0D)",
+    "logistic": lambda margin, label: np.exp(-np.logaddexp(0, -margin)) - label,
+    "hinge": lambda margin, label: np.where((2 * label - 1) * margin < 1, 1.0 - 2 * label, 0.0),
 }
 
 
 @dataclass(frozen=True)
-class LinearClassifier:
+class LinearClassifier(DenseModel):
     """Predicts the class with the highest ``weights[class]·features + intercepts[class]``, ties to the lowest."""
 
     weights: np.ndarray
@@ -40,29 +43,18 @@ class LinearClassifier:
         """Class 1 where ``weights·features`` is positive, else class 0."""
         return cls(np.stack([np.zeros_like(weights), weights]), np.zeros(2))
 
-    @classmethod
-    def predict_each(cls, models: Sequence[LinearClassifier], df: DataFrame) -> DataFrame:
-        classes, width = models[0].weights.shape
-        tables = doubles([np.column_stack([model.weights, model.intercepts]) for model in models])
-        scores = array(f"{dot(f'_table[{c}]', 'features', width)} + _table[{c}][{width}]" for c in range(classes))
-        return (
-            df.selectExpr("*", f"posexplode({tables}) AS (model_no, _table)")
-            .selectExpr("*", f"{scores} AS _scores")
-            .selectExpr("*", "CAST(array_position(_scores, array_max(_scores)) - 1 AS INT) AS prediction")
-            .drop("_table", "_scores")
-        )
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        return self.predict_each([self], df).drop("model_no")
+    def predict_matrix(self, features: np.ndarray) -> np.ndarray:
+        return np.argmax([features @ weights + shift for weights, shift in zip(self.weights, self.intercepts)], axis=0)
 
     def save(self, folder: Location) -> None:
-        with new_version(folder, {"weights": self.weights.tolist(), "intercepts": self.intercepts.tolist()}):
-            pass
+        content = {"weights": self.weights.tolist(), "intercepts": self.intercepts.tolist()}
+        with new_version(folder, {}) as target:
+            (target / "model.json").create(json.dumps(content).encode())
 
     @classmethod
     def load(cls, folder: Location) -> LinearClassifier:
-        note = require_latest(folder).note
-        return cls(np.array(note["weights"]), np.array(note["intercepts"]))
+        content = json.loads((require_latest(folder).folder / "model.json").read())
+        return cls(np.array(content["weights"]), np.array(content["intercepts"]))
 
 
 class Descent(NamedTuple):
@@ -78,24 +70,27 @@ def descend(
 ) -> Iterator[np.ndarray]:
     """Yield the weights of all descents, one row each, after every step. They start at zero and have no intercept.
 
-    One aggregation per step advances all descents together.
+    One pass over the examples per step advances all descents together, as two matrix products per block.
     """
     if loss not in _SLOPES:
         raise ValueError(f"unknown loss {loss!r}; choose from {list(_SLOPES)}")
     step_sizes, penalties, fractions = np.array(descents, dtype=float).T
     weights = np.zeros((len(descents), width))
-    with cached(examples.select(key, "label", "features")) as stored:
+    with Blocks(examples.select(key, "label", "features"), [key], examples.count()) as blocks:
         for step in range(1, steps + 1):
-            rows = stored.selectExpr("*", f"posexplode({doubles(weights)}) AS (descent, weights)")
-            if fractions.min() < 1:
-                rows = rows.where(f"{uniform(key_hash([key], f'batch {step}'))} < {doubles(fractions)}[descent]")
-            rows = rows.selectExpr("descent", "label", "features", f"{dot('weights', 'features', width)} AS margin")
-            rows = rows.selectExpr("descent", "features", f"{_SLOPES[loss]} AS slope")
-            sums = rows.groupBy("descent").agg(F.count("*"), F.expr(f"{vector_sum('features', width, 'slope')} AS g"))
-            for place, count, total in sums.collect():
-                gradient = np.array(total) / count + penalties[place] * weights[place]
-                weights[place] -= step_sizes[place] / np.sqrt(step) * gradient
-            yield weights.copy()
+            results = blocks.map(partial(_gradient_sums, loss, weights, fractions, step), TOTALS_SCHEMA)
+            counts, sums = np.hsplit(blocks.total(results, len(descents) * (1 + width)).reshape(-1, 1 + width), [1])
+            gradients = sums / np.maximum(counts, 1) + penalties[:, None] * weights
+            weights = weights - step_sizes[:, None] / np.sqrt(step) * gradients
+            yield weights
+
+
+def _gradient_sums(loss: str, weights: np.ndarray, fractions: np.ndarray, step: int, block: pa.Table) -> pa.Table:
+    """For each descent, the number of rows that it draws from the block, followed by their summed gradient."""
+    features = to_matrix(block["features"], weights.shape[1])
+    drawn = np.random.default_rng([step, block[BLOCK][0].as_py()]).random((len(block), 1)) < fractions
+    slopes = _SLOPES[loss](features @ weights.T, block["label"].to_numpy()[:, None]) * drawn
+    return pa.table({"totals": to_lists(np.column_stack([drawn.sum(axis=0), slopes.T @ features]).reshape(1, -1))})
 
 
 def fit_descents(examples: DataFrame, key: str, width: int, loss: str, trials: Sequence[Mapping]) -> list[Trial]:

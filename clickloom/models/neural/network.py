@@ -99,10 +99,10 @@ class Network:
         return (outputs - labels) * (outputs - labels)
 
     def outputs(self, block: pa.Table, vectors: LocalVectors, layers: np.ndarray) -> Tensor:
-        """Each row's logit or amount, in double precision so that it does not depend on the rows around it."""
+        """Each row's logit or amount, computed in the precision of ``layers``."""
         keys, places, filled, values = self._unpack(block)
-        table, weights = vectors.take(keys).astype(np.float64), self.unflatten(layers.astype(np.float64))
-        outputs = np.empty(len(places))
+        table, values = vectors.take(keys).astype(layers.dtype), values.astype(layers.dtype)
+        weights, outputs = self.unflatten(layers), np.empty(len(places))
         for first in range(0, len(places), _SCORING_BATCH):
             rows = slice(first, first + _SCORING_BATCH)
             batch = self._batch(table.take(places[rows], axis=0), filled[rows], values[rows])
@@ -110,7 +110,8 @@ class Network:
         return Tensor(outputs)
 
     def predictions(self, block: pa.Table, vectors: LocalVectors, layers: np.ndarray) -> np.ndarray:
-        outputs = self.outputs(block, vectors, layers)
+        """Scores in double precision and rounded, so that equal rows score the same in any mini-batch."""
+        outputs = self.outputs(block, vectors, layers.astype(np.float64))
         return (sigmoid(outputs) if self.architecture.task == "binary" else outputs).value.round(12)
 
     def gradients(

@@ -119,8 +119,10 @@ class Tensor:
 
 
 def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A matrix product. Where it is an outer product, broadcasting is much faster than ``matmul``."""
-    return left * right if left.shape[-1] == 1 else left @ right
+    """A matrix product. ``matmul`` is slow where that is an outer product."""
+    if left.shape[-1] > 1:
+        return left @ right
+    return left.dot(right) if left.ndim == right.ndim == 2 else np.einsum("...ij,...jk->...ik", left, right)
 
 
 def _sum(values: np.ndarray, axis: int) -> np.ndarray:

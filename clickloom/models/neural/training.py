@@ -38,7 +38,7 @@ from clickloom.plans.blockwise import (
     Report,
     Vectors,
 )
-from clickloom.plans.storage import Location, materialize
+from clickloom.plans.storage import Location, materialize, spread
 from clickloom.sources.output import latest
 
 # By default an epoch merges after about this many blocks, but not more often than this.
@@ -170,7 +170,7 @@ class Trainer:
     def scores(self, model: ClickModel, split: str | None = None) -> DataFrame:
         """``(key..., split, label, score)`` for all examples, or for those of one split."""
         rows = self.encoded if split is None else self.encoded.where(self.encoded["split"] == split)
-        return model.score_encoded(rows, self.key)
+        return model.score_encoded(spread(rows), self.key)
 
     def _recipe(self, architecture: Architecture) -> str:
         """Everything that a resumed run must share with the stopped one. Only the number of epochs may differ."""

@@ -18,10 +18,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.arrow import to_lists, to_matrix
-from clickloom.models.tuning import Trial
+from clickloom.models.tuning import DenseModel, Trial
 from clickloom.plans.fitting import laid_out, side_by_side
-from clickloom.plans.storage import Location, materialize, scratch, ship_package
+from clickloom.plans.storage import Location, materialize, scratch
 from clickloom.sources.output import new_version, require_latest
 
 _SEED = 42
@@ -33,36 +32,22 @@ _SAVED_NODES = (
 
 
 @dataclass(frozen=True)
-class Tree:
+class Tree(DenseModel):
     """A node table, in the order of its ids, read down to ``depth``. Rows at or below a threshold go left."""
 
     nodes: pa.Table
     depth: int
 
-    @classmethod
-    def predict_each(cls, models: Sequence[Tree], df: DataFrame) -> DataFrame:
-        ship_package(df.sparkSession)
-        trees = df.sparkSession.sparkContext.broadcast([(model.nodes, model.depth) for model in models])
-
-        @F.arrow_udf("ARRAY<DOUBLE>")
-        def predictions(features: pa.Array) -> pa.Array:
-            values, rows = to_matrix(features, -1), np.arange(len(features))
-            columns = []
-            for nodes, depth in trees.value:
-                feature, threshold, left, right, prediction = (
-                    nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
-                )
-                at = np.zeros(len(rows), np.int32)
-                for _ in range(depth):
-                    child = np.where(values[rows, feature[at]] <= threshold[at], left[at], right[at])
-                    at = np.where(feature[at] < 0, at, child)
-                columns.append(prediction[at])
-            return to_lists(np.column_stack(columns))
-
-        return df.select("*", F.posexplode(predictions("features")).alias("model_no", "prediction"))
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        return self.predict_each([self], df).drop("model_no")
+    def predict_matrix(self, features: np.ndarray) -> np.ndarray:
+        feature, threshold, left, right, prediction = (
+            self.nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
+        )
+        rows, at = np.arange(len(features)), np.zeros(len(features), np.int32)
+        for _ in range(self.depth):
+            rows = rows[feature[at[rows]] >= 0]
+            nodes = at[rows]
+            at[rows] = np.where(features[rows, feature[nodes]] <= threshold[nodes], left[nodes], right[nodes])
+        return prediction[at]
 
     def save(self, folder: Location) -> None:
         with new_version(folder, {"depth": self.depth}) as target:
@@ -81,8 +66,10 @@ def fit_trees(examples: DataFrame, key: str, classes: int | None, trials: Sequen
     """
     spark = examples.sparkSession
     metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-    columns = (F.col("label").cast("double").alias("label", metadata=metadata), array_to_vector(F.col("features")).alias("features"))
-    train = materialize(laid_out(examples.select(key, "label", "features"), key, examples.count())).select(*columns)
+    train = materialize(laid_out(examples.select(key, "label", "features"), key, examples.count())).select(
+        F.col("label").cast("double").alias("label", metadata=metadata),
+        array_to_vector(F.col("features")).alias("features"),
+    )
 
     def family(trial: Mapping) -> tuple[str, int]:
         return trial.get("impurity", "gini" if classes else "variance"), trial["max_bins"]

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import itertools
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.operators.metrics import accuracy, binary_outcomes, rmse
 from clickloom.plans.fitting import side_by_side
+from clickloom.plans.storage import Location, ship_package
 
 
 class Predictor(Protocol):
@@ -20,17 +25,38 @@ class Predictor(Protocol):
         """Add ``prediction`` from the column ``features``."""
 
 
-class Candidate(Predictor, Protocol):
-    @classmethod
-    def predict_each(cls, models: Sequence[Candidate], df: DataFrame) -> DataFrame:
-        """One row per input row and model, with the model's place from 0 as ``model_no``, and its ``prediction``."""
+class DenseModel(ABC):
+    """A model that is small enough to be broadcast, and reads an array of ``features``."""
+
+    @abstractmethod
+    def predict_matrix(self, features: np.ndarray) -> np.ndarray:
+        """One prediction per row."""
+
+    @abstractmethod
+    def save(self, folder: Location) -> None: ...
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        return predict_each([self], df).drop("model_no")
+
+
+def predict_each(models: Sequence[DenseModel], df: DataFrame) -> DataFrame:
+    """One row per input row and model, with the model's place from 0 as ``model_no``, and its ``prediction``."""
+    ship_package(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def predictions(features: pa.Array) -> pa.Array:
+        matrix = to_matrix(features, -1)
+        return to_lists(np.column_stack([model.predict_matrix(matrix) for model in shared.value]).astype(np.float64))
+
+    return df.select("*", F.posexplode(predictions("features")).alias("model_no", "prediction"))
 
 
 class Trial(NamedTuple):
     """``seconds`` is the time from the start of the trial's fit to its model; trials may share a fit."""
 
     parameters: Mapping
-    model: Candidate
+    model: DenseModel
     seconds: float
 
 
@@ -68,8 +94,7 @@ def sweep(base: Mapping, **axes: Sequence) -> list[dict]:
 
 def select(trials: Sequence[Trial], validation: DataFrame, metric: Metric) -> Search:
     """Measure all trials in one pass. Equal values at nine decimals go to the earliest; a missing one comes last."""
-    models = [trial.model for trial in trials]
-    measured = metric.measure(type(models[0]).predict_each(models, validation), ["model_no"])
+    measured = metric.measure(predict_each([trial.model for trial in trials], validation), ["model_no"])
     names = measured.columns[1:]
     measures = {row[0]: dict(zip(names, row[1:])) for row in measured.collect()}
     rows = [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.fields import FeatureSpec
-from clickloom.functions.arrow import to_lists, to_matrix
+from clickloom.functions.arrow import slices, to_lists, to_matrix
 from clickloom.functions.literals import array, double, doubles, quoted, texts
 from clickloom.functions.values import or_zero, sigmoid
-from clickloom.functions.vectors import dot, total, unpadded
+from clickloom.functions.vectors import per_dimension, total, unpadded
 from clickloom.plans.lookup import lookup_each
 from clickloom.plans.storage import ship_package
 
-_ATTENTION_BATCH = 2048
+_ROWS_IN_CACHE = 1024
 
 
 @dataclass(frozen=True)
@@ -47,6 +46,12 @@ def _pooled(values: Sequence[str], count: str, combiner: str) -> str:
     return total(values) if combiner == "sum" else f"{total(values)} / ({count} + 1e-8D)"
 
 
+def _pair_sum(values: Sequence[str]) -> str:
+    """The sum of the products of all pairs, without listing them: pairs across two halves are one product of sums."""
+    first, second = values[: len(values) // 2], values[len(values) // 2 :]
+    return total([f"{total(first)} * {total(second)}", *(_pair_sum(half) for half in (first, second) if len(half) > 1)])
+
+
 def pool_sequence(df: DataFrame, key: str, column: str, length: int, table: EmbeddingTable) -> DataFrame:
     """Per row and ``dim``, the masked sum, mean and maximum over the first ``length`` ids of a padded list."""
     places = _places("_ids", length)
@@ -91,15 +96,15 @@ class FieldStack:
             elif field.role == "multi":
                 column, places = unpadded(column, field.slots), _places(own, field.slots)
                 ids |= places
-                by_dimension = ([f"{name}[{dim}]" for name in places] for dim in range(table.width))
-                vector = array(_pooled(values, f"array_size({own})", field.combiner) for values in by_dimension)
+                values = [f"{name}[dim]" for name in places]
+                vector = per_dimension(table.width, _pooled(values, f"array_size({own})", field.combiner))
             else:
                 column = or_zero(column)
                 vector = array(f"{own} * {double(factor)}" for factor in dense_vectors[field.name])
             inputs.append(f"{column} AS {own}")
             vectors.append(f"{vector} AS e{number}")
         rows = table.attach(df.selectExpr(quoted(key), *inputs), key, ids).selectExpr(quoted(key), *vectors)
-        return cls(rows, quoted(key), [field.name for field in fields], table.width)
+        return cls(rows, key, [field.name for field in fields], table.width)
 
     def _dimension(self, dim: int | str) -> list[str]:
         return [f"e{number}[{dim}]" for number in range(len(self.fields))]
@@ -107,68 +112,72 @@ class FieldStack:
     def _stacked(self) -> str:
         return array(f"e{number}" for number in range(len(self.fields)))
 
-    def _pair_sum(self, dim: int) -> str:
-        """The sum of ``e_i[dim] * e_j[dim]`` over all i < j, in time linear in the fields."""
-        values = self._dimension(dim)
-        return f"0.5D * ({total(values)} * {total(values)} - {total(f'{value} * {value}' for value in values)})"
-
     def by_field(self) -> DataFrame:
         """``(key, field_no, field, vector)``."""
-        rows = self.rows.selectExpr(self.key, f"posexplode({self._stacked()}) AS (field_no, vector)")
-        return rows.selectExpr(self.key, "field_no", f"{texts(self.fields)}[field_no] AS field", "vector")
+        rows = self.rows.selectExpr(quoted(self.key), f"posexplode({self._stacked()}) AS (field_no, vector)")
+        return rows.selectExpr(quoted(self.key), "field_no", f"{texts(self.fields)}[field_no] AS field", "vector")
 
     def linear_terms(self, terms: Mapping[str, Sequence[str]]) -> DataFrame:
         """For a stack of weights, which has width 1: the sum over each named set of fields, and ``linear_logit``."""
         weight = dict(zip(self.fields, self._dimension(0)))
         sums = (f"{total(weight[field] for field in fields)} AS {quoted(name)}" for name, fields in terms.items())
-        return self.rows.selectExpr(self.key, *sums, f"{total(weight.values())} AS linear_logit")
+        return self.rows.selectExpr(quoted(self.key), *sums, f"{total(weight.values())} AS linear_logit")
 
     def second_order(self) -> DataFrame:
         """The bi-interaction vector as ``b0, b1, ...`` and its sum, the factorization machine term ``fm_term``."""
-        rows = self.rows.selectExpr(self.key, *(f"{self._pair_sum(dim)} AS b{dim}" for dim in range(self.width)))
-        return rows.selectExpr("*", f"{total(f'b{dim}' for dim in range(self.width))} AS fm_term")
+        key, dims = quoted(self.key), range(self.width)
+        rows = self.rows.selectExpr(key, f"{per_dimension(self.width, _pair_sum(self._dimension('dim')))} AS b")
+        term = total(f"b[{dim}]" for dim in dims)
+        return rows.selectExpr(key, *(f"b[{dim}] AS b{dim}" for dim in dims), f"{term} AS fm_term")
 
     def machine_scores(self, bias: float) -> DataFrame:
         """``logit`` and ``probability`` of a factorization machine whose vectors end in their linear weight."""
-        *factors, linear = range(self.width)
-        logit = total([double(bias), *self._dimension(linear), *map(self._pair_sum, factors)])
-        return self.rows.selectExpr(self.key, f"{logit} AS logit").selectExpr("*", f"{sigmoid('logit')} AS probability")
+        factors = self.width - 1
+        linear = total([double(bias), *self._dimension(factors)])
+        logit = f"aggregate(sequence(0, {factors - 1}), {linear}, (z, dim) -> z + {_pair_sum(self._dimension('dim'))})"
+        rows = self.rows.selectExpr(quoted(self.key), f"{logit} AS logit")
+        return rows.selectExpr("*", f"{sigmoid('logit')} AS probability")
 
     def pair_products(self, numbers: np.ndarray, vectors: np.ndarray, matrices: np.ndarray) -> DataFrame:
         """One row per pair ``field_i < field_j`` of a row's fields, with the inner product and three kernel products.
 
         The arguments hold one kernel per pair, in the order of the pairs. A matrix takes ``e_j`` on its left.
         """
-        width = self.width
-        pairs = list(itertools.combinations(range(len(self.fields)), 2))
-        if [np.shape(k) for k in (numbers, vectors, matrices)] != [(len(pairs), *[width] * rank) for rank in range(3)]:
-            raise ValueError(f"expected kernels for {len(pairs)} pairs of width {width}")
-        listed = array(f"struct({p} AS pair, {i} AS field_i, {j} AS field_j)" for p, (i, j) in enumerate(pairs))
-        labels = (self.key, "field_i", "field_j")
-        rows = self.rows.selectExpr(self.key, f"{self._stacked()} AS stack").selectExpr("*", f"inline({listed})")
-        rows = rows.selectExpr(
-            *labels,
-            "stack[field_i] AS a",
-            "stack[field_j] AS b",
-            f"{doubles(numbers)}[pair] AS number",
-            f"{doubles(vectors)}[pair] AS vector",
-            f"{doubles(matrices)}[pair] AS matrix",
-        )
-        return rows.selectExpr(
-            *labels,
-            f"{dot('a', 'b', width)} AS inner_product",
-            f"number * {dot('a', 'b', width)} AS kernel_num",
-            f"{total(f'a[{dim}] * b[{dim}] * vector[{dim}]' for dim in range(width))} AS kernel_vec",
-            f"{total(f'b[{dim}] * ' + dot(f'matrix[{dim}]', 'a', width) for dim in range(width))} AS kernel_mat",
-        )
+        key, count, width = self.key, len(self.fields), self.width
+        first, second = np.int32(np.triu_indices(count, 1))
+        if [np.shape(k) for k in (numbers, vectors, matrices)] != [(len(first), *[width] * rank) for rank in range(3)]:
+            raise ValueError(f"expected kernels for {len(first)} pairs of width {width}")
+
+        # A matrix product per pair is too much code for the JVM to compile as an expression.
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, _ROWS_IN_CACHE):
+                stack = to_matrix(batch["stack"], count, width).swapaxes(0, 1)
+                left, right = stack[first], stack[second]
+                inner = np.einsum("prd,prd->rp", left, right)
+                yield pa.record_batch(
+                    {
+                        key: batch[key].take(np.repeat(np.arange(len(batch)), len(first))),
+                        "field_i": np.tile(first, len(batch)),
+                        "field_j": np.tile(second, len(batch)),
+                        "inner_product": inner.ravel(),
+                        "kernel_num": (inner * numbers).ravel(),
+                        "kernel_vec": np.einsum("prd,pd->rp", left * right, vectors).ravel(),
+                        "kernel_mat": np.einsum("prd,prd->rp", left, right @ matrices).ravel(),
+                    }
+                )
+
+        ship_package(self.rows.sparkSession)
+        products = ", ".join(f"{name} DOUBLE" for name in ("inner_product", "kernel_num", "kernel_vec", "kernel_mat"))
+        schema = f"{self.rows.select(key).schema.toDDL()}, field_i INT, field_j INT, {products}"
+        return self.rows.selectExpr(quoted(key), f"{self._stacked()} AS stack").mapInArrow(multiply, schema)
 
     def largest(self, k: int) -> DataFrame:
         """Per row and ``dim``, the ``k`` largest values among the fields as ``top1, top2, ...``."""
         if not 1 <= k <= len(self.fields):
             raise ValueError(f"k must lie between 1 and {len(self.fields)}")
         rows = self.rows.selectExpr("*", f"explode(sequence(0, {self.width - 1})) AS dim")
-        rows = rows.selectExpr(self.key, "dim", f"sort_array({array(self._dimension('dim'))}, false) AS falling")
-        return rows.selectExpr(self.key, "dim", *(f"falling[{place}] AS top{place + 1}" for place in range(k)))
+        rows = rows.selectExpr(quoted(self.key), "dim", f"sort_array({array(self._dimension('dim'))}, false) AS falling")
+        return rows.selectExpr(quoted(self.key), "dim", *(f"falling[{place}] AS top{place + 1}" for place in range(k)))
 
 
 @dataclass(frozen=True)
@@ -238,15 +247,14 @@ def attention_pool(
             yield pa.record_batch({key: batch[key], "scores": per_row, "vector": to_lists(pooled)})
 
     ship_package(df.sparkSession)
-    key_type = df.schema[key].dataType.simpleString()
-    return rows.mapInArrow(pool, f"{quoted(key)} {key_type}, scores ARRAY<DOUBLE>, vector ARRAY<DOUBLE>")
+    return rows.mapInArrow(pool, f"{df.select(key).schema.toDDL()}, scores ARRAY<DOUBLE>, vector ARRAY<DOUBLE>")
 
 
 def _relevance(queries: np.ndarray, entries: np.ndarray, layers: Sequence[tuple]) -> np.ndarray:
     *hidden, (last_matrix, last_bias) = layers
     scores = np.empty(len(entries))
-    for first in range(0, len(entries), _ATTENTION_BATCH):
-        part = slice(first, first + _ATTENTION_BATCH)
+    for first in range(0, len(entries), _ROWS_IN_CACHE):
+        part = slice(first, first + _ROWS_IN_CACHE)
         q, k = queries[part], entries[part]
         units = np.hstack([q, k, q - k, q * k])
         for matrix, bias in hidden:

@@ -77,17 +77,14 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
 
     Spark's own inference would take long ids for doubles and tokens such as ``12345e67`` or ``1234567d`` for numbers.
     """
-
-    def kind(value: str) -> str:
-        level = f"WHEN {matches(value, INTEGER)} THEN 1 WHEN {matches(value, NUMBER)} THEN 2 WHEN {value} != '' THEN 3"
-        return f"array('empty', 'integer', 'number', 'text')[coalesce(max(CASE {level} END), 0)]"
-
+    level = f"CASE WHEN {matches('x', INTEGER)} THEN 1 WHEN {matches('x', NUMBER)} THEN 2 WHEN x != '' THEN 3 END"
     return _row_per_column(
-        texts,
+        texts.selectExpr(f"transform({array(map(quoted, texts.columns))}, x -> {level}) AS levels"),
         (
-            f"{text(name)} AS column_name, {position} AS position, {kind(quoted(name))} AS kind, "
-            f"count(*) AS n_rows, count_if({quoted(name)} != '') AS n_present"
-            for position, name in enumerate(texts.columns, 1)
+            f"{text(name)} AS column_name, {place + 1} AS position, "
+            f"array('empty', 'integer', 'number', 'text')[coalesce(max(levels[{place}]), 0)] AS kind, "
+            f"count(*) AS n_rows, count(levels[{place}]) AS n_present"
+            for place, name in enumerate(texts.columns)
         ),
     )
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.arrow import to_lists, to_matrix
+from clickloom.functions.arrow import slices, to_lists, to_matrix
 from clickloom.functions.vectors import dot
 from clickloom.plans.lookup import broadcast_if_small
 from clickloom.plans.ordering import number_rows
@@ -146,12 +146,6 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _TILE):
-            yield batch.slice(first, _TILE)
-
-
 def _search_cells(queries: DataFrame, candidates: DataFrame, width: int, k: int, chunk_rows: int) -> DataFrame:
     count = candidates.count()
     wanted = min(_MOST_CELLS, 1 + count * _CELLS_PER_CHUNK // chunk_rows)
@@ -159,7 +153,7 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, width: int, k: int,
     centres = _directions(np.vstack([to_matrix(drawn["vector"], width), np.ones((1, width))]))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _tiles(batches):
+        for tile in slices(batches, _TILE):
             cosines = _directions(to_matrix(tile["vector"], width)) @ centres.T
             angles = np.arccos(cosines.max(axis=1).clip(-1, 1))
             yield tile.append_column("cell", pa.array(cosines.argmax(axis=1))).append_column("angle", pa.array(angles))
@@ -173,7 +167,7 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, width: int, k: int,
     cell, radius, longest, shortest = (column.to_numpy() for column in cells.columns)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _tiles(batches):
+        for tile in slices(batches, _TILE):
             angles = np.arccos((_directions(to_matrix(tile["vector"], width)) @ centres[cell].T).clip(-1, 1))
             cosines = np.cos(np.maximum(angles - radius - _ANGLE_MARGIN, 0)) + _SCORE_MARGIN
             reach = tile["length"].to_numpy()[:, None] * cosines

@@ -98,21 +98,21 @@ class Merge:
 
 def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct places in rising order, and the sum of the rows of ``amounts`` at each."""
-    order = np.argsort(places)
-    places = places[order]
-    first = np.ones(len(places), bool)
-    first[1:] = places[1:] != places[:-1]
-    return places[first], np.add.reduceat(amounts[order], np.flatnonzero(first))
+    distinct, rows = np.unique(places, return_inverse=True)
+    width = amounts.shape[1]
+    sums = np.zeros(len(distinct) * width, amounts.dtype)
+    np.add.at(sums, (rows[:, None] * width + np.arange(width)).ravel(), amounts.ravel())
+    return distinct, sums.reshape(-1, width)
 
 
 class Blocks:
-    """``size`` rows dealt into blocks and ordered within them, both by a hash of the row key.
+    """``size`` rows dealt into blocks of up to about ``block_rows`` and ordered within them, by hashes of the row key.
 
     A block that is lost with its executor comes back identical. Inside a ``with`` statement the blocks are cached.
     """
 
     def __init__(
-        self, df: DataFrame, row_key: Sequence[str], size: int, block_rows: int = BLOCK_ROWS, multiple_of: int = 1
+        self, df: DataFrame, row_key: Sequence[str], size: int, block_rows: int = BLOCK_ROWS, multiple_of: int = 2
     ):
         ship_package(df.sparkSession)
         self.size = size
@@ -235,10 +235,11 @@ class BroadcastVectors(Vectors):
         def unpacked(name: str, dtype: type) -> list[np.ndarray]:
             return [np.frombuffer(reports[name][row].as_buffer(), dtype) for row in in_order]
 
-        # Keys that no block reports take part with amounts of zero.
-        keys = np.concatenate([self._local.keys, *unpacked("keys", np.int64)])
-        amounts = np.concatenate([np.zeros(len(self._local.keys) * merge.width), *unpacked("amounts", np.float32)])
-        keys, sums = sum_by(keys, amounts.reshape(-1, merge.width))
+        reported = unpacked("keys", np.int64)
+        keys = np.sort(pa.array(np.concatenate([self._local.keys, *reported])).unique())
+        sums = np.zeros((len(keys), merge.width))
+        for own_keys, amounts in zip(reported, unpacked("amounts", np.float32)):
+            sums[np.searchsorted(keys, own_keys)] += amounts.reshape(-1, merge.width)
         values = merge.apply(self._local.take(keys, merge.start), sums).astype(np.float32)
         first, *others = unpacked("totals", np.float32)
         totals = first.astype(np.float64)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.literals import quoted
 from clickloom.plans.storage import materialize
+from clickloom.session import most_tasks
 
 SLICE = "_slice"
 
@@ -69,7 +70,8 @@ class Slices:
         rows = self.rows.withColumn("_filled", F.col(entry).isNotNull())
         rows = rows.withColumn("_own", F.lit(True)).unionByName(self._handed_on(rows, keep), allowMissingColumns=True)
         part = Window.partitionBy(*self.group, SLICE).orderBy(*self.order)
-        rows = rows.repartition(*self.group, SLICE)
+        # The windows multiply the size of the rows, so small partitions are not merged as Spark would have it.
+        rows = rows.repartition(most_tasks(rows.sparkSession), *self.group, SLICE)
         if keep == 1:
             latest = F.array(entry)
         else:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from functools import cached_property
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -104,22 +104,14 @@ class ScratchTable:
         self._own_folder._system.delete(self._own_folder._handle, True)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of an iterative fit. Lost parts are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of an input with too few splits. A large input is returned as it is, unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, scan.columns[0])
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a scan or checkpoint with too few splits to all cores by its first column. A large one is not shuffled."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    files = len(stored.inputFiles())
+    # Spark cuts a small file into up to one split per core even where a single split gets all its rows.
+    if files >= cores or stored.rdd.getNumPartitions() >= cores + bool(files):
+        return stored
+    return stored.repartition(cores, stored.columns[0])
 
 
 def ship_package(spark: SparkSession) -> None:

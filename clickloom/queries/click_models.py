@@ -20,11 +20,11 @@ _MOBILE_KEY = ("request_id",)
 
 
 def _display_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "display_ads"))
+    return read_table(spark, sf_dir, "display_ads")
 
 
 def _mobile_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "mobile_ads")).withColumnRenamed("click", "label")
+    return read_table(spark, sf_dir, "mobile_ads").withColumnRenamed("click", "label")
 
 
 def _output(spark: SparkSession) -> Output:
@@ -152,7 +152,8 @@ def ctr_training_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ctr_score_unlabelled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores for the whole display log, unlabelled rows included, from a model that is saved and loaded again."""
-    return jobs.score_unlabelled(_display_log(spark, sf_dir), _DISPLAY_KEY, DISPLAY_SPEC, models.DeepFM(), _output(spark))
+    log = spread(_display_log(spark, sf_dir))
+    return jobs.score_unlabelled(log, _DISPLAY_KEY, DISPLAY_SPEC, models.DeepFM(), _output(spark))
 
 
 def ctr_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:

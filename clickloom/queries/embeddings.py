@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.fields import FeatureSpec, Field
 from clickloom.operators import embeddings, sequences
 from clickloom.operators.embeddings import FieldStack, SuppliedMachine
+from clickloom.plans.storage import spread
 from clickloom.queries import histories
 from clickloom.sources.output import Output
 from clickloom.sources.tables import VECTOR_WIDTH, read_table
@@ -34,7 +35,7 @@ def supplied_machine(spark: SparkSession, sf_dir: str) -> SuppliedMachine:
 
 
 def _impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return model_inputs(read_table(spark, sf_dir, "shop_impressions")).distinct()
+    return spread(model_inputs(read_table(spark, sf_dir, "shop_impressions"))).distinct()
 
 
 def _stack(spark: SparkSession, sf_dir: str) -> FieldStack:
@@ -82,7 +83,7 @@ FROM cells GROUP BY impression_id, field_no
 
 def pool_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every impression's tag vectors reduced by masked sum, mean and maximum."""
-    tags = read_table(spark, sf_dir, "shop_impressions").select(KEY, "tag_ids").distinct()
+    tags = spread(read_table(spark, sf_dir, "shop_impressions").select(KEY, "tag_ids")).distinct()
     pooled = embeddings.pool_sequence(tags, KEY, "tag_ids", TAG_PLACES, supplied_machine(spark, sf_dir).embeddings())
     return pooled.withColumnRenamed("n_ids", "n_tags")
 

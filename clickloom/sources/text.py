@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,23 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, line_bre
     return reader.csv(path, schema=schema)
 
 
+def read_click_log(spark: SparkSession, path: str, label: str, dense: str, key: str | None = None) -> DataFrame:
+    """A comma-separated click log with a header.
+
+    The ``label`` column becomes an integer named ``label``, which is null if the file has no such column. Columns
+    whose whole name matches the pattern ``dense`` become doubles, and all others stay exact text. Without a ``key``
+    column, the rows are numbered as ``line_id``.
+    """
+    log = read_csv(spark, path)
+    typed = [
+        f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" if re.fullmatch(dense, name) else quoted(name)
+        for name in log.columns
+        if name != label
+    ]
+    log = log.selectExpr(*typed, f"CAST({quoted(label) if label in log.columns else 'NULL'} AS INT) AS label")
+    return log.select(key, *log.drop(key).columns) if key else in_reading_order(log)
+
+
 def write_csv(output: Output, name: str, df: DataFrame) -> str:
     """Write comma-separated files, each with a header, and return their folder. File names keep the row order."""
     with new_version(output.folder / name, {}) as target:

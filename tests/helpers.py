@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 import duckdb
 import numpy as np
@@ -17,19 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clickloom.sources.tables import LINES_SCHEMA, SCHEMAS, small_table, table_path
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session on the same cluster with some settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -72,9 +64,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
         assert _close(row, wanted_row), f"{row} instead of {wanted_row}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    expected = run_sql(folder, sql)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> None:
+    actual, expected = actual.toArrow() if isinstance(actual, DataFrame) else actual, run_sql(folder, sql)
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(actual, rows_of(expected))
 
 
