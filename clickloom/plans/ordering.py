@@ -60,8 +60,8 @@ class Slices:
         # The join and the window share one shuffle.
         rows = self.rows.select("*", _part(self.group)).repartition("_part").join(carried, "_part")
         so_far = Window.partitionBy("_part").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        sums = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in running.items()}
-        return rows.withColumns(sums).drop("_part")
+        sums = {name: F.coalesce(F.sum(amount).over(so_far), F.lit(0)) for name, amount in running.items()}
+        return rows.withColumns({name: F.col(name) + own for name, own in sums.items()}).drop("_part")
 
     def look_back(self, entry: str, keep: int, name: str) -> DataFrame:
         """Add the group's last ``keep`` non-null values of ``entry`` strictly before the row, oldest first."""

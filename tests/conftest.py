@@ -17,7 +17,13 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+    }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -30,6 +36,7 @@ def large(spark: SparkSession) -> SparkSession:
     return session_with(
         spark,
         {
+            "spark.sql.shuffle.partitions": 4,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             limits.BROADCAST_BYTES.key: 0,
