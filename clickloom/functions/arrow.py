@@ -22,6 +22,19 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(matrix.ravel()))
 
 
+def to_binary(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as raw bytes, which Spark moves far faster than arrays, as it never looks inside."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
+    """The matrix that :func:`to_binary` packed."""
+    size = width * np.dtype(dtype).itemsize
+    rows = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.binary(size))
+    return np.frombuffer(rows.buffers()[1] or b"", dtype, len(rows) * width, rows.offset * size).reshape(-1, width)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most that many, for work whose memory grows steeply with the batch."""
     for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.fields import FeatureSpec
 from clickloom.functions.literals import quoted
 from clickloom.functions.values import present
-from clickloom.models.logistic import descend_on_indicators, score_indicators
+from clickloom.models.indicators import descend_on_indicators, score_indicators
 from clickloom.operators import metrics, profile
 from clickloom.operators.scaling import QuantileBins
 from clickloom.operators.splits import head, holdout_split

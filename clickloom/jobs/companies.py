@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.jobs.ingest import accept
-from clickloom.models.factorization import FactorizationMachine
-from clickloom.models.logistic import CountClassifier, with_count_vectors
-from clickloom.models.tuning import cross_validate
+from clickloom.models.counted import FactorizationMachine, LogisticModels
 from clickloom.operators import metrics, text
 from clickloom.operators.grouping import distinct_members, list_members
 from clickloom.operators.splits import assign_folds, holdout_split
-from clickloom.plans.fitting import laid_out
 from clickloom.plans.lookup import lookup
 from clickloom.plans.ordering import number_rows
 from clickloom.plans.storage import materialize
@@ -79,13 +76,17 @@ def cross_validate_quotas(lines: DataFrame, lexicon: DataFrame, output: Output,
     quotas = accept(parse_quotas(lines), output).selectExpr("line_id", "company", "flag AS label")
     cut = materialize(text.tokenize(quotas, "line_id", "company", lexicon))
     output.write("token_counts", text.term_frequencies(cut))
-    counts = materialize(text.term_counts(text.drop_rare_tokens(cut, "line_id"), ["line_id"], "array_join(kept, ' ')"))
-    vocabulary = output.write("vocabulary", text.vocabulary(counts))
-
-    indexed = lookup(counts, vocabulary, ["term"])
-    examples = with_count_vectors(assign_folds(quotas, ["line_id"], folds), "line_id", indexed, vocabulary.count())
-    examples = materialize(laid_out(examples, "line_id", quotas.count()))
-    predictions = materialize(cross_validate(examples, folds, CountClassifier.fit).drop("features"))
+    words = text.words_of("array_join(kept, ' ')")
+    kept = text.drop_rare_tokens(assign_folds(cut, ["line_id"], folds), "line_id")
+    examples = materialize(kept.selectExpr("line_id", "company", "label", "fold", f"{words} AS features"))
+    output.write("vocabulary", text.vocabulary(examples.select(F.explode("features").alias("term"))))
+
+    scored = LogisticModels.fit(examples, "line_id", folds).probabilities(examples, "line_id")
+    predictions = (
+        materialize(scored)
+        .selectExpr("*", "posexplode(probabilities) AS (left_out, probability)")
+        .selectExpr("* EXCEPT (probabilities)", "int(probability > 0.5) AS prediction")
+    )
     output.report("train_accuracy", metrics.accuracy(predictions.where("fold != left_out"), ["left_out"]))
     held_out = output.write("predictions", predictions.where("fold = left_out").drop("left_out"))
     output.report("fold_outcomes", metrics.binary_outcomes(held_out, ["fold"]))

@@ -1,19 +1,13 @@
-"""Logistic regression on sparse features: by mini-batch descent on indicators, and to convergence on word counts."""
+"""Logistic regression on a few hundred indicators, by mini-batch gradient descent."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.functions.literals import doubles
@@ -64,36 +58,3 @@ def score_indicators(df: DataFrame, weights: Sequence[np.ndarray], fields: int)
     logit = total(["element_at(_weights, -1)", *(f"_weights[positions[{field}]]" for field in range(fields))])
     rows = df.selectExpr("*", f"posexplode({doubles(weights)}) AS (model_no, _weights)")
     return rows.selectExpr("*", f"{sigmoid(logit)} AS prediction").drop("_weights")
-
-
-def with_count_vectors(df: DataFrame, key: str, counts: DataFrame, width: int) -> DataFrame:
-    """Add ``features``, a sparse Spark ML vector of the row's ``(key, term_index, n)`` counts, empty if it has none."""
-    cells = counts.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("term_index", "n"))).alias("_cells"))
-    stored = (
-        f"struct(0 AS type, {max(width, 1)} AS size, coalesce(_cells.term_index, array()) AS indices, "
-        "coalesce(_cells.n, array()) AS values)"
-    )
-    # Parsing its stored form is the only built-in way to make a sparse vector without leaving the JVM.
-    parsed = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), StructType([StructField("vector", VectorUDT())]))
-    return df.join(cells, key, "left").withColumn("features", parsed["vector"]).drop("_cells")
-
-
-@dataclass(frozen=True)
-class CountClassifier:
-    """Logistic regression with an intercept on sparse ``features``."""
-
-    model: LogisticRegressionModel
-
-    @classmethod
-    def fit(cls, examples: DataFrame, loss_weight: float = 1000.0) -> CountClassifier:
-        """Minimise ``½Σw² + loss_weight × summed log loss``."""
-        penalty = 1 / (loss_weight * max(examples.count(), 1))
-        solver = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=1000)
-        label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return cls(solver.fit(examples.select(label, "features")))
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1 and the ``prediction``."""
-        probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        scored = self.model.transform(df).select(*df.columns, probability)
-        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickloom.fields import FeatureSpec, Field
 from clickloom.functions.literals import array, quoted, text
@@ -91,13 +90,11 @@ class ClickModel:
 
     def score_encoded(self, encoded: DataFrame, key: Sequence[str]) -> DataFrame:
         network, layers = self.network, self.layers
-        kept = [field for field in encoded.schema if field.name not in (KEYS, VALUES)]
-        names = [field.name for field in kept]
 
-        def scored(block: pa.Table, vectors: LocalVectors) -> pa.Table:
-            return block.select(names).append_column("score", pa.array(network.predictions(block, vectors, layers)))
+        def scores(block: pa.Table, vectors: LocalVectors) -> pa.Array:
+            return pa.array(network.predictions(block, vectors, layers))
 
-        return self.vectors.map_rows(encoded, key, scored, StructType([*kept, StructField("score", DoubleType())]))
+        return self.vectors.append(encoded, key, "score DOUBLE", scores, inputs=(KEYS, VALUES))
 
     def save(self, folder: Location, only: bool = True, **notes) -> None:
         """Save encoder, field list and weights together. With ``only``, an existing model raises ``FileExistsError``."""

@@ -138,7 +138,8 @@ class Trainer:
         The train loss is the mean over an epoch's mini-batches, or with ``rescore_train`` that of its final weights.
         """
         schedule, network = self.schedule, Network(architecture, self.encoder.spec)
-        merge = Merge(partial(_averaged, schedule.least_blocks), 1 + network.width, network.start_vectors(schedule.seed))
+        start = network.start_vectors(schedule.seed)
+        merge = Merge(partial(_averaged, schedule.least_blocks), start, 1 + network.width, totals=2 + network.size)
         recipe = self._recipe(architecture)
         table, layers, epochs = None, network.start_layers(schedule.seed, self.mean_label), []
         if state and (saved := latest(state)):
@@ -146,7 +147,7 @@ class Trainer:
                 raise ValueError(f"{state.path} holds a training run on other data or with other parameters")
             resumed = ClickModel.load(state)
             table, layers, epochs = resumed.vectors.table(), resumed.layers, [Epoch(*e) for e in saved.note["epochs"]]
-        model = ClickModel(self.encoder, network, Vectors.for_training(self.train, merge, 2 + network.size, table), layers)
+        model = ClickModel(self.encoder, network, Vectors.for_training(self.train, merge, table), layers)
 
         for epoch in range(len(epochs) + 1, schedule.epochs + 1):
             started, summed_loss = time.monotonic(), 0.0

@@ -6,8 +6,7 @@ import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +15,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.operators.metrics import accuracy, binary_outcomes, rmse
-from clickloom.plans.fitting import side_by_side
 from clickloom.plans.storage import Location, ship_package
 
 
-class Predictor(Protocol):
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction`` from the column ``features``."""
-
-
 class DenseModel(ABC):
     """A model that is small enough to be broadcast, and reads an array of ``features``."""
 
@@ -36,6 +29,7 @@ class DenseModel(ABC):
     def save(self, folder: Location) -> None: ...
 
     def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
         return predict_each([self], df).drop("model_no")
 
 
@@ -108,13 +102,3 @@ def select(trials: Sequence[Trial], validation: DataFrame, metric: Metric) -> Se
 
     best = min(rows, key=badness)
     return Search([{**row, "is_best": row is best} for row in rows], trials[best["trial"] - 1])
-
-
-def cross_validate(examples: DataFrame, folds: int, fit: Callable[[DataFrame], Predictor]) -> DataFrame:
-    """Fit one model per ``fold`` on the other folds, and predict all rows with each.
-
-    ``left_out`` names the fold that a row's model did not see, so ``fold = left_out`` marks held-out predictions.
-    """
-    models = side_by_side(examples.sparkSession, lambda fold: fit(examples.where(F.col("fold") != fold)), range(folds))
-    predictions = (model.predict(examples).withColumn("left_out", F.lit(fold)) for fold, model in enumerate(models))
-    return reduce(DataFrame.unionByName, predictions)

@@ -4,30 +4,30 @@ Rows are dealt at random into blocks of bounded size, so a hot key never makes a
 and the vectors of its keys, and reports once per distinct key. Two strategies bring vectors and blocks together:
 
 * :class:`BroadcastVectors`, while everything that a pass reports stays under a checked size;
-* :class:`JoinedVectors` beyond it. The vectors stay a table: a join serves each block only the ones it uses, and a
-  grouped sum merges the reports. No process ever holds them all.
+* :class:`JoinedVectors` beyond it. The vectors stay a table: a join serves each block only the ones it uses, and
+  the reports are shuffled by key to be merged. No process ever holds them all.
 
 Both give the same numbers.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clickloom.functions.arrow import to_lists, to_matrix
+from clickloom.functions.arrow import from_binary, to_binary, to_lists, to_matrix
 from clickloom.functions.values import key_hash
-from clickloom.functions.vectors import vector_sum
 from clickloom.plans.storage import ScratchTable, ship_package
 from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, most_tasks
 from clickloom.sources.tables import small_table
@@ -38,6 +38,10 @@ BLOCK_ROWS = 32_768
 VECTORS_SCHEMA = "key BIGINT, vector ARRAY<FLOAT>"
 TOTALS_SCHEMA = "totals ARRAY<DOUBLE>"
 
+_ORDER = "_order"
+# The volume of reports that one task merges.
+_SHARD_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class RandomStart:
@@ -61,11 +65,28 @@ class LocalVectors:
     keys: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def empty(cls, width: int) -> LocalVectors:
+        return cls(np.empty(0, np.int64), np.empty((0, width), np.float32))
+
     @classmethod
     def from_arrow(cls, table: pa.Table | pa.RecordBatch, width: int) -> LocalVectors:
-        keys = table["key"].to_numpy()
+        """From rows of ``key`` and ``vector``, the latter as an array or as raw bytes."""
+        keys, vectors = table["key"].to_numpy(), table["vector"]
+        values = to_matrix(vectors, width) if pa.types.is_nested(vectors.type) else from_binary(vectors, np.float32, width)
         order = np.argsort(keys)
-        return cls(keys[order], to_matrix(table["vector"], width)[order])
+        return cls(keys[order], values[order])
+
+    def to_arrow(self) -> pa.RecordBatch:
+        return pa.record_batch({"key": self.keys, "vector": to_lists(self.values)})
+
+    def merged(self, keys: np.ndarray, amounts: np.ndarray, merge: Merge) -> LocalVectors:
+        """The vectors after a step that reported these amounts. A key without a report has sums of zero."""
+        reported, reported_sums = sum_by(keys, amounts.astype(np.float64))
+        keys = np.sort(pa.array(np.concatenate([self.keys, reported])).unique())
+        sums = np.zeros((len(keys), merge.width))
+        sums[np.searchsorted(keys, reported)] = reported_sums
+        return LocalVectors(keys, merge.apply(self.take(keys, merge.start), sums).astype(np.float32))
 
     def take(self, keys: np.ndarray, start: RandomStart | None = None) -> np.ndarray:
         """A copy of the vectors of ``keys``. An unknown key gets its starting values, or zeros without ``start``."""
@@ -79,6 +100,9 @@ class LocalVectors:
         return values
 
 
+type Task[Result] = Callable[[pa.Table, LocalVectors], Result]
+
+
 class Report(NamedTuple):
     """What a block contributes to a step: a row of ``amounts`` per distinct key, and ``totals`` for the whole model."""
 
@@ -89,11 +113,15 @@ class Report(NamedTuple):
 
 @dataclass(frozen=True)
 class Merge:
-    """How a step changes the vectors: ``apply(vectors, summed amounts)``, with ``width`` amounts per key."""
+    """A kind of step. Its reports hold ``width`` amounts per key and that many ``totals``.
+
+    New vectors are ``apply(vectors, summed amounts)``; a key that has no vector yet gets one from ``start``.
+    """
 
     apply: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    width: int
     start: RandomStart
+    width: int
+    totals: int
 
 
 def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +147,9 @@ class Blocks:
         self.count = multiple_of * max(1, math.ceil(size / (block_rows * multiple_of)))
         self._tasks = min(self.count, most_tasks(df.sparkSession))
         block = F.expr(f"CAST(pmod({key_hash(row_key, 'block')}, {self.count}) AS INT)")
-        dealt = self.alongside(df.withColumn(BLOCK, block))
-        self.rows = dealt.sortWithinPartitions(BLOCK, F.expr(key_hash(row_key, "order")))
+        dealt = df.withColumns({BLOCK: block, _ORDER: F.expr(key_hash(row_key, "order"))})
+        self.rows = dealt.repartitionById(self._tasks, BLOCK).sortWithinPartitions(BLOCK, _ORDER)
+        self._groups = self.rows.groupBy(BLOCK)
 
     def __enter__(self) -> Blocks:
         self.rows.persist()
@@ -129,12 +158,13 @@ class Blocks:
     def __exit__(self, *error) -> None:
         self.rows.unpersist()
 
-    def alongside(self, df: DataFrame) -> DataFrame:
-        """Rows with a block number, each in the partition of its block."""
-        return df.repartitionById(self._tasks, BLOCK)
+    def map(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return self._groups.applyInArrow(lambda block: task(_prepared(block)), schema)
 
-    def map(self, task: Callable[[pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
-        return self.rows.groupBy(BLOCK).applyInArrow(lambda block: task(block), schema)
+    def map_with(self, others: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Like :meth:`map`, but the task also gets the rows of ``others`` that carry its block's number."""
+        pairs = self._groups.cogroup(others.repartitionById(self._tasks, BLOCK).groupBy(BLOCK))
+        return pairs.applyInArrow(lambda block, own: task(_prepared(block), own), schema)
 
     def total(self, results: DataFrame, length: int) -> np.ndarray:
         """The sum of one ``totals`` array per block. Spark adds them up unless they are few and short."""
@@ -148,6 +178,27 @@ class Blocks:
         """The distinct keys of each block, from the array column ``_keys``."""
         return self.rows.select(BLOCK, F.explode(KEYS).alias("key")).distinct()
 
+    @cached_property
+    def request_count(self) -> int:
+        return self.requests.count()
+
+    def report_bytes(self, merge: Merge) -> int:
+        """The size of all reports of one step."""
+        return self.request_count * (8 + 4 * merge.width) + self.count * 4 * merge.totals
+
+
+def _prepared(block: pa.Table) -> pa.Table:
+    """The block in its fixed order, which Spark usually keeps within a group but does not promise to."""
+    _settle_worker()
+    order = block[_ORDER].to_numpy()
+    return block if (order[1:] >= order[:-1]).all() else block.sort_by(_ORDER)
+
+
+@cache
+def _settle_worker() -> None:
+    """Exempt the loaded modules from the garbage collection that follows each task and outlasts a short one."""
+    gc.freeze()
+
 
 class Vectors(ABC):
     """One vector of ``width`` numbers per 64-bit key."""
@@ -155,46 +206,51 @@ class Vectors(ABC):
     width: int
 
     @staticmethod
-    def for_training(blocks: Sequence[Blocks], merge: Merge, totals: int, table: DataFrame | None = None) -> Vectors:
-        """Vectors for steps over ``blocks`` that report that many ``totals``, starting from a table or from nothing."""
+    def for_training(blocks: Sequence[Blocks], merge: Merge, table: DataFrame | None = None) -> Vectors:
+        """Vectors for steps of this kind over ``blocks``, starting from a ``(key, vector)`` table or from nothing."""
         spark, width = blocks[0].rows.sparkSession, len(merge.start.deviations)
-        table = small_table(spark, [], VECTORS_SCHEMA) if table is None else table
-        room = EXCHANGE_BYTES.of(spark) - sum(part.count for part in blocks) * 4 * totals
-        if room > 0 and sum(part.requests.count() for part in blocks) * (8 + 4 * merge.width) <= room:
-            return BroadcastVectors(spark, LocalVectors.from_arrow(table.toArrow(), width))
-        return JoinedVectors(table, width)
+        if sum(part.report_bytes(merge) for part in blocks) > EXCHANGE_BYTES.of(spark):
+            return JoinedVectors(spark, table, width)
+        local = LocalVectors.empty(width) if table is None else LocalVectors.from_arrow(table.toArrow(), width)
+        return BroadcastVectors(spark, local)
 
     @staticmethod
     def of(table: DataFrame, width: int) -> Vectors:
         """Vectors from a ``(key, vector)`` table."""
         if table.count() * (8 + 4 * width) <= BROADCAST_BYTES.of(table.sparkSession):
             return BroadcastVectors(table.sparkSession, LocalVectors.from_arrow(table.toArrow(), width))
-        return JoinedVectors(table, width)
+        return JoinedVectors(table.sparkSession, table, width)
 
     @abstractmethod
     def table(self) -> DataFrame:
         """The vectors as ``(key, vector)``."""
 
     @abstractmethod
-    def map_blocks(
-        self, blocks: Blocks, task: Callable[[pa.Table, LocalVectors], pa.Table], schema: str | StructType
-    ) -> DataFrame:
+    def map_blocks(self, blocks: Blocks, task: Task[pa.Table], schema: str) -> DataFrame:
         """Run ``task`` on every block with the vectors of its keys."""
 
     @abstractmethod
-    def map_rows(
+    def _map_rows(self, df: DataFrame, row_key: Sequence[str], task: Task[pa.Table], schema: str) -> DataFrame:
+        """Like :meth:`map_blocks`, for a task that treats each row on its own."""
+
+    def append(
         self,
         df: DataFrame,
         row_key: Sequence[str],
-        task: Callable[[pa.Table, LocalVectors], pa.Table],
-        schema: str | StructType,
+        column: str,
+        compute: Task[pa.Array],
+        inputs: Sequence[str] = (KEYS,),
     ) -> DataFrame:
-        """Like :meth:`map_blocks`, for a task that treats each row on its own."""
+        """Replace the ``inputs`` by a computed column, given as its name and type."""
+        kept, name = df.drop(*inputs).schema.toNullable(), column.split()[0]
+
+        def task(block: pa.Table, vectors: LocalVectors) -> pa.Table:
+            return block.select(kept.names).append_column(name, compute(block, vectors))
+
+        return self._map_rows(df, row_key, task, f"{kept.toDDL()}, {column}")
 
     @abstractmethod
-    def step(
-        self, blocks: Blocks, task: Callable[[pa.Table, LocalVectors], Report], merge: Merge
-    ) -> tuple[Vectors, np.ndarray]:
+    def step(self, blocks: Blocks, task: Task[Report], merge: Merge) -> tuple[Vectors, np.ndarray]:
         """Sum the reports of all blocks. Returns the vectors that take the place of these, and the summed totals."""
 
 
@@ -206,14 +262,13 @@ class BroadcastVectors(Vectors):
         self._broadcast = spark.sparkContext.broadcast(local)
 
     def table(self):
-        columns = pa.table({"key": self._local.keys, "vector": to_lists(self._local.values)})
-        return self._spark.createDataFrame(columns, VECTORS_SCHEMA)
+        return self._spark.createDataFrame(pa.table(self._local.to_arrow()), VECTORS_SCHEMA)
 
     def map_blocks(self, blocks, task, schema):
         vectors = self._broadcast
         return blocks.map(lambda block: task(block, vectors.value), schema)
 
-    def map_rows(self, df, row_key, task, schema):
+    def _map_rows(self, df, row_key, task, schema):
         ship_package(self._spark)
         vectors = self._broadcast
 
@@ -232,72 +287,74 @@ class BroadcastVectors(Vectors):
         reports = self.map_blocks(blocks, packed, "block INT, keys BINARY, amounts BINARY, totals BINARY").toArrow()
         in_order = np.argsort(reports["block"].to_numpy())
 
-        def unpacked(name: str, dtype: type) -> list[np.ndarray]:
-            return [np.frombuffer(reports[name][row].as_buffer(), dtype) for row in in_order]
+        def unpacked(name: str, dtype: type) -> np.ndarray:
+            return np.concatenate([np.frombuffer(reports[name][row].as_buffer(), dtype) for row in in_order])
 
-        reported = unpacked("keys", np.int64)
-        keys = np.sort(pa.array(np.concatenate([self._local.keys, *reported])).unique())
-        sums = np.zeros((len(keys), merge.width))
-        for own_keys, amounts in zip(reported, unpacked("amounts", np.float32)):
-            sums[np.searchsorted(keys, own_keys)] += amounts.reshape(-1, merge.width)
-        values = merge.apply(self._local.take(keys, merge.start), sums).astype(np.float32)
-        first, *others = unpacked("totals", np.float32)
-        totals = first.astype(np.float64)
-        for other in others:
-            totals += other
-        return BroadcastVectors(self._spark, LocalVectors(keys, values)), totals
+        amounts = unpacked("amounts", np.float32).reshape(-1, merge.width)
+        totals = unpacked("totals", np.float32).reshape(-1, merge.totals).sum(axis=0, dtype=np.float64)
+        return BroadcastVectors(self._spark, self._local.merged(unpacked("keys", np.int64), amounts, merge)), totals
 
 
 class JoinedVectors(Vectors):
-    def __init__(self, table: DataFrame, width: int, scratch: ScratchTable | None = None):
+    """``rows`` is None before the first step. After a step they lie in ``scratch``, which the next step drops."""
+
+    def __init__(self, spark: SparkSession, rows: DataFrame | None, width: int, scratch: ScratchTable | None = None):
         self.width = width
-        self._table = table
+        self._spark = spark
+        self._untrained = rows is None
+        self._rows = small_table(spark, [], VECTORS_SCHEMA) if rows is None else rows
         self._scratch = scratch
 
     def table(self):
-        return self._table
+        width = self.width
+
+        def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (LocalVectors.from_arrow(batch, width).to_arrow() for batch in batches)
+
+        return self._rows.mapInArrow(as_arrays, VECTORS_SCHEMA) if self._scratch else self._rows
 
     def map_blocks(self, blocks, task, schema):
         width = self.width
-        served = blocks.requests.join(self._table, "key").select(F.col(BLOCK).alias(BLOCK), "key", "vector")
-        pairs = blocks.rows.groupBy(BLOCK).cogroup(blocks.alongside(served).groupBy(BLOCK))
-        return pairs.applyInArrow(lambda block, own: task(block, LocalVectors.from_arrow(own, width)), schema)
+        if self._untrained:
+            return blocks.map(lambda block: task(block, LocalVectors.empty(width)), schema)
+        served = blocks.requests.join(self._rows, "key").select(F.col(BLOCK).alias(BLOCK), "key", "vector")
+        return blocks.map_with(served, lambda block, own: task(block, LocalVectors.from_arrow(own, width)), schema)
 
-    def map_rows(self, df, row_key, task, schema):
-        cores = df.sparkSession.sparkContext.defaultParallelism
+    def _map_rows(self, df, row_key, task, schema):
+        cores = self._spark.sparkContext.defaultParallelism
         return self.map_blocks(Blocks(df, row_key, df.count(), multiple_of=cores), task, schema)
 
     def step(self, blocks, task, merge):
-        width = self.width
+        width, tasks = self.width, min(blocks.count, most_tasks(self._spark))
+        shards = tasks * math.ceil(blocks.report_bytes(merge) / (tasks * _SHARD_BYTES))
+        piece = math.ceil(merge.totals / shards)
+        schema = "is_total BOOLEAN, key BIGINT, vector BINARY"
 
-        def as_rows(block: pa.Table, vectors: LocalVectors) -> pa.Table:
-            # The totals are cut into numbered rows, so the one grouped sum spreads them over the cluster too.
+        def as_rows(keys: np.ndarray, values: np.ndarray, is_total: bool) -> pa.RecordBatch:
+            return pa.record_batch({"is_total": np.full(len(keys), is_total), "key": keys, "vector": to_binary(values)})
+
+        def report(block: pa.Table, vectors: LocalVectors) -> pa.Table:
+            # The totals are cut into numbered pieces, so that their sum is spread over the shards too.
             keys, amounts, totals = task(block, vectors)
-            pieces = np.pad(totals, (0, -len(totals) % merge.width)).reshape(-1, merge.width)
-            return pa.table(
-                {
-                    "n_totals": np.repeat(np.int64([0, len(totals)]), [len(keys), len(pieces)]),
-                    "key": np.concatenate([keys, np.arange(len(pieces))]),
-                    "amounts": to_lists(np.concatenate([amounts, pieces], dtype=np.float32)),
-                }
+            pieces = np.pad(np.float32(totals), (0, -merge.totals % piece)).reshape(-1, piece)
+            return pa.Table.from_batches(
+                [as_rows(keys, np.float32(amounts), False), as_rows(np.arange(len(pieces)), pieces, True)]
             )
 
-        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                known = LocalVectors.from_arrow(batch.filter(batch["vector"].is_valid()), width)
-                values = known.take(batch["key"].to_numpy(), merge.start)
-                values = merge.apply(values, to_matrix(batch["sums"], merge.width)).astype(np.float32)
-                yield pa.record_batch({"key": batch["key"], "vector": to_lists(values)})
-
-        reports = self.map_blocks(blocks, as_rows, "n_totals BIGINT, key BIGINT, amounts ARRAY<FLOAT>")
-        summed = reports.groupBy("n_totals", "key").agg(F.expr(f"{vector_sum('amounts', merge.width)} AS sums"))
-        sums = ScratchTable(summed, "sums")
-        pieces = sums.rows.where("n_totals > 0").toArrow().sort_by("key")
-        totals = to_matrix(pieces["sums"], merge.width).ravel()[: pieces["n_totals"][0].as_py()]
-        pairs = self._table.join(sums.rows.where("n_totals = 0"), "key", "full")
-        pairs = pairs.selectExpr("key", "vector", f"coalesce(sums, array_repeat(0D, {merge.width})) AS sums")
-        table = ScratchTable(pairs.mapInArrow(merged, VECTORS_SCHEMA), "vectors")
-        sums.drop()
+        def merge_shard(reports: pa.Table, stored: pa.Table) -> pa.Table:
+            pieces, keyed = reports.filter(reports["is_total"]), reports.filter(pc.invert(reports["is_total"]))
+            amounts = from_binary(keyed["vector"], np.float32, merge.width)
+            vectors = LocalVectors.from_arrow(stored, width).merged(keyed["key"].to_numpy(), amounts, merge)
+            sums = sum_by(pieces["key"].to_numpy(), np.float64(from_binary(pieces["vector"], np.float32, piece)))
+            return pa.Table.from_batches([as_rows(vectors.keys, vectors.values, False), as_rows(*sums, True)])
+
+        def by_shard(df: DataFrame) -> GroupedData:
+            return df.selectExpr("*", f"int(pmod(key, {shards})) AS shard").repartitionById(tasks, "shard").groupBy("shard")
+
+        reports = by_shard(self.map_blocks(blocks, report, schema))
+        result = ScratchTable(reports.cogroup(by_shard(self._rows)).applyInArrow(merge_shard, schema), "vectors")
         if self._scratch:
             self._scratch.drop()
-        return JoinedVectors(table.rows, width, table), totals
+        totals = from_binary(result.rows.where("is_total").toArrow().sort_by("key")["vector"], np.float64, piece)
+        rows = result.rows.where("NOT is_total").drop("is_total")
+        return JoinedVectors(self._spark, rows, width, result), totals.ravel()[: merge.totals]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from clickloom.jobs import companies
-from clickloom.models.factorization import FactorizationMachine
+from clickloom.models.counted import FactorizationMachine, LogisticModels
 from clickloom.queries import companies as queries
 from clickloom.queries.ingestion import company_file
 from clickloom.sources.tables import read_table, small_table
@@ -43,6 +43,22 @@ def test_the_machine_descends_the_numeric_gradient(request, session):
     assert machine.score(examples, "id").toPandas().sort_values("id").score.to_numpy() == pytest.approx(scores(flat), abs=1e-5)
 
 
+def test_each_fold_reaches_the_optimum_of_the_other_folds(spark):
+    rows, x, y = random_rows(120)
+    rows[1], x[1] = (1, y[1], ["a"] * 60), [60, 0, 0, 0, 0]
+    examples = small_table(spark, rows, "id INT, label INT, features ARRAY<STRING>").selectExpr("*", "id % 2 AS fold")
+    models = LogisticModels.fit(examples, "id", folds=2, loss_weight=2.0, tolerance=1e-6)
+    found = np.stack(models.probabilities(examples, "id").toPandas().sort_values("id").probabilities)
+    x, penalty = np.column_stack([x, np.ones(len(x))]), np.diag([1.0] * len(FEATURES) + [0.0])
+    for fold in range(2):
+        seen, weights = np.arange(len(x)) % 2 != fold, np.zeros(x.shape[1])
+        for _ in range(30):
+            p = plain_sigmoid(x[seen] @ weights)
+            curvature = penalty + 2 * x[seen].T * (p * (1 - p)) @ x[seen]
+            weights -= np.linalg.solve(curvature, penalty @ weights + 2 * (p - y[seen]) @ x[seen])
+        assert found[:, fold] == pytest.approx(plain_sigmoid(x @ weights), abs=2e-3)
+
+
 def test_brand_matching_stays_near_the_linear_descent(spark, small_tables, output):
     lines, lexicon = company_file(spark, small_tables, "pairs"), read_table(spark, small_tables, "lexicon")
     scores = companies.match_brands(lines, lexicon, output).toPandas().sort_values("line_id")
