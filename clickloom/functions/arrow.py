@@ -25,7 +25,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def to_binary(matrix: np.ndarray) -> pa.BinaryArray:
     """The rows of a matrix as raw bytes, which Spark moves far faster than arrays, as it never looks inside."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:

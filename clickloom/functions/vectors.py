@@ -40,6 +40,14 @@ def vector_sum(vector: str, width: int, factor: str | None = None) -> str:
     return array(f"sum({scale}{vector}[{i}])" for i in range(width))
 
 
+def elements(values: str) -> str:
+    """An array column as the input of ``explode``.
+
+    Given the bare column, the optimizer would add a filter that computes the array two more times.
+    """
+    return f"nullif({values}, array())"
+
+
 def padded(values: str, length: int, filler: str = "0L") -> str:
     """The first ``length`` values, followed by as many fillers as are needed to reach that length."""
     return f"slice(concat(coalesce({values}, array()), array_repeat({filler}, {length})), 1, {length})"

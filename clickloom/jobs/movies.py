@@ -72,7 +72,8 @@ def predict_held_out(ratings: DataFrame, output: Output) -> DataFrame:
     ratings = weighted_split(usable(ratings), ["user_id", "item_id"])
     model = FactorModel.fit(ratings.where("split = 'train'"))
     pairs = model.predict(ratings.groupBy("user_id", "item_id", "split").agg(F.avg("rating").alias("rating")))
-    pairs = output.write("predictions", pairs.selectExpr("user_id", "item_id AS movie_id", "split", "rating", "prediction"))
+    pairs = pairs.selectExpr("user_id", "item_id AS movie_id", "split", "rating", "prediction")
+    pairs = output.write("predictions", pairs)
     measures = (
         "count(*) AS n_pairs",
         "count_if(prediction IS NULL) AS n_unpredictable",
@@ -82,7 +83,9 @@ def predict_held_out(ratings: DataFrame, output: Output) -> DataFrame:
     return pairs
 
 
-def regress_ratings(ratings: DataFrame, movies: DataFrame, output: Output, schedule: Schedule = Schedule()) -> DataFrame:
+def regress_ratings(
+    ratings: DataFrame, movies: DataFrame, output: Output, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Predict each pair's mean rating with a deep factorization model of user, movie and the movie's genres."""
     pairs = usable(ratings).groupBy("user_id", F.col("item_id").alias("movie_id")).agg(F.avg("rating").alias("label"))
     genres = movies.selectExpr("movie_id", "transform(genre_flags, (flag, place) -> flag * (place + 1)) AS genres")

@@ -61,7 +61,8 @@ class PageFeatures(NamedTuple):
 
     def scaled(self, pages: DataFrame, centre: bool) -> PageFeatures:
         """These features with unit variance over ``pages``, and with mean zero if centred."""
-        return PageFeatures(self.indicators, Moments.fit(pages, self.indicators.before("measures"), len(self.names)), centre)
+        moments = Moments.fit(pages, self.indicators.before("measures"), len(self.names))
+        return PageFeatures(self.indicators, moments, centre)
 
     def transform(self, pages: DataFrame) -> DataFrame:
         return pages.selectExpr("line_id", "url", "label", f"{self.sql} AS features")

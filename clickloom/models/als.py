@@ -79,7 +79,8 @@ class FactorModel:
 
     def _best(self, asking: str, offered: str, k: int, only: DataFrame | None) -> DataFrame:
         queries = self.side(asking) if only is None else self.side(asking).join(only, f"{asking}_id", "left_semi")
-        return top_matches(queries, self.side(offered), self.rank, k).toDF(f"{asking}_id", "rank", f"{offered}_id", "score")
+        matches = top_matches(queries, self.side(offered), self.rank, k)
+        return matches.toDF(f"{asking}_id", "rank", f"{offered}_id", "score")
 
     def save(self, folder: Location) -> None:
         """Raises ``FileExistsError`` if the folder already holds a model."""

@@ -86,8 +86,8 @@ class FactorizationMachine:
         """
         start, bias, errors = RandomStart((0.0, *[deviation] * factors), seed), 0.0, []
         with _blocks(examples, key) as blocks:
-            size = blocks.size
-            merge = Merge(lambda old, sums: old - rate * (sums / size + 2 * penalty * old), start, factors + 1, totals=2)
+            size, width = blocks.size, 1 + factors
+            merge = Merge(lambda old, sums: old - rate * (sums / size + 2 * penalty * old), start, width, totals=2)
             vectors = Vectors.for_training([blocks], merge)
             for _ in range(steps):
                 vectors, (slope, squares) = vectors.step(blocks, partial(_machine_gradient, start, bias), merge)
@@ -193,7 +193,7 @@ def _ahead(states: np.ndarray, momentum: np.ndarray) -> np.ndarray:
 def _logistic_gradient(
     penalty: float, momentum: np.ndarray, intercepts: np.ndarray, block: pa.Table, vectors: LocalVectors
 ) -> Report:
-    """Each feature reports ``[slopes..., curvatures..., 1]``. The totals are the objectives and the intercepts' report."""
+    """A feature reports ``[slopes..., curvatures..., 1]``; the totals are the objectives and the intercepts' report."""
     counts = _Counts(block)
     states = vectors.take(counts.keys)
     weights, labels = _ahead(states, momentum), block["label"].to_numpy()[:, None]

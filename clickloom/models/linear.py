@@ -94,11 +94,12 @@ def _gradient_sums(loss: str, weights: np.ndarray, fractions: np.ndarray, step:
 
 
 def fit_descents(examples: DataFrame, key: str, width: int, loss: str, trials: Sequence[Mapping]) -> list[Trial]:
-    """Fit trials of ``iterations`` and :class:`Descent` parameters. Those that differ only in length share a descent."""
+    """Fit trials of ``iterations`` and :class:`Descent` parameters. Trials that differ only in length share one."""
     own = [Descent(**{name: trial[name] for name in Descent._fields if name in trial}) for trial in trials]
     descents = list(dict.fromkeys(own))
     steps, started = max(trial["iterations"] for trial in trials), time.monotonic()
-    history = [(weights, time.monotonic() - started) for weights in descend(examples, key, width, loss, descents, steps)]
+    stepped = descend(examples, key, width, loss, descents, steps)
+    history = [(weights, time.monotonic() - started) for weights in stepped]
     results = []
     for trial, descent in zip(trials, own):
         weights, seconds = history[trial["iterations"] - 1]

@@ -35,6 +35,10 @@ def _require(condition: object, problem: str) -> None:
         raise ValueError(problem)
 
 
+def _require_activation(name: str) -> None:
+    _require(name in (*ACTIVATIONS, "dice"), f"unknown activation {name!r}")
+
+
 def _require_listed(spec: FeatureSpec, *lists: Names) -> None:
     unknown = [name for names in lists for name in names or () if name not in spec.names()]
     _require(not unknown, f"the field list does not hold {unknown}")
@@ -177,7 +181,7 @@ class _Deep(_Embedded):
     def check(self, spec):
         super().check(spec)
         _require(all(units >= 1 for units in self.hidden_units), "every hidden layer needs at least one unit")
-        _require(self.activation in (*ACTIVATIONS, "dice"), f"unknown activation {self.activation!r}")
+        _require_activation(self.activation)
         _require(0 <= self.dropout < 1, "dropout must lie in [0, 1)")
 
     def _hidden(self, net: Layers, *inputs: Tensor) -> Tensor:
@@ -333,7 +337,8 @@ class XDeepFM(_Deep):
         passed, outputs = start, []
         for layer, maps in enumerate(self.maps):
             products = (start @ passed.reshape(start.shape[0], 1, -1)).flat()
-            passed = shown = ACTIVATIONS[self.map_activation](net.dense(f"maps.{layer}", products, maps, l2=self.l2_maps))
+            mixed = net.dense(f"maps.{layer}", products, maps, l2=self.l2_maps)
+            passed = shown = ACTIVATIONS[self.map_activation](mixed)
             if self.split_half and layer < len(self.maps) - 1:
                 passed, shown = shown[:, : maps // 2], shown[:, maps // 2 :]
             outputs.append(shown.reshape(rows, self.width, -1).sum(1))
@@ -482,7 +487,7 @@ class _Behavioural(_Deep):
         shapes = {field.shape for field in spec.having("history", "negative")}
         _require(spec.having("history") and len(shapes) == 1, "the model needs history fields, all of one shape")
         _require(len(shapes.pop()) == self.history_depth, f"histories must be lists of depth {self.history_depth}")
-        _require(self.attention_activation in (*ACTIVATIONS, "dice"), f"unknown activation {self.attention_activation!r}")
+        _require_activation(self.attention_activation)
 
     def _terms(self, x, net):
         yield self._deep_term(net, x.vectors("embedding"), *self._interests(x, net), x.dense())
@@ -548,7 +553,8 @@ class DIEN(_Behavioural):
         if not len(rows):
             return states.like(0.0)
         before = states[rows, steps]
-        pairs = concat([concat([before, items[rows, steps + 1]]) for items in (clicks, x.entries("negative")[0])], axis=0)
+        unclicked, _ = x.entries("negative")
+        pairs = concat([concat([before, items[rows, steps + 1]]) for items in (clicks, unclicked)], axis=0)
         hidden = net.network("auxiliary", net.batch_norm("auxiliary", pairs), (100, 50), "sigmoid")
         losses = softplus(net.dense("auxiliary.score", hidden, 1).reshape(-1) * np.repeat([-1, 1], len(rows)))
         return losses.sum(0) * (1 / mask[:, 1:].size)

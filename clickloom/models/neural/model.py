@@ -71,7 +71,8 @@ class Encoder:
             last = f"slice({values}, greatest(array_size({values}) - {length}, 0) + 1, {length})"
             if not inner:
                 return padded(f"transform({last}, {entry} -> {self._key(field, entry)})", length, f"{PADDING_KEY}L")
-            return padded(f"flatten(transform({last}, {entry} -> {fitted(entry, inner)}))", field.slots, f"{PADDING_KEY}L")
+            lists = f"transform({last}, {entry} -> {fitted(entry, inner)})"
+            return padded(f"flatten({lists})", field.slots, f"{PADDING_KEY}L")
 
         column = quoted(field.name)
         return fitted(unpadded(column, field.slots) if field.role == "multi" else column, field.shape)
@@ -97,7 +98,7 @@ class ClickModel:
         return self.vectors.append(encoded, key, "score DOUBLE", scores, inputs=(KEYS, VALUES))
 
     def save(self, folder: Location, only: bool = True, **notes) -> None:
-        """Save encoder, field list and weights together. With ``only``, an existing model raises ``FileExistsError``."""
+        """Save encoder, fields and weights together. With ``only``, an existing model raises ``FileExistsError``."""
         note = {
             "architecture": describe(self.network.architecture),
             "fields": self.encoder.spec.to_dicts(),

@@ -154,7 +154,8 @@ class Trainer:
             for turn, blocks in enumerate(self.train):
                 task = partial(_train_block, network, model.layers, schedule, (epoch, turn))
                 vectors, totals = model.vectors.step(blocks, task, merge)
-                model = replace(model, vectors=vectors, layers=(model.layers + totals[2:] / totals[0]).astype(np.float32))
+                layers = (model.layers + totals[2:] / totals[0]).astype(np.float32)
+                model = replace(model, vectors=vectors, layers=layers)
                 summed_loss += float(totals[1])
             if not math.isfinite(summed_loss):
                 raise FloatingPointError(f"the loss is not finite in epoch {epoch}; check the labels and the rate")
@@ -180,7 +181,12 @@ class Trainer:
 
 
 def _train_block(
-    network: Network, layers: np.ndarray, schedule: Schedule, turn: tuple[int, int], block: pa.Table, vectors: LocalVectors
+    network: Network,
+    layers: np.ndarray,
+    schedule: Schedule,
+    turn: tuple[int, int],
+    block: pa.Table,
+    vectors: LocalVectors,
 ) -> Report:
     random = np.random.default_rng([schedule.seed, *turn, block[BLOCK][0].as_py()])
     start = network.start_vectors(schedule.seed)

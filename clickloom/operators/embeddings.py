@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from clickloom.fields import FeatureSpec
 from clickloom.functions.arrow import slices, to_lists, to_matrix
-from clickloom.functions.literals import array, double, doubles, quoted, texts
+from clickloom.functions.literals import array, double, quoted, texts
 from clickloom.functions.values import or_zero, sigmoid
 from clickloom.functions.vectors import per_dimension, total, unpadded
 from clickloom.plans.lookup import lookup_each
 from clickloom.plans.storage import ship_package
 
 _ROWS_IN_CACHE = 1024
+_UNROLLED_VALUES = 56
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,12 @@ class FieldStack:
     def _stacked(self) -> str:
         return array(f"e{number}" for number in range(len(self.fields)))
 
+    def _bi_interaction(self, width: int) -> str:
+        """In each of the first dimensions, the sum of ``e_i * e_j`` over all fields i < j."""
+        if width * len(self.fields) > _UNROLLED_VALUES:
+            return per_dimension(width, _pair_sum(self._dimension("dim")))
+        return array(_pair_sum(self._dimension(dim)) for dim in range(width))
+
     def by_field(self) -> DataFrame:
         """``(key, field_no, field, vector)``."""
         rows = self.rows.selectExpr(quoted(self.key), f"posexplode({self._stacked()}) AS (field_no, vector)")
@@ -126,16 +133,16 @@ class FieldStack:
     def second_order(self) -> DataFrame:
         """The bi-interaction vector as ``b0, b1, ...`` and its sum, the factorization machine term ``fm_term``."""
         key, dims = quoted(self.key), range(self.width)
-        rows = self.rows.selectExpr(key, f"{per_dimension(self.width, _pair_sum(self._dimension('dim')))} AS b")
+        rows = self.rows.selectExpr(key, f"{self._bi_interaction(self.width)} AS b")
         term = total(f"b[{dim}]" for dim in dims)
         return rows.selectExpr(key, *(f"b[{dim}] AS b{dim}" for dim in dims), f"{term} AS fm_term")
 
     def machine_scores(self, bias: float) -> DataFrame:
         """``logit`` and ``probability`` of a factorization machine whose vectors end in their linear weight."""
         factors = self.width - 1
-        linear = total([double(bias), *self._dimension(factors)])
-        logit = f"aggregate(sequence(0, {factors - 1}), {linear}, (z, dim) -> z + {_pair_sum(self._dimension('dim'))})"
-        rows = self.rows.selectExpr(quoted(self.key), f"{logit} AS logit")
+        key, linear = quoted(self.key), total([double(bias), *self._dimension(factors)])
+        rows = self.rows.selectExpr(key, f"{linear} AS linear", f"{self._bi_interaction(factors)} AS b")
+        rows = rows.selectExpr(key, f"linear + {total(f'b[{dim}]' for dim in range(factors))} AS logit")
         return rows.selectExpr("*", f"{sigmoid('logit')} AS probability")
 
     def pair_products(self, numbers: np.ndarray, vectors: np.ndarray, matrices: np.ndarray) -> DataFrame:
@@ -176,7 +183,7 @@ class FieldStack:
         if not 1 <= k <= len(self.fields):
             raise ValueError(f"k must lie between 1 and {len(self.fields)}")
         rows = self.rows.selectExpr("*", f"explode(sequence(0, {self.width - 1})) AS dim")
-        rows = rows.selectExpr(quoted(self.key), "dim", f"sort_array({array(self._dimension('dim'))}, false) AS falling")
+        rows = rows.selectExpr("*", f"sort_array({array(self._dimension('dim'))}, false) AS falling")
         return rows.selectExpr(quoted(self.key), "dim", *(f"falling[{place}] AS top{place + 1}" for place in range(k)))
 
 

@@ -47,8 +47,10 @@ def approx_roc_auc(df: DataFrame, by: Sequence[str] = (), points: int = 1000) ->
     sample = sketches.select(*by, "label", "n", F.explode("quantiles").alias("prediction"))
     sizes = ("max(IF(label = 1, n, 0)) AS n_positive", "max(IF(label = 0, n, 0)) AS n_negative")
     levels = _aggregate(sample, [*by, "prediction"], *_CLASS_COUNTS, *sizes)
-    ranked = levels.withColumn("negatives_so_far", F.sum("negatives").over(Window.partitionBy(*by).orderBy("prediction")))
-    return _aggregate(ranked, by, "max(n_positive) AS positives", "max(n_negative) AS negatives", f"{_PAIRS_WON} AS auc")
+    # A group has at most twice ``points`` levels.
+    so_far = F.sum("negatives").over(Window.partitionBy(*by).orderBy("prediction"))
+    measures = ("max(n_positive) AS positives", "max(n_negative) AS negatives", f"{_PAIRS_WON} AS auc")
+    return _aggregate(levels.withColumn("negatives_so_far", so_far), by, *measures)
 
 
 def binary_outcomes(df: DataFrame, by: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:

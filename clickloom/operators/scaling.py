@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.literals import array, double, doubles, quoted, texts
 from clickloom.functions.values import or_zero
+from clickloom.functions.vectors import elements
 from clickloom.plans.ordering import Slices
 
 
@@ -52,7 +53,7 @@ class Moments:
 
     @classmethod
     def fit(cls, df: DataFrame, vector: str, width: int) -> Moments:
-        values = df.selectExpr(f"posexplode({vector}) AS (place, x)")
+        values = df.selectExpr(f"posexplode({elements(vector)}) AS (place, x)")
         # Rounding can leave a tiny deviation where all values are equal.
         rows = values.groupBy("place").agg(F.avg("x"), F.expr("IF(min(x) < max(x), stddev_samp(x), 0D)")).collect()
         means, deviations = np.zeros((2, width))
@@ -78,7 +79,8 @@ class QuantileBins:
         values = df.selectExpr(f"posexplode({filled_array(fields)}) AS (field_no, value)")
         counts = values.groupBy("field_no", "value").agg(F.count("*").alias("copies"))
         ranked = Slices.of(counts, ["field_no"], ["value"]).running_totals({"stop": "copies"}, {"n": "copies"})
-        beside = " OR ".join(f"({k} * (n - 1)) DIV {bins} BETWEEN stop - copies - 1 AND stop - 1" for k in range(bins + 1))
+        places = (f"({k} * (n - 1)) DIV {bins}" for k in range(bins + 1))
+        beside = " OR ".join(f"{place} BETWEEN stop - copies - 1 AND stop - 1" for place in places)
         rows = sorted(ranked.where(beside).collect(), key=lambda row: row.stop)
         own_rows = ([row for row in rows if row.field_no == number] for number in range(len(fields)))
         return cls({field: _inner_edges(own, bins) if own else [] for field, own in zip(fields, own_rows)})

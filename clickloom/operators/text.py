@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.literals import array, quoted, text, texts
+from clickloom.functions.vectors import elements
 from clickloom.plans.lookup import lookup, measured_bytes
 from clickloom.plans.ordering import number_rows
 from clickloom.plans.storage import materialize
@@ -75,6 +76,12 @@ def _tokenize_by_join(df: DataFrame, key: str, column: str, words: DataFrame) ->
     return rows.selectExpr(*map(quoted, df.columns), f"{tokens} AS tokens")
 
 
+def token_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``(keep..., position, token)``: one row for each of the ``tokens``, counted from 1."""
+    rows = df.selectExpr(*map(quoted, keep), f"posexplode({elements('tokens')}) AS (position, token)")
+    return rows.withColumn("position", F.col("position") + 1)
+
+
 def without(tokens: str, unwanted: Sequence[str]) -> str:
     """SQL for a token array without some tokens. Unlike ``array_except`` it keeps repeats."""
     for token in unwanted:
@@ -89,13 +96,13 @@ def words_of(value: str) -> str:
 
 def term_frequencies(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the ``tokens``, and rank them by falling count and then by code point."""
-    counts = df.select(*by, F.explode("tokens").alias("token")).groupBy(*by, "token").agg(F.count("*").alias("n"))
+    counts = token_rows(df, by).groupBy(*by, "token").agg(F.count("*").alias("n"))
     return number_rows(counts, [F.desc("n"), "token"], "rank", by, start=1, size="vocabulary_size")
 
 
 def drop_rare_tokens(df: DataFrame, key: str, min_count: int = 2, unwanted: Sequence[str] = ()) -> DataFrame:
     """Add ``kept``: the ``tokens`` that occur at least ``min_count`` times over all rows and are not unwanted."""
-    occurrences = df.select(key, F.explode("tokens").alias("token"))
+    occurrences = token_rows(df, [key])
     rare = materialize(occurrences.groupBy("token").count().where(F.col("count") < min_count))
     marked = lookup(occurrences, rare, ["token"]).where(F.col("count").isNotNull())
     per_row = marked.groupBy(key).agg(F.collect_set("token").alias("_rare"))

@@ -97,7 +97,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, width: int, k: int) -
     length = f"sqrt({dot('vector', 'vector', width)})"
     # Of equal vectors only the k smallest ids can win.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    distinct = candidates.withColumn("copy", copy).where(f"copy <= {k}").selectExpr("id", "vector", f"{length} AS length")
+    distinct = candidates.withColumn("copy", copy).where(f"copy <= {k}")
+    distinct = distinct.selectExpr("id", "vector", f"{length} AS length")
     ordered = number_rows(distinct, [F.desc("length"), "id"], "place")
     shortlist = _Chunk.of(ordered.where(f"place < {chunk_rows}").toArrow(), width)
     smallest_ids = candidates.select("id").orderBy("id").limit(k).toArrow()["id"].to_numpy()
@@ -171,12 +172,14 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, width: int, k: int,
             angles = np.arccos((_directions(to_matrix(tile["vector"], width)) @ centres[cell].T).clip(-1, 1))
             cosines = np.cos(np.maximum(angles - radius - _ANGLE_MARGIN, 0)) + _SCORE_MARGIN
             reach = tile["length"].to_numpy()[:, None] * cosines
-            rows, places = np.nonzero(np.maximum(reach * longest, reach * shortest) >= tile["floor"].to_numpy()[:, None])
+            best_possible = np.maximum(reach * longest, reach * shortest)
+            rows, places = np.nonzero(best_possible >= tile["floor"].to_numpy()[:, None])
             visits = tile.take(rows).append_column("cell", pa.array(cell[places]))
             yield visits.append_column("reach", pa.array(reach[rows, places]))
 
     visits = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cell BIGINT, reach DOUBLE")
-    visits = visits.join(broadcast_if_small(chunks), "cell").where("greatest(reach * longest, reach * shortest) >= floor")
+    promising = "greatest(reach * longest, reach * shortest) >= floor"
+    visits = visits.join(broadcast_if_small(chunks), "cell").where(promising)
     visits = materialize(visits.select("cell", "chunk", "query_id", "vector", "floor"))
     demand = visits.groupBy("cell", "chunk").agg(F.expr(f"1 + count(*) DIV {chunk_rows} AS copies"))
     demand = broadcast_if_small(materialize(demand))

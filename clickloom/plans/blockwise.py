@@ -73,7 +73,8 @@ class LocalVectors:
     def from_arrow(cls, table: pa.Table | pa.RecordBatch, width: int) -> LocalVectors:
         """From rows of ``key`` and ``vector``, the latter as an array or as raw bytes."""
         keys, vectors = table["key"].to_numpy(), table["vector"]
-        values = to_matrix(vectors, width) if pa.types.is_nested(vectors.type) else from_binary(vectors, np.float32, width)
+        is_array = pa.types.is_nested(vectors.type)
+        values = to_matrix(vectors, width) if is_array else from_binary(vectors, np.float32, width)
         order = np.argsort(keys)
         return cls(keys[order], values[order])
 
@@ -349,7 +350,8 @@ class JoinedVectors(Vectors):
             return pa.Table.from_batches([as_rows(vectors.keys, vectors.values, False), as_rows(*sums, True)])
 
         def by_shard(df: DataFrame) -> GroupedData:
-            return df.selectExpr("*", f"int(pmod(key, {shards})) AS shard").repartitionById(tasks, "shard").groupBy("shard")
+            sharded = df.selectExpr("*", f"int(pmod(key, {shards})) AS shard")
+            return sharded.repartitionById(tasks, "shard").groupBy("shard")
 
         reports = by_shard(self.map_blocks(blocks, report, schema))
         result = ScratchTable(reports.cogroup(by_shard(self._rows)).applyInArrow(merge_shard, schema), "vectors")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.literals import quoted
@@ -23,6 +23,10 @@ SLICE = "_slice"
 _HISTOGRAM_BITS = 10
 _SORTABLE_KEYS = 4096
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -35,8 +39,8 @@ class Slices:
     @classmethod
     def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices:
         # Range bounds come from a sample; the checkpoint makes every later reader see the same ones.
-        rows = df.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
-        return cls(materialize(rows), group, order)
+        rows = df.repartitionByRange(most_tasks(df.sparkSession), *group, *order)
+        return cls(materialize(rows.withColumn(SLICE, F.spark_partition_id())), group, order)
 
     def holding(self, rows: DataFrame) -> Slices:
         """The same slices over rows derived from these."""
@@ -50,18 +54,23 @@ class Slices:
         totals = totals or {}
         amounts = sorted({*running.values(), *totals.values()})
         parts = self.rows.groupBy(*self.group, SLICE).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        whole = Window.partitionBy(*self.group)
-        earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        whole = Window.partitionBy(*self.group).orderBy(SLICE).rowsBetween(*_ALL_ROWS)
         carried = parts.select(
             _part(self.group),
-            *(F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias(name) for name, amount in running.items()),
+            F.count("*").over(whole).alias("_parts"),
+            *(F.sum(amount).over(whole.rowsBetween(*_EARLIER_ROWS)).alias(name) for name, amount in running.items()),
             *(F.sum(amount).over(whole).alias(name) for name, amount in totals.items()),
         )
-        # The join and the window share one shuffle.
-        rows = self.rows.select("*", _part(self.group)).repartition("_part").join(carried, "_part")
-        so_far = Window.partitionBy("_part").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        sums = {name: F.coalesce(F.sum(amount).over(so_far), F.lit(0)) for name, amount in running.items()}
-        return rows.withColumns({name: F.col(name) + own for name, own in sums.items()}).drop("_part")
+        # Only the first and the last group of a slice can reach into another, so at most two rows per slice remain.
+        carried = F.broadcast(carried.where("_parts > 1").drop("_parts"))
+        rows = self._by_slice(self.rows).select("*", _part(self.group)).join(carried, "_part", "left").drop("_part")
+
+        def own(amount: str, frame: tuple[int, int]) -> Column:
+            return F.zeroifnull(F.sum(amount).over(self._within_slice().rowsBetween(*frame)))
+
+        so_far = {name: F.zeroifnull(name) + own(amount, _ROWS_SO_FAR) for name, amount in running.items()}
+        overall = {name: F.coalesce(name, own(amount, _ALL_ROWS)) for name, amount in totals.items()}
+        return rows.withColumns(so_far | overall)
 
     def look_back(self, entry: str, keep: int, name: str) -> DataFrame:
         """Add the group's last ``keep`` non-null values of ``entry`` strictly before the row, oldest first."""
@@ -69,22 +78,25 @@ class Slices:
             raise ValueError(f"keep must be positive, not {keep}")
         rows = self.rows.withColumn("_filled", F.col(entry).isNotNull())
         rows = rows.withColumn("_own", F.lit(True)).unionByName(self._handed_on(rows, keep), allowMissingColumns=True)
-        part = Window.partitionBy(*self.group, SLICE).orderBy(*self.order)
-        # The windows multiply the size of the rows, so small partitions are not merged as Spark would have it.
-        rows = rows.repartition(most_tasks(rows.sparkSession), *self.group, SLICE)
-        if keep == 1:
-            latest = F.array(entry)
-        else:
-            entries = Window.partitionBy(*self.group, SLICE, "_filled").orderBy(*self.order)
-            latest = F.collect_list(entry).over(entries.rowsBetween(1 - keep, 0))
-        before = F.last("_latest", ignorenulls=True).over(part.rowsBetween(Window.unboundedPreceding, -1))
+        entries = self._within_slice("_filled").rowsBetween(1 - keep, 0)
+        latest = F.array(entry) if keep == 1 else F.collect_list(entry).over(entries)
+        before = F.last("_latest", ignorenulls=True).over(self._within_slice().rowsBetween(*_EARLIER_ROWS))
         return (
-            rows.withColumn("_latest", F.when(F.col("_filled"), latest))
+            self._by_slice(rows)
+            .withColumn("_latest", F.when(F.col("_filled"), latest))
             .withColumn(name, F.coalesce(before, F.array()))
             .where("_own")
             .drop("_own", "_filled", "_latest")
         )
 
+    def _within_slice(self, *also_by: str) -> WindowSpec:
+        return Window.partitionBy(SLICE, *self.group, *also_by).orderBy(*self.order)
+
+    @staticmethod
+    def _by_slice(rows: DataFrame) -> DataFrame:
+        """One task per slice. Hashing would put some slices together and leave other tasks idle."""
+        return rows.repartitionById(most_tasks(rows.sparkSession), SLICE)
+
     def _handed_on(self, rows: DataFrame, keep: int) -> DataFrame:
         """Copies of each slice's last entries, addressed to the later slices that can still see them."""
         backwards = Window.partitionBy(SLICE, "_filled").orderBy(*map(F.desc, [*self.group, *self.order]))

@@ -122,7 +122,8 @@ def logistic_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weights of a penalised logistic model on the standardised dense fields after each of 15 gradient steps."""
     labelled = read_table(spark, sf_dir, "display_ads").where("label IS NOT NULL")
     labelled, width = spread(labelled.select("line_id", "label", *DISPLAY_DENSE)), len(DISPLAY_DENSE)
-    features = Moments.fit(labelled, filled_array(DISPLAY_DENSE), width).scaled(filled_array(DISPLAY_DENSE), centre=True)
+    raw = filled_array(DISPLAY_DENSE)
+    features = Moments.fit(labelled, raw, width).scaled(raw, centre=True)
     examples = labelled.selectExpr("line_id", "label", f"{features} AS features")
     steps = enumerate(descend(examples, "line_id", width, "logistic", [Descent(step_size=10.0)], steps=15), 1)
     rows = [(step, *cell) for step, weights in steps for cell in zip(DISPLAY_DENSE, weights[0])]
@@ -146,7 +147,8 @@ BAYES_PARAMETERS_SQL = f"""
 WITH sums AS (
     SELECT label, position, count(*) AS n_label, sum(x) + 1 AS smoothed
     FROM (
-        SELECT label, unnest(range(1, {len(PLOT_MEASURES) + 1}))::INT AS position, unnest([{", ".join(PLOT_MEASURES)}]) AS x
+        SELECT label, unnest(range(1, {len(PLOT_MEASURES) + 1}))::INT AS position,
+               unnest([{", ".join(PLOT_MEASURES)}]) AS x
         FROM ({PARSED_PLOTS_SQL}) WHERE status = 'ok')
     GROUP BY label, position)
 SELECT label, position, n_label, ln((n_label + 1) / sum(n_label + 1) OVER (PARTITION BY position)) AS log_prior,

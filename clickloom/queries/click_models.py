@@ -36,7 +36,9 @@ def _on_display(spark: SparkSession, sf_dir: str, architecture: Architecture) ->
     return jobs.train_and_score(examples, _DISPLAY_KEY, DISPLAY_SPEC, architecture, _output(spark))
 
 
-def _on_mobile(spark: SparkSession, sf_dir: str, architecture: Architecture, spec: FeatureSpec = MOBILE_SPEC) -> DataFrame:
+def _on_mobile(
+    spark: SparkSession, sf_dir: str, architecture: Architecture, spec: FeatureSpec = MOBILE_SPEC
+) -> DataFrame:
     examples = jobs.labelled_examples(_mobile_log(spark, sf_dir), _MOBILE_KEY)
     return jobs.train_and_score(examples, _MOBILE_KEY, spec, architecture, _output(spark))
 
@@ -145,7 +147,8 @@ def ctr_dsin(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ctr_training_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and validation loss after each epoch of a training run that can be stopped and resumed."""
-    epochs = jobs.train_resumably(_display_log(spark, sf_dir), _DISPLAY_KEY, DISPLAY_SPEC, models.DeepFM(), _output(spark))
+    log = _display_log(spark, sf_dir)
+    epochs = jobs.train_resumably(log, _DISPLAY_KEY, DISPLAY_SPEC, models.DeepFM(), _output(spark))
     schema = "epoch INT, n_train BIGINT, n_validation BIGINT, train_loss DOUBLE, validation_loss DOUBLE"
     return small_table(spark, (epoch._asdict() for epoch in epochs), schema)
 

@@ -19,20 +19,24 @@ _QUOTAS = f"(SELECT * FROM ({PARSED_QUOTAS_SQL}) WHERE status = 'ok')"
 _WORD = r"'[\p{L}\p{N}_]+'"
 _WITH_TOKENS = f"""
 WITH RECURSIVE names AS (
-    SELECT line_id, 'pairs' AS file_name, company FROM {_PAIRS} UNION ALL SELECT line_id, 'quotas', company FROM {_QUOTAS}),
+    SELECT line_id, 'pairs' AS file_name, company FROM {_PAIRS}
+    UNION ALL
+    SELECT line_id, 'quotas', company FROM {_QUOTAS}),
 suffixes AS (
     SELECT line_id, file_name, start, company[start:] AS suffix
     FROM (SELECT *, unnest(range(1, length(company) + 1)) AS start FROM names)),
 longest AS MATERIALIZED (
     SELECT line_id, file_name, start,
-           coalesce(arg_max(word, length(word)), nullif(regexp_extract(suffix, '^[A-Za-z0-9]+'), ''), suffix[1]) AS token
+           coalesce(arg_max(word, length(word)), nullif(regexp_extract(suffix, '^[A-Za-z0-9]+'), ''), suffix[1])
+           AS token
     FROM suffixes LEFT JOIN lexicon ON word[1] = suffix[1] AND starts_with(suffix, word)
     GROUP BY line_id, file_name, start, suffix),
 tokens AS (
     SELECT *, 1 AS position FROM longest WHERE start = 1
     UNION ALL
     SELECT longest.*, position + 1
-    FROM tokens JOIN longest ON longest.line_id = tokens.line_id AND longest.start = tokens.start + length(tokens.token))
+    FROM tokens JOIN longest
+    ON longest.line_id = tokens.line_id AND longest.start = tokens.start + length(tokens.token))
 """
 
 
@@ -77,9 +81,8 @@ GROUP BY company
 
 def name_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of every company name, with brackets and legal suffixes marked."""
-    tokens = _all_names(spark, sf_dir).selectExpr("line_id", "posexplode(tokens) AS (place, token)")
-    position = (F.col("place") + 1).alias("position")
-    return tokens.select("line_id", position, "token", F.col("token").isin(*text.STOP_TOKENS).alias("is_stop"))
+    tokens = text.token_rows(_all_names(spark, sf_dir), ["line_id"])
+    return tokens.withColumn("is_stop", F.col("token").isin(*text.STOP_TOKENS))
 
 
 NAME_TOKENS_SQL = f"{_WITH_TOKENS} SELECT line_id, position, token, token IN {text.STOP_TOKENS} AS is_stop FROM tokens"
@@ -138,7 +141,8 @@ GROUP BY doc_id, term
 
 def brand_match_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sparse design matrix for brand matching: word counts of the company, then an indicator of the brand."""
-    return companies.design_matrix(companies.with_name_words(_pairs(spark, sf_dir), read_table(spark, sf_dir, "lexicon")))
+    lexicon = read_table(spark, sf_dir, "lexicon")
+    return companies.design_matrix(companies.with_name_words(_pairs(spark, sf_dir), lexicon))
 
 
 DESIGN_MATRIX_SQL = f"""

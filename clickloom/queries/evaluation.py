@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators import metrics
 from clickloom.sources.tables import read_table
 
-# The rows of each task that can be judged. Spark and DuckDB both read these conditions.
+# The rows of each task that can be evaluated. Spark and DuckDB both read these conditions.
 _CLASSES = "(0, 1, 2, 3, 4, 5, 6)"
 _PREDICTED = "prediction IS NOT NULL AND NOT isnan(prediction)"
 BINARY = f"task = 'binary' AND label IN (0, 1) AND {_PREDICTED}"
@@ -15,13 +15,14 @@ MULTICLASS = f"task = 'multiclass' AND label IN {_CLASSES} AND prediction IN {_C
 REGRESSION = f"task = 'regression' AND label IS NOT NULL AND NOT isnan(label) AND {_PREDICTED}"
 
 
-def _outcomes(spark: SparkSession, sf_dir: str, judged: str) -> DataFrame:
+def _outcomes(spark: SparkSession, sf_dir: str, usable: str) -> DataFrame:
     """Redeliveries are identical, so ``distinct`` leaves each score once."""
-    return read_table(spark, sf_dir, "score_log").where(judged).select("score_id", "model", "label", "prediction").distinct()
+    log = read_table(spark, sf_dir, "score_log")
+    return log.where(usable).select("score_id", "model", "label", "prediction").distinct()
 
 
-def _outcomes_sql(judged: str) -> str:
-    return f"(SELECT DISTINCT * FROM score_log WHERE {judged})"
+def _outcomes_sql(usable: str) -> str:
+    return f"(SELECT DISTINCT * FROM score_log WHERE {usable})"
 
 
 def roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def pr_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 PRECISION_RECALL_SQL = f"""
 SELECT DISTINCT model, prediction AS threshold, avg(label) OVER selected AS "precision",
-       sum(label) OVER selected / sum(label) OVER whole AS recall, count(*) OVER selected / count(*) OVER whole AS coverage
+       sum(label) OVER selected / sum(label) OVER whole AS recall,
+       count(*) OVER selected / count(*) OVER whole AS coverage
 FROM {_outcomes_sql(BINARY)}
 WINDOW whole AS (PARTITION BY model), selected AS (PARTITION BY model ORDER BY prediction DESC)
 QUALIFY prediction >= min(prediction) FILTER (label = 1) OVER whole
@@ -113,10 +115,10 @@ def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CONFUSION_MATRIX_SQL = f"""
-WITH judged AS {_outcomes_sql(MULTICLASS)},
-classes AS (SELECT DISTINCT model, unnest([label, prediction])::INT AS class FROM judged)
+WITH usable AS {_outcomes_sql(MULTICLASS)},
+classes AS (SELECT DISTINCT model, unnest([label, prediction])::INT AS class FROM usable)
 SELECT t.model, t.class AS true_class, p.class AS predicted_class,
-       (SELECT count(*) FROM judged WHERE model = t.model AND label = t.class AND prediction = p.class) AS n, accuracy
+       (SELECT count(*) FROM usable WHERE model = t.model AND label = t.class AND prediction = p.class) AS n, accuracy
 FROM classes AS t JOIN classes AS p USING (model) JOIN ({ACCURACY_SQL}) USING (model)
 """
 
@@ -127,5 +129,6 @@ def rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 RMSE_SQL = f"""
-SELECT model, count(*) AS n, sqrt(avg((prediction - label) ** 2)) AS rmse FROM {_outcomes_sql(REGRESSION)} GROUP BY model
+SELECT model, count(*) AS n, sqrt(avg((prediction - label) ** 2)) AS rmse
+FROM {_outcomes_sql(REGRESSION)} GROUP BY model
 """

@@ -83,7 +83,8 @@ def approx_field_cardinalities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_decile_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sketched decile edges of the dense fields, for logs too large to rank."""
-    return approx_quantile_edges(read_table(spark, sf_dir, "display_ads"), DISPLAY_DENSE).toDF("field", "decile", "edge")
+    edges = approx_quantile_edges(read_table(spark, sf_dir, "display_ads"), DISPLAY_DENSE)
+    return edges.withColumnRenamed("k", "decile")
 
 
 def fill_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,7 +164,8 @@ def min_max_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _SCALED_FIELDS = ", ".join(
-    f"coalesce((f.{name} - min(f.{name}) OVER ()) / nullif(max(f.{name}) OVER () - min(f.{name}) OVER (), 0), 0) AS {name}"
+    f"coalesce((f.{name} - min(f.{name}) OVER ()) / nullif(max(f.{name}) OVER () - min(f.{name}) OVER (), 0), 0) "
+    f"AS {name}"
     for name in DISPLAY_DENSE
 )
 SCALED_LOG_SQL = f"SELECT line_id, {_SCALED_FIELDS} FROM ({FILLED_LOG_SQL}) AS f"
@@ -186,7 +188,8 @@ edges AS (
         (10 - k * last % 10) * xs[k * last // 10 + 1] + k * last % 10 * coalesce(xs[k * last // 10 + 2], 0)
         FOR k IN range(11)]))[2:-2] AS inner_edges
     FROM sorted),
-bins AS (SELECT line_id, field, len([e FOR e IN inner_edges IF e < 10 * x])::INT AS bin FROM cells JOIN edges USING (field))
+bins AS (
+    SELECT line_id, field, len([e FOR e IN inner_edges IF e < 10 * x])::INT AS bin FROM cells JOIN edges USING (field))
 SELECT line_id, {", ".join(f"max(bin) FILTER (field = '{name}') AS {name}" for name in DISPLAY_DENSE)}
 FROM bins GROUP BY line_id
 """

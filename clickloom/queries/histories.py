@@ -84,4 +84,5 @@ def negative_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every entry of every click history, a random item that the user never clicked."""
     log = impressions(spark, sf_dir)
     drawn = sequences.negative_history(sequences.click_history(log, ["item_id"]), log, ["item_id"])
-    return drawn.selectExpr("impression_id", "position", "entry.item_id", "coalesce(negative.item_id, 0) AS negative_item_id")
+    negative = "coalesce(negative.item_id, 0) AS negative_item_id"
+    return drawn.selectExpr("impression_id", "position", "entry.item_id", negative)

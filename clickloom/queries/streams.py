@@ -25,7 +25,8 @@ def stream_score_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_stats_with_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing-aware statistics of the dense fields, merged batch by batch."""
-    return jobs.track_summary(_arrivals(spark, sf_dir, "display_ads"), DISPLAY_DENSE, Output.fresh(spark, "stream")).result()
+    log = _arrivals(spark, sf_dir, "display_ads")
+    return jobs.track_summary(log, DISPLAY_DENSE, Output.fresh(spark, "stream")).result()
 
 
 def stream_user_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def stream_user_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 LATEST_CLICKS_SQL = """
-SELECT user_id, least(count(*), 16)::INT AS hist_len, list(item_id ORDER BY shown_at, impression_id)[-16:] AS hist_items,
+SELECT user_id, least(count(*), 16)::INT AS hist_len,
+       list(item_id ORDER BY shown_at, impression_id)[-16:] AS hist_items,
        list(coalesce(category_id, 0) ORDER BY shown_at, impression_id)[-16:] AS hist_categories
 FROM (SELECT DISTINCT * FROM shop_impressions WHERE clicked = 1 AND user_id IS NOT NULL)
 GROUP BY user_id

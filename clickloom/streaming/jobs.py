@@ -39,7 +39,8 @@ def score_impressions(
     machine.spec.validate(impressions.schema)
     table = StreamTable(output, "scores", "impression_id BIGINT, logit DOUBLE, probability DOUBLE")
     first_arrivals = impressions.select("impression_id", *machine.spec.names()).dropDuplicates(["impression_id"])
-    return Following(table, table.feed(first_arrivals, lambda batch: machine.score(batch, "impression_id"), every=every))
+    query = table.feed(first_arrivals, lambda batch: machine.score(batch, "impression_id"), every=every)
+    return Following(table, query)
 
 
 def track_summary(rows: DataFrame, fields: Sequence[str], output: Output, every: str | None = None) -> Following:
@@ -60,7 +61,8 @@ def track_histories(
     The table is all the state there is. A redelivered click is either still in the history, where it is recognised,
     or too old to enter it.
     """
-    clicks = impressions.where(IS_CLICK).selectExpr("user_id", *TIME_ORDER, "item_id", "coalesce(category_id, 0) AS category_id")
+    category = "coalesce(category_id, 0) AS category_id"
+    clicks = impressions.where(IS_CLICK).selectExpr("user_id", *TIME_ORDER, "item_id", category)
     entry = clicks.drop("user_id").schema.toNullable().simpleString()
     table = StreamTable(output, "histories", f"user_id BIGINT, entries ARRAY<{entry}>", ["user_id"])
 

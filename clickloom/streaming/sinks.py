@@ -56,7 +56,7 @@ class StreamTable:
         mode: str = "append",
         every: str | None = None,
     ) -> StreamingQuery:
-        """Start writing ``changes(batch)`` at an interval such as ``"1 minute"``, or else until the input is drained."""
+        """Start writing ``changes(batch)``: at an interval such as ``"1 minute"``, or until the input is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._checkpoint.path)
         return writer.trigger(**trigger).foreachBatch(lambda batch, number: self.apply(batch, number, changes)).start()

@@ -21,7 +21,8 @@ TOKENS += ["\r", "#", "é", "ｚ", "𠀀", "NULL", "tab\tbed"]
 NUMBERS = ["0", "-0", "7", "-3.25", "1e2", "1E-2", "?", "12.50", "007"]
 NOT_NUMBERS = ["", " 1", "1 ", "+1", ".5", "5.", "1e100", "NaN", "1d", "٣", "??", "1\r"]
 WORDS = ["公司", "有限", "有限公司", "有限责任", "山", "山水", "山水画", "水画廊", "𠀀山", "ab", "a.c", "[x]", "B2", ""]
-NAME_PARTS = [*WORDS, "(", ")", "（", "）", "abc", "AB_c", "axc", "𠀁", "廊", "É", "\t", " ", "9"]
+NAME_PARTS = [*WORDS, "(", ")", "（", "）", "abc", "AB_c", "axc", "𠀁", "廊", "É", "\t", "\u2028", "9"]
+TEXTS = [None, "", " ,;", "A a\ta", "A a\ta", "Ünï_1 ünï_1 x-y ½ 山水 𠀀", "b " * 500, "ｚ z"]
 
 
 def odd_rows() -> dict[str, list[tuple]]:
@@ -39,7 +40,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "shop_impressions": _impressions(draw),
         "field_vectors": _field_vectors(draw),
         "score_log": _score_log(draw),
-        "documents": list(enumerate([None, "", " ,;", "A a\ta", "A a\ta", "Ünï_1 ünï_1 x-y ½ 山水 𠀀", "b " * 500, "ｚ z"])),
+        "documents": list(enumerate(TEXTS)),
     }
 
 
@@ -96,8 +97,8 @@ def _numbered(**files: list[str]) -> list[tuple]:
 
 def _page_lines(draw: random.Random) -> list[tuple]:
     def pages(count: int, labels: list[str]) -> list[str]:
-        contents, categories = ['{""a"":1}'] * 8 + ["tab\tinside", " "], ["?", "", "news", "News", " news", "𠀀", "ｚ"]
-        starts = ([f"http://page{n}.example", "n", draw.choice(contents), draw.choice(categories)] for n in range(count))
+        contents, categories = ['{""a"":1}'] * 8 + ["tab\tinside", "\u2028"], ["?", "", "news", "News", " news", "𠀀", "ｚ"]
+        starts = ([f"http://p{n}.example", "n", draw.choice(contents), draw.choice(categories)] for n in range(count))
         return ['"' + _line(draw, '"\t"', start, 22, labels and [draw.choice(labels)]) + '"' for start in starts]
 
     train, score = pages(70, ["0", "1"] * 5 + ["1.0"]), pages(15, [])
@@ -119,7 +120,7 @@ def _company_lines(draw: random.Random) -> list[tuple]:
     def framed(line: str) -> str:
         return draw.choice(["", "", " ", "\t"]) + line + draw.choice(["", "", " ", "\r", " more fields"])
 
-    brands, gaps = ["山", "山", "山", "Ab", "ab", "𠀀", ""], [" "] * 8 + ["  ", "　"]
+    brands, gaps = ["山", "山", "山", "Ab", "ab", "𠀀", ""], [" "] * 8 + ["  ", "\u3000"]
     pairs = [framed(f"{draw.choice(brands)}{draw.choice(gaps)}{name()} {draw.choice('000111x')}") for _ in range(90)]
     quotas = [framed(name() + draw.choice(["", "", "", " 0", " 2.5", " -1e2", "  3", " ?"])) for _ in range(90)]
     return _numbered(pairs=[*pairs, *pairs[:9], "", "alone"], quotas=[*quotas, "Once", "twice(twice)", "", " \t"])
@@ -163,8 +164,9 @@ def _score_log(draw: random.Random) -> list[tuple]:
         ("busy", "multiclass", [None, 0.0, 2.0, 6.0, 7.0], [NAN, 0.0, 2.0, 2.5, 3.0], 40),
         ("amounts", "regression", [None, NAN, -2.0, 1e6], scores, 30),
     ]
+    times = [START + timedelta(minutes=minutes) for minutes in (0, 59, 60, 3000)]
     drawn = [
-        (model, task, START + timedelta(minutes=draw.choice([0, 59, 60, 3000])), draw.choice(labels), draw.choice(guesses))
+        (model, task, draw.choice(times), draw.choice(labels), draw.choice(guesses))
         for model, task, labels, guesses, count in models
         for _ in range(count)
     ]

@@ -25,7 +25,7 @@ COMMANDS = {
     "profile-log --input {files}/mobile.csv": "statistics",
     "binned-logistic --input {files}/display.csv --epochs 2": "learning_curve",
     "train-clicks --input {files}/display.csv --model mlr --epochs 1 --resumable": "state",
-    "compare-models --input {files}/mobile.csv --key request_id --label click --models fnn dcn --epochs 1": "comparison",
+    "compare-models --input {files}/display.csv --models fnn dcn --epochs 1": "comparison",
     "model-behaviour --input {tables}/shop_impressions.parquet --epochs 1": "scores",
 }
 
@@ -42,7 +42,8 @@ def files(tmp_path_factory, tiny_tables):
             (folder / file).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     (folder / "words").write_text("\n".join(table("lexicon").word), encoding="utf-8")
     titles = table("movies").dropna(subset="title")
-    (folder / "movies").write_text("".join(f"{m.movie_id}|{m.title}|x\n" for m in titles.itertuples()), encoding="utf-8")
+    catalogue = "".join(f"{movie.movie_id}|{movie.title}|x\n" for movie in titles.itertuples())
+    (folder / "movies").write_text(catalogue, encoding="utf-8")
     display, raw = table("display_ads").drop(columns="line_id"), {"sep": "\t", "header": False, "index": False}
     table("movie_ratings").to_csv(folder / "ratings", **raw)
     display.dropna(subset="label").to_csv(folder / "labelled.tsv", **raw)
@@ -69,7 +70,8 @@ def test_a_job_writes_its_result(runs, command):
 
 
 def test_a_saved_recommender_answers_questions(files, output):
-    main(shlex.split(f"recommend-movies --ratings {files}/ratings --movies {files}/movies --output {output.folder.path}"))
+    inputs = f"--ratings {files}/ratings --movies {files}/movies"
+    main(shlex.split(f"recommend-movies {inputs} --output {output.folder.path}"))
     best = output.read("recommendations").where("rank = 1 AND title IS NOT NULL").first()
     question = f"--model {output.folder.path}/model --user {best.user_id} --movie {best.movie_id}"
     main(shlex.split(f"ask-recommender {question} --output {output.folder.path}"))

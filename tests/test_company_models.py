@@ -39,8 +39,10 @@ def test_the_machine_descends_the_numeric_gradient(request, session):
     keys = np.array(spark.range(1).selectExpr(*(f"xxhash64('{feature}')" for feature in FEATURES)).first())
     flat = np.append(0.0, machine.start(keys))
     for _ in range(2):
-        flat = flat - 0.05 * np.array([objective(flat + d) - objective(flat - d) for d in np.eye(len(flat)) * 1e-6]) / 2e-6
-    assert machine.score(examples, "id").toPandas().sort_values("id").score.to_numpy() == pytest.approx(scores(flat), abs=1e-5)
+        rises = [objective(flat + nudge) - objective(flat - nudge) for nudge in np.eye(len(flat)) * 1e-6]
+        flat = flat - 0.05 * np.array(rises) / 2e-6
+    found = machine.score(examples, "id").toPandas().sort_values("id").score.to_numpy()
+    assert found == pytest.approx(scores(flat), abs=1e-5)
 
 
 def test_each_fold_reaches_the_optimum_of_the_other_folds(spark):
@@ -83,7 +85,8 @@ def test_quota_predictions_are_out_of_fold_and_useful(spark, small_tables, outpu
     assert (rows.prediction == (rows.probability > 0.5)).all()
     assert (rows.groupby(["fold", "company"]).probability.nunique() == 1).all()
     assert plain_auc(rows.label, rows.probability) >= 0.75
-    seen, unseen = ([row["accuracy"] for row in output.read_report(name)] for name in ("train_accuracy", "fold_outcomes"))
+    seen = [row["accuracy"] for row in output.read_report("train_accuracy")]
+    unseen = [row["accuracy"] for row in output.read_report("fold_outcomes")]
     assert len(seen) == len(unseen) == 3 and min(seen) > max(unseen)
 
 

@@ -21,7 +21,9 @@ def test_pair_sums_of_a_known_stack(spark, table):
     assert_rows(stack.largest(2), [(0, 0, 5.0, 3.0), (0, 1, 6.0, 4.0)])
 
 
-@pytest.mark.parametrize(("combiner", "places", "pooled"), [("sum", 3, [-4, -6]), ("max", 3, [0, 0]), ("max", 2, [-1, -2])])
+@pytest.mark.parametrize(
+    ("combiner", "places", "pooled"), [("sum", 3, [-4, -6]), ("max", 3, [0, 0]), ("max", 2, [-1, -2])]
+)
 def test_padding_counts_as_zero_in_pooling(spark, table, combiner, places, pooled):
     row = small_table(spark, [(0, [3, 0, None, 4])], "key INT, ids ARRAY<BIGINT>")
     spec = FeatureSpec([Field("ids", "multi", shape=(places,), combiner=combiner)])

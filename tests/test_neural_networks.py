@@ -66,7 +66,8 @@ class Sample:
 
     def outputs(self, net: Layers, vectors: np.ndarray) -> Tensor:
         parts = {name: Tensor(vectors[:, :, span]) for name, span in self.network.parts.items()}
-        return self.network.architecture.output(Batch(self.network.spec, parts, self.filled, self.values), net).reshape(-1)
+        batch = Batch(self.network.spec, parts, self.filled, self.values)
+        return self.network.architecture.output(batch, net).reshape(-1)
 
 
 def name_of(value):
@@ -81,7 +82,8 @@ def test_gradients_match_finite_differences(architecture, spec):
         given = sample.weights | {"vectors": sample.vectors}
         net = Layers(given | {name: given[name] + change}, np.random.default_rng(0))
         loss = sample.network.losses(sample.outputs(net, net.weights["vectors"]), sample.labels).mean()
-        return sum(net.extra_losses, loss).value + sum(l2 * (net.weights[n] ** 2).sum() for n, l2 in net.penalties.items())
+        penalty = sum(l2 * (net.weights[weight] ** 2).sum() for weight, l2 in net.penalties.items())
+        return sum(net.extra_losses, loss).value + penalty
 
     net = Layers(sample.weights, np.random.default_rng(0))
     found = sample.network.gradients(sample.vectors, sample.filled, sample.values, sample.labels, net)
@@ -219,7 +221,8 @@ class PlainRow:
         states = [np.zeros(8)]
         for step, x in enumerate(entries):
             h = states[-1]
-            reset, update = np.split(sigmoid(self.affine(f"{name}.gates", x) + self.affine(f"{name}.gates.state", h)), 2)
+            gates = sigmoid(self.affine(f"{name}.gates", x) + self.affine(f"{name}.gates.state", h))
+            reset, update = np.split(gates, 2)
             proposal = np.tanh(self.affine(f"{name}.proposal", x) + self.affine(f"{name}.proposal.state", reset * h))
             states.append(kept(step, update) * h + (1 - kept(step, update)) * proposal)
         return np.array(states)
@@ -237,7 +240,8 @@ class PlainRow:
         return self.deep(self.part["embedding"][:3], interest[self.model.recurrence], self.x)
 
     def session(self, entries, filled):
-        waves = 2 * np.array([[(np.cos if i % 2 else np.sin)(t / 10_000 ** (i / 2)) for i in range(4)] for t in range(3)])
+        angles = np.outer(range(3), [1, 1e-2, 1e-4, 1e-6])
+        waves = 2 * np.where([True, False, True, False], np.sin(angles), np.cos(angles))
         x = entries + waves
         q, k = self.affine("session.query", x), self.affine("session.key", x + waves)
         v = self.affine("session.value", k)

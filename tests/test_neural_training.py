@@ -15,7 +15,7 @@ from clickloom.models.neural.training import Schedule, Trainer
 from clickloom.operators.scaling import MinMax
 from clickloom.plans.blockwise import KEYS, BroadcastVectors, JoinedVectors, RandomStart
 from clickloom.sources.tables import read_table, small_table
-from tests.helpers import assert_rows, plain_sigmoid, rows_of
+from tests.helpers import assert_rows, plain_sigmoid
 
 SPEC = FeatureSpec.of(["hot", "rare"], ["price"]).plus(Field("tags", "multi", shape=(2,), buckets=5))
 MODEL = DeepFM(hidden_units=(4,), batch_norm=True, dropout=0.1)
@@ -120,7 +120,8 @@ def test_imported_weights_score_by_the_formula(request, session):
     )
     layers = {"bias": [-1.0], "linear.kernel": [[2.0]], "embedding.dense": [[1.0, 0.0]]}
     machine = DeepFM(width=2, hidden_units=())
-    rows = small_table(spark, [(0, 7, "7", 2.0), (1, 7, None, None), (2, 8, "8", 4.0)], "id INT, a INT, b STRING, x DOUBLE")
+    schema = "id INT, a INT, b STRING, x DOUBLE"
+    rows = small_table(spark, [(0, 7, "7", 2.0), (1, 7, None, None), (2, 8, "8", 4.0)], schema)
     logits = np.array([-1 + 2.5 - 1.75 + 0.5 + 0.125, -1 + 0.5 + 2, -1 + 2])
     model = ClickModel.from_weights(machine, encoder, embeddings, layers)
     assert_rows(model.score(rows, ["id"]), enumerate(plain_sigmoid(logits)))
@@ -139,8 +140,9 @@ def test_no_test_score_depends_on_its_own_or_later_clicks(spark, odd_tables, out
     log = read_table(spark, odd_tables, "shop_impressions")
     in_order = log.toPandas().sort_values(["shown_at", "impression_id"]).impression_id.unique().tolist()
     changed = log.withColumn("clicked", F.expr(f"IF(impression_id IN {tuple(in_order[-40:])}, 1 - clicked, clicked)"))
+    model = DIEN(recurrence="AUGRU")
     before, after = (
-        scores_of(shoppers.model_behaviour(rows, DIEN(recurrence="AUGRU"), output, Schedule(epochs=1), sample_negatives=True))
+        scores_of(shoppers.model_behaviour(rows, model, output, Schedule(epochs=1), sample_negatives=True))
         for rows in (log, changed)
     )
     assert before[in_order[:-39]].equals(after[in_order[:-39]]) and not before.equals(after)

@@ -56,7 +56,8 @@ def test_recommendations_and_audiences_come_from_the_one_saved_model(spark, odd_
 
     users, items, known = vectors_of(model, "user"), vectors_of(model, "item"), rated(odd_tables)
     titles = dict(catalogue.select("movie_id", "title").collect())
-    error = np.sqrt(np.mean([(users[row.user_id] @ items[row.movie_id] - row.rating) ** 2 for row in known.itertuples()]))
+    predicted = [users[user] @ items[movie] for user, movie in zip(known.user_id, known.movie_id)]
+    error = ((known.rating - predicted) ** 2).mean() ** 0.5
 
     def best(vector, others):
         return enumerate(sorted(others, key=lambda key: (-(vector * others[key]).sum(), key))[:5], 1)
@@ -64,7 +65,8 @@ def test_recommendations_and_audiences_come_from_the_one_saved_model(spark, odd_
     def details(user, movie):
         return users[user] @ items[movie], error
 
-    assert_rows(recommended, [(u, n, m, titles.get(m), *details(u, m)) for u in users for n, m in best(users[u], items)])
+    best_movies = [(u, n, m, titles.get(m), *details(u, m)) for u in users for n, m in best(users[u], items)]
+    assert_rows(recommended, best_movies)
     assert_rows(audiences, [(m, n, titles.get(m), u, *details(u, m)) for m in items for n, u in best(items[m], users)])
     assert output.read_report("counts")[0]["n_users"] == len(users)
 

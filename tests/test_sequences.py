@@ -36,7 +36,8 @@ def test_negatives_cover_every_history_entry_and_repeat_on_any_route(spark, larg
 
 def test_negatives_are_uniform_over_the_unclicked_items(spark):
     clicked, unclicked = [0, 1, 4, 7, 9], [2, 3, 5, 6, 8]
-    log = impressions(spark, [*((1, item, 1) for item in clicked), *((None, item, 1) for item in unclicked), *[(1, 0, 0)] * 1000])
+    clicks = [(1, item, 1) for item in clicked] + [(None, item, 1) for item in unclicked]
+    log = impressions(spark, clicks + [(1, 0, 0)] * 1000)
     drawn = sequences.negative_history(sequences.click_history(log, ["item_id"]), log, ["item_id"])
     counts = Counter(drawn.select("negative.item_id").toArrow()["item_id"].to_pylist())
     assert sorted(counts) == unclicked

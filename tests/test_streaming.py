@@ -36,7 +36,9 @@ def interrupted(spark, tmp_path, output):
 
 def test_each_impression_is_scored_once(spark, interrupted, odd_tables, output):
     machine = embeddings.supplied_machine(spark, odd_tables)
-    scores = interrupted("shop_impressions", lambda rows: jobs.score_impressions(embeddings.model_inputs(rows), machine, output))
+    scores = interrupted(
+        "shop_impressions", lambda rows: jobs.score_impressions(embeddings.model_inputs(rows), machine, output)
+    )
     assert_matches_sql(scores, odd_tables, embeddings.MACHINE_SCORES_SQL)
 
 
@@ -48,7 +50,8 @@ def test_the_summary_counts_each_row_once(interrupted, odd_tables, output):
 def test_late_and_repeated_clicks_take_their_place(interrupted, odd_tables, output):
     table = interrupted("shop_impressions", lambda rows: jobs.track_histories(rows, output))
     lists = table.selectExpr("user_id", "array_size(entries)", "entries.item_id", "entries.category_id")
-    assert_matches_sql(lists.toDF("user_id", "hist_len", "hist_items", "hist_categories"), odd_tables, streams.LATEST_CLICKS_SQL)
+    named = lists.toDF("user_id", "hist_len", "hist_items", "hist_categories")
+    assert_matches_sql(named, odd_tables, streams.LATEST_CLICKS_SQL)
 
 
 def test_late_outcomes_count_for_their_own_day(interrupted, odd_tables, output):

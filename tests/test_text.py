@@ -32,7 +32,8 @@ def test_an_empty_lexicon_leaves_runs_and_characters(spark):
 
 
 def test_rare_tokens_are_counted_by_occurrence_not_by_row(spark):
-    rows = small_table(spark, enumerate([["a", "a", "a", "b"], ["b", "(", "(", "("], []]), "id INT, tokens ARRAY<STRING>")
+    names = [["a", "a", "a", "b"], ["b", "(", "(", "("], []]
+    rows = small_table(spark, enumerate(names), "id INT, tokens ARRAY<STRING>")
     kept = text.drop_rare_tokens(rows, "id", min_count=3, unwanted=["("]).select("id", "kept")
     assert_rows(kept, enumerate([["a", "a", "a"], [], []]))
 

@@ -13,7 +13,8 @@ def test_lines_are_numbered_in_reading_order_across_files_and_splits(spark, tmp_
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     found = text.read_lines(session_with(spark, {"spark.sql.files.maxPartitionBytes": 700}), str(tmp_path))
     in_order = [(name, line) for name in sorted(files) for line in files[name]]
-    assert_rows(found.selectExpr("line_id", "right(file_name, 5)", "line"), [(n, *r) for n, r in enumerate(in_order, 1)])
+    expected = [(number, *row) for number, row in enumerate(in_order, 1)]
+    assert_rows(found.selectExpr("line_id", "right(file_name, 5)", "line"), expected)
 
 
 def test_named_inputs_follow_each_other(spark, tmp_path):
