@@ -36,6 +36,12 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type, width: int) ->
     return np.frombuffer(rows.buffers()[1] or b"", dtype, len(rows) * width, rows.offset * size).reshape(-1, width)
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in the order first seen, and each value's place among them. Hashing beats sorting here."""
+    encoded = pa.array(values.ravel()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp).reshape(values.shape)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most that many, for work whose memory grows steeply with the batch."""
     for batch in batches:

@@ -34,8 +34,8 @@ def with_name_words(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def design_matrix(pairs: DataFrame) -> DataFrame:
     """The non-zero features of :func:`with_name_words` rows: word counts, followed by a brand indicator."""
-    words = pairs.selectExpr("line_id", "label", "explode(words) AS feature")
-    words = words.groupBy("line_id", "label", "feature").agg(F.expr("int(count(*)) AS n"), F.lit("word").alias("kind"))
+    words = text.term_counts(pairs, ["line_id", "label"], "words")
+    words = words.selectExpr("line_id", "label", "term AS feature", "int(n) AS n", "'word' AS kind")
     cells = words.unionByName(pairs.selectExpr("line_id", "label", "brand AS feature", "1 AS n", "'brand' AS kind"))
     positioned = lookup(cells, materialize(feature_positions(pairs)), ["kind", "feature"], costly_rows=True)
     return positioned.select("line_id", "position", "kind", "feature", "n", "label")
@@ -79,7 +79,7 @@ def cross_validate_quotas(lines: DataFrame, lexicon: DataFrame, output: Output,
     words = text.words_of("array_join(kept, ' ')")
     kept = text.drop_rare_tokens(assign_folds(cut, ["line_id"], folds), "line_id")
     examples = materialize(kept.selectExpr("line_id", "company", "label", "fold", f"{words} AS features"))
-    output.write("vocabulary", text.vocabulary(examples.select(F.explode("features").alias("term"))))
+    output.write("vocabulary", text.vocabulary(examples, "features"))
 
     scored = LogisticModels.fit(examples, "line_id", folds).probabilities(examples, "line_id")
     predictions = (

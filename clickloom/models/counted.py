@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.arrow import to_lists
+from clickloom.functions.arrow import factorize, to_lists
 from clickloom.plans.blockwise import KEYS, Blocks, LocalVectors, Merge, RandomStart, Report, Vectors
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ class _Counts:
 
     def __init__(self, block: pa.Table):
         lists = block[KEYS].combine_chunks()
-        self.keys, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        self.keys, columns = factorize(lists.flatten().to_numpy())
         self.lengths = lists.value_lengths().to_numpy()
         rows = np.repeat(np.arange(len(block)), self.lengths)
         cells, self._counts = np.unique(rows * len(self.keys) + columns, return_counts=True)

@@ -112,9 +112,13 @@ class MLR(Architecture):
 
 @dataclass(frozen=True, kw_only=True)
 class _Embedded(Architecture):
-    """Models whose output is a bias, an optional linear term, and terms computed from field embeddings."""
+    """Models whose output is a bias, an optional linear term, and terms computed from field embeddings.
+
+    A dense value becomes an embedding by scaling a vector: one for all dense fields with ``share_dense``, else its own.
+    """
 
     width: int = 8
+    share_dense: bool = True
 
     linear: ClassVar = True
 
@@ -133,12 +137,13 @@ class _Embedded(Architecture):
     def _terms(self, x: Batch, net: Layers) -> Iterator[Tensor]: ...
 
     def _fields(self, x: Batch, net: Layers, part: str = "embedding") -> Tensor:
-        """One vector per field. Every dense value scales the same shared vector."""
+        """``(rows, fields, width)`` for the sparse, multi-valued and dense fields."""
         vectors, dense = x.vectors(part), x.dense()
         if not dense.shape[1]:
             return vectors
-        shared = net.weight(f"{part}.dense", 1, self.width, l2=self.l2_embedding)
-        return concat([vectors, dense.reshape(*dense.shape, 1) @ shared], axis=1)
+        count = 1 if self.share_dense else dense.shape[1]
+        scaled = dense.reshape(*dense.shape, 1) * net.weight(f"{part}.dense", count, self.width, l2=self.l2_embedding)
+        return concat([vectors, scaled], axis=1)
 
 
 @dataclass(frozen=True, kw_only=True)

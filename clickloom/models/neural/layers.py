@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 
 from clickloom.fields import FeatureSpec, Field
-from clickloom.models.neural.tensor import Tensor, concat, inverse_root, largest, relu, sigmoid, softmax, tanh
+from clickloom.models.neural.tensor import Tensor, concat, largest, placed, relu, sigmoid, softmax, standardized, tanh
 
 # The roles whose values have a vector, in the order in which a row lists their keys.
 KEYED_ROLES = ("sparse", "multi", "history", "negative")
@@ -98,12 +98,9 @@ class Layers:
         """Centre and scale each unit: by this batch in training, and afterwards by the statistics seen there."""
         if not self.training:
             return (x - self.weights[f"{name}.mean"]) * (1 / np.sqrt(self.weights[f"{name}.variance"] + epsilon))
-        rows = x.reshape(-1, x.shape[-1])
-        mean = rows.sum(0) * (1 / rows.shape[0])
-        centred = rows - mean
-        variance = (centred * centred).sum(0) * (1 / rows.shape[0])
-        self.statistics |= {f"{name}.mean": mean.value, f"{name}.variance": variance.value}
-        return (centred * inverse_root(variance + epsilon)).reshape(*x.shape)
+        y, mean, variance = standardized(x.reshape(-1, x.shape[-1]), epsilon)
+        self.statistics |= {f"{name}.mean": mean, f"{name}.variance": variance}
+        return y.reshape(*x.shape)
 
     def batch_norm(self, name: str, x: Tensor) -> Tensor:
         scaled = self.standardize(name, x, 1e-3) * self.weight(f"{name}.scale", x.shape[-1], fill=1.0)
@@ -160,11 +157,14 @@ class Layers:
         activation: str,
         normalize: bool,
     ) -> Tensor:
-        """``(rows, entries, 1)``: how much each history entry bears on the candidate."""
-        candidate = candidate + np.zeros(entries.shape)
-        compared = concat([candidate, entries, candidate - entries, candidate * entries])
-        scores = self.dense(f"{name}.score", self.network(name, compared, units, activation), 1)
-        return softmax(scores, 1, mask) if normalize else scores * mask
+        """``(rows, entries, 1)``: how much each history entry bears on the candidate. Padding is never scored."""
+        filled = mask[:, :, 0]
+        scores = entries.like(np.zeros(mask.shape))
+        if filled.any():
+            q, k = (candidate + np.zeros(mask.shape))[filled], entries[filled]
+            hidden = self.network(name, concat([q, k, q - k, q * k]), units, activation)
+            scores = placed(self.dense(f"{name}.score", hidden, 1), filled)
+        return softmax(scores, 1, mask) if normalize else scores
 
     def gru(
         self, name: str, x: Tensor, mask: np.ndarray, attention: Tensor | None = None, update_gate: bool = True

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from clickloom.fields import FeatureSpec
-from clickloom.functions.arrow import to_matrix
+from clickloom.functions.arrow import factorize, to_matrix
 from clickloom.models.neural.architectures import Architecture
 from clickloom.models.neural.layers import KEYED_ROLES, Batch, Layers
 from clickloom.models.neural.tensor import Tensor, sigmoid, softplus
@@ -89,9 +89,9 @@ class Network:
     def _unpack(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The block's distinct keys, each slot's place among them, which slots are no padding, and the dense values."""
         slots = to_matrix(block[KEYS], self.slots)
-        keys, places = np.unique(slots, return_inverse=True)
+        keys, places = factorize(slots)
         values = to_matrix(block[VALUES], len(self.spec.having("dense")))
-        return keys, places.reshape(slots.shape), slots != PADDING_KEY, values
+        return keys, places, slots != PADDING_KEY, values
 
     def losses(self, outputs: Tensor, labels: np.ndarray) -> Tensor:
         if self.architecture.task == "binary":

@@ -150,8 +150,10 @@ def tanh(x: Tensor) -> Tensor:
 
 
 def sigmoid(x: Tensor) -> Tensor:
-    y = np.tanh(x.value * 0.5) * 0.5 + 0.5
-    return Tensor(y, (x, lambda g: g * y * (1 - y)))
+    y = np.negative(x.value)
+    with np.errstate(over="ignore"):
+        np.reciprocal(np.add(np.exp(y, out=y), 1, out=y), out=y)
+    return Tensor(y, (x, lambda g: (1 - y) * y * g))
 
 
 def softplus(x: Tensor) -> Tensor:
@@ -163,9 +165,26 @@ def log(x: Tensor) -> Tensor:
     return Tensor(np.log(x.value), (x, lambda g: g / x.value))
 
 
-def inverse_root(x: Tensor) -> Tensor:
-    y = 1 / np.sqrt(x.value)
-    return Tensor(y, (x, lambda g: g * y * (-0.5 / x.value)))
+def standardized(x: Tensor, epsilon: float) -> tuple[Tensor, np.ndarray, np.ndarray]:
+    """The columns of a matrix with mean 0 and variance 1, and the means and variances that they had."""
+    rows = x.shape[0]
+    mean = _sum(x.value, 0)[0] / rows
+    y = x.value - mean
+    variance = np.einsum("ij,ij->j", y, y) / rows
+    scale = 1 / np.sqrt(variance + epsilon)
+    y *= scale
+
+    def pass_back(gradient):
+        return (y * (np.einsum("ij,ij->j", gradient, y) / -rows) + gradient - _sum(gradient, 0) / rows) * scale
+
+    return Tensor(y, (x, pass_back)), mean, variance
+
+
+def placed(x: Tensor, mask: np.ndarray) -> Tensor:
+    """The rows of a matrix at the true places of a mask, with zeros between them."""
+    y = np.zeros((*mask.shape, x.shape[1]), x.value.dtype)
+    y[mask] = x.value
+    return Tensor(y, (x, lambda g: g[mask]))
 
 
 def softmax(x: Tensor, axis: int, mask: np.ndarray | None = None) -> Tensor:

@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.fields import FeatureSpec
+from clickloom.fields import FeatureSpec, Field
 from clickloom.functions.arrow import slices, to_lists, to_matrix
 from clickloom.functions.literals import array, double, quoted, texts
-from clickloom.functions.values import or_zero, sigmoid
+from clickloom.functions.values import category, hash_bucket, or_zero, sigmoid
 from clickloom.functions.vectors import per_dimension, total, unpadded
 from clickloom.plans.lookup import lookup_each
 from clickloom.plans.storage import ship_package
@@ -40,6 +40,17 @@ def _places(ids: str, length: int) -> dict[str, str]:
     return {f"{ids}_{place}": f"get({ids}, {place})" for place in range(length)}
 
 
+def _input(field: Field) -> str:
+    """SQL for a field's number, id or unpadded list of ids. The ids of a hashed field are its buckets."""
+    column = quoted(field.name)
+    if field.role == "dense":
+        return or_zero(column)
+    if field.role == "sparse":
+        return hash_bucket(category(column), field.buckets) if field.buckets else column
+    ids = unpadded(column, field.slots)
+    return f"transform({ids}, _id -> {hash_bucket(category('_id'), field.buckets)})" if field.buckets else ids
+
+
 def _pooled(values: Sequence[str], count: str, combiner: str) -> str:
     """One dimension pooled over all places. Empty places hold 0, which takes part in a maximum."""
     if combiner == "max":
@@ -90,19 +101,18 @@ class FieldStack:
             raise ValueError(f"every dense field needs a vector of width {table.width}")
         inputs, ids, vectors = [], {}, []
         for number, field in enumerate(fields):
-            column, own = quoted(field.name), f"_f{number}"
+            own = f"_f{number}"
             if field.role == "sparse":
-                ids[f"{own}_0"] = own
                 vector = f"{own}_0"
+                ids[vector] = own
             elif field.role == "multi":
-                column, places = unpadded(column, field.slots), _places(own, field.slots)
+                places = _places(own, field.slots)
                 ids |= places
                 values = [f"{name}[dim]" for name in places]
                 vector = per_dimension(table.width, _pooled(values, f"array_size({own})", field.combiner))
             else:
-                column = or_zero(column)
                 vector = array(f"{own} * {double(factor)}" for factor in dense_vectors[field.name])
-            inputs.append(f"{column} AS {own}")
+            inputs.append(f"{_input(field)} AS {own}")
             vectors.append(f"{vector} AS e{number}")
         rows = table.attach(df.selectExpr(quoted(key), *inputs), key, ids).selectExpr(quoted(key), *vectors)
         return cls(rows, key, [field.name for field in fields], table.width)

@@ -111,12 +111,15 @@ def drop_rare_tokens(df: DataFrame, key: str, min_count: int = 2, unwanted: Sequ
     return rows.withColumn("kept", F.expr("filter(tokens, token -> NOT array_contains(_rare, token))")).drop("_rare")
 
 
-def term_counts(df: DataFrame, keep: Sequence[str], value: str) -> DataFrame:
-    """``(keep..., term, n)``: the words of the SQL text ``value``, counted per row."""
-    terms = df.selectExpr(*map(quoted, keep), f"explode({words_of(value)}) AS term")
-    return terms.groupBy(*keep, "term").agg(F.count("*").alias("n"))
-
-
-def vocabulary(counts: DataFrame) -> DataFrame:
-    """``(term, term_index)``, numbered from 0 in code point order."""
-    return number_rows(counts.select("term").distinct(), ["term"], "term_index")
+def term_counts(df: DataFrame, keep: Sequence[str], words: str) -> DataFrame:
+    """``(keep..., term, n)`` for the SQL array ``words``: the runs in each row's sorted words, with no shuffle."""
+    ends = "filter(transform(_words, (word, i) -> i + 1), i -> _words[i - 1] IS DISTINCT FROM get(_words, i))"
+    run = "struct(_words[stop - 1] AS term, stop - coalesce(get(_ends, i - 1), 0L) AS n)"
+    runs = f"transform(_ends, (stop, i) -> {run})"
+    rows = df.selectExpr(*map(quoted, keep), f"sort_array({words}) AS _words").selectExpr("*", f"{ends} AS _ends")
+    return rows.selectExpr(*map(quoted, keep), f"inline({runs})")
+
+
+def vocabulary(df: DataFrame, words: str) -> DataFrame:
+    """``(term, term_index)`` for all that occur in the SQL array ``words``, numbered from 0 in code point order."""
+    return number_rows(df.selectExpr(f"explode({words}) AS term").distinct(), ["term"], "term_index")

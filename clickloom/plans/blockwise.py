@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.arrow import from_binary, to_binary, to_lists, to_matrix
+from clickloom.functions.arrow import factorize, from_binary, to_binary, to_lists, to_matrix
 from clickloom.functions.values import key_hash
 from clickloom.plans.storage import ScratchTable, ship_package
 from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, most_tasks
@@ -40,7 +40,7 @@ TOTALS_SCHEMA = "totals ARRAY<DOUBLE>"
 
 _ORDER = "_order"
 # The volume of reports that one task merges.
-_SHARD_BYTES = 64 << 20
+_SHARD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -126,8 +126,8 @@ class Merge:
 
 
 def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct places in rising order, and the sum of the rows of ``amounts`` at each."""
-    distinct, rows = np.unique(places, return_inverse=True)
+    """The distinct places, and the sum of the rows of ``amounts`` at each."""
+    distinct, rows = factorize(places)
     width = amounts.shape[1]
     sums = np.zeros(len(distinct) * width, amounts.dtype)
     np.add.at(sums, (rows[:, None] * width + np.arange(width)).ravel(), amounts.ravel())
@@ -137,6 +137,7 @@ def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Blocks:
     """``size`` rows dealt into blocks of up to about ``block_rows`` and ordered within them, by hashes of the row key.
 
+    The array column ``_keys`` lists the vectors that a row needs.
     A block that is lost with its executor comes back identical. Inside a ``with`` statement the blocks are cached.
     """
 
@@ -151,13 +152,15 @@ class Blocks:
         dealt = df.withColumns({BLOCK: block, _ORDER: F.expr(key_hash(row_key, "order"))})
         self.rows = dealt.repartitionById(self._tasks, BLOCK).sortWithinPartitions(BLOCK, _ORDER)
         self._groups = self.rows.groupBy(BLOCK)
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Blocks:
-        self.rows.persist()
+        self._cached.append(self.rows.persist())
         return self
 
     def __exit__(self, *error) -> None:
-        self.rows.unpersist()
+        while self._cached:
+            self._cached.pop().unpersist()
 
     def map(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return self._groups.applyInArrow(lambda block: task(_prepared(block)), schema)
@@ -176,16 +179,23 @@ class Blocks:
 
     @cached_property
     def requests(self) -> DataFrame:
-        """The distinct keys of each block, from the array column ``_keys``."""
-        return self.rows.select(BLOCK, F.explode(KEYS).alias("key")).distinct()
+        """The distinct keys of each block, laid out for joining by key. They are cached if the blocks are."""
+        requests = self._distinct_keys()
+        if self._cached:
+            requests = requests.repartition(self._tasks, "key").sortWithinPartitions("key").persist()
+            self._cached.append(requests)
+        return requests
 
     @cached_property
-    def request_count(self) -> int:
-        return self.requests.count()
+    def _request_count(self) -> int:
+        return self._distinct_keys().count()
+
+    def _distinct_keys(self) -> DataFrame:
+        return self.rows.select(BLOCK, F.explode(KEYS).alias("key")).distinct()
 
     def report_bytes(self, merge: Merge) -> int:
         """The size of all reports of one step."""
-        return self.request_count * (8 + 4 * merge.width) + self.count * 4 * merge.totals
+        return self._request_count * (8 + 4 * merge.width) + self.count * 4 * merge.totals
 
 
 def _prepared(block: pa.Table) -> pa.Table:
@@ -252,7 +262,7 @@ class Vectors(ABC):
 
     @abstractmethod
     def step(self, blocks: Blocks, task: Task[Report], merge: Merge) -> tuple[Vectors, np.ndarray]:
-        """Sum the reports of all blocks. Returns the vectors that take the place of these, and the summed totals."""
+        """Sum the reports of all blocks, and return the new vectors and the totals. These vectors are then spent."""
 
 
 class BroadcastVectors(Vectors):
@@ -286,6 +296,7 @@ class BroadcastVectors(Vectors):
             return pa.table({"block": block[BLOCK][:1], **{name: [part.tobytes()] for name, part in parts.items()}})
 
         reports = self.map_blocks(blocks, packed, "block INT, keys BINARY, amounts BINARY, totals BINARY").toArrow()
+        self._broadcast.destroy()
         in_order = np.argsort(reports["block"].to_numpy())
 
         def unpacked(name: str, dtype: type) -> np.ndarray:

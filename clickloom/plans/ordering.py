@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.literals import quoted
 from clickloom.plans.storage import materialize
-from clickloom.session import most_tasks
 
 SLICE = "_slice"
 
@@ -35,16 +34,19 @@ class Slices:
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    count: int
 
     @classmethod
-    def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices:
+    def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[str], count: int | None = None) -> Slices:
+        """Cut into ``count`` slices, or into as many as Spark finds fit for the size of the rows."""
+        rows = df.repartitionByRange(count, *group, *order) if count else df.repartitionByRange(*group, *order)
         # Range bounds come from a sample; the checkpoint makes every later reader see the same ones.
-        rows = df.repartitionByRange(most_tasks(df.sparkSession), *group, *order)
-        return cls(materialize(rows.withColumn(SLICE, F.spark_partition_id())), group, order)
+        rows = materialize(rows.withColumn(SLICE, F.spark_partition_id()))
+        return cls(rows, group, order, count or max(rows.rdd.getNumPartitions(), 1))
 
-    def holding(self, rows: DataFrame) -> Slices:
-        """The same slices over rows derived from these."""
-        return replace(self, rows=rows)
+    def holding(self, rows: DataFrame, *then_by: str) -> Slices:
+        """The same slices over rows derived from these, with further order columns if the new rows tie."""
+        return replace(self, rows=rows, order=(*self.order, *then_by))
 
     def running_totals(self, running: Mapping[str, str], totals: Mapping[str, str] | None = None) -> DataFrame:
         """Add sums of columns: ``running`` ones up to and including the row, ``totals`` over its whole group.
@@ -92,10 +94,9 @@ class Slices:
     def _within_slice(self, *also_by: str) -> WindowSpec:
         return Window.partitionBy(SLICE, *self.group, *also_by).orderBy(*self.order)
 
-    @staticmethod
-    def _by_slice(rows: DataFrame) -> DataFrame:
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
         """One task per slice. Hashing would put some slices together and leave other tasks idle."""
-        return rows.repartitionById(most_tasks(rows.sparkSession), SLICE)
+        return rows.repartitionById(self.count, SLICE)
 
     def _handed_on(self, rows: DataFrame, keep: int) -> DataFrame:
         """Copies of each slice's last entries, addressed to the later slices that can still see them."""

@@ -127,9 +127,10 @@ GROUP BY line_id
 
 def bag_of_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sparse document-term matrix of the documents. Its alphabetical vocabulary is written as a table."""
-    counts = materialize(text.term_counts(spread(read_table(spark, sf_dir, "documents")), ["doc_id"], "text"))
-    vocabulary = Output.fresh(spark, "words").write("vocabulary", text.vocabulary(counts))
-    return lookup(counts, vocabulary, ["term"]).select("doc_id", "term", "term_index", "n")
+    documents, words = spread(read_table(spark, sf_dir, "documents")), text.words_of("text")
+    vocabulary = Output.fresh(spark, "words").write("vocabulary", text.vocabulary(documents, words))
+    indexed = lookup(text.term_counts(documents, ["doc_id"], words), vocabulary, ["term"], costly_rows=True)
+    return indexed.select("doc_id", "term", "term_index", "n")
 
 
 DOCUMENT_TERMS_SQL = f"""

@@ -97,7 +97,8 @@ def _numbered(**files: list[str]) -> list[tuple]:
 
 def _page_lines(draw: random.Random) -> list[tuple]:
     def pages(count: int, labels: list[str]) -> list[str]:
-        contents, categories = ['{""a"":1}'] * 8 + ["tab\tinside", "\u2028"], ["?", "", "news", "News", " news", "𠀀", "ｚ"]
+        contents = ['{""a"":1}'] * 8 + ["tab\tinside", " "]
+        categories = ["?", "", "news", "News", " news", "𠀀", "ｚ"]
         starts = ([f"http://p{n}.example", "n", draw.choice(contents), draw.choice(categories)] for n in range(count))
         return ['"' + _line(draw, '"\t"', start, 22, labels and [draw.choice(labels)]) + '"' for start in starts]
 

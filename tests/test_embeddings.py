@@ -3,6 +3,7 @@ import pytest
 
 from clickloom.fields import FeatureSpec, Field
 from clickloom.operators.embeddings import EmbeddingTable, FieldStack, attention_pool
+from clickloom.operators.encoding import hash_encode
 from clickloom.queries import embeddings, histories
 from clickloom.sources.tables import small_table
 from tests.helpers import assert_rows, plain_sigmoid, rows_of, run_sql
@@ -30,6 +31,14 @@ def test_padding_counts_as_zero_in_pooling(spark, table, combiner, places, poole
     assert_rows(FieldStack.embed(row, "key", spec, table, {}).by_field(), [(0, 0, "ids", pooled)])
 
 
+def test_hashed_fields_look_up_their_buckets(spark):
+    table = EmbeddingTable(spark.range(10).selectExpr("id", "array(double(id))"), 1)
+    rows = spark.range(1, 30).selectExpr("id", "string(id) AS single", "array(0, id) AS several")
+    spec = FeatureSpec.of(["single"], buckets=10).plus(Field("several", "multi", 10, (2,), "sum"))
+    found = FieldStack.embed(rows, "id", spec, table, {}).rows.selectExpr("id", "e0[0]", "e1[0]")
+    assert_rows(found, rows_of(hash_encode(rows, "id", ["single"], 10).selectExpr("id", "bucket", "bucket AS again")))
+
+
 def test_a_model_refuses_a_table_without_its_fields(spark, odd_tables):
     with pytest.raises(ValueError, match="no columns"):
         embeddings.supplied_machine(spark, odd_tables).score(spark.range(1), "id")

@@ -31,7 +31,7 @@ VARIANTS = [
     (models.FNN(**SMALL), FeatureSpec.of(dense="xy")),
     (models.DeepFM(**SMALL, task="regression"), POOLED),
     (models.DeepFM(hidden_units=()), FeatureSpec(SPARSE)),
-    (models.NFM(**SMALL, pair_dropout=0.2), POOLED),
+    (models.NFM(**SMALL, pair_dropout=0.2, share_dense=False), POOLED),
     (models.AFM(width=4, dropout=0.2), POOLED),
     (models.AFM(attention=False), FLAT),
     *((models.PNN(**SMALL, kernel=kernel), FLAT) for kernel in (None, "mat", "vec", "num")),

@@ -71,7 +71,30 @@ SQL_OF = {
     streams.stream_daily_log_loss: streams.DAILY_LOG_LOSS_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+# The queries that slice their groups or change their strategy when the tables are large.
+SIZE_DEPENDENT = [
+    ingestion.bike_file_ingest,
+    features.label_encode,
+    features.one_hot_encode,
+    features.quantile_bin,
+    companies.brand_companies,
+    companies.term_frequencies,
+    companies.drop_rare_tokens,
+    companies.bag_of_words,
+    companies.brand_match_features,
+    recommendations.top_items_per_user,
+    recommendations.predict_rating,
+    histories.behaviour_history,
+    histories.session_history,
+    embeddings.embed_fields,
+    embeddings.pool_sequence,
+    evaluation.roc_auc,
+    evaluation.pr_curve,
+    evaluation.threshold_coverage,
+    streams.stream_score_impressions,
+]
+
+every_query = pytest.mark.parametrize("query", SQL_OF)
 
 
 @every_query
@@ -84,6 +107,6 @@ def test_on_odd_tables(query, result_of, spark, odd_tables):
     assert_matches_sql(result_of(spark, odd_tables), odd_tables, SQL_OF[query])
 
 
-@every_query
+@pytest.mark.parametrize("query", SIZE_DEPENDENT)
 def test_on_odd_tables_by_the_routes_for_large_ones(query, result_of, large, odd_tables):
     assert_matches_sql(result_of(large, odd_tables), odd_tables, SQL_OF[query])

@@ -40,4 +40,4 @@ def test_rare_tokens_are_counted_by_occurrence_not_by_row(spark):
 
 def test_words_are_lower_cased_by_unicode_rules(spark):
     rows = small_table(spark, [(0, "ΟΔΟΣ οδος İx")], "id INT, text STRING")
-    assert_rows(text.term_counts(rows, ["id"], "text"), [(0, "οδος", 2), (0, "i", 1), (0, "x", 1)])
+    assert_rows(text.term_counts(rows, ["id"], text.words_of("text")), [(0, "οδος", 2), (0, "i", 1), (0, "x", 1)])
