@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -233,6 +234,22 @@ def model_behaviour(spark: SparkSession, args: Arguments, output: Output) -> Non
     shoppers.model_behaviour(log, build(args.model, **args.parameters), output, _schedule(args), args.negatives)
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"clickloom.queries.{name.replace('.', ':')}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
+@_command(
+    _option("name", "a function in clickloom.queries, such as features.label_encode", type=_query),
+    _path("--tables", "a folder of Parquet tables"),
+)
+def run_query(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Run any of the library's queries and write its result."""
+    output.write("result", args.name(spark, args.tables))
+
+
 def _page_lines(spark: SparkSession, args: Arguments) -> DataFrame:
     return text.read_named_lines(spark, {"train": args.train, "score": args.score})
 

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.functions.vectors import vector_sum
 from clickloom.models.tuning import DenseModel, Trial
-from clickloom.plans.blockwise import BLOCK, TOTALS_SCHEMA, Blocks
+from clickloom.plans.blockwise import BLOCK, BLOCK_ROWS, TOTALS_SCHEMA, Blocks
 from clickloom.plans.storage import Location
 from clickloom.sources.output import new_version, require_latest
 
+# The most feature values that one task holds at a time.
+_BLOCK_VALUES = 4_000_000
 # The derivative of each loss by the margin w·x, for labels 0 and 1.
 _SLOPES = {
     "logistic": lambda margin, label: np.exp(-np.logaddexp(0, -margin)) - label,
@@ -76,7 +78,8 @@ def descend(
         raise ValueError(f"unknown loss {loss!r}; choose from {list(_SLOPES)}")
     step_sizes, penalties, fractions = np.array(descents, dtype=float).T
     weights = np.zeros((len(descents), width))
-    with Blocks(examples.select(key, "label", "features"), [key], examples.count()) as blocks:
+    block_rows = min(BLOCK_ROWS, max(1, _BLOCK_VALUES // width))
+    with Blocks(examples.select(key, "label", "features"), [key], examples.count(), block_rows) as blocks:
         for step in range(1, steps + 1):
             results = blocks.map(partial(_gradient_sums, loss, weights, fractions, step), TOTALS_SCHEMA)
             counts, sums = np.hsplit(blocks.total(results, len(descents) * (1 + width)).reshape(-1, 1 + width), [1])

@@ -1,17 +1,19 @@
 """Exact top-k search by dot product between two large tables of vectors, without forming their pairs.
 
-A dot product is at most the product of the two lengths times the cosine of the angle between them.
+A dot product is the product of the two lengths and the cosine of the angle between them. So a group of candidates
+with similar lengths and directions has a bound that a query can test before it looks at any of them.
 
-1. Every query searches a broadcast shortlist of the longest candidates, longest first, and stops when no shorter one
-   can beat its k-th score. With few candidates the shortlist is all of them, and this is the whole job.
+1. Every query searches a broadcast shortlist of the longest candidates. With few candidates the shortlist is all of
+   them, and this is the whole job.
 2. The other candidates are grouped into cells by direction, and cells into chunks by length. A query that could
-   still gain visits only the chunks whose bound reaches its k-th score. Busy chunks are copied to several tasks.
+   still gain is sent only to the chunks whose bound reaches its k-th score. Busy chunks are copied to several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,58 +27,14 @@ from clickloom.plans.ordering import number_rows
 from clickloom.plans.storage import materialize, ship_package
 from clickloom.session import SEARCH_CHUNK_ROWS
 
-# Bounds are loosened by these margins so that rounding never prunes a true match.
-_SCORE_MARGIN = 1e-12
-_ANGLE_MARGIN = 1e-6
-_TILE = 1024
+# Bounds on a cosine are raised by this much, so that rounding never prunes a true match.
+_MARGIN = 1e-6
+_QUERIES_AT_ONCE = 4096
+_BUNDLE_ROWS = 128
 _MOST_CELLS = 4096
 _CELLS_PER_CHUNK = 16
-
-
-@dataclass(frozen=True)
-class _Chunk:
-    """Candidates that one task holds, longest first."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table, width: int) -> _Chunk:
-        vectors = to_matrix(table["vector"], width)
-        lengths = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-lengths)
-        return cls(table["id"].to_numpy()[order], vectors[order], lengths[order])
-
-    def search(self, queries: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of each query's best candidates at or above its floor; ``-inf`` marks an unused place."""
-        ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
-        for first in range(0, len(queries), _TILE):
-            part = slice(first, first + _TILE)
-            self._improve(queries[part], floors[part], ids[part], scores[part])
-        return ids, scores
-
-    def _improve(self, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        k, lengths, start = ids.shape[1], np.linalg.norm(queries, axis=1), 0
-        while start < len(self.ids):
-            reach = lengths * self.lengths[start]
-            bar = np.maximum(scores[:, -1], floors) - reach * _SCORE_MARGIN
-            active = np.flatnonzero(reach >= bar)
-            if not len(active):
-                return
-            # Tiles start small and double, so the bar is already high when they are large.
-            stop = start + min(max(start, k), _TILE)
-            rows, columns = np.nonzero(queries[active] @ self.vectors[start:stop].T >= bar[active, None])
-            rows, columns, start = active[rows], columns + start, stop
-            # Summing again in a fixed order gives equal vectors equal scores, wherever they lie.
-            exact = (queries[rows] * self.vectors[columns]).sum(axis=1)
-            changed = np.unique(rows)
-            rows = np.concatenate([np.repeat(changed, k), rows])
-            all_ids = np.concatenate([ids[changed].ravel(), self.ids[columns]])
-            all_scores = np.concatenate([scores[changed].ravel(), exact])
-            order = np.lexsort((all_ids, -all_scores, rows))
-            best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
-            ids[changed], scores[changed] = all_ids[best], all_scores[best]
+_CHUNK = ["cell", "chunk"]
+_FOUND_SCHEMA = "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, width: int, k: int) -> DataFrame:
@@ -86,32 +44,30 @@ def top_matches(queries: DataFrame, candidates: DataFrame, width: int, k: int) -
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    spark = queries.sparkSession
-    ship_package(spark)
+    ship_package(queries.sparkSession)
     queries, candidates = queries.toDF("query_id", "vector"), candidates.toDF("id", "vector")
-    chunk_rows = max(SEARCH_CHUNK_ROWS.of(spark), k)
+    chunk_rows = max(SEARCH_CHUNK_ROWS.of(queries.sparkSession), k)
     if candidates.count() <= chunk_rows:
-        shortlist = _Chunk.of(candidates.toArrow(), width)
-        return _ranked(_search_shortlist(queries, shortlist, np.sort(shortlist.ids)[:k]))
+        everything = candidates.toArrow()
+        return _ranked(_search_shortlist(queries, _Chunk.of(everything, width), np.sort(everything["id"])[:k]))
 
-    length = f"sqrt({dot('vector', 'vector', width)})"
+    length = f"sqrt({dot('vector', 'vector', width)}) AS length"
     # Of equal vectors only the k smallest ids can win.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    distinct = candidates.withColumn("copy", copy).where(f"copy <= {k}")
-    distinct = distinct.selectExpr("id", "vector", f"{length} AS length")
-    ordered = number_rows(distinct, [F.desc("length"), "id"], "place")
-    shortlist = _Chunk.of(ordered.where(f"place < {chunk_rows}").toArrow(), width)
+    contenders = candidates.withColumn("copy", copy).where(f"copy <= {k}").selectExpr("id", "vector", length)
+    ordered = number_rows(contenders, [F.desc("length"), "id"], "place")
+    shortlist = ordered.where(f"place < {chunk_rows}").toArrow()
     smallest_ids = candidates.select("id").orderBy("id").limit(k).toArrow()["id"].to_numpy()
-    found = materialize(_search_shortlist(queries, shortlist, smallest_ids))
+    found = materialize(_search_shortlist(queries, _Chunk.of(shortlist, width), smallest_ids))
 
-    shortest = float(shortlist.lengths[-1]) * (1 + _SCORE_MARGIN)
-    unsettled = found.selectExpr("query_id", "vector", f"scores[{k - 1}] AS floor", f"{length} AS length")
-    unsettled = unsettled.where((F.col("length") > 0) & (F.col("length") * shortest >= F.col("floor")))
     others = ordered.where(f"place >= {chunk_rows}").drop("place")
+    longest_other = float(np.min(shortlist["length"])) * (1 + _MARGIN)
+    unsettled = found.selectExpr("query_id", "vector", f"scores[{k - 1}] AS floor", length)
+    unsettled = unsettled.where((F.col("length") > 0) & (F.col("length") * longest_other >= F.col("floor")))
     if unsettled.isEmpty() or others.isEmpty():
         return _ranked(found)
-    further = _search_cells(unsettled, others, width, k, chunk_rows)
-    matches = _ranked(found.drop("vector").unionByName(further))
+    cells = _Cells.of(others, width, chunk_rows)
+    matches = _ranked(found.drop("vector").unionByName(cells.search(cells.route(unsettled), k)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id"))
     return matches.withColumn("rank", rank).where(f"rank <= {k}")
 
@@ -124,20 +80,156 @@ def _ranked(found: DataFrame) -> DataFrame:
 
 def _search_shortlist(queries: DataFrame, shortlist: _Chunk, smallest_ids: np.ndarray) -> DataFrame:
     """Add ``ids`` and ``scores``. A zero vector ties with everything and so gets the smallest ids."""
-    schema = "query_id BIGINT, vector ARRAY<DOUBLE>, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
-    if not len(smallest_ids):
-        return queries.sparkSession.createDataFrame([], schema)
-    shared = queries.sparkSession.sparkContext.broadcast(shortlist)
+    shared, width = queries.sparkSession.sparkContext.broadcast(shortlist), shortlist.width
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = to_matrix(batch["vector"], shared.value.vectors.shape[1])
+            vectors = to_matrix(batch["vector"], width)
             zero = ~vectors.any(axis=1)
             ids, scores = shared.value.search(vectors, np.where(zero, np.inf, -np.inf), len(smallest_ids))
             ids[zero], scores[zero] = smallest_ids, 0.0
-            yield batch.append_column("ids", to_lists(ids)).append_column("scores", to_lists(scores))
+            yield _found(batch["query_id"], ids, scores).append_column("vector", batch["vector"])
 
-    return queries.mapInArrow(search, schema)
+    return queries.mapInArrow(search, f"{_FOUND_SCHEMA}, vector ARRAY<DOUBLE>")
+
+
+def _found(query_ids: pa.Array, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"query_id": query_ids, "ids": to_lists(ids), "scores": to_lists(scores)})
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Candidates as ``members`` of chunks around sampled ``centres``, and the ``bounds`` of each chunk."""
+
+    centres: np.ndarray
+    members: DataFrame
+    bounds: DataFrame
+    chunk_rows: int
+
+    @classmethod
+    def of(cls, candidates: DataFrame, width: int, chunk_rows: int) -> _Cells:
+        share = min(1.0, _CELLS_PER_CHUNK / chunk_rows, _MOST_CELLS / candidates.count())
+        drawn = candidates.sample(share, seed=0).select("vector").limit(_MOST_CELLS).toArrow()
+        centres = _directions(np.vstack([to_matrix(drawn["vector"], width), np.ones((1, width))]))
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells, cosines = _nearest(to_matrix(batch["vector"], width), centres)
+                yield batch.append_column("cell", pa.array(cells)).append_column("cosine", pa.array(cosines))
+
+        schema = f"{candidates.schema.toNullable().toDDL()}, cell BIGINT, cosine DOUBLE"
+        members = materialize(candidates.mapInArrow(assign, schema))
+        members = number_rows(members, [F.desc("length"), "id"], "place", ["cell"])
+        members = members.selectExpr("*", f"place DIV {chunk_rows} AS chunk")
+        bounds = ("min(cosine) AS cosine", "max(length) AS longest", "min(length) AS shortest")
+        return cls(centres, members, materialize(members.groupBy(_CHUNK).agg(*map(F.expr, bounds))), chunk_rows)
+
+    def route(self, queries: DataFrame) -> DataFrame:
+        """One row per query and chunk that might hold a candidate at or above the query's ``floor``."""
+        cells = self.bounds.groupBy("cell").agg(F.min("cosine"), F.max("longest"), F.min("shortest")).toArrow()
+        cell, cosine, longest, shortest = (column.to_numpy() for column in cells.columns)
+        centres = self.centres[cell]
+
+        def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, _BUNDLE_ROWS):
+                directions = _directions(to_matrix(batch["vector"], centres.shape[1]))
+                reach = batch["length"].to_numpy()[:, None] * _best_cosine(directions @ centres.T, cosine)
+                best_possible = np.maximum(reach * longest, reach * shortest)
+                rows, places = np.nonzero(best_possible >= batch["floor"].to_numpy()[:, None])
+                visits = batch.take(rows).append_column("cell", pa.array(cell[places]))
+                yield visits.append_column("reach", pa.array(reach[rows, places]))
+
+        return materialize(
+            queries.mapInArrow(to_cells, f"{queries.schema.toNullable().toDDL()}, cell BIGINT, reach DOUBLE")
+            .join(broadcast_if_small(self.bounds), "cell")
+            .where("greatest(reach * longest, reach * shortest) >= floor")
+            .select(*_CHUNK, "query_id", "vector", "floor")
+        )
+
+    def search(self, visits: DataFrame, k: int) -> DataFrame:
+        """Each visit's best candidates. A chunk is copied until no copy has more visitors than a chunk has rows."""
+        width = self.centres.shape[1]
+        demand = visits.groupBy(_CHUNK).agg(F.expr(f"1 + count(*) DIV {self.chunk_rows} AS copies"))
+        demand = broadcast_if_small(materialize(demand))
+        visits = visits.join(demand, _CHUNK).selectExpr("*", "pmod(xxhash64(query_id), copies) AS copy")
+        served = self.members.select(*_CHUNK, "id", "vector").join(demand, _CHUNK)
+        served = served.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy").drop("copies")
+
+        def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            vectors, floors = to_matrix(visitors["vector"], width), visitors["floor"].to_numpy()
+            ids, scores = _Chunk.of(members, width).search(vectors, floors, k)
+            return pa.table(_found(visitors["query_id"].combine_chunks(), ids, scores)).filter(scores[:, 0] > -np.inf)
+
+        pairs = visits.groupBy(*_CHUNK, "copy").cogroup(served.groupBy(*_CHUNK, "copy"))
+        return pairs.applyInArrow(search, _FOUND_SCHEMA)
+
+
+class _Bundle(NamedTuple):
+    """A few candidates, none of which has a lower cosine with the centre than ``cosine``."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    centre: np.ndarray
+    cosine: float
+    longest: float
+    shortest: float
+
+
+@dataclass(frozen=True)
+class _Chunk:
+    """The candidates that one task holds."""
+
+    bundles: list[_Bundle]
+    width: int
+
+    @classmethod
+    def of(cls, table: pa.Table, width: int) -> _Chunk:
+        """Bundle by direction within bands of falling length. Bands double, so large ones meet high scores to beat."""
+        ids, vectors = table["id"].to_numpy(), to_matrix(table["vector"], width)
+        lengths, bundles = np.linalg.norm(vectors, axis=1), []
+        for band in filter(len, np.split(np.argsort(-lengths), 2 ** np.arange(3, 32))):
+            centres = _directions(vectors[band[::_BUNDLE_ROWS]])
+            nearest, cosines = _nearest(vectors[band], centres)
+            for number in np.unique(nearest):
+                around = np.flatnonzero(nearest == number)
+                for part in np.array_split(around, 1 + len(around) // (4 * _BUNDLE_ROWS)):
+                    rows = band[part]
+                    bounds = (cosines[part].min(), lengths[rows].max(), lengths[rows].min())
+                    bundles.append(_Bundle(ids[rows], vectors[rows], centres[number], *bounds))
+        return cls(bundles, width)
+
+    def search(self, queries: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of each query's best candidates at or above its floor; ``-inf`` marks an unused place."""
+        ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = slice(first, first + _QUERIES_AT_ONCE)
+            self._improve(queries[part], floors[part], ids[part], scores[part])
+        return ids, scores
+
+    def _improve(self, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        lengths, directions = np.linalg.norm(queries, axis=1), _directions(queries)
+        for bundle in self.bundles:
+            bar = np.maximum(scores[:, -1], floors)
+            reach = lengths * _best_cosine(directions @ bundle.centre, bundle.cosine)
+            active = np.flatnonzero(np.maximum(reach * bundle.longest, reach * bundle.shortest) >= bar)
+            lowered = bar[active] - lengths[active] * bundle.longest * _MARGIN
+            hits = np.flatnonzero(queries[active] @ bundle.vectors.T >= lowered[:, None])
+            if len(hits):
+                rows, columns = active[hits // len(bundle.ids)], hits % len(bundle.ids)
+                # Summing again in a fixed order gives equal vectors equal scores, wherever they lie.
+                exact = (queries[rows] * bundle.vectors[columns]).sum(axis=1)
+                _admit(ids, scores, rows, bundle.ids[columns], exact)
+
+
+def _admit(ids: np.ndarray, scores: np.ndarray, rows: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray) -> None:
+    """Merge candidates into the sorted lists of their rows, in place."""
+    changed, k = np.unique(rows), ids.shape[1]
+    rows = np.concatenate([np.repeat(changed, k), rows])
+    all_ids = np.concatenate([ids[changed].ravel(), new_ids])
+    all_scores = np.concatenate([scores[changed].ravel(), new_scores])
+    order = np.lexsort((all_ids, -all_scores, rows))
+    best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+    ids[changed], scores[changed] = all_ids[best], all_scores[best]
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -147,52 +239,15 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _search_cells(queries: DataFrame, candidates: DataFrame, width: int, k: int, chunk_rows: int) -> DataFrame:
-    count = candidates.count()
-    wanted = min(_MOST_CELLS, 1 + count * _CELLS_PER_CHUNK // chunk_rows)
-    drawn = candidates.sample(min(1.0, wanted / count), seed=0).select("vector").limit(_MOST_CELLS).toArrow()
-    centres = _directions(np.vstack([to_matrix(drawn["vector"], width), np.ones((1, width))]))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in slices(batches, _TILE):
-            cosines = _directions(to_matrix(tile["vector"], width)) @ centres.T
-            angles = np.arccos(cosines.max(axis=1).clip(-1, 1))
-            yield tile.append_column("cell", pa.array(cosines.argmax(axis=1))).append_column("angle", pa.array(angles))
-
-    placed = candidates.mapInArrow(assign, "id BIGINT, vector ARRAY<DOUBLE>, length DOUBLE, cell BIGINT, angle DOUBLE")
-    placed = number_rows(materialize(placed), [F.desc("length"), "id"], "place", ["cell"])
-    placed = placed.selectExpr("*", f"place DIV {chunk_rows} AS chunk")
-    bounds = ("max(angle) AS angle", "max(length) AS longest", "min(length) AS shortest")
-    chunks = materialize(placed.groupBy("cell", "chunk").agg(*map(F.expr, bounds)))
-    cells = chunks.groupBy("cell").agg(F.max("angle"), F.max("longest"), F.min("shortest")).toArrow()
-    cell, radius, longest, shortest = (column.to_numpy() for column in cells.columns)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in slices(batches, _TILE):
-            angles = np.arccos((_directions(to_matrix(tile["vector"], width)) @ centres[cell].T).clip(-1, 1))
-            cosines = np.cos(np.maximum(angles - radius - _ANGLE_MARGIN, 0)) + _SCORE_MARGIN
-            reach = tile["length"].to_numpy()[:, None] * cosines
-            best_possible = np.maximum(reach * longest, reach * shortest)
-            rows, places = np.nonzero(best_possible >= tile["floor"].to_numpy()[:, None])
-            visits = tile.take(rows).append_column("cell", pa.array(cell[places]))
-            yield visits.append_column("reach", pa.array(reach[rows, places]))
-
-    visits = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cell BIGINT, reach DOUBLE")
-    promising = "greatest(reach * longest, reach * shortest) >= floor"
-    visits = visits.join(broadcast_if_small(chunks), "cell").where(promising)
-    visits = materialize(visits.select("cell", "chunk", "query_id", "vector", "floor"))
-    demand = visits.groupBy("cell", "chunk").agg(F.expr(f"1 + count(*) DIV {chunk_rows} AS copies"))
-    demand = broadcast_if_small(materialize(demand))
-    visits = visits.join(demand, ["cell", "chunk"]).selectExpr("*", "pmod(xxhash64(query_id), copies) AS copy")
-    served = placed.select("cell", "chunk", "id", "vector").join(demand, ["cell", "chunk"])
-    served = served.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy").drop("copies")
-
-    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        vectors, floors = to_matrix(visitors["vector"], width), visitors["floor"].to_numpy()
-        ids, scores = _Chunk.of(members, width).search(vectors, floors, k)
-        found = pa.table({"query_id": visitors["query_id"], "ids": to_lists(ids), "scores": to_lists(scores)})
-        return found.filter(scores[:, 0] > -np.inf)
-
-    task = ("cell", "chunk", "copy")
-    pairs = visits.groupBy(*task).cogroup(served.groupBy(*task))
-    return pairs.applyInArrow(search, "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>")
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's closest centre by angle, and the cosine of that angle."""
+    directions = _directions(vectors)
+    parts = np.array_split(directions, 1 + len(directions) // _BUNDLE_ROWS)
+    nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+    return nearest, np.einsum("ij,ij->i", directions, centres[nearest])
+
+
+def _best_cosine(to_centre: np.ndarray, at_rim: np.ndarray | float) -> np.ndarray:
+    """The highest cosine between a direction and anything in a cone, from its own and the rim's with the centre."""
+    sines = np.sqrt(np.maximum(1 - to_centre**2, 0) * np.maximum(1 - at_rim**2, 0))
+    return np.where(to_centre >= at_rim, 1, to_centre * at_rim + sines) + _MARGIN

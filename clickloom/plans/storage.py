@@ -44,8 +44,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted entries of a folder; none if it does not exist."""
-        entries = self._system.listStatus(self._handle) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined in the JVM, because fetching thousands of entries one call at a time takes seconds.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._handle))
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified().rstrip('/')}/")[1:])
 
     def read(self) -> bytes:
         with closing(self._system.open(self._handle)) as stream:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.plans.lookup import broadcast_if_small
 from clickloom.plans.storage import materialize
 from clickloom.sources.output import Output, Version, latest, new_version, versions
 from clickloom.sources.tables import small_table
@@ -43,7 +44,8 @@ class StreamTable:
             return small_table(self._spark, [], self._schema)
         rows = self._spark.read.schema(f"{self._schema}, _batch BIGINT").parquet(*paths)
         if only is not None:
-            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi").select(*rows.columns)
+            wanted = broadcast_if_small(only.select(*self._keys).distinct())
+            rows = rows.join(wanted, self._keys, "left_semi").select(*rows.columns)
         if self._keys and len(paths) > 1:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
             rows = rows.withColumn("_age", age).where("_age = 1")

@@ -27,6 +27,7 @@ COMMANDS = {
     "train-clicks --input {files}/display.csv --model mlr --epochs 1 --resumable": "state",
     "compare-models --input {files}/display.csv --models fnn dcn --epochs 1": "comparison",
     "model-behaviour --input {tables}/shop_impressions.parquet --epochs 1": "scores",
+    "run-query streams.stream_user_history --tables {tables}": "result",
 }
 
 

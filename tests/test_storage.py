@@ -21,6 +21,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster)
 
 
+def test_folders_list_their_entries(spark, tmp_path):
+    folder = Location(spark, str(tmp_path / "a, b"))
+    assert folder.names() == Location(spark, str(tmp_path)).names() == []
+    for name in ("x,y", "b c"):
+        (folder / name).create(b"content")
+    assert folder.names() == ["b c", "x,y"]
+    with pytest.raises(FileExistsError):
+        (folder / "x,y").create(b"other content")
+
+
 def test_a_scratch_table_removes_only_itself(spark):
     kept, dropped = ScratchTable(spark.range(3), "test"), ScratchTable(spark.range(3), "test")
     files = dropped.rows.inputFiles()
