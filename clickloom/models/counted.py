@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import factorize, to_lists
-from clickloom.plans.blockwise import KEYS, Blocks, LocalVectors, Merge, RandomStart, Report, Vectors
+from clickloom.plans.blocks import KEYS, Blocks
+from clickloom.plans.parameters import LocalVectors, Merge, RandomStart, Report, Vectors
 
 logger = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.functions.literals import doubles
 from clickloom.functions.values import sigmoid
 from clickloom.functions.vectors import total
-from clickloom.plans.blockwise import BLOCK, TOTALS_SCHEMA, Blocks
+from clickloom.plans.blocks import BLOCK, TOTALS_SCHEMA, Blocks
 
 _SIDE_BY_SIDE_BLOCKS = 8
 

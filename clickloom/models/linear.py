@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.functions.vectors import vector_sum
 from clickloom.models.tuning import DenseModel, Trial
-from clickloom.plans.blockwise import BLOCK, BLOCK_ROWS, TOTALS_SCHEMA, Blocks
+from clickloom.plans.blocks import BLOCK, BLOCK_ROWS, TOTALS_SCHEMA, Blocks
 from clickloom.plans.storage import Location
 from clickloom.sources.output import new_version, require_latest
 

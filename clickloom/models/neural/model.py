@@ -18,7 +18,8 @@ from clickloom.models.neural.architectures import Architecture, build, describe
 from clickloom.models.neural.layers import KEYED_ROLES
 from clickloom.models.neural.network import PADDING_KEY, VALUES, Network
 from clickloom.operators.scaling import MinMax
-from clickloom.plans.blockwise import KEYS, VECTORS_SCHEMA, LocalVectors, Vectors
+from clickloom.plans.blocks import KEYS
+from clickloom.plans.parameters import VECTORS_SCHEMA, LocalVectors, Vectors
 from clickloom.plans.storage import Location
 from clickloom.sources.output import new_version, require_latest
 

@@ -15,7 +15,8 @@ from clickloom.functions.arrow import factorize, to_matrix
 from clickloom.models.neural.architectures import Architecture
 from clickloom.models.neural.layers import KEYED_ROLES, Batch, Layers
 from clickloom.models.neural.tensor import Tensor, sigmoid, softplus
-from clickloom.plans.blockwise import KEYS, LocalVectors, RandomStart, Report, sum_by
+from clickloom.plans.blocks import KEYS
+from clickloom.plans.parameters import LocalVectors, RandomStart, Report, sum_by
 
 VALUES = "_values"
 LABEL = "_label"

@@ -27,17 +27,8 @@ from clickloom.functions.values import key_hash
 from clickloom.models.neural.architectures import Architecture, describe
 from clickloom.models.neural.model import ClickModel, Encoder
 from clickloom.models.neural.network import LABEL, VALUES, Network
-from clickloom.plans.blockwise import (
-    BLOCK,
-    BLOCK_ROWS,
-    KEYS,
-    TOTALS_SCHEMA,
-    Blocks,
-    LocalVectors,
-    Merge,
-    Report,
-    Vectors,
-)
+from clickloom.plans.blocks import BLOCK, BLOCK_ROWS, KEYS, TOTALS_SCHEMA, Blocks
+from clickloom.plans.parameters import LocalVectors, Merge, Report, Vectors
 from clickloom.plans.storage import Location, materialize, spread
 from clickloom.sources.output import latest
 

@@ -18,6 +18,7 @@ from clickloom.plans.lookup import lookup_each
 from clickloom.plans.storage import ship_package
 
 _ROWS_IN_CACHE = 1024
+# The most values per row whose pair sums still compile as one written-out expression.
 _UNROLLED_VALUES = 56
 
 

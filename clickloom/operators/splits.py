@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.literals import quoted, text, texts
 from clickloom.functions.values import key_hash, portable_key_hash
-from clickloom.plans.ordering import cut_by_rank
+from clickloom.plans.ordering import cut_by_rank, keys_at_cuts
 
 SEED = 42
 SETS = ("train", "validation", "test")
@@ -52,8 +52,12 @@ def assign_folds(df: DataFrame, keys: Sequence[str], folds: int = 3, seed: int =
 
 
 def head(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """The rows with the smallest values of a unique integer key. Unlike a sorted limit, they stay distributed."""
-    return df.where(cut_by_rank(df, [quoted(key)], lambda n: [rows]) == 0)
+    """The rows with the smallest values of a unique integer key.
+
+    Unlike a sorted limit this is a filter, which reaches the scan and leaves the rows distributed.
+    """
+    cuts = keys_at_cuts(df, [quoted(key)], lambda n: [rows])
+    return df.where(F.col(quoted(key)) < cuts[0][0]) if cuts else df
 
 
 def split_sizes(df: DataFrame) -> dict[str, int]:

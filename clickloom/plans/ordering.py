@@ -7,6 +7,7 @@ slice travels to the ones after it.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -56,6 +57,7 @@ class Slices:
         totals = totals or {}
         amounts = sorted({*running.values(), *totals.values()})
         parts = self.rows.groupBy(*self.group, SLICE).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        # A group has at most one part per slice, so this window stays small.
         whole = Window.partitionBy(*self.group).orderBy(SLICE).rowsBetween(*_ALL_ROWS)
         carried = parts.select(
             _part(self.group),
@@ -130,6 +132,7 @@ def number_rows(
     ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     rows = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     parts = rows.groupBy(*group, SLICE).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    # A group has at most one part per slice, so this window stays small.
     whole = Window.partitionBy(*group)
     before = F.sum("_rows").over(whole.orderBy(SLICE)) - F.col("_rows")
     shifts = parts.select(
@@ -158,26 +161,26 @@ def last_entries(df: DataFrame, group: Sequence[str], order: Sequence[str], keep
     )
 
 
-def cut_by_rank(df: DataFrame, order: Sequence[str], sizes: Callable[[int], Sequence[int]]) -> Column:
-    """A column that deals the rows, in order, into parts 0, 1, ... of exactly the given sizes.
+def keys_at_cuts(df: DataFrame, order: Sequence[str], sizes: Callable[[int], Sequence[int]]) -> list[tuple]:
+    """Cut the rows, in order, into parts of exact sizes, and give the first key behind each cut that has one.
 
     ``sizes`` maps the row count to the sizes of all parts but the last. ``order`` holds SQL expressions that are
-    never null and together unique. They are integers, except that the last may be of any type if the others
-    leave few ties. The keys at the cuts are found by narrowing histograms, so the table is neither sorted nor
-    shuffled, and the result is a plain comparison with those keys.
+    never null and together unique. They are integers, except that later ones may be of any type if those before
+    leave few ties. The keys are found by narrowing histograms, so the table is neither sorted nor shuffled.
     """
     keys = df.selectExpr(*(f"{expression} AS k{i}" for i, expression in enumerate(order)))
     cells = _histogram(keys, "k0", 64)
     count = sum(rows for _, _, rows in cells)
+    ranks = [rank for rank in itertools.accumulate(sizes(count)) if rank < count]
+    return [_key_at(keys, cells, rank) for rank in ranks]
+
+
+def cut_by_rank(df: DataFrame, order: Sequence[str], sizes: Callable[[int], Sequence[int]]) -> Column:
+    """A column that numbers the parts of :func:`keys_at_cuts` from 0, by plain comparisons with those keys."""
     row_key = F.struct(*(F.expr(expression).alias(f"k{i}") for i, expression in enumerate(order)))
-    part, rank = F.lit(0), 0
-    for size in sizes(count):
-        rank += size
-        if rank < count:
-            values = zip(_key_at(keys, cells, rank), keys.schema)
-            cut = F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in values))
-            part += (row_key >= cut).cast("int")
-    return part
+    key_type = df.select(row_key).schema[0].dataType
+    cuts = (F.struct(*map(F.lit, key)).cast(key_type) for key in keys_at_cuts(df, order, sizes))
+    return sum(((row_key >= cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def _histogram(keys: DataFrame, column: str, span_bits: int) -> list[tuple[int, int, int]]:

@@ -1,7 +1,7 @@
-"""Passes over a table with a model that holds one vector per key, however many keys there are.
+"""Model parameters as one vector per key, however many keys there are.
 
-Rows are dealt at random into blocks of bounded size, so a hot key never makes a large block. A task sees one block
-and the vectors of its keys, and reports once per distinct key. Two strategies bring vectors and blocks together:
+A task sees one block of rows and the vectors of its keys, and reports once per distinct key, so even the hottest key
+is combined before any shuffle. Two strategies bring vectors and blocks together:
 
 * :class:`BroadcastVectors`, while everything that a pass reports stays under a checked size;
 * :class:`JoinedVectors` beyond it. The vectors stay a table: a join serves each block only the ones it uses, and
@@ -12,12 +12,10 @@ Both give the same numbers.
 
 from __future__ import annotations
 
-import gc
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,20 +25,16 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import factorize, from_binary, to_binary, to_lists, to_matrix
-from clickloom.functions.values import key_hash
+from clickloom.plans.blocks import BLOCK, KEYS, Blocks
 from clickloom.plans.storage import ScratchTable, ship_package
-from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, most_tasks
+from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES
 from clickloom.sources.tables import small_table
 
-BLOCK = "_block"
-KEYS = "_keys"
-BLOCK_ROWS = 32_768
 VECTORS_SCHEMA = "key BIGINT, vector ARRAY<FLOAT>"
-TOTALS_SCHEMA = "totals ARRAY<DOUBLE>"
 
-_ORDER = "_order"
 # The volume of reports that one task merges.
 _SHARD_BYTES = 32 << 20
+_DRAWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -53,9 +47,12 @@ class RandomStart:
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         # Keys are hashes already; random odd multipliers derive a separate draw from them for each position.
         factors = np.random.default_rng(self.seed).integers(2**64, size=(2, len(self.deviations)), dtype=np.uint64)
-        draws = (keys.astype(np.uint64)[:, None, None] * (factors | np.uint64(1))) >> np.uint64(41)
-        radius, angle = ((draws.astype(np.float32) + 0.5) / 2**23).transpose(1, 0, 2)
-        return np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle) * np.float32(self.deviations)
+        values = []
+        for part in np.array_split(keys.astype(np.uint64), 1 + len(keys) * factors.size // _DRAWS_AT_ONCE):
+            draws = (part[:, None] * (factors[:, None] | np.uint64(1))) >> np.uint64(41)
+            radius, angle = (draws.astype(np.float32) + 0.5) / 2**23
+            values.append(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle))
+        return np.concatenate(values) * np.float32(self.deviations)
 
 
 @dataclass(frozen=True)
@@ -124,6 +121,10 @@ class Merge:
     width: int
     totals: int
 
+    def report_bytes(self, blocks: Blocks) -> int:
+        """The size of all reports of one such step."""
+        return blocks.request_count * (8 + 4 * self.width) + blocks.count * 4 * self.totals
+
 
 def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct places, and the sum of the rows of ``amounts`` at each."""
@@ -134,83 +135,6 @@ def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distinct, sums.reshape(-1, width)
 
 
-class Blocks:
-    """``size`` rows dealt into blocks of up to about ``block_rows`` and ordered within them, by hashes of the row key.
-
-    The array column ``_keys`` lists the vectors that a row needs.
-    A block that is lost with its executor comes back identical. Inside a ``with`` statement the blocks are cached.
-    """
-
-    def __init__(
-        self, df: DataFrame, row_key: Sequence[str], size: int, block_rows: int = BLOCK_ROWS, multiple_of: int = 2
-    ):
-        ship_package(df.sparkSession)
-        self.size = size
-        self.count = multiple_of * max(1, math.ceil(size / (block_rows * multiple_of)))
-        self._tasks = min(self.count, most_tasks(df.sparkSession))
-        block = F.expr(f"CAST(pmod({key_hash(row_key, 'block')}, {self.count}) AS INT)")
-        dealt = df.withColumns({BLOCK: block, _ORDER: F.expr(key_hash(row_key, "order"))})
-        self.rows = dealt.repartitionById(self._tasks, BLOCK).sortWithinPartitions(BLOCK, _ORDER)
-        self._groups = self.rows.groupBy(BLOCK)
-        self._cached: list[DataFrame] = []
-
-    def __enter__(self) -> Blocks:
-        self._cached.append(self.rows.persist())
-        return self
-
-    def __exit__(self, *error) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
-    def map(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return self._groups.applyInArrow(lambda block: task(_prepared(block)), schema)
-
-    def map_with(self, others: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Like :meth:`map`, but the task also gets the rows of ``others`` that carry its block's number."""
-        pairs = self._groups.cogroup(others.repartitionById(self._tasks, BLOCK).groupBy(BLOCK))
-        return pairs.applyInArrow(lambda block, own: task(_prepared(block), own), schema)
-
-    def total(self, results: DataFrame, length: int) -> np.ndarray:
-        """The sum of one ``totals`` array per block. Spark adds them up unless they are few and short."""
-        if self.count * length * 8 <= EXCHANGE_BYTES.of(results.sparkSession):
-            return to_matrix(results.toArrow()["totals"], length).sum(axis=0)
-        sums = results.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-        return np.bincount(sums["pos"].to_numpy(), sums["total"].to_numpy(), length)
-
-    @cached_property
-    def requests(self) -> DataFrame:
-        """The distinct keys of each block, laid out for joining by key. They are cached if the blocks are."""
-        requests = self._distinct_keys()
-        if self._cached:
-            requests = requests.repartition(self._tasks, "key").sortWithinPartitions("key").persist()
-            self._cached.append(requests)
-        return requests
-
-    @cached_property
-    def _request_count(self) -> int:
-        return self._distinct_keys().count()
-
-    def _distinct_keys(self) -> DataFrame:
-        return self.rows.select(BLOCK, F.explode(KEYS).alias("key")).distinct()
-
-    def report_bytes(self, merge: Merge) -> int:
-        """The size of all reports of one step."""
-        return self._request_count * (8 + 4 * merge.width) + self.count * 4 * merge.totals
-
-
-def _prepared(block: pa.Table) -> pa.Table:
-    """The block in its fixed order, which Spark usually keeps within a group but does not promise to."""
-    _settle_worker()
-    order = block[_ORDER].to_numpy()
-    return block if (order[1:] >= order[:-1]).all() else block.sort_by(_ORDER)
-
-
-@cache
-def _settle_worker() -> None:
-    """Exempt the loaded modules from the garbage collection that follows each task and outlasts a short one."""
-    gc.freeze()
-
-
 class Vectors(ABC):
     """One vector of ``width`` numbers per 64-bit key."""
 
@@ -220,7 +144,7 @@ class Vectors(ABC):
     def for_training(blocks: Sequence[Blocks], merge: Merge, table: DataFrame | None = None) -> Vectors:
         """Vectors for steps of this kind over ``blocks``, starting from a ``(key, vector)`` table or from nothing."""
         spark, width = blocks[0].rows.sparkSession, len(merge.start.deviations)
-        if sum(part.report_bytes(merge) for part in blocks) > EXCHANGE_BYTES.of(spark):
+        if sum(map(merge.report_bytes, blocks)) > EXCHANGE_BYTES.of(spark):
             return JoinedVectors(spark, table, width)
         local = LocalVectors.empty(width) if table is None else LocalVectors.from_arrow(table.toArrow(), width)
         return BroadcastVectors(spark, local)
@@ -266,6 +190,8 @@ class Vectors(ABC):
 
 
 class BroadcastVectors(Vectors):
+    """All vectors in every task. A step collects the reports, whose size was checked beforehand."""
+
     def __init__(self, spark: SparkSession, local: LocalVectors):
         self.width = local.values.shape[1]
         self._spark = spark
@@ -337,8 +263,8 @@ class JoinedVectors(Vectors):
         return self.map_blocks(Blocks(df, row_key, df.count(), multiple_of=cores), task, schema)
 
     def step(self, blocks, task, merge):
-        width, tasks = self.width, min(blocks.count, most_tasks(self._spark))
-        shards = tasks * math.ceil(blocks.report_bytes(merge) / (tasks * _SHARD_BYTES))
+        width, tasks = self.width, blocks.tasks
+        shards = tasks * math.ceil(merge.report_bytes(blocks) / (tasks * _SHARD_BYTES))
         piece = math.ceil(merge.totals / shards)
         schema = "is_total BOOLEAN, key BIGINT, vector BINARY"
 

@@ -13,7 +13,8 @@ from clickloom.models.neural.architectures import DIEN, DeepFM
 from clickloom.models.neural.model import ClickModel, Encoder
 from clickloom.models.neural.training import Schedule, Trainer
 from clickloom.operators.scaling import MinMax
-from clickloom.plans.blockwise import KEYS, BroadcastVectors, JoinedVectors, RandomStart
+from clickloom.plans.blocks import KEYS
+from clickloom.plans.parameters import BroadcastVectors, JoinedVectors, RandomStart
 from clickloom.sources.tables import read_table, small_table
 from tests.helpers import assert_rows, plain_sigmoid
 

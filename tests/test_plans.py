@@ -39,6 +39,11 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_tables):
     assert "PushedFilters: [IsNotNull(task)" in scan and "scored_at" not in scan
 
 
+def test_the_head_of_a_log_is_a_filter_on_the_scan(spark, tiny_tables):
+    plan = plan_of(features.head_rows(spark, tiny_tables))
+    assert "LessThan(line_id" in plan and "Exchange" not in plan
+
+
 def test_eleven_lookups_share_one_broadcast(spark, tiny_tables):
     vectors = embeddings.embed_fields(spark, tiny_tables)
     vectors.collect()
