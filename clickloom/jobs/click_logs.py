@@ -15,6 +15,7 @@ from clickloom.models.indicators import descend_on_indicators, score_indicators
 from clickloom.operators import metrics, profile
 from clickloom.operators.scaling import QuantileBins
 from clickloom.operators.splits import head, holdout_split
+from clickloom.plans.fitting import meanwhile
 from clickloom.plans.storage import materialize
 from clickloom.sources.output import Output
 from clickloom.sources.text import in_reading_order, read_csv, write_csv
@@ -48,14 +49,19 @@ def export_and_profile(log: DataFrame, output: Output) -> DataFrame:
 def fit_binned_logistic(log: DataFrame, key: str, spec: FeatureSpec, output: Output, epochs: int = 30) -> DataFrame:
     """Fit a logistic model on one-hot deciles of the dense fields; write its ``scores`` and its ``learning_curve``."""
     labelled = log.where("label IS NOT NULL")
-    output.report("fields", profile.describe_fields(labelled, spec))
-    output.report("columns", profile.table_profile(labelled))
+    spec.validate(labelled.schema)
+    if not (dense := spec.names("dense")):
+        raise ValueError("the binned logistic model needs dense fields")
 
-    dense = spec.names("dense")
-    positions, width = QuantileBins.fit(labelled, dense).indicators()
-    examples = holdout_split(labelled, [key], validation=0)
-    examples = materialize(examples.selectExpr(quoted(key), "split", "label", f"{positions} AS positions"))
-    weights, losses = zip(*descend_on_indicators(examples.where("split = 'train'"), key, width, epochs))
+    def describe() -> None:
+        output.report("fields", profile.describe_fields(labelled, spec))
+        output.report("columns", profile.table_profile(labelled))
+
+    with meanwhile(output.spark, describe):
+        positions, width = QuantileBins.fit(labelled, dense).indicators()
+        examples = holdout_split(labelled, [key], validation=0)
+        examples = materialize(examples.selectExpr(quoted(key), "split", "label", f"{positions} AS positions"))
+        weights, losses = zip(*descend_on_indicators(examples.where("split = 'train'"), key, width, epochs))
 
     # The weights of all epochs are small, so one job gives the test AUC of each.
     tested = metrics.roc_auc(score_indicators(examples.where("split = 'test'"), weights, len(dense)), ["model_no"])

@@ -10,6 +10,7 @@ from clickloom.models.counted import FactorizationMachine, LogisticModels
 from clickloom.operators import metrics, text
 from clickloom.operators.grouping import distinct_members, list_members
 from clickloom.operators.splits import assign_folds, holdout_split
+from clickloom.plans.fitting import meanwhile
 from clickloom.plans.lookup import lookup
 from clickloom.plans.ordering import number_rows
 from clickloom.plans.storage import materialize
@@ -51,16 +52,19 @@ def feature_positions(pairs: DataFrame) -> DataFrame:
 def match_brands(lines: DataFrame, lexicon: DataFrame, output: Output) -> DataFrame:
     """Score every brand and company pair with a factorization machine, and evaluate it on a fifth of them."""
     pairs = with_name_words(accept(parse_pairs(lines), output), lexicon)
-    output.write("brand_companies", companies_per_brand(pairs))
-    output.write("company_brands", brands_per_company(pairs))
-    output.write("token_counts", text.term_frequencies(pairs))
-    output.write("vocabulary", feature_positions(pairs))
+
+    def describe() -> None:
+        output.write("brand_companies", companies_per_brand(pairs))
+        output.write("company_brands", brands_per_company(pairs))
+        output.write("token_counts", text.term_frequencies(pairs))
+        output.write("vocabulary", feature_positions(pairs))
 
     # No word holds a colon, so a brand never shares its feature with one.
     examples = holdout_split(pairs, ["line_id"], validation=0).selectExpr(
         "line_id", "brand", "company", "split", "label", "array_append(words, concat('brand:', brand)) AS features"
     )
-    machine = FactorizationMachine.fit(examples.where("split = 'train'"), "line_id")
+    with meanwhile(output.spark, describe):
+        machine = FactorizationMachine.fit(examples.where("split = 'train'"), "line_id")
     output.report("train_error", [{"epoch": n, "mse": error} for n, error in enumerate(machine.train_errors, 1)])
     scores = output.write("scores", machine.score(examples, "line_id"))
 
@@ -75,13 +79,16 @@ def cross_validate_quotas(lines: DataFrame, lexicon: DataFrame, output: Output,
     """Predict from its name whether a company has a quota, each record by the model that left its fold out."""
     quotas = accept(parse_quotas(lines), output).selectExpr("line_id", "company", "flag AS label")
     cut = materialize(text.tokenize(quotas, "line_id", "company", lexicon))
-    output.write("token_counts", text.term_frequencies(cut))
     words = text.words_of("array_join(kept, ' ')")
     kept = text.drop_rare_tokens(assign_folds(cut, ["line_id"], folds), "line_id")
     examples = materialize(kept.selectExpr("line_id", "company", "label", "fold", f"{words} AS features"))
-    output.write("vocabulary", text.vocabulary(examples, "features"))
 
-    scored = LogisticModels.fit(examples, "line_id", folds).probabilities(examples, "line_id")
+    def describe() -> None:
+        output.write("token_counts", text.term_frequencies(cut))
+        output.write("vocabulary", text.vocabulary(examples, "features"))
+
+    with meanwhile(output.spark, describe):
+        scored = LogisticModels.fit(examples, "line_id", folds).probabilities(examples, "line_id")
     predictions = (
         materialize(scored)
         .selectExpr("*", "posexplode(probabilities) AS (left_out, probability)")

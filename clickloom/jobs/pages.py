@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.literals import texts
 from clickloom.jobs.ingest import accept
-from clickloom.jobs.selection import split_examples, tune
+from clickloom.jobs.selection import BINS, DEPTHS, IMPURITIES, split_examples, tune
 from clickloom.models.linear import fit_descents, fit_naive_bayes
 from clickloom.models.trees import fit_trees
 from clickloom.models.tuning import HARD_LABEL_AUC, Search, grid, sweep
@@ -25,10 +25,7 @@ from clickloom.sources.records import PAGE_MEASURES, clamp_measures, parse_pages
 
 CLASS_NAMES = ("ephemeral", "evergreen")
 
-# The parameter values that the tuning jobs try by default.
-IMPURITIES = ("gini", "entropy")
-DEPTHS = (3, 5, 10, 15, 20, 25)
-BINS = (3, 5, 10, 50, 100, 200)
+# The trials that the jobs run by default.
 FIRST_TREE = {"impurity": "entropy", "max_depth": 5, "max_bins": 5}
 TREE_GRID = grid(impurity=IMPURITIES, max_depth=DEPTHS, max_bins=BINS)
 TREE_SWEEP = sweep(

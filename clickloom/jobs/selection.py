@@ -12,6 +12,11 @@ from clickloom.operators.splits import split_sizes, weighted_split
 from clickloom.plans.storage import materialize
 from clickloom.sources.output import Output
 
+# The values that the tree searches try.
+IMPURITIES = ("gini", "entropy")
+DEPTHS = (3, 5, 10, 15, 20, 25)
+BINS = (3, 5, 10, 50, 100, 200)
+
 
 def split_examples(examples: DataFrame, output: Output) -> DataFrame:
     """Split 8:1:1 by ``line_id``, keep the result, and report the ``split_sizes``."""

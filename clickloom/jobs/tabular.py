@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.jobs.ingest import accept
-from clickloom.jobs.pages import BINS, DEPTHS, IMPURITIES
-from clickloom.jobs.selection import split_examples, tune
+from clickloom.jobs.selection import BINS, DEPTHS, IMPURITIES, split_examples, tune
 from clickloom.models.trees import fit_trees
 from clickloom.models.tuning import ACCURACY, RMSE, Metric, grid
 from clickloom.sources.output import Output
 from clickloom.sources.records import parse_plots, parse_rentals
 
 COVER_CLASSES = 7
+
+# The trials that the jobs run by default.
 COVER_GRID = grid(impurity=IMPURITIES, max_depth=(20, 25), max_bins=(100, 200))
 RENTAL_GRID = grid(max_depth=DEPTHS, max_bins=BINS)
 

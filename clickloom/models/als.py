@@ -23,7 +23,8 @@ from clickloom.operators.topk import top_matches
 from clickloom.plans.fitting import fit_tasks
 from clickloom.plans.lookup import lookup
 from clickloom.plans.ordering import number_rows
-from clickloom.plans.storage import Location, ScratchTable, materialize, ship_package
+from clickloom.plans.storage import Location, ScratchTable, materialize, spread
+from clickloom.plans.workers import ship_package
 from clickloom.session import RATINGS_PER_TASK
 from clickloom.sources.output import new_version, require_latest
 
@@ -78,7 +79,8 @@ class FactorModel:
         return self._best("item", "user", k, items)
 
     def _best(self, asking: str, offered: str, k: int, only: DataFrame | None) -> DataFrame:
-        queries = self.side(asking) if only is None else self.side(asking).join(only, f"{asking}_id", "left_semi")
+        queries = self.side(asking)
+        queries = spread(queries) if only is None else queries.join(only, f"{asking}_id", "left_semi")
         matches = top_matches(queries, self.side(offered), self.rank, k)
         return matches.toDF(f"{asking}_id", "rank", f"{offered}_id", "score")
 

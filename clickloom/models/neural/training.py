@@ -87,6 +87,7 @@ class Trainer:
     validation: Blocks
     n_train: int
     mean_label: float
+    binary_labels: bool
     checksum: int
 
     @classmethod
@@ -99,10 +100,11 @@ class Trainer:
         encoded = materialize(encoder.encode(examples, [*key, "split", "label"]))
         rows = encoded.where("split IN ('train', 'validation')")
         rows = rows.selectExpr(*map(quoted, key), "split", KEYS, VALUES, f"double(label) AS {LABEL}")
-        n_train, n_validation, mean_label, checksum = rows.selectExpr(
+        n_train, n_validation, mean_label, binary_labels, checksum = rows.selectExpr(
             "count_if(split = 'train')",
             "count_if(split = 'validation')",
             f"avg(IF(split = 'train', {LABEL}, NULL))",
+            f"every(coalesce({LABEL} IN (0, 1), false))",
             "bit_xor(xxhash64(*))",
         ).collect()[0]
         if not n_train:
@@ -118,7 +120,7 @@ class Trainer:
         with ExitStack() as caches:
             train = [caches.enter_context(blocks(f"{turn} = {i}", n_train // merges)) for i in range(merges)]
             validation = caches.enter_context(blocks("split = 'validation'", n_validation))
-            yield cls(encoder, encoded, key, schedule, train, validation, n_train, mean_label, checksum)
+            yield cls(encoder, encoded, key, schedule, train, validation, n_train, mean_label, binary_labels, checksum)
 
     def fit(
         self, architecture: Architecture, state: Location | None = None, rescore_train: bool = False
@@ -128,6 +130,8 @@ class Trainer:
         With a ``state`` folder every epoch is saved there, and a later call goes on after the last finished one.
         The train loss is the mean over an epoch's mini-batches, or with ``rescore_train`` that of its final weights.
         """
+        if architecture.task == "binary" and not self.binary_labels:
+            raise ValueError("a binary model needs labels of 0 and 1")
         schedule, network = self.schedule, Network(architecture, self.encoder.spec)
         start = network.start_vectors(schedule.seed)
         merge = Merge(partial(_averaged, schedule.least_blocks), start, 1 + network.width, totals=2 + network.size)

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from clickloom.models.tuning import DenseModel, Trial
 from clickloom.plans.fitting import laid_out, side_by_side
-from clickloom.plans.storage import Location, materialize, scratch
+from clickloom.plans.lookup import lookup
+from clickloom.plans.storage import Location, ScratchTable, materialize, scratch
+from clickloom.session import BROADCAST_BYTES
 from clickloom.sources.output import new_version, require_latest
 
 _SEED = 42
@@ -49,6 +51,19 @@ class Tree(DenseModel):
             at[rows] = np.where(features[rows, feature[nodes]] <= threshold[nodes], left[nodes], right[nodes])
         return prediction[at]
 
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``. The rows walk down a tree that is too large to broadcast by one join per level."""
+        if self.nodes.nbytes <= BROADCAST_BYTES.of(df.sparkSession):
+            return super().predict(df)
+        nodes = materialize(df.sparkSession.createDataFrame(self.nodes).selectExpr("id AS _at", "struct(*) AS _node"))
+        child = "IF(_node.feature < 0, _at, IF(features[_node.feature] <= _node.threshold, _node.left, _node.right))"
+        level = ScratchTable(df.withColumn("_at", F.lit(0)), "walk")
+        for _ in range(self.depth):
+            moved = lookup(level.rows, nodes, ["_at"]).withColumn("_at", F.expr(child)).drop("_node")
+            above, level = level, ScratchTable(moved, "walk")
+            above.drop()
+        return lookup(level.rows, nodes, ["_at"]).select(*df.columns, "_node.prediction")
+
     def save(self, folder: Location) -> None:
         with new_version(folder, {"depth": self.depth}) as target:
             folder.spark.createDataFrame(self.nodes).coalesce(1).write.parquet(target.path)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.operators.metrics import accuracy, binary_outcomes, rmse
-from clickloom.plans.storage import Location, ship_package
+from clickloom.plans.storage import Location
+from clickloom.plans.workers import ship_package
+from clickloom.session import BROADCAST_BYTES
 
 
 class DenseModel(ABC):
-    """A model that is small enough to be broadcast, and reads an array of ``features``."""
+    """A model that reads an array of ``features``. One whose size grows with the data overrides :meth:`predict`."""
 
     @abstractmethod
     def predict_matrix(self, features: np.ndarray) -> np.ndarray:
@@ -30,11 +34,21 @@ class DenseModel(ABC):
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``."""
-        return predict_each([self], df).drop("model_no")
+        return _predict_by_broadcast([self], df).drop("model_no")
 
 
 def predict_each(models: Sequence[DenseModel], df: DataFrame) -> DataFrame:
-    """One row per input row and model, with the model's place from 0 as ``model_no``, and its ``prediction``."""
+    """One row per input row and model, with the model's place from 0 as ``model_no``, and its ``prediction``.
+
+    Models that fit one broadcast together share one pass over the rows.
+    """
+    if len(pickle.dumps(models)) <= BROADCAST_BYTES.of(df.sparkSession):
+        return _predict_by_broadcast(models, df)
+    own_passes = (model.predict(df.withColumn("model_no", F.lit(place))) for place, model in enumerate(models))
+    return reduce(DataFrame.unionByName, own_passes)
+
+
+def _predict_by_broadcast(models: Sequence[DenseModel], df: DataFrame) -> DataFrame:
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(models)
 

@@ -15,7 +15,7 @@ from clickloom.functions.literals import array, double, quoted, texts
 from clickloom.functions.values import category, hash_bucket, or_zero, sigmoid
 from clickloom.functions.vectors import per_dimension, total, unpadded
 from clickloom.plans.lookup import lookup_each
-from clickloom.plans.storage import ship_package
+from clickloom.plans.workers import settle_worker, ship_package
 
 _ROWS_IN_CACHE = 1024
 # The most values per row whose pair sums still compile as one written-out expression.
@@ -168,6 +168,7 @@ class FieldStack:
 
         # A matrix product per pair is too much code for the JVM to compile as an expression.
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
             for batch in slices(batches, _ROWS_IN_CACHE):
                 stack = to_matrix(batch["stack"], count, width).swapaxes(0, 1)
                 left, right = stack[first], stack[second]
@@ -248,6 +249,7 @@ def attention_pool(
     rows = rows.selectExpr(quoted(key), "query", f"slice({array(places)}, 1, coalesce(array_size(_ids), 0)) AS entries")
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for batch in batches:
             counts = batch["entries"].value_lengths().to_numpy()
             owner = np.repeat(np.arange(len(batch)), counts)

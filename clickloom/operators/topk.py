@@ -24,7 +24,8 @@ from clickloom.functions.arrow import slices, to_lists, to_matrix
 from clickloom.functions.vectors import dot
 from clickloom.plans.lookup import broadcast_if_small
 from clickloom.plans.ordering import number_rows
-from clickloom.plans.storage import materialize, ship_package
+from clickloom.plans.storage import materialize
+from clickloom.plans.workers import ship_package
 from clickloom.session import SEARCH_CHUNK_ROWS
 
 # Bounds on a cosine are raised by this much, so that rounding never prunes a true match.

@@ -5,10 +5,9 @@ Rows are dealt at random, so a hot value never makes a large block, and a task c
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import to_matrix
 from clickloom.functions.values import key_hash
-from clickloom.plans.storage import ship_package
+from clickloom.plans.workers import settle_worker, ship_package
 from clickloom.session import EXCHANGE_BYTES, most_tasks
 
 BLOCK = "_block"
@@ -90,12 +89,6 @@ class Blocks:
 
 def _prepared(block: pa.Table) -> pa.Table:
     """The block in its fixed order, which Spark usually keeps within a group but does not promise to."""
-    _settle_worker()
+    settle_worker()
     order = block[_ORDER].to_numpy()
     return block if (order[1:] >= order[:-1]).all() else block.sort_by(_ORDER)
-
-
-@cache
-def _settle_worker() -> None:
-    """Exempt the loaded modules from the garbage collection that follows each task and outlasts a short one."""
-    gc.freeze()

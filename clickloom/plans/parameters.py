@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import factorize, from_binary, to_binary, to_lists, to_matrix
 from clickloom.plans.blocks import BLOCK, KEYS, Blocks
-from clickloom.plans.storage import ScratchTable, ship_package
+from clickloom.plans.storage import ScratchTable
+from clickloom.plans.workers import settle_worker, ship_package
 from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES
 from clickloom.sources.tables import small_table
 
@@ -210,6 +211,7 @@ class BroadcastVectors(Vectors):
         vectors = self._broadcast
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
             for batch in batches:
                 yield from task(pa.Table.from_batches([batch]), vectors.value).to_batches()
 

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
-import zipfile
-from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGE = __name__.partition(".")[0]
-_shipped_to: set[str] = set()
-
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -78,7 +70,7 @@ def shared_folder(spark: SparkSession) -> Location:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PACKAGE}-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
     return Location(spark, context.getCheckpointDir())
 
 
@@ -117,26 +109,3 @@ def spread(stored: DataFrame) -> DataFrame:
     if files >= cores or stored.rdd.getNumPartitions() >= cores + bool(files):
         return stored
     return stored.repartition(cores, stored.columns[0])
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, wherever they run. Does its work once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, source in _modules(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    target = scratch(spark, "code") / f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
-    target.create(buffer.getvalue())
-    context.addPyFile(target.path)
-    _shipped_to.add(context.applicationId)
-
-
-def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs import movies
 from clickloom.models.als import FactorModel
-from clickloom.plans.storage import spread
 from clickloom.sources.output import Output
 from clickloom.sources.tables import VECTOR_WIDTH, read_table
 
@@ -56,7 +55,7 @@ def rating_regression_deepfm(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _supplied_factors(spark: SparkSession, sf_dir: str) -> FactorModel:
-    vectors = spread(read_table(spark, sf_dir, "field_vectors"))
+    vectors = read_table(spark, sf_dir, "field_vectors")
     return FactorModel(vectors.selectExpr("field AS side", "feature_id AS id", "vec AS factors"), VECTOR_WIDTH)
 
 

@@ -9,7 +9,7 @@ from clickloom.queries.evaluation import BINARY, ROW_LOSSES_SQL
 from clickloom.sources.output import Output
 from clickloom.sources.tables import DISPLAY_DENSE, SCHEMAS, table_path
 from clickloom.streaming import jobs
-from clickloom.streaming.sinks import read_arrivals
+from clickloom.streaming.arrivals import read_arrivals
 
 
 def _arrivals(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

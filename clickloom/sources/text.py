@@ -90,7 +90,7 @@ def read_click_log(spark: SparkSession, path: str, label: str, dense: str, key:
         if name != label
     ]
     log = log.selectExpr(*typed, f"CAST({quoted(label) if label in log.columns else 'NULL'} AS INT) AS label")
-    return log.select(key, *log.drop(key).columns) if key else in_reading_order(log)
+    return log.select(*map(quoted, [key, *log.drop(key).columns])) if key else in_reading_order(log)
 
 
 def write_csv(output: Output, name: str, df: DataFrame) -> str:

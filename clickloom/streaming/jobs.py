@@ -19,6 +19,7 @@ from clickloom.operators.profile import SUMMARY_SCHEMA, merge_summaries, summari
 from clickloom.operators.sequences import HISTORY_LENGTH, IS_CLICK, TIME_ORDER
 from clickloom.plans.ordering import last_entries
 from clickloom.sources.output import Output
+from clickloom.streaming.arrivals import first_arrivals
 from clickloom.streaming.sinks import StreamTable
 
 
@@ -38,8 +39,8 @@ def score_impressions(
     """Append each impression's score to ``scores`` the first time that it arrives."""
     machine.spec.validate(impressions.schema)
     table = StreamTable(output, "scores", "impression_id BIGINT, logit DOUBLE, probability DOUBLE")
-    first_arrivals = impressions.select("impression_id", *machine.spec.names()).dropDuplicates(["impression_id"])
-    query = table.feed(first_arrivals, lambda batch: machine.score(batch, "impression_id"), every=every)
+    unseen = first_arrivals(impressions.select("impression_id", *machine.spec.names()), "impression_id")
+    query = table.feed(unseen, lambda batch: machine.score(batch, "impression_id"), every=every)
     return Following(table, query)
 
 
@@ -78,5 +79,6 @@ def track_daily_log_loss(outcomes: DataFrame, output: Output, every: str | None
     schema = "model STRING, day DATE, n BIGINT, positives BIGINT, log_loss DOUBLE"
     table = StreamTable(output, "daily_log_loss", schema, ["model", "day"])
     measures = ("count(*) AS n", "count_if(label = 1) AS positives", f"avg({ROW_LOG_LOSS}) AS log_loss")
-    days = outcomes.dropDuplicates(["score_id"]).groupBy("model", F.to_date("scored_at").alias("day"))
+    dated = outcomes.select("score_id", "model", F.to_date("scored_at").alias("day"), "label", "prediction")
+    days = first_arrivals(dated, "score_id").groupBy("model", "day")
     return Following(table, table.feed(days.agg(*map(F.expr, measures)), mode="update", every=every))

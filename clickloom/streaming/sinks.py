@@ -1,10 +1,10 @@
-"""Reading arriving files, and applying each micro-batch to a table exactly once."""
+"""Applying each micro-batch to a table exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +17,6 @@ from clickloom.sources.tables import small_table
 _CHANGES_PER_SNAPSHOT = 16
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in a folder, or under a glob, as a stream."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
-
-
 class StreamTable:
     """A Parquet table in which each micro-batch is one version.
 

@@ -74,6 +74,11 @@ def test_blocks_that_are_lost_come_back_the_same(spark, examples, baseline):
         assert scores_of(trainer.scores(trainer.fit(MODEL)[0])).equals(baseline[2])
 
 
+def test_a_binary_model_refuses_other_labels(examples):
+    with pytest.raises(ValueError, match="labels of 0 and 1"):
+        fitted(examples.withColumn("label", 2 * F.col("label") - 1))
+
+
 def test_a_saved_model_scores_the_same_and_is_never_replaced(examples, baseline, output):
     model, _, scores = baseline
     model.save(output.folder)

@@ -8,6 +8,7 @@ import pytest
 from clickloom.queries import embeddings, evaluation, features, streams
 from clickloom.sources.tables import DISPLAY_DENSE, SCHEMAS, small_table
 from clickloom.streaming import jobs, sinks
+from clickloom.streaming.arrivals import read_arrivals
 from tests.helpers import assert_matches_sql, assert_rows, session_with
 from tests.odd_tables import odd_rows, write_rows
 
@@ -21,7 +22,7 @@ def interrupted(spark, tmp_path, output):
         random.Random(0).shuffle(rows)
         arrivals.mkdir()
         session = session_with(spark, {"spark.sql.shuffle.partitions": 2})
-        stream = sinks.read_arrivals(session, str(arrivals), SCHEMAS[table], files_per_batch=1)
+        stream = read_arrivals(session, str(arrivals), SCHEMAS[table], files_per_batch=1)
         for part in range(2):
             write_rows(str(arrivals / f"{part}.parquet"), table, rows[part::3])
         job(stream).result()

@@ -6,15 +6,19 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from clickloom.models.trees import Tree, fit_trees
-from clickloom.models.tuning import grid
+from clickloom.models.tuning import grid, predict_each
 from clickloom.queries import classifiers
 from tests.helpers import assert_rows, plain_split, rows_of
 
 
+def made_up_examples(spark):
+    features = "array(sin(id), cos(3 * id), double(id % 5), 1D) AS features"
+    return spark.range(600).selectExpr("id", features, "int(abs(sin(id) + cos(3 * id) + sin(id * id))) AS label")
+
+
 @pytest.mark.parametrize(("classes", "estimator"), [(3, DecisionTreeClassifier), (None, DecisionTreeRegressor)])
 def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, output, classes, estimator):
-    features = "array(sin(id), cos(3 * id), double(id % 5), 1D) AS features"
-    examples = spark.range(600).selectExpr("id", features, "int(abs(sin(id) + cos(3 * id) + sin(id * id))) AS label")
+    examples = made_up_examples(spark)
     shallow, deep = fit_trees(examples, "id", classes, grid(max_depth=(3, 8), max_bins=(10,)))
     vectors = examples.withColumn("features", array_to_vector(F.col("features")))
     direct = estimator(maxDepth=3, maxBins=10).fit(vectors).transform(vectors)
@@ -24,6 +28,12 @@ def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, output, classes, esti
     assert_rows(loaded.select("id", "prediction"), rows_of(direct.select("id", "prediction")))
 
 
+def test_trees_that_are_too_large_to_broadcast_predict_the_same(spark, large):
+    trials = fit_trees(made_up_examples(spark), "id", 3, grid(max_depth=(1, 3), max_bins=(10,)))
+    trees = [trial.model for trial in trials]
+    assert_rows(predict_each(trees, made_up_examples(large)), rows_of(predict_each(trees, made_up_examples(spark))))
+
+
 def test_page_verdicts(spark, small_tables):
     verdicts = classifiers.page_tree_predict_job(spark, small_tables).toPandas()
     labelled, held_out = verdicts[verdicts.label.notna()], verdicts[verdicts.split.isin(["validation", "test"])]
