@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A number that a session can override under ``key``. Limits choose a strategy; they never change a result."""
+    """A number that a session can override under ``key``. Limits choose a strategy; they never leave out a row."""
 
     key: str
     default: int
