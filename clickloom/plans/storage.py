@@ -34,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def names(self) -> list[str]:
         """The sorted entries of a folder; none if it does not exist."""
         if not self.exists():
