@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickloom.sources.tables import LINES_SCHEMA, SCHEMAS, small_table, table_path
+from clickloom.sources.tables import LINES_SCHEMA, small_table
 
 
 def session_with(spark: SparkSession, settings: dict) -> SparkSession:
@@ -27,9 +29,9 @@ def session_with(spark: SparkSession, settings: dict) -> SparkSession:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if name in sql:
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(folder, name)}'")
+        for table in Path(folder).glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", sql):
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
