@@ -68,26 +68,26 @@ class Boilerplate:
         outlines.drop()
         parsed = materialize(_generalise(materialize(_wordings(docs, suspects, parsing)), parsing))
         lines = lookup(suspects, parsed.drop("template"), ["wording"])
+        keeper = F.min(F.struct(F.isnull("first_id"), "first_id", "key"))["key"]
         recurring = materialize(
             lines.groupBy("template_id")
-            .agg(F.count_distinct("key").alias("documents"), F.min("first_id").alias("keeper_id"))
+            .agg(F.count_distinct("key").alias("documents"), keeper.alias("keeper"))
             .where(F.col("documents") >= parsing.min_documents)
         )
         names = parsed.drop("wording").dropDuplicates(["template_id"])
-        templates = names.join(recurring.drop("keeper_id"), "template_id")
+        templates = names.join(recurring.drop("keeper"), "template_id")
         return cls(docs, templates, lookup(lines, recurring, ["template_id"]).where("documents IS NOT NULL"))
 
     def remove(self, keep_first: bool = False, report: bool = True) -> DataFrame:
         """All rows with those lines taken out of ``text``, and if asked ``n_lines`` and the ``dropped_lines`` from 0.
 
-        With ``keep_first`` a template stays in the document with the smallest non-null id, so the corpus keeps one
-        copy of everything. Null stays null, a text that loses all lines becomes empty, and repeated rows all stay.
+        With ``keep_first`` a template stays in the text with the smallest id, nulls last, so that the corpus loses no
+        content. Equal texts stay equal, null stays null, a text that loses all lines becomes empty, and no row goes.
         """
-        listed = F.sort_array(F.collect_list(F.struct("line", "keeper_id")))
-        found = self.lines.groupBy("key").agg(listed["line"].alias("found"), listed["keeper_id"].alias("keepers"))
-        dropped = "filter(found, (line, i) -> (keepers[i] = row.doc_id) IS NOT TRUE)" if keep_first else "found"
-        rows = with_findings(self.docs, text_key(), materialize(found)).withColumns(
-            {"lines": F.split(F.col("row.text").cast("string"), "\n"), "dropped": F.expr(f"nvl({dropped}, array())")}
+        lines = self.lines.where("key != keeper") if keep_first else self.lines
+        found = materialize(lines.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("dropped")))
+        rows = with_findings(self.docs, text_key(), found).withColumns(
+            {"lines": F.split(F.col("row.text").cast("string"), "\n"), "dropped": F.coalesce("dropped", F.array())}
         )
         kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line -> lines[line])"
         results = {"text": F.expr(f"IF(size(dropped) = 0, CAST(row.text AS STRING), array_join({kept}, '\\n'))")}

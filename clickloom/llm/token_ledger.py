@@ -62,8 +62,8 @@ class TokenLedger:
         ``doc_id``, and unknown or null ids there change nothing.
 
         A null text counts as empty, and a null source or language is a group of its own. Of several rows for one id
-        a delete wins, and then the longest text, so repeated rows count once. Rows with a null id each count and can
-        never be revised. Other columns are ignored. An empty batch is recorded and leaves the totals as they are.
+        a delete wins, and then the text with most bytes and most tokens, so repeated rows count once. Rows with a null
+        id each count and can never be revised. Other columns are ignored. An empty batch leaves the totals as they are.
         """
         earlier = self.batches()
         if batch_id in earlier:
