@@ -25,6 +25,7 @@ from clickloom.fields import FeatureSpec
 from clickloom.functions.literals import quoted
 from clickloom.functions.values import key_hash
 from clickloom.models.neural.architectures import Architecture, describe
+from clickloom.models.neural.layers import KEYED_ROLES
 from clickloom.models.neural.model import ClickModel, Encoder
 from clickloom.models.neural.network import LABEL, VALUES, Network
 from clickloom.plans.blocks import BLOCK, BLOCK_ROWS, KEYS, TOTALS_SCHEMA, Blocks
@@ -32,9 +33,8 @@ from clickloom.plans.parameters import LocalVectors, Merge, Report, Vectors
 from clickloom.plans.storage import Location, materialize, spread
 from clickloom.sources.output import latest
 
-# By default an epoch merges after about this many blocks, but not more often than this.
-_BLOCKS_PER_MERGE = 64
-_MOST_MERGES = 8
+# A task holds each vector four times in single precision: as it was, as it is, and Adam's two moments.
+_BYTES_PER_VECTOR_VALUE = 16
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,10 @@ class Schedule:
         learning_rate: Twice Adam's usual rate, because an averaged step rests on ``least_blocks`` batches or more.
         least_blocks: Blocks that are averaged at a merge, at least. A key's change is divided by this number or by
             the number of blocks that hold it, whichever is larger, which keeps rare values from overfitting.
-        block_rows: Rows per block, at most; this bounds the memory of a task.
-        merges_per_epoch: By default it grows with the data up to eight. Each merge reads and writes all vectors.
+        block_rows: Rows per block, at most.
+        block_bytes: Memory for the vectors of a block, at most; see :meth:`within_memory`.
+        merges_per_epoch: The parts into which an epoch is cut, whatever the number of rows. The blocks of a part
+            train side by side, so more merges mean more steps in sequence; each reads and writes all vectors.
     """
 
     epochs: int = 10
@@ -55,14 +57,21 @@ class Schedule:
     learning_rate: float = 0.002
     least_blocks: int = 8
     block_rows: int = BLOCK_ROWS
-    merges_per_epoch: int | None = None
+    block_bytes: int = 512 << 20
+    merges_per_epoch: int = 1
     seed: int = 1024
 
     def __post_init__(self):
         for name, value in asdict(self).items():
-            if name != "seed" and value is not None and value <= 0:
+            if name != "seed" and value <= 0:
                 raise ValueError(f"{name} must be positive, not {value}")
 
+    def within_memory(self, architecture: Architecture, spec: FeatureSpec) -> Schedule:
+        """This schedule with blocks whose vectors fit ``block_bytes`` even if no key occurs twice."""
+        slots = sum(field.slots for field in spec.having(*KEYED_ROLES))
+        row_bytes = max(1, slots * sum(architecture.parts(spec).values()) * _BYTES_PER_VECTOR_VALUE)
+        return replace(self, block_rows=max(1, min(self.block_rows, self.block_bytes // row_bytes)))
+
 
 class Epoch(NamedTuple):
     """Mean losses without penalties. ``validation_loss`` is null without validation rows."""
@@ -113,9 +122,7 @@ class Trainer:
         def blocks(wanted: str, size: int) -> Blocks:
             return Blocks(rows.where(wanted).drop("split"), key, size, schedule.block_rows, schedule.least_blocks)
 
-        merges = schedule.merges_per_epoch or min(
-            math.ceil(n_train / (_BLOCKS_PER_MERGE * schedule.block_rows)), _MOST_MERGES
-        )
+        merges = schedule.merges_per_epoch
         turn = f"split = 'train' AND pmod({key_hash(key, 'merge')}, {merges})"
         with ExitStack() as caches:
             train = [caches.enter_context(blocks(f"{turn} = {i}", n_train // merges)) for i in range(merges)]

@@ -24,6 +24,7 @@ BLOCK = "_block"
 KEYS = "_keys"
 BLOCK_ROWS = 32_768
 TOTALS_SCHEMA = "totals ARRAY<DOUBLE>"
+CELLS_SCHEMA = "place BIGINT, value DOUBLE"
 
 _ORDER = "_order"
 
@@ -67,8 +68,14 @@ class Blocks:
         """The sum of one ``totals`` array per block. Spark adds them up unless they are few and short."""
         if self.count * length * 8 <= EXCHANGE_BYTES.of(results.sparkSession):
             return to_matrix(results.toArrow()["totals"], length).sum(axis=0)
-        sums = results.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-        return np.bincount(sums["pos"].to_numpy(), sums["total"].to_numpy(), length)
+        return self.sparse_total(results.select(F.posexplode("totals").alias("place", "value")), length)
+
+    def sparse_total(self, cells: DataFrame, length: int) -> np.ndarray:
+        """Like :meth:`total`, where each block lists only some cells of its array, as ``place`` and ``value``."""
+        if self.count * length * 8 > EXCHANGE_BYTES.of(cells.sparkSession):
+            cells = cells.groupBy("place").agg(F.sum("value").alias("value"))
+        listed = cells.toArrow()
+        return np.bincount(listed["place"].to_numpy(), listed["value"].to_numpy(), length)
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -7,7 +7,8 @@ is combined before any shuffle. Two strategies bring vectors and blocks together
 * :class:`JoinedVectors` beyond it. The vectors stay a table: a join serves each block only the ones it uses, and
   the reports are shuffled by key to be merged. No process ever holds them all.
 
-Both give the same numbers.
+Both give the same numbers. The totals of a report, such as the changes to a network's layers, take their own way:
+each task adds up those of its blocks, and a shuffle adds up those of the tasks unless they are few and short.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,14 +38,19 @@ VECTORS_SCHEMA = "key BIGINT, vector ARRAY<FLOAT>"
 # The volume of reports that one task merges.
 _SHARD_BYTES = 32 << 20
 _DRAWS_AT_ONCE = 1 << 15
+_REPORT_ROWS = "is_total BOOLEAN, key BIGINT, vector BINARY"
 
 
 @dataclass(frozen=True)
 class RandomStart:
-    """Normal starting values that follow from the key alone, so every task agrees on them without a table."""
+    """Normal starting values that follow from the key alone, so every task agrees on them without a table.
+
+    Their ``dtype`` is the precision in which the vectors are then kept and reported.
+    """
 
     deviations: tuple[float, ...]
     seed: int
+    dtype: type = np.float32
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         # Keys are hashes already; random odd multipliers derive a separate draw from them for each position.
@@ -53,7 +60,7 @@ class RandomStart:
             draws = (part[:, None] * (factors[:, None] | np.uint64(1))) >> np.uint64(41)
             radius, angle = (draws.astype(np.float32) + 0.5) / 2**23
             values.append(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle))
-        return np.concatenate(values) * np.float32(self.deviations)
+        return np.concatenate(values) * self.dtype(self.deviations)
 
 
 @dataclass(frozen=True)
@@ -64,15 +71,15 @@ class LocalVectors:
     values: np.ndarray
 
     @classmethod
-    def empty(cls, width: int) -> LocalVectors:
-        return cls(np.empty(0, np.int64), np.empty((0, width), np.float32))
+    def empty(cls, width: int, dtype: type = np.float32) -> LocalVectors:
+        return cls(np.empty(0, np.int64), np.empty((0, width), dtype))
 
     @classmethod
-    def from_arrow(cls, table: pa.Table | pa.RecordBatch, width: int) -> LocalVectors:
+    def from_arrow(cls, table: pa.Table | pa.RecordBatch, width: int, dtype: type = np.float32) -> LocalVectors:
         """From rows of ``key`` and ``vector``, the latter as an array or as raw bytes."""
         keys, vectors = table["key"].to_numpy(), table["vector"]
         is_array = pa.types.is_nested(vectors.type)
-        values = to_matrix(vectors, width) if is_array else from_binary(vectors, np.float32, width)
+        values = to_matrix(vectors, width) if is_array else from_binary(vectors, dtype, width)
         order = np.argsort(keys)
         return cls(keys[order], values[order])
 
@@ -85,14 +92,14 @@ class LocalVectors:
         keys = np.sort(pa.array(np.concatenate([self.keys, reported])).unique())
         sums = np.zeros((len(keys), merge.width))
         sums[np.searchsorted(keys, reported)] = reported_sums
-        return LocalVectors(keys, merge.apply(self.take(keys, merge.start), sums).astype(np.float32))
+        return LocalVectors(keys, merge.apply(self.take(keys, merge.start), sums).astype(merge.start.dtype))
 
     def take(self, keys: np.ndarray, start: RandomStart | None = None) -> np.ndarray:
         """A copy of the vectors of ``keys``. An unknown key gets its starting values, or zeros without ``start``."""
         places = np.searchsorted(self.keys, keys)
         known = places < len(self.keys)
         known[known] = self.keys[places[known]] == keys[known]
-        values = np.zeros((len(keys), self.values.shape[1]), np.float32)
+        values = np.zeros((len(keys), self.values.shape[1]), self.values.dtype)
         values[known] = self.values[places[known]]
         if start is not None:
             values[~known] = start(keys[~known])
@@ -107,7 +114,7 @@ class Report(NamedTuple):
 
     keys: np.ndarray
     amounts: np.ndarray
-    totals: np.ndarray
+    totals: np.ndarray = np.empty(0)
 
 
 @dataclass(frozen=True)
@@ -120,11 +127,55 @@ class Merge:
     apply: Callable[[np.ndarray, np.ndarray], np.ndarray]
     start: RandomStart
     width: int
-    totals: int
+    totals: int = 0
 
     def report_bytes(self, blocks: Blocks) -> int:
-        """The size of all reports of one such step."""
-        return blocks.request_count * (8 + 4 * self.width) + blocks.count * 4 * self.totals
+        """The size of all that one such step reports by key."""
+        return blocks.request_count * (8 + np.dtype(self.start.dtype).itemsize * self.width)
+
+
+class _Totals:
+    """A running sum of totals. They travel as numbered pieces, so that a shuffle can spread their sum over tasks."""
+
+    def __init__(self, length: int, pieces: int):
+        self._length = length
+        self._piece = max(1, math.ceil(length / pieces))
+        self._sums: dict[int, np.ndarray] = {}
+
+    def cut(self, totals: np.ndarray) -> pa.RecordBatch:
+        pieces = np.pad(totals, (0, -len(totals) % self._piece)).reshape(-1, self._piece)
+        return _report_rows(np.arange(len(pieces)), pieces, is_total=True)
+
+    def absorb[Rows: (pa.Table, pa.RecordBatch)](self, rows: Rows) -> Rows:
+        """Add the pieces among report rows, whatever their precision, and return the other rows."""
+        for place in pc.indices_nonzero(rows["is_total"]).to_pylist() if len(rows) else ():
+            number, raw = rows["key"][place].as_py(), rows["vector"][place].as_buffer()
+            if number not in self._sums:
+                self._sums[number] = np.zeros(self._piece)
+            self._sums[number] += np.frombuffer(raw, f"f{len(raw) // self._piece}")
+        return rows.filter(pc.invert(rows["is_total"]))
+
+    def drained(self) -> pa.RecordBatch:
+        sums, self._sums = self._sums, {}
+        pieces = np.reshape(list(sums.values()), (-1, self._piece))
+        return _report_rows(np.array(list(sums), np.int64), pieces, is_total=True)
+
+    def combine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The report rows of a task, with each piece once."""
+        yield from map(self.absorb, batches)
+        yield self.drained()
+
+    def result(self) -> np.ndarray:
+        pieces = [self._sums[number] for number in sorted(self._sums)]
+        return np.concatenate(pieces)[: self._length] if pieces else np.zeros(self._length)
+
+
+def _report_rows(keys: np.ndarray, values: np.ndarray, is_total: bool = False) -> pa.RecordBatch:
+    return pa.record_batch({"is_total": np.full(len(keys), is_total), "key": keys, "vector": to_binary(values)})
+
+
+def _table_schema(dtype: type) -> str:
+    return VECTORS_SCHEMA.replace("FLOAT", "DOUBLE") if dtype == np.float64 else VECTORS_SCHEMA
 
 
 def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,10 +195,10 @@ class Vectors(ABC):
     @staticmethod
     def for_training(blocks: Sequence[Blocks], merge: Merge, table: DataFrame | None = None) -> Vectors:
         """Vectors for steps of this kind over ``blocks``, starting from a ``(key, vector)`` table or from nothing."""
-        spark, width = blocks[0].rows.sparkSession, len(merge.start.deviations)
+        spark, width, dtype = blocks[0].rows.sparkSession, len(merge.start.deviations), merge.start.dtype
         if sum(map(merge.report_bytes, blocks)) > EXCHANGE_BYTES.of(spark):
-            return JoinedVectors(spark, table, width)
-        local = LocalVectors.empty(width) if table is None else LocalVectors.from_arrow(table.toArrow(), width)
+            return JoinedVectors(spark, table, width, dtype)
+        local = LocalVectors.empty(width, dtype) if table is None else LocalVectors.from_arrow(table.toArrow(), width)
         return BroadcastVectors(spark, local)
 
     @staticmethod
@@ -189,18 +240,35 @@ class Vectors(ABC):
     def step(self, blocks: Blocks, task: Task[Report], merge: Merge) -> tuple[Vectors, np.ndarray]:
         """Sum the reports of all blocks, and return the new vectors and the totals. These vectors are then spent."""
 
+    @abstractmethod
+    def total(self, summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """A short sum over all vectors, where ``summand`` gives the part of any matrix of them."""
+
+    def _reports(self, blocks: Blocks, rows_of: Task[list[pa.RecordBatch]], totals: _Totals) -> DataFrame:
+        rows = self.map_blocks(blocks, lambda *inputs: pa.Table.from_batches(rows_of(*inputs)), _REPORT_ROWS)
+        return rows.mapInArrow(totals.combine, _REPORT_ROWS) if blocks.count > blocks.tasks else rows
+
 
 class BroadcastVectors(Vectors):
     """All vectors in every task. A step collects the reports, whose size was checked beforehand."""
 
     def __init__(self, spark: SparkSession, local: LocalVectors):
         self.width = local.values.shape[1]
+        self.local = local
         self._spark = spark
-        self._local = local
         self._broadcast = spark.sparkContext.broadcast(local)
 
     def table(self):
-        return self._spark.createDataFrame(pa.table(self._local.to_arrow()), VECTORS_SCHEMA)
+        rows, schema = pa.table(self.local.to_arrow()), _table_schema(self.local.values.dtype)
+        return self._spark.createDataFrame(rows, schema) if len(rows) else small_table(self._spark, [], schema)
+
+    def total(self, summand):
+        return summand(self.local.values)
+
+    def replaced(self, local: LocalVectors) -> BroadcastVectors:
+        """Other vectors in the place of these, which are then spent."""
+        self._broadcast.destroy()
+        return BroadcastVectors(self._spark, local)
 
     def map_blocks(self, blocks, task, schema):
         vectors = self._broadcast
@@ -218,84 +286,98 @@ class BroadcastVectors(Vectors):
         return df.mapInArrow(run, schema)
 
     def step(self, blocks, task, merge):
-        def packed(block: pa.Table, vectors: LocalVectors) -> pa.Table:
-            keys, amounts, totals = task(block, vectors)
-            parts = {"keys": keys, "amounts": np.asarray(amounts, np.float32), "totals": np.asarray(totals, np.float32)}
-            return pa.table({"block": block[BLOCK][:1], **{name: [part.tobytes()] for name, part in parts.items()}})
+        dtype, totals = merge.start.dtype, _Totals(merge.totals, blocks.tasks)
+        entry = np.dtype([("key", np.int64), ("amounts", dtype, (merge.width,))])
 
-        reports = self.map_blocks(blocks, packed, "block INT, keys BINARY, amounts BINARY, totals BINARY").toArrow()
-        self._broadcast.destroy()
-        in_order = np.argsort(reports["block"].to_numpy())
+        def packed(block: pa.Table, vectors: LocalVectors) -> list[pa.RecordBatch]:
+            report = task(block, vectors)
+            entries = np.empty((1, len(report.keys)), entry)
+            entries["key"], entries["amounts"] = report.keys, report.amounts
+            one_row = _report_rows(np.int64([block[BLOCK][0].as_py()]), entries)
+            return [one_row, totals.cut(np.asarray(report.totals, dtype))]
 
-        def unpacked(name: str, dtype: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(reports[name][row].as_buffer(), dtype) for row in in_order])
-
-        amounts = unpacked("amounts", np.float32).reshape(-1, merge.width)
-        totals = unpacked("totals", np.float32).reshape(-1, merge.totals).sum(axis=0, dtype=np.float64)
-        return BroadcastVectors(self._spark, self._local.merged(unpacked("keys", np.int64), amounts, merge)), totals
+        reports = self._reports(blocks, packed, totals)
+        if blocks.tasks * 4 * merge.totals > EXCHANGE_BYTES.of(self._spark):
+            by_piece = reports.repartitionById(blocks.tasks, F.col("key").cast("int"))
+            reports = by_piece.mapInArrow(totals.combine, _REPORT_ROWS)
+        by_block = totals.absorb(reports.toArrow()).sort_by("key")
+        entries = np.frombuffer(b"".join(by_block["vector"].to_pylist()), entry)
+        return self.replaced(self.local.merged(entries["key"], entries["amounts"], merge)), totals.result()
 
 
 class JoinedVectors(Vectors):
     """``rows`` is None before the first step. After a step they lie in ``scratch``, which the next step drops."""
 
-    def __init__(self, spark: SparkSession, rows: DataFrame | None, width: int, scratch: ScratchTable | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        rows: DataFrame | None,
+        width: int,
+        dtype: type = np.float32,
+        scratch: ScratchTable | None = None,
+    ):
         self.width = width
+        self._dtype = dtype
         self._spark = spark
         self._untrained = rows is None
-        self._rows = small_table(spark, [], VECTORS_SCHEMA) if rows is None else rows
+        self._rows = small_table(spark, [], _table_schema(dtype)) if rows is None else rows
         self._scratch = scratch
+        self._unpack = partial(LocalVectors.from_arrow, width=width, dtype=dtype)
 
     def table(self):
-        width = self.width
+        unpack = self._unpack
 
         def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (LocalVectors.from_arrow(batch, width).to_arrow() for batch in batches)
+            return (unpack(batch).to_arrow() for batch in batches)
+
+        return self._rows.mapInArrow(as_arrays, _table_schema(self._dtype)) if self._scratch else self._rows
 
-        return self._rows.mapInArrow(as_arrays, VECTORS_SCHEMA) if self._scratch else self._rows
+    def total(self, summand):
+        unpack, nothing = self._unpack, summand(np.empty((0, self.width)))
+
+        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = sum((summand(unpack(batch).values) for batch in batches), nothing)
+            yield pa.record_batch({"place": np.arange(own.size), "part": own.ravel()})
+
+        sums = self._rows.mapInArrow(parts, "place BIGINT, part DOUBLE").groupBy("place").sum("part").toArrow()
+        return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), nothing.size).reshape(nothing.shape)
 
     def map_blocks(self, blocks, task, schema):
-        width = self.width
+        unpack, nothing = self._unpack, LocalVectors.empty(self.width, self._dtype)
         if self._untrained:
-            return blocks.map(lambda block: task(block, LocalVectors.empty(width)), schema)
+            return blocks.map(lambda block: task(block, nothing), schema)
         served = blocks.requests.join(self._rows, "key").select(F.col(BLOCK).alias(BLOCK), "key", "vector")
-        return blocks.map_with(served, lambda block, own: task(block, LocalVectors.from_arrow(own, width)), schema)
+        return blocks.map_with(served, lambda block, own: task(block, unpack(own)), schema)
 
     def _map_rows(self, df, row_key, task, schema):
         cores = self._spark.sparkContext.defaultParallelism
         return self.map_blocks(Blocks(df, row_key, df.count(), multiple_of=cores), task, schema)
 
     def step(self, blocks, task, merge):
-        width, tasks = self.width, blocks.tasks
-        shards = tasks * math.ceil(merge.report_bytes(blocks) / (tasks * _SHARD_BYTES))
-        piece = math.ceil(merge.totals / shards)
-        schema = "is_total BOOLEAN, key BIGINT, vector BINARY"
-
-        def as_rows(keys: np.ndarray, values: np.ndarray, is_total: bool) -> pa.RecordBatch:
-            return pa.record_batch({"is_total": np.full(len(keys), is_total), "key": keys, "vector": to_binary(values)})
-
-        def report(block: pa.Table, vectors: LocalVectors) -> pa.Table:
-            # The totals are cut into numbered pieces, so that their sum is spread over the shards too.
-            keys, amounts, totals = task(block, vectors)
-            pieces = np.pad(np.float32(totals), (0, -merge.totals % piece)).reshape(-1, piece)
-            return pa.Table.from_batches(
-                [as_rows(keys, np.float32(amounts), False), as_rows(np.arange(len(pieces)), pieces, True)]
-            )
+        unpack, dtype, tasks = self._unpack, self._dtype, blocks.tasks
+        shards = tasks * max(1, math.ceil((merge.report_bytes(blocks) / tasks + 8 * merge.totals) / _SHARD_BYTES))
+        totals = _Totals(merge.totals, shards)
+
+        def report(block: pa.Table, vectors: LocalVectors) -> list[pa.RecordBatch]:
+            keys, amounts, own_totals = task(block, vectors)
+            return [_report_rows(keys, np.asarray(amounts, dtype)), totals.cut(np.asarray(own_totals, dtype))]
 
         def merge_shard(reports: pa.Table, stored: pa.Table) -> pa.Table:
-            pieces, keyed = reports.filter(reports["is_total"]), reports.filter(pc.invert(reports["is_total"]))
-            amounts = from_binary(keyed["vector"], np.float32, merge.width)
-            vectors = LocalVectors.from_arrow(stored, width).merged(keyed["key"].to_numpy(), amounts, merge)
-            sums = sum_by(pieces["key"].to_numpy(), np.float64(from_binary(pieces["vector"], np.float32, piece)))
-            return pa.Table.from_batches([as_rows(vectors.keys, vectors.values, False), as_rows(*sums, True)])
+            keyed = totals.absorb(reports)
+            amounts = from_binary(keyed["vector"], dtype, merge.width)
+            vectors = unpack(stored).merged(keyed["key"].to_numpy(), amounts, merge)
+            return pa.Table.from_batches([_report_rows(vectors.keys, vectors.values), totals.drained()])
 
         def by_shard(df: DataFrame) -> GroupedData:
             sharded = df.selectExpr("*", f"int(pmod(key, {shards})) AS shard")
             return sharded.repartitionById(tasks, "shard").groupBy("shard")
 
-        reports = by_shard(self.map_blocks(blocks, report, schema))
-        result = ScratchTable(reports.cogroup(by_shard(self._rows)).applyInArrow(merge_shard, schema), "vectors")
+        reports = by_shard(self._reports(blocks, report, totals))
+        merged = reports.cogroup(by_shard(self._rows)).applyInArrow(merge_shard, _REPORT_ROWS)
+        result = ScratchTable(merged, "vectors")
         if self._scratch:
             self._scratch.drop()
-        totals = from_binary(result.rows.where("is_total").toArrow().sort_by("key")["vector"], np.float64, piece)
+        if merge.totals:
+            totals.absorb(result.rows.where("is_total").toArrow())
         rows = result.rows.where("NOT is_total").drop("is_total")
-        return JoinedVectors(self._spark, rows, width, result), totals.ravel()[: merge.totals]
+        return JoinedVectors(self._spark, rows, self.width, dtype, result), totals.result()
