@@ -1,31 +1,28 @@
 """Explicit-feedback matrix factorization by alternating least squares.
 
 Ratings are rows of ``user_id, item_id, rating`` with 64-bit ids. The penalty on a user's or an item's vector is
-multiplied by its number of ratings.
+multiplied by its number of ratings. An entity's normal equations are sums over its ratings, so a busy one is spread
+over many blocks whose sums are then added. The start follows from the ids, and items are solved before users. The
+size of the data only decides whether vectors are broadcast or joined, which does not change them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.arrow import to_lists, to_matrix
-from clickloom.functions.literals import array
-from clickloom.functions.values import key_hash, uniform
-from clickloom.functions.vectors import dot, vector_sum
+from clickloom.functions.arrow import to_matrix
+from clickloom.functions.vectors import dot
 from clickloom.operators.topk import top_matches
-from clickloom.plans.fitting import fit_tasks
+from clickloom.plans.blocks import KEYS, Blocks
 from clickloom.plans.lookup import lookup
-from clickloom.plans.ordering import number_rows
-from clickloom.plans.storage import Location, ScratchTable, materialize, spread
-from clickloom.plans.workers import ship_package
-from clickloom.session import RATINGS_PER_TASK
+from clickloom.plans.parameters import LocalVectors, Merge, RandomStart, Report, Vectors, sum_by
+from clickloom.plans.storage import Location, materialize, spread
 from clickloom.sources.output import new_version, require_latest
 
 _FACTORS_SCHEMA = "side STRING, id BIGINT, factors ARRAY<DOUBLE>"
@@ -40,24 +37,29 @@ class FactorModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, rank: int = 10, iterations: int = 10, penalty: float = 0.01, seed: int = 42
+        cls,
+        ratings: DataFrame,
+        rank: int = 10,
+        iterations: int = 10,
+        penalty: float = 0.01,
+        seed: int = 42,
+        pairs_per_share: int = 1024,
     ) -> FactorModel:
-        """Fit with Spark ML where it can cope, and by grouped sums where it cannot.
-
-        Spark ML numbers entities with 32 bits and keeps all ratings of one entity in one task.
-        """
-        if rank < 1 or iterations < 1 or penalty <= 0:
-            raise ValueError("rank, iterations and penalty must be positive")
-        ratings = ratings.select("user_id", "item_id", "rating")
-        mentions = ratings.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
-        entities = materialize(number_rows(mentions.groupBy("side", "id").count(), ["side", "id"], "code"))
-        n_entities, n_mentions, busiest = entities.agg(F.count("*"), F.sum("count"), F.max("count")).collect()[0]
-        limit = RATINGS_PER_TASK.of(ratings.sparkSession)
-        if 0 < n_entities < 2**31 and busiest <= limit:
-            blocks = max(fit_tasks(ratings.sparkSession, n_mentions // 2), n_mentions // 2 // limit)
-            solver = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed).setNumBlocks(blocks)
-            return cls(materialize(_fit_by_blocks(ratings, entities, solver)), rank)
-        return cls(materialize(_fit_by_sums(ratings, entities, rank, iterations, penalty, seed)), rank)
+        """An entity's rated pairs are dealt to the blocks in shares of about ``pairs_per_share``."""
+        if min(rank, iterations, pairs_per_share) < 1 or penalty <= 0:
+            raise ValueError("rank, iterations, penalty and pairs_per_share must be positive")
+        sums = (F.count("*").alias("n"), F.sum("rating").cast("double").alias("total"))
+        pairs = materialize(ratings.groupBy("user_id", "item_id").agg(*sums))
+        dealt = partial(_dealt, pairs, pairs.count(), pairs_per_share)
+        start = RandomStart((rank**-0.5,) * rank, seed, np.float64)
+        merge = Merge(partial(_solved, penalty), start, 1 + rank + rank * (rank + 1) // 2)
+        with dealt("item", "user") as by_item, dealt("user", "item") as by_user:
+            vectors = Vectors.for_training([by_item, by_user], merge)
+            for blocks in [by_item, by_user] * iterations:
+                vectors, _ = vectors.step(blocks, partial(_normal_equations, start), merge)
+        entities = pairs.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)").distinct()
+        factors = entities.withColumn("key", F.xxhash64("side", "id")).join(vectors.table(), "key")
+        return cls(materialize(factors.selectExpr("side", "id", "vector AS factors")), rank)
 
     def side(self, side: str) -> DataFrame:
         """``(user_id, user_factors)`` or ``(item_id, item_factors)``."""
@@ -97,43 +99,37 @@ class FactorModel:
         return cls(factors.select("side", "id", "factors"), version.note["rank"])
 
 
-def _fit_by_blocks(ratings: DataFrame, entities: DataFrame, solver: ALS) -> DataFrame:
-    for side in ("user", "item"):
-        codes = entities.where(F.col("side") == side).selectExpr(f"id AS {side}_id", f"int(code) AS `{side}`")
-        ratings = lookup(ratings, codes, [f"{side}_id"], costly_rows=side == "item")
-    model = solver.fit(materialize(ratings.select("user", "item", "rating")))
-    by_code = model.userFactors.union(model.itemFactors).toDF("code", "factors")
-    return by_code.join(entities, "code").selectExpr("side", "id", "CAST(factors AS ARRAY<DOUBLE>) AS factors")
+def _dealt(pairs: DataFrame, size: int, pairs_per_share: int, solved: str, fixed: str) -> Blocks:
+    """The pairs in blocks that keep each share of a ``solved`` entity together, so that it reports few sums."""
+    own = f"{solved}_id"
+    busy = pairs.groupBy(own).agg(F.ceil(F.count("*") / pairs_per_share).alias("shares")).where("shares > 1")
+    rows = lookup(pairs, materialize(busy), [own]).selectExpr(
+        own,
+        f"pmod(xxhash64({fixed}_id), coalesce(shares, 1)) AS share",
+        f"array(xxhash64('{solved}', {own}), xxhash64('{fixed}', {fixed}_id)) AS {KEYS}",
+        "n",
+        "total",
+    )
+    return Blocks(rows, [own, "share"], size)
 
 
-def _fit_by_sums(
-    ratings: DataFrame, entities: DataFrame, rank: int, iterations: int, penalty: float, seed: int
-) -> DataFrame:
-    """An entity's normal equations are sums over its ratings, so they combine before the shuffle like any sum."""
-    ship_package(ratings.sparkSession)
-    rows, columns = np.triu_indices(rank)
-    equations = (
-        "count(*) AS n",
-        f"{array(f'sum(factors[{i}] * factors[{j}])' for i, j in zip(rows, columns))} AS products",
-        f"{vector_sum('factors', rank, 'rating')} AS targets",
-    )
+def _normal_equations(start: RandomStart, block: pa.Table, vectors: LocalVectors) -> Report:
+    """Each solved entity reports its number of ratings, the right-hand side, and the matrix's upper triangle."""
+    solved, fixed = to_matrix(block[KEYS], 2).T
+    keys, places = np.unique(fixed, return_inverse=True)
+    others, counts = vectors.take(keys, start).T.take(places, axis=1), block["n"].to_numpy().astype(np.float64)
+    runs = np.flatnonzero(np.append(True, solved[1:] != solved[:-1]))
+    products = (others[dim:] * (others[dim] * counts) for dim in range(len(others)))
+    terms = (counts[None], others * block["total"].to_numpy(), *products)
+    return Report(*sum_by(solved[runs], np.vstack([np.add.reduceat(term, runs, axis=1) for term in terms]).T))
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrices = np.zeros((len(batch), rank, rank))
-            matrices[:, rows, columns] = matrices[:, columns, rows] = to_matrix(batch["products"], len(rows))
-            matrices += penalty * batch["n"].to_numpy()[:, None, None] * np.eye(rank)
-            factors = np.linalg.solve(matrices, to_matrix(batch["targets"], rank, 1))[:, :, 0]
-            yield pa.record_batch({"id": batch["id"], "factors": to_lists(factors)})
-
-    draws = array(f"{uniform(key_hash(['id'], f'factor {seed} {dim}'))} / sqrt({rank})" for dim in range(rank))
-    tables = {"item": ScratchTable(entities.where("side = 'item'").selectExpr("id", f"{draws} AS factors"), "factors")}
-    for solved, fixed in [("user", "item"), ("item", "user")] * iterations:
-        known = lookup(ratings, tables[fixed].rows.toDF(f"{fixed}_id", "factors"), [f"{fixed}_id"])
-        sums = known.groupBy(F.col(f"{solved}_id").alias("id")).agg(*map(F.expr, equations))
-        outdated = tables.get(solved)
-        tables[solved] = ScratchTable(sums.mapInArrow(solve, "id BIGINT, factors ARRAY<DOUBLE>"), "factors")
-        if outdated:
-            outdated.drop()
-    users, items = (tables[side].rows.select(F.lit(side).alias("side"), "*") for side in ("user", "item"))
-    return users.union(items)
+
+def _solved(penalty: float, vectors: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    rank, reported = vectors.shape[1], sums[:, 0] > 0
+    counts, targets, products = np.hsplit(sums[reported], [1, 1 + rank])
+    rows, columns = np.triu_indices(rank)
+    matrices = np.zeros((len(counts), rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = products
+    matrices += penalty * counts[:, :, None] * np.eye(rank)
+    vectors[reported] = np.linalg.solve(matrices, targets[:, :, None])[:, :, 0]
+    return vectors

@@ -21,12 +21,12 @@ class Limit:
 
 # Largest measured table that is sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_BYTES = Limit("spark.clickloom.broadcastBytes", 64 << 20)
+# Largest measured size at which the entries of a large table's hot keys are sent to every executor.
+HOT_ENTRY_BYTES = Limit("spark.clickloom.hotEntryBytes", 64 << 20)
 # Largest volume of weight updates per training pass that is summed in the application's own process.
 EXCHANGE_BYTES = Limit("spark.clickloom.exchangeBytes", 64 << 20)
 # Largest word list that is compiled into one regular expression; larger ones are joined.
 LEXICON_BYTES = Limit("spark.clickloom.lexiconBytes", 1 << 20)
-# Most ratings of one user or item that a single task may hold.
-RATINGS_PER_TASK = Limit("spark.clickloom.ratingsPerTask", 5_000_000)
 # Vectors per searchable chunk in top-k search.
 SEARCH_CHUNK_ROWS = Limit("spark.clickloom.searchChunkRows", 131_072)
 

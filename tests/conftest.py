@@ -42,7 +42,6 @@ def large(spark: SparkSession) -> SparkSession:
             limits.BROADCAST_BYTES.key: 0,
             limits.EXCHANGE_BYTES.key: 0,
             limits.LEXICON_BYTES.key: 0,
-            limits.RATINGS_PER_TASK.key: 1,
             limits.SEARCH_CHUNK_ROWS.key: 8,
         },
     )
@@ -58,6 +57,11 @@ def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = str(tmp_path_factory.mktemp("odd"))

@@ -5,9 +5,8 @@ import pytest
 from clickloom.jobs import movies
 from clickloom.models.als import FactorModel
 from clickloom.queries import recommendations
-from clickloom.session import RATINGS_PER_TASK
 from clickloom.sources.tables import read_table, table_path
-from tests.helpers import assert_rows, plain_split, session_with
+from tests.helpers import assert_rows, plain_split, rows_of, session_with
 
 
 def rated(folder) -> pd.DataFrame:
@@ -35,12 +34,28 @@ def test_published_factors_solve_their_least_squares_problems(spark, odd_tables)
     assert worst_excess(rated(odd_tables), "user_id", users, "movie_id", items) < 0.01
 
 
-def test_ratings_with_a_hot_user_are_fitted_by_sums(spark, odd_tables):
-    ratings = read_table(session_with(spark, {RATINGS_PER_TASK.key: 20}), odd_tables, "movie_ratings")
-    model = FactorModel.fit(movies.usable(ratings), rank=3, iterations=2)
+def test_every_route_and_partitioning_gives_the_same_model(spark, large, odd_tables):
+    def fitted(session, pairs_per_share):
+        ratings = movies.usable(read_table(session, odd_tables, "movie_ratings"))
+        return FactorModel.fit(ratings, rank=3, iterations=2, pairs_per_share=pairs_per_share)
+
+    model = fitted(spark, 1024)
     users, items = vectors_of(model, "user"), vectors_of(model, "item")
     assert set(users) == set(rated(odd_tables).user_id)
-    assert worst_excess(rated(odd_tables), "movie_id", items, "user_id", users) < 1e-9
+    assert worst_excess(rated(odd_tables), "user_id", users, "movie_id", items) < 1e-9
+    for other in (fitted(large, 5), fitted(session_with(spark, {"spark.sql.shuffle.partitions": 13}), 1024)):
+        assert_rows(other.factors, rows_of(model.factors))
+        assert_rows(other.recommend_items(5), rows_of(model.recommend_items(5)))
+
+
+def test_no_ratings_give_no_factors(spark, odd_tables):
+    assert FactorModel.fit(movies.usable(read_table(spark, odd_tables, "movie_ratings")).limit(0)).factors.isEmpty()
+
+
+def test_errors_stay_within_their_bounds_on_a_larger_table(spark, medium_tables):
+    pairs = recommendations.als_holdout_predictions(spark, medium_tables).toPandas().dropna()
+    errors = ((pairs.prediction - pairs.rating) ** 2).groupby(pairs.split).mean() ** 0.5 / pairs.rating.std()
+    assert errors["train"] < 0.6 and errors["test"] < 0.9
 
 
 def test_recommendations_and_audiences_come_from_the_one_saved_model(spark, odd_tables, output):
