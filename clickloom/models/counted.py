@@ -6,9 +6,10 @@ keyed vector, and each step is one pass over the blocks of rows.
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import factorize, to_lists
-from clickloom.plans.blocks import KEYS, Blocks
-from clickloom.plans.parameters import LocalVectors, Merge, RandomStart, Report, Vectors
+from clickloom.plans.blocks import KEYS, TOTALS_SCHEMA, Blocks
+from clickloom.plans.parameters import BroadcastVectors, LocalVectors, Merge, RandomStart, Report, Vectors, sum_by
+from clickloom.session import EXCHANGE_BYTES
 
-logger = logging.getLogger(__name__)
-
-_MOST_MOMENTUM = 0.98
-_CONVERGENCE_STEPS = 10
+# The intercept is the weight of a feature that every row has once.
+_INTERCEPT_KEY = 0
+# The multiples of a Newton step that the line search tries. The first wins a tie.
+_STEP_LENGTHS = np.array([1, 1.5, 2, 4, *0.5 ** np.arange(1, 13)])
+_MOST_CONJUGATE_STEPS = 1000
 
 
 class _Counts:
@@ -44,20 +47,30 @@ class _Counts:
         """The same for the transposed matrix and a table with one row per row."""
         return self._product(by_row, self._rows, self._columns, len(self.keys), power)
 
+    def per_pair(self, by_row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The two keys of each cell of the matrix's weighted Gram matrix, and the cell's value for each weighting."""
+        sizes = np.bincount(self._rows)[self._rows]
+        left = np.arange(len(sizes)).repeat(sizes)
+        right = np.arange(len(left)) + (np.searchsorted(self._rows, self._rows) - sizes.cumsum() + sizes)[left]
+        amounts = by_row[self._rows[left]] * (self._counts[left] * self._counts[right])[:, None]
+        cells, sums = sum_by(self._columns[left] * len(self.keys) + self._columns[right], amounts)
+        return self.keys[cells // len(self.keys)], self.keys[cells % len(self.keys)], sums
+
     def _product(self, table: np.ndarray, read: np.ndarray, write: np.ndarray, size: int, power: int) -> np.ndarray:
         factors = self._counts.astype(np.float64) ** power
         return np.stack([np.bincount(write, column[read] * factors, size) for column in table.T], 1, dtype=np.float64)
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn(KEYS, F.transform("features", lambda feature: F.xxhash64(feature))).drop("features")
+def _keyed(df: DataFrame, intercept: bool = False) -> DataFrame:
+    keys = F.transform("features", lambda feature: F.xxhash64(feature))
+    return df.withColumn(KEYS, F.array_append(keys, _INTERCEPT_KEY) if intercept else keys).drop("features")
 
 
-def _blocks(examples: DataFrame, key: str, *columns: str) -> Blocks:
-    size = examples.count()
+def _blocks(keyed: DataFrame, key: str, *columns: str) -> Blocks:
+    size = keyed.count()
     if not size:
         raise ValueError("there are no rows to fit")
-    return Blocks(_keyed(examples.select(key, "label", "features", *columns)), [key], size)
+    return Blocks(keyed.select(key, "label", KEYS, *columns), [key], size)
 
 
 @dataclass(frozen=True)
@@ -86,7 +99,7 @@ class FactorizationMachine:
         ``train_errors`` holds the mean squared error before each step.
         """
         start, bias, errors = RandomStart((0.0, *[deviation] * factors), seed), 0.0, []
-        with _blocks(examples, key) as blocks:
+        with _blocks(_keyed(examples), key) as blocks:
             size, width = blocks.size, 1 + factors
             merge = Merge(lambda old, sums: old - rate * (sums / size + 2 * penalty * old), start, width, totals=2)
             vectors = Vectors.for_training([blocks], merge)
@@ -130,7 +143,7 @@ class LogisticModels:
     """Logistic regressions with intercepts, fitted together. A feature's vector starts with its weight in each."""
 
     vectors: Vectors
-    intercepts: np.ndarray
+    models: int
 
     @classmethod
     def fit(
@@ -139,81 +152,209 @@ class LogisticModels:
         key: str,
         folds: int | None = None,
         loss_weight: float = 1000.0,
-        tolerance: float = 1e-4,
-        most_steps: int = 500,
+        tolerance: float = 1e-6,
+        most_steps: int = 100,
     ) -> LogisticModels:
         """Minimise ``½Σw² + loss_weight × summed log loss``: on all rows, or once per ``fold`` on the other folds.
 
-        Every weight takes its own Newton step, damped by the lengths of its rows so that all can move at once, with
-        Nesterov's momentum. That needs no step to see all weights. The fit ends when no objective has changed by the
-        share ``tolerance`` over ten steps.
+        Newton steps, each solved by conjugate gradients and sized by a line search, need no process to hold all
+        weights. The fit ends when every model's gradient, divided by the roots of the curvatures, is no longer than
+        ``tolerance``. It raises ``ArithmeticError`` if that takes more than ``most_steps``.
         """
         models = folds or 1
         examples = examples if folds else examples.withColumn("fold", F.lit(-1))
-        width = 2 * models + 1
-        merge = Merge(_advanced, RandomStart((0.0,) * width, seed=0), width, totals=models + width)
-        intercepts, streaks, reach, objectives = np.zeros((1, width)), np.zeros(models), np.ones(models), []
-        with _blocks(examples, key, "fold") as blocks:
-            vectors = Vectors.for_training([blocks], merge)
-            for _ in range(most_steps):
-                momentum = np.minimum(streaks / (streaks + 3), _MOST_MOMENTUM)
-                task = partial(_logistic_gradient, 1 / loss_weight, momentum, intercepts)
-                merge = replace(merge, apply=partial(_advanced, 1 / loss_weight, momentum, reach))
-                vectors, totals = vectors.step(blocks, task, merge)
-                intercepts = _advanced(0.0, momentum, reach, intercepts, totals[None, models:])
-                # A rising objective stops the momentum; if it rose without any, the steps were too long.
-                rose = totals[:models] > (objectives[-1] if objectives else np.inf)
-                reach, streaks = np.where(rose & (streaks == 1), reach / 2, reach), np.where(rose, 0, streaks + 1)
-                objectives.append(totals[:models])
-                change = np.ptp(objectives[-_CONVERGENCE_STEPS:], axis=0)
-                settled = change <= tolerance * np.maximum(objectives[-1], 1 / loss_weight)
-                if len(objectives) >= _CONVERGENCE_STEPS and settled.all():
-                    break
-            else:
-                logger.warning("logistic regression has not converged after %d steps", most_steps)
-        return cls(vectors, intercepts[0, :models])
+        start = RandomStart((0.0,) * models * len(_State._fields), seed=0, dtype=np.float64)
+        stride = length = np.zeros(models)
+        with _blocks(_keyed(examples, intercept=True), key, "fold") as blocks:
+            vectors = Vectors.for_training([blocks], Merge(np.add, start, len(start.deviations)))
+            pairs = blocks.rows.selectExpr(f"sum(pow(size({KEYS}), 2))").collect()[0][0]
+            few_pairs = pairs * (16 + 8 * models) <= EXCHANGE_BYTES.of(examples.sparkSession)
+            newton = _Newton(blocks, start, loss_weight, few_pairs and isinstance(vectors, BroadcastVectors))
+            for step in range(most_steps + 1):
+                vectors = newton.moved(vectors, stride, length)
+                norms = np.sqrt(vectors.total(_search_dots)[0])
+                if (norms <= tolerance).all():
+                    return cls(vectors, models)
+                if step < most_steps:
+                    targets = np.maximum(norms * np.minimum(norms, 0.1), tolerance / 4)
+                    vectors, stride = newton.solved(vectors, targets)
+                    length = newton.best_length(vectors, stride)
+        raise ArithmeticError(f"logistic regression has not converged: the gradient is {norms.max():.3g} long")
 
     def probabilities(self, df: DataFrame, key: str) -> DataFrame:
         """Replace ``features`` by ``probabilities`` of label 1, one from each model."""
-        intercepts = self.intercepts
+        models = self.models
 
         def probabilities(block: pa.Table, vectors: LocalVectors) -> pa.Array:
             counts = _Counts(block)
-            logits = counts.per_row(vectors.take(counts.keys)[:, : len(intercepts)]) + intercepts
-            return to_lists(np.exp(-np.logaddexp(0, -logits)))
+            # Blocks sum a row's weights in different orders; equal rows should still get equal values.
+            return to_lists(_sigmoid(counts.per_row(vectors.take(counts.keys)[:, :models].astype(np.float32))))
 
-        return self.vectors.append(_keyed(df), [key], "probabilities ARRAY<DOUBLE>", probabilities)
+        return self.vectors.append(_keyed(df, intercept=True), [key], "probabilities ARRAY<DOUBLE>", probabilities)
 
 
-def _ahead(states: np.ndarray, momentum: np.ndarray) -> np.ndarray:
-    """Where momentum carries the weights. A state is ``[weights..., velocities..., blocks that hold the feature]``."""
-    weights, velocities = np.hsplit(states[:, :-1], 2)
-    return weights + momentum * velocities
+class _State(NamedTuple):
+    """A feature's vector during the fit, in parts that each have a column per model.
 
+    The last four belong to the search for the Newton step, which so far is ``step + stride × direction``.
+    ``product`` is the Hessian times ``direction``.
+    """
 
-def _logistic_gradient(
-    penalty: float, momentum: np.ndarray, intercepts: np.ndarray, block: pa.Table, vectors: LocalVectors
-) -> Report:
-    """A feature reports ``[slopes..., curvatures..., 1]``; the totals are the objectives and the intercepts' report."""
-    counts = _Counts(block)
-    states = vectors.take(counts.keys)
-    weights, labels = _ahead(states, momentum), block["label"].to_numpy()[:, None]
-    seen = block["fold"].to_numpy()[:, None] != np.arange(len(momentum))
-    logits = counts.per_row(weights) + _ahead(intercepts, momentum)
-    soft = np.logaddexp(0, logits)
-    p = np.exp(logits - soft)
-    by_row = np.hstack([(p - labels) * seen, p * (1 - p) * seen * (1 + counts.lengths[:, None])])
-    # The blocks that hold a feature share its penalty.
-    squares = (weights * weights / np.maximum(states[:, -1:], 1)).sum(axis=0)
-    objectives = ((soft - labels * logits) * seen).sum(axis=0) + penalty / 2 * squares
-    amounts = np.column_stack([counts.per_key(by_row), np.ones(len(states))])
-    return Report(counts.keys, amounts, np.concatenate([objectives, by_row.sum(axis=0), [1]]))
-
-
-def _advanced(
-    penalty: float, momentum: np.ndarray, reach: np.ndarray, states: np.ndarray, sums: np.ndarray
-) -> np.ndarray:
-    slopes, curvatures = np.hsplit(sums[:, :-1], 2)
-    ahead = _ahead(states, momentum)
-    weights = ahead - np.clip((slopes + penalty * ahead) / (curvatures + penalty + 1e-12), -reach, reach)
-    return np.hstack([weights, weights - states[:, : len(momentum)], sums[:, -1:]])
+    weights: np.ndarray
+    penalties: np.ndarray
+    curvatures: np.ndarray
+    residual: np.ndarray
+    step: np.ndarray
+    direction: np.ndarray
+    product: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> _State:
+        return cls(*np.hsplit(vectors, len(cls._fields)))
+
+    def newton_step(self, stride: np.ndarray) -> np.ndarray:
+        return self.step + stride * self.direction
+
+    def turned(self, stride: np.ndarray, memory: np.ndarray) -> _State:
+        """The state after a stride along the direction, facing the next conjugate one."""
+        residual = self.residual - stride * self.product
+        direction = residual / self.curvatures + memory * self.direction
+        return self._replace(residual=residual, step=self.newton_step(stride), direction=direction)
+
+    def multiplied(self, loss_product: np.ndarray) -> np.ndarray:
+        return np.hstack(self._replace(product=loss_product + self.penalties * self.direction))
+
+
+class _Examples(_Counts):
+    """A block with the state of its features. ``shares`` weighs each row's loss in each model."""
+
+    def __init__(self, block: pa.Table, vectors: LocalVectors, loss_weight: float):
+        super().__init__(block)
+        self.state = _State.of(vectors.take(self.keys))
+        self.signs = 2.0 * block["label"].to_numpy()[:, None] - 1
+        self.shares = loss_weight * (block["fold"].to_numpy()[:, None] != np.arange(self.state.weights.shape[1]))
+
+    def slopes_and_curvatures(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        margins = self.signs * self.per_row(weights)
+        misses = self.shares * _sigmoid(-margins)
+        return -self.signs * misses, misses * _sigmoid(margins)
+
+
+@dataclass(frozen=True)
+class _Newton:
+    """The passes of one Newton step. With ``collect_hessian`` one pass takes the place of one per product."""
+
+    blocks: Blocks
+    start: RandomStart
+    loss_weight: float
+    collect_hessian: bool
+
+    def moved(self, vectors: Vectors, stride: np.ndarray, length: np.ndarray) -> Vectors:
+        """Take that ``length`` of the Newton step, and start a new search from the gradient there."""
+        loss_weight, models = self.loss_weight, len(length)
+
+        def report(block: pa.Table, own: LocalVectors) -> Report:
+            rows = _Examples(block, own, loss_weight)
+            slopes, bends = rows.slopes_and_curvatures(rows.state.weights + length * rows.state.newton_step(stride))
+            amounts = [rows.per_key(slopes), rows.per_key(bends, power=2), rows.keys == _INTERCEPT_KEY]
+            return Report(rows.keys, np.column_stack(amounts))
+
+        def restart(old: np.ndarray, sums: np.ndarray) -> np.ndarray:
+            state, (slopes, bends, is_intercept) = _State.of(old), np.hsplit(sums, [models, 2 * models])
+            weights, zeros = state.weights + length * state.newton_step(stride), np.zeros_like(slopes)
+            penalties = zeros + (is_intercept == 0)
+            curvatures = np.maximum(bends + penalties, 1e-6)
+            return np.hstack(_State(weights, penalties, curvatures, -slopes - penalties * weights, zeros, zeros, zeros))
+
+        return vectors.step(self.blocks, report, Merge(restart, self.start, 2 * models + 1))[0]
+
+    def solved(self, vectors: Vectors, targets: np.ndarray) -> tuple[Vectors, np.ndarray]:
+        """The vectors and the last stride of a search whose residuals have shrunk to ``targets``."""
+        if not self.collect_hessian:
+            return _conjugate_gradients(vectors, self._multiply, lambda own: own.total(_search_dots), targets)
+        values, stride = _conjugate_gradients(vectors.local.values, self._multiplier(vectors), _search_dots, targets)
+        return vectors.replaced(LocalVectors(vectors.local.keys, values)), stride
+
+    def best_length(self, vectors: Vectors, stride: np.ndarray) -> np.ndarray:
+        loss_weight = self.loss_weight
+
+        def losses(block: pa.Table, own: LocalVectors) -> pa.Table:
+            rows = _Examples(block, own, loss_weight)
+            now, gain = (rows.signs * rows.per_row(x) for x in (rows.state.weights, rows.state.newton_step(stride)))
+            sums = [(rows.shares * np.logaddexp(0, -now - length * gain)).sum(axis=0) for length in _STEP_LENGTHS]
+            return pa.table({"totals": to_lists(np.reshape(sums, (1, -1)))})
+
+        def penalties(values: np.ndarray) -> np.ndarray:
+            state = _State.of(values)
+            moved = (state.weights + length * state.newton_step(stride) for length in _STEP_LENGTHS)
+            return np.array([(state.penalties * weights**2).sum(axis=0) / 2 for weights in moved])
+
+        objectives = vectors.total(penalties)
+        summed = self.blocks.total(vectors.map_blocks(self.blocks, losses, TOTALS_SCHEMA), objectives.size)
+        objectives += summed.reshape(objectives.shape)
+        # Close to the optimum the objectives differ only by rounding.
+        return _STEP_LENGTHS[np.argmax(objectives <= objectives.min(axis=0) * (1 + 1e-12), axis=0)]
+
+    def _multiply(self, vectors: Vectors, stride: np.ndarray, memory: np.ndarray) -> Vectors:
+        loss_weight = self.loss_weight
+
+        def report(block: pa.Table, own: LocalVectors) -> Report:
+            rows = _Examples(block, own, loss_weight)
+            _, bends = rows.slopes_and_curvatures(rows.state.weights)
+            return Report(rows.keys, rows.per_key(bends * rows.per_row(rows.state.turned(stride, memory).direction)))
+
+        def advance(old: np.ndarray, sums: np.ndarray) -> np.ndarray:
+            return _State.of(old).turned(stride, memory).multiplied(sums)
+
+        return vectors.step(self.blocks, report, Merge(advance, self.start, len(stride)))[0]
+
+    def _multiplier(self, vectors: BroadcastVectors) -> Callable[..., np.ndarray]:
+        """What :meth:`_multiply` does, from the non-zero cells of the Hessian, whose number has been checked."""
+        loss_weight, keys = self.loss_weight, vectors.local.keys
+
+        def cells(block: pa.Table, own: LocalVectors) -> pa.Table:
+            rows = _Examples(block, own, loss_weight)
+            left, right, values = rows.per_pair(rows.slopes_and_curvatures(rows.state.weights)[1])
+            places = np.searchsorted(own.keys, left) * len(own.keys) + np.searchsorted(own.keys, right)
+            return pa.table({"places": to_lists(places[None]), "values": to_lists(values.reshape(1, -1))})
+
+        parts = vectors.map_blocks(self.blocks, cells, "places ARRAY<BIGINT>, values ARRAY<DOUBLE>").toArrow()
+        places, values = (column.combine_chunks().flatten().to_numpy() for column in parts.columns)
+        places, values = sum_by(places, values.reshape(len(places), -1))
+        order = np.argsort(places)
+        (left, right), values = np.divmod(places[order], len(keys)), values[order].T.copy()
+        starts = np.searchsorted(left, np.arange(len(keys)))
+
+        def multiply(old: np.ndarray, stride: np.ndarray, memory: np.ndarray) -> np.ndarray:
+            state = _State.of(old).turned(stride, memory)
+            return state.multiplied(np.add.reduceat(values * state.direction.T.take(right, axis=1), starts, axis=1).T)
+
+        return multiply
+
+
+def _conjugate_gradients[States](
+    states: States, multiply: Callable[..., States], dots: Callable[[States], np.ndarray], targets: np.ndarray
+) -> tuple[States, np.ndarray]:
+    """Search until each model's residual meets its target. A search that is cut off still gives a way downhill."""
+    stride = memory = np.zeros(len(targets))
+    for _ in range(_MOST_CONJUGATE_STEPS):
+        states = multiply(states, stride, memory)
+        squared, bend, mixed, squared_product = dots(states)
+        searching = (squared > targets**2) & (bend > 0)
+        stride = np.divide(squared, bend, out=np.zeros(len(targets)), where=searching)
+        # The next residual follows from these dot products, which saves a pass.
+        remaining = squared - 2 * stride * mixed + stride**2 * squared_product
+        memory = np.divide(remaining, squared, out=np.zeros(len(targets)), where=searching)
+        if not (searching & (remaining > targets**2)).any():
+            break
+    return states, stride
+
+
+def _search_dots(vectors: np.ndarray) -> np.ndarray:
+    _, _, curvatures, residual, _, direction, product = _State.of(vectors)
+    scaled = residual / curvatures
+    return np.sum([residual * scaled, direction * product, product * scaled, product**2 / curvatures], axis=1)
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))

@@ -1,6 +1,9 @@
 import itertools
+import re
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from clickloom.jobs import companies
@@ -45,20 +48,37 @@ def test_the_machine_descends_the_numeric_gradient(request, session):
     assert found == pytest.approx(scores(flat), abs=1e-5)
 
 
-def test_each_fold_reaches_the_optimum_of_the_other_folds(spark):
-    rows, x, y = random_rows(120)
-    rows[1], x[1] = (1, y[1], ["a"] * 60), [60, 0, 0, 0, 0]
-    examples = small_table(spark, rows, "id INT, label INT, features ARRAY<STRING>").selectExpr("*", "id % 2 AS fold")
-    models = LogisticModels.fit(examples, "id", folds=2, loss_weight=2.0, tolerance=1e-6)
+def newton_probabilities(x, y, seen, loss_weight):
+    x, penalty = np.column_stack([x, np.ones(len(x))]), np.diag([1.0] * x.shape[1] + [0.0])
+    weights = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = plain_sigmoid(x[seen] @ weights)
+        gradient = penalty @ weights + loss_weight * (p - y[seen]) @ x[seen]
+        if np.abs(gradient).max() < 1e-8:
+            return plain_sigmoid(x @ weights)
+        step = np.linalg.solve(penalty + loss_weight * x[seen].T * (p * (1 - p)) @ x[seen], gradient)
+        weights -= step / max(1, np.abs(step).max() / 3)
+    raise AssertionError("the plain solver has not converged")
+
+
+@pytest.mark.parametrize(("session", "width"), [("spark", 5), ("large", 1)])
+def test_each_fold_reaches_the_optimum_of_the_other_folds(request, session, width):
+    _, x, y = random_rows(120)
+    x = x[:, :width]
+    x[1, 0] = 60
+    rows = [(row, y[row], np.repeat(FEATURES[:width], x[row]).tolist(), row % 2) for row in range(len(x))]
+    spark = request.getfixturevalue(session)
+    examples = small_table(spark, rows, "id INT, label INT, features ARRAY<STRING>, fold INT")
+    models = LogisticModels.fit(examples, "id", folds=2)
     found = np.stack(models.probabilities(examples, "id").toPandas().sort_values("id").probabilities)
-    x, penalty = np.column_stack([x, np.ones(len(x))]), np.diag([1.0] * len(FEATURES) + [0.0])
     for fold in range(2):
-        seen, weights = np.arange(len(x)) % 2 != fold, np.zeros(x.shape[1])
-        for _ in range(30):
-            p = plain_sigmoid(x[seen] @ weights)
-            curvature = penalty + 2 * x[seen].T * (p * (1 - p)) @ x[seen]
-            weights -= np.linalg.solve(curvature, penalty @ weights + 2 * (p - y[seen]) @ x[seen])
-        assert found[:, fold] == pytest.approx(plain_sigmoid(x @ weights), abs=2e-3)
+        assert found[:, fold] == pytest.approx(newton_probabilities(x, y, np.arange(120) % 2 != fold, 1000), abs=1e-5)
+
+
+def test_a_fit_that_has_not_converged_raises(spark):
+    examples = small_table(spark, random_rows(50)[0], "id INT, label INT, features ARRAY<STRING>")
+    with pytest.raises(ArithmeticError, match="not converged"):
+        LogisticModels.fit(examples, "id", most_steps=1)
 
 
 def test_brand_matching_stays_near_the_linear_descent(spark, small_tables, output):
@@ -85,6 +105,11 @@ def test_quota_predictions_are_out_of_fold_and_useful(spark, small_tables, outpu
     assert (rows.prediction == (rows.probability > 0.5)).all()
     assert (rows.groupby(["fold", "company"]).probability.nunique() == 1).all()
     assert plain_auc(rows.label, rows.probability) >= 0.75
+    kept = run_sql(small_tables, queries.COMMON_WORDS_SQL).to_pandas().set_index("line_id").kept_text[rows.line_id]
+    x = pd.DataFrame([Counter(re.findall(r"\w+", words.lower())) for words in kept]).fillna(0).to_numpy()
+    for fold in range(3):
+        expected = newton_probabilities(x, rows.label.to_numpy(), (rows.fold != fold).to_numpy(), 1000)
+        assert (rows.probability - expected)[rows.fold == fold].abs().max() < 1e-4
     seen = [row["accuracy"] for row in output.read_report("train_accuracy")]
     unseen = [row["accuracy"] for row in output.read_report("fold_outcomes")]
     assert len(seen) == len(unseen) == 3 and min(seen) > max(unseen)
