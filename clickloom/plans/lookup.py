@@ -10,11 +10,13 @@ from pyspark.sql import types as T
 
 from clickloom.functions.literals import array, quoted
 from clickloom.plans.storage import materialize
-from clickloom.session import BROADCAST_BYTES
+from clickloom.session import BROADCAST_BYTES, HOT_ENTRY_BYTES, most_tasks
 
 # A key is hot when it holds more than this share of a sample of the rows, so fewer than 1 / share keys are.
 _HOT_SHARE = 1e-5
 _SAMPLE_ROWS = 2_000_000
+# Copies land on tasks by a hash, so several per task are needed for an even load.
+_COPIES_PER_TASK = 4
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -47,9 +49,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], costly_rows: bool = False) -> DataFrame:
     """Left-join ``table``, which holds at most one row per key, without piling a hot key on one task.
 
-    A small table is broadcast. Of a large one only the entries of the hot keys are; the other rows, which spread
-    evenly, meet the table in a shuffle. That reads both inputs more than once, so the table should be stored, and
-    ``costly_rows`` are checkpointed first.
+    A small table is broadcast. Of a large one only the entries of the hot keys are, or are copied to several tasks if
+    even they are too large; the other rows, which spread evenly, meet the table in a shuffle. That reads both inputs
+    more than once, so the table should be stored, and ``costly_rows`` are checkpointed first.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
@@ -64,12 +66,27 @@ def _split_join(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     fraction = min(1.0, _SAMPLE_ROWS / max(count, 1))
     frequent = keyed.sample(fraction, seed=0).groupBy("_key").count()
     frequent = frequent.where(F.col("count") > max(1.0, count * fraction * _HOT_SHARE))
-    hot = materialize(frequent.select("_key", "_key.*").join(table, on, "left").drop(*on))
-    hot_rows = keyed.join(F.broadcast(hot), "_key")
+    copies = F.ceil(F.col("count") * _COPIES_PER_TASK * most_tasks(rows.sparkSession) / max(count * fraction, 1))
+    hot = materialize(frequent.select("_key", "_key.*", copies.alias("_copies")).join(table, on, "left").drop(*on))
+    if measured_bytes(hot) > HOT_ENTRY_BYTES.of(rows.sparkSession):
+        # Few keys are hot, and their hashes are short however long the keys are.
+        routes = hot.groupBy(F.xxhash64("_key").alias("_hash")).agg(F.max("_copies").alias("_copies"))
+        return _salted_join(rows, table, on, F.broadcast(routes))
+    hot_rows = keyed.join(F.broadcast(hot.drop("_copies")), "_key")
     other_rows = keyed.join(F.broadcast(hot.select("_key")), "_key", "left_anti").join(table, on, "left")
     return other_rows.unionByName(hot_rows).drop("_key")
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], routes: DataFrame) -> DataFrame:
+    """Copy each hot entry as often as ``routes`` says, and deal its rows to the copies by their input partition."""
+    key_hash = F.xxhash64(F.struct(*on).cast(rows.select(F.struct(*on)).schema.toNullable()[0].dataType))
+    rows, table = (df.withColumn("_hash", key_hash).join(routes, "_hash", "left") for df in (rows, table))
+    copies = F.coalesce("_copies", F.lit(1))
+    rows = rows.withColumn("_copy", F.spark_partition_id() % copies).drop("_hash", "_copies")
+    table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_hash", "_copies")
+    return rows.join(table, [*on, "_copy"], "left").drop("_copy")
+
+
 def lookup_each(rows: DataFrame, key: str, ids: Sequence[str], table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one column per id expression, holding what the two-column table ``(id, value)`` lists for it, or null.
 

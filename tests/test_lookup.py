@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.plans.lookup import lookup, lookup_each, measured_bytes
+from clickloom.session import BROADCAST_BYTES, HOT_ENTRY_BYTES
 from clickloom.sources.tables import small_table
-from tests.helpers import assert_rows, plan_of
+from tests.helpers import assert_rows, plan_of, session_with
 
 ROWS = 3000
 
@@ -38,6 +39,15 @@ def test_hot_keys_do_not_pile_up_when_the_table_is_large(large):
     assert tasks.value_counts().max() < ROWS / 8
 
 
+def test_hot_entries_that_are_too_large_to_broadcast_are_copied(spark):
+    settings = {BROADCAST_BYTES.key: 0, HOT_ENTRY_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, settings | {"spark.sql.adaptive.enabled": False})
+    joined = lookup(facts(session).repartition(40, "row"), even_keys(session), ["key"])
+    assert_rows(joined.select("row", "value"), [(row, value_of(key_of(row))) for row in range(ROWS)])
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().fillna(-1).groupby("key").task.nunique()
+    assert "Union" not in plan_of(joined) and tasks[[4, 5, -1]].min() >= 3
+
+
 @pytest.mark.parametrize("session", ["spark", "large"])
 def test_several_ids_per_row_are_looked_up(request, session):
     spark = request.getfixturevalue(session)
