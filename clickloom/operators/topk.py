@@ -5,12 +5,16 @@ with similar lengths and directions has a bound that a query can test before it
 
 1. Every query searches a broadcast shortlist of the longest candidates. With few candidates the shortlist is all of
    them, and this is the whole job.
-2. The other candidates are grouped into cells by direction, and cells into chunks by length. A query that could
-   still gain is sent only to the chunks whose bound reaches its k-th score. Busy chunks are copied to several tasks.
+2. The other candidates are grouped into cells by direction, neighbouring cells into regions, and regions into chunks
+   by length. Bounds are tested per cell, where they are tight, but a query travels to a chunk only once for all its
+   cells. Busy chunks are copied to several tasks.
+3. A query that could still gain visits its own region first, which raises its k-th score, and then only the chunks
+   whose bound still reaches that score.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,15 +30,17 @@ from clickloom.plans.lookup import broadcast_if_small
 from clickloom.plans.ordering import number_rows
 from clickloom.plans.storage import materialize
 from clickloom.plans.workers import ship_package
-from clickloom.session import SEARCH_CHUNK_ROWS
+from clickloom.session import BROADCAST_BYTES, SEARCH_CHUNK_ROWS
 
 # Bounds on a cosine are raised by this much, so that rounding never prunes a true match.
 _MARGIN = 1e-6
 _QUERIES_AT_ONCE = 4096
+_COSINES_AT_ONCE = 1 << 17
 _BUNDLE_ROWS = 128
-_MOST_CELLS = 4096
 _CELLS_PER_CHUNK = 16
-_CHUNK = ["cell", "chunk"]
+# Fewer than fill a chunk, so that a region with larger cells than usual is still one chunk.
+_CELLS_PER_REGION = 12
+_CHUNK = ["region", "chunk"]
 _FOUND_SCHEMA = "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 
@@ -47,7 +53,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, width: int, k: int) -
         raise ValueError(f"k must be positive, not {k}")
     ship_package(queries.sparkSession)
     queries, candidates = queries.toDF("query_id", "vector"), candidates.toDF("id", "vector")
-    chunk_rows = max(SEARCH_CHUNK_ROWS.of(queries.sparkSession), k)
+    chunk_rows = max(min(SEARCH_CHUNK_ROWS.of(queries.sparkSession), _vectors_per_broadcast(queries, width)), k)
     if candidates.count() <= chunk_rows:
         everything = candidates.toArrow()
         return _ranked(_search_shortlist(queries, _Chunk.of(everything, width), np.sort(everything["id"])[:k]))
@@ -68,7 +74,18 @@ def top_matches(queries: DataFrame, candidates: DataFrame, width: int, k: int) -
     if unsettled.isEmpty() or others.isEmpty():
         return _ranked(found)
     cells = _Cells.of(others, width, chunk_rows)
-    matches = _ranked(found.drop("vector").unionByName(cells.search(cells.route(unsettled), k)))
+    at_home = cells.search(cells.route(unsettled, home=True), k)
+    matches = materialize(_best(_ranked(found.drop("vector").unionByName(at_home)), k))
+    floors = matches.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
+    abroad = cells.search(cells.route(unsettled.drop("floor").join(floors, "query_id"), home=False), k)
+    return _best(matches.unionByName(_ranked(abroad)), k)
+
+
+def _vectors_per_broadcast(df: DataFrame, width: int) -> int:
+    return BROADCAST_BYTES.of(df.sparkSession) // (8 * (width + 4))
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id"))
     return matches.withColumn("rank", rank).where(f"rank <= {k}")
 
@@ -100,49 +117,60 @@ def _found(query_ids: pa.Array, ids: np.ndarray, scores: np.ndarray) -> pa.Recor
 
 @dataclass(frozen=True)
 class _Cells:
-    """Candidates as ``members`` of chunks around sampled ``centres``, and the ``bounds`` of each chunk."""
+    """Candidates as ``members`` of cells around sampled ``centres``, each cell's region, and each chunk's bounds."""
 
     centres: np.ndarray
+    regions: np.ndarray
     members: DataFrame
+    cell_bounds: pa.Table
     bounds: DataFrame
     chunk_rows: int
 
     @classmethod
     def of(cls, candidates: DataFrame, width: int, chunk_rows: int) -> _Cells:
-        share = min(1.0, _CELLS_PER_CHUNK / chunk_rows, _MOST_CELLS / candidates.count())
-        drawn = candidates.sample(share, seed=0).select("vector").limit(_MOST_CELLS).toArrow()
-        centres = _directions(np.vstack([to_matrix(drawn["vector"], width), np.ones((1, width))]))
+        most = max(1, _vectors_per_broadcast(candidates, width))
+        share = min(1.0, _CELLS_PER_CHUNK / chunk_rows, most / candidates.count())
+        drawn = candidates.sample(share, seed=0).select("vector").limit(most).toArrow()
+        groups = _neighbourhoods(_directions(np.vstack([to_matrix(drawn["vector"], width), np.ones((1, width))])))
+        centres, regions = np.vstack(groups), np.arange(len(groups)).repeat(list(map(len, groups)))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 cells, cosines = _nearest(to_matrix(batch["vector"], width), centres)
-                yield batch.append_column("cell", pa.array(cells)).append_column("cosine", pa.array(cosines))
+                placed = batch.append_column("cell", pa.array(cells)).append_column("cosine", pa.array(cosines))
+                yield placed.append_column("region", pa.array(regions[cells]))
 
-        schema = f"{candidates.schema.toNullable().toDDL()}, cell BIGINT, cosine DOUBLE"
-        members = materialize(candidates.mapInArrow(assign, schema))
-        members = number_rows(members, [F.desc("length"), "id"], "place", ["cell"])
+        schema = f"{candidates.schema.toNullable().toDDL()}, cell BIGINT, cosine DOUBLE, region BIGINT"
+        placed = materialize(candidates.mapInArrow(assign, schema))
+        members = number_rows(placed, [F.desc("length"), "id"], "place", ["region"])
         members = members.selectExpr("*", f"place DIV {chunk_rows} AS chunk")
-        bounds = ("min(cosine) AS cosine", "max(length) AS longest", "min(length) AS shortest")
-        return cls(centres, members, materialize(members.groupBy(_CHUNK).agg(*map(F.expr, bounds))), chunk_rows)
-
-    def route(self, queries: DataFrame) -> DataFrame:
-        """One row per query and chunk that might hold a candidate at or above the query's ``floor``."""
-        cells = self.bounds.groupBy("cell").agg(F.min("cosine"), F.max("longest"), F.min("shortest")).toArrow()
-        cell, cosine, longest, shortest = (column.to_numpy() for column in cells.columns)
-        centres = self.centres[cell]
-
-        def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, _BUNDLE_ROWS):
-                directions = _directions(to_matrix(batch["vector"], centres.shape[1]))
-                reach = batch["length"].to_numpy()[:, None] * _best_cosine(directions @ centres.T, cosine)
-                best_possible = np.maximum(reach * longest, reach * shortest)
-                rows, places = np.nonzero(best_possible >= batch["floor"].to_numpy()[:, None])
-                visits = batch.take(rows).append_column("cell", pa.array(cell[places]))
+        lengths = (F.max("length").alias("longest"), F.min("length").alias("shortest"))
+        by_cell = placed.groupBy("cell").agg(F.min("cosine"), *lengths).toArrow().sort_by("cell")
+        return cls(centres, regions, members, by_cell, materialize(members.groupBy(_CHUNK).agg(*lengths)), chunk_rows)
+
+    def route(self, queries: DataFrame, home: bool) -> DataFrame:
+        """One row per query and chunk that might hold a candidate at or above the query's ``floor``.
+
+        The chunks are those of the region of the query's nearest cell if ``home``, and else all others.
+        """
+        cell, cosine, longest, shortest = (column.to_numpy() for column in self.cell_bounds.columns)
+        centres, region_of = self.centres[cell], self.regions[cell]
+        regions, first_cells = np.unique(region_of, return_index=True)
+
+        def to_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, _rows_at_once(centres)):
+                to_centres = _directions(to_matrix(batch["vector"], centres.shape[1])) @ centres.T
+                reach = batch["length"].to_numpy()[:, None] * _best_cosine(to_centres, cosine)
+                wanted = np.maximum(reach * longest, reach * shortest) >= batch["floor"].to_numpy()[:, None]
+                wanted &= (region_of == region_of[to_centres.argmax(axis=1), None]) == home
+                reach = np.maximum.reduceat(np.where(wanted, reach, -np.inf), first_cells, axis=1)
+                rows, places = np.nonzero(reach > -np.inf)
+                visits = batch.take(rows).append_column("region", pa.array(regions[places]))
                 yield visits.append_column("reach", pa.array(reach[rows, places]))
 
         return materialize(
-            queries.mapInArrow(to_cells, f"{queries.schema.toNullable().toDDL()}, cell BIGINT, reach DOUBLE")
-            .join(broadcast_if_small(self.bounds), "cell")
+            queries.mapInArrow(to_regions, f"{queries.schema.toNullable().toDDL()}, region BIGINT, reach DOUBLE")
+            .join(broadcast_if_small(self.bounds), "region")
             .where("greatest(reach * longest, reach * shortest) >= floor")
             .select(*_CHUNK, "query_id", "vector", "floor")
         )
@@ -240,10 +268,24 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _neighbourhoods(centres: np.ndarray) -> list[np.ndarray]:
+    """The centres in even groups of near neighbours, by cutting again and again across the widest dimension."""
+    groups = math.ceil(len(centres) / _CELLS_PER_REGION)
+    if groups == 1:
+        return [centres]
+    ordered = centres[np.argsort(centres[:, centres.var(axis=0).argmax()])]
+    cut = len(centres) * (groups // 2) // groups
+    return _neighbourhoods(ordered[:cut]) + _neighbourhoods(ordered[cut:])
+
+
+def _rows_at_once(centres: np.ndarray) -> int:
+    return max(1, _COSINES_AT_ONCE // len(centres))
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's closest centre by angle, and the cosine of that angle."""
     directions = _directions(vectors)
-    parts = np.array_split(directions, 1 + len(directions) // _BUNDLE_ROWS)
+    parts = np.array_split(directions, 1 + len(directions) // _rows_at_once(centres))
     nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
     return nearest, np.einsum("ij,ij->i", directions, centres[nearest])
 

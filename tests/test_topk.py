@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from clickloom.operators import topk
 from clickloom.operators.topk import top_matches
 from clickloom.session import SEARCH_CHUNK_ROWS
 from clickloom.sources.tables import small_table
@@ -39,6 +40,19 @@ def test_pruned_search_equals_exhaustive_search(spark, shape, chunk_rows):
     assert_rows(found, exhaustive(QUERIES, ids, CANDIDATES[shape], 5))
 
 
+def test_a_query_among_unit_vectors_visits_a_small_share_of_the_chunks(spark, monkeypatch):
+    visits, search_chunks = [], topk._Cells.search
+
+    def counted(cells, routed, k):
+        visits.append(routed.count() / 150 / cells.bounds.count())
+        return search_chunks(cells, routed, k)
+
+    monkeypatch.setattr(topk._Cells, "search", counted)
+    arguments = (QUERIES[:150], np.arange(1500), CANDIDATES["equal lengths"], 5)
+    search(session_with(spark, {SEARCH_CHUNK_ROWS.key: 64}), *arguments)
+    assert 0 < sum(visits) < 1 / 5
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_candidates_give_fewer_matches(spark, count):
     arguments = (QUERIES[149:152], np.arange(count), NORMAL[:count], 5)
