@@ -3,47 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickloom.plans.lookup import broadcast_if_small
 from clickloom.plans.storage import materialize
-from clickloom.sources.output import Output, Version, latest, new_version, versions
+from clickloom.sources.output import Output, latest, new_version
 from clickloom.sources.tables import small_table
 
-# An upserted table is rewritten in full after this many batches, which bounds the work of its readers.
-_CHANGES_PER_SNAPSHOT = 16
+# So many parts of a bucket are rewritten as one, which bounds the work of its readers.
+_PARTS_PER_MERGE = 16
+
+
+class _Part(NamedTuple):
+    """A folder of one bucket's rows, which have been through ``level`` merges."""
+
+    path: str
+    level: int
 
 
 class StreamTable:
-    """A Parquet table in which each micro-batch is one version.
+    """A Parquet table in which each micro-batch is one version, whose note lists the live parts of every bucket.
 
-    Without ``keys`` a batch's rows are appended. With them, its rows take the place of earlier rows with the same key,
-    so a batch writes only what it changed. A batch that Spark replays after a stop is recognised by its number.
+    Without ``keys`` a batch's rows are appended. With them, its rows take the place of earlier rows with the same key.
+    Keys are hashed into ``buckets``, whose number the first batch fixes, so a batch reads and rewrites only the
+    buckets that it touches. A batch that Spark replays after a stop is recognised by its number.
     """
 
-    def __init__(self, output: Output, name: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(self, output: Output, name: str, schema: str, keys: Sequence[str] = (), buckets: int = 1):
         self._spark = output.spark
         self._folder = output.folder / name
         self._checkpoint = output.folder / f"{name}_checkpoint"
         self._schema = schema
         self._keys = list(keys)
+        self._buckets = buckets if keys else 1
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of them whose keys occur in ``only``."""
-        paths = [version.folder.path for version in self._live_versions()]
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        rows = self._spark.read.schema(f"{self._schema}, _batch BIGINT").parquet(*paths)
-        if only is not None:
-            wanted = broadcast_if_small(only.select(*self._keys).distinct())
-            rows = rows.join(wanted, self._keys, "left_semi").select(*rows.columns)
-        if self._keys and len(paths) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("_batch", "_age")
+        manifest = self._manifest()
+        if only is not None and len(manifest) > 1 and any(manifest):
+            manifest = [manifest[row.bucket] for row in only.select(self._bucket(len(manifest))).distinct().collect()]
+        return self._current(manifest, only)
 
     def feed(
         self,
@@ -65,18 +69,48 @@ class StreamTable:
             # The table has this batch already, but the stream's own state is committed only by running it.
             batch.write.format("noop").mode("append").save()
             return
-        rows = changes(batch)
-        snapshot = bool(self._keys) and len(self._live_versions()) > _CHANGES_PER_SNAPSHOT
-        if snapshot:
-            rows = materialize(rows)
-            rows = rows.unionByName(self.read().join(rows, self._keys, "left_anti"))
-        with new_version(self._folder, {"batch": number, "snapshot": snapshot}) as target:
-            rows.withColumn("_batch", F.lit(number).cast("bigint")).write.parquet(target.path)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in versions(self._folder):
-            live.append(version)
-            if version.note["snapshot"]:
-                break
-        return live
+        rows, manifest = changes(batch), self._manifest()
+        merged = [self._due(parts) for parts in manifest]
+        if any(merged):
+            rows, older = materialize(rows), self._current(merged)
+            rows = rows.unionByName(older.join(rows, self._keys, "left_anti") if self._keys else older)
+        rows = rows.withColumns({"_batch": F.lit(number).cast("bigint"), "_bucket": self._bucket(len(manifest))})
+        rows = rows.hint("rebalance", "_bucket") if len(manifest) > 1 else rows
+        with new_version(self._folder, {"batch": number, "buckets": manifest}) as target:
+            rows.write.partitionBy("_bucket").parquet(target.path)
+            version, written = target.path.rpartition("/")[2], set(target.names())
+            for bucket, (parts, replaced) in enumerate(zip(manifest, merged)):
+                del parts[len(parts) - len(replaced) :]
+                if f"_bucket={bucket}" in written:
+                    parts.append(_Part(f"{version}/_bucket={bucket}", replaced[0].level + 1 if replaced else 0))
+
+    def _manifest(self) -> list[list[_Part]]:
+        """The live parts of each bucket, oldest first."""
+        newest = latest(self._folder)
+        listed = newest.note["buckets"] if newest else [[]] * self._buckets
+        return [[_Part(*part) for part in parts] for parts in listed]
+
+    def _due(self, parts: list[_Part]) -> list[_Part]:
+        """The newest parts of a bucket, if they are to be merged. Appended rows only merge with parts of their size."""
+        newest = parts[-_PARTS_PER_MERGE:]
+        return newest if len(newest) == _PARTS_PER_MERGE and (self._keys or newest[0].level == newest[-1].level) else []
+
+    def _bucket(self, buckets: int) -> Column:
+        if buckets == 1:
+            return F.lit(0).alias("bucket")
+        declared = StructType.fromDDL(self._schema)
+        keys = (F.col(key).cast(declared[key].dataType) for key in self._keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket")
+
+    def _current(self, buckets: Sequence[list[_Part]], only: DataFrame | None = None) -> DataFrame:
+        paths = [(self._folder / part.path).path for parts in buckets for part in parts]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        rows = self._spark.read.schema(f"{self._schema}, _batch BIGINT").parquet(*paths)
+        if only is not None:
+            wanted = broadcast_if_small(only.select(*self._keys).distinct())
+            rows = rows.join(wanted, self._keys, "left_semi").select(*rows.columns)
+        if self._keys and max(map(len, buckets)) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_batch", "_age")

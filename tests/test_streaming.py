@@ -1,5 +1,6 @@
 """Streams over shuffled files, with a stop and a replayed batch in between, against the batch results."""
 
+import itertools
 import random
 from pathlib import Path
 
@@ -60,13 +61,26 @@ def test_late_outcomes_count_for_their_own_day(interrupted, odd_tables, output):
     assert_matches_sql(days, odd_tables, streams.DAILY_LOG_LOSS_SQL)
 
 
-def test_snapshots_bound_what_a_reader_must_merge(spark, output, monkeypatch):
-    monkeypatch.setattr(sinks, "_CHANGES_PER_SNAPSHOT", 2)
+def test_merges_bound_what_a_reader_must_open(spark, output, monkeypatch):
+    monkeypatch.setattr(sinks, "_PARTS_PER_MERGE", 3)
     schema = "key INT, value INT"
-    table = sinks.StreamTable(output, "latest", schema, ["key"])
-    for number, key in enumerate([9, 1, 2, 1, 2]):
-        table.apply(small_table(spark, [(key, number)], schema), number, lambda batch: batch)
+    table, log = sinks.StreamTable(output, "latest", schema, ["key"]), sinks.StreamTable(output, "all", schema)
+    rows = [(key, number) for number, key in enumerate([9, 1, 2, 1, 2])]
+    for row, own in itertools.product(rows, (table, log)):
+        own.apply(small_table(spark, [row], schema), row[1], lambda batch: batch)
     assert_rows(table.read(), [(9, 0), (1, 3), (2, 4)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"v000004", "v000005"}
+    assert_rows(log.read(), rows)
+    for own in (table, log):
+        assert {Path(file).parents[1].name for file in own.read().inputFiles()} == {"v000004", "v000005"}
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         table.apply(small_table(spark, [], schema), 0, lambda batch: batch)
+
+
+def test_a_batch_of_one_key_reads_and_writes_one_bucket(spark, output):
+    table = sinks.StreamTable(output, "latest", "key BIGINT, value BIGINT", ["key"], buckets=8)
+    table.apply(spark.range(100).selectExpr("id AS key", "id AS value"), 0, lambda batch: batch)
+    one = small_table(spark, [(7,)], "key INT")
+    assert len(table.read().inputFiles()) == 8 and len(table.read(only=one).inputFiles()) == 1
+    table.apply(one, 1, lambda batch: table.read(only=batch).selectExpr("key", "-value AS value"))
+    assert len(table.read().inputFiles()) == 9
+    assert_rows(table.read(), [(key, -7 if key == 7 else key) for key in range(100)])
