@@ -7,20 +7,25 @@ A page's features are one indicator per category of the labelled file, followed
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.literals import texts
 from clickloom.jobs.ingest import accept
 from clickloom.jobs.selection import BINS, DEPTHS, IMPURITIES, split_examples, tune
-from clickloom.models.linear import fit_descents, fit_naive_bayes
-from clickloom.models.trees import fit_trees
-from clickloom.models.tuning import HARD_LABEL_AUC, Search, grid, sweep
+from clickloom.models.linear import LinearClassifier, fit_descents, fit_naive_bayes
+from clickloom.models.trees import Tree, fit_trees
+from clickloom.models.tuning import HARD_LABEL_AUC, Search, Trial, grid, sweep
 from clickloom.operators.encoding import Indicators
 from clickloom.operators.scaling import Moments
-from clickloom.sources.output import Output
+from clickloom.operators.splits import weighted_split
+from clickloom.plans.fitting import side_by_side
+from clickloom.plans.storage import Location
+from clickloom.sources.output import Output, latest, new_version, require_latest
 from clickloom.sources.records import PAGE_MEASURES, clamp_measures, parse_pages
 
 CLASS_NAMES = ("ephemeral", "evergreen")
@@ -34,99 +39,143 @@ TREE_SWEEP = sweep(
 LOGISTIC_GRID = grid(iterations=(3, 5, 10, 15), step_size=(10.0, 50.0, 100.0), fraction=(0.5, 0.8, 1.0))
 SVM_GRID = grid(iterations=(1, 3, 5, 15, 25), step_size=(10.0, 50.0, 100.0, 200.0), penalty=(0.01, 0.1, 1.0))
 BAYES_GRID = grid(smoothing=(1.0, 3.0, 5.0, 15.0, 25.0, 30.0, 35.0, 40.0, 45.0, 50.0, 60.0))
+GRIDS = {"tree": TREE_GRID, "logistic": LOGISTIC_GRID, "svm": SVM_GRID, "bayes": BAYES_GRID}
 
+_LOSSES = {"logistic": "logistic", "svm": "hinge"}
+_MODEL_KINDS = {kind.__name__: kind for kind in (Tree, LinearClassifier)}
 
-class PageFeatures(NamedTuple):
-    """How page records become ``features``: the known categories, and the scaling if there is one."""
+
+@dataclass(frozen=True)
+class PageFeatures:
+    """How page records become an ``indicator`` and ``features``. With ``moments``, both get unit variance."""
 
     indicators: Indicators
-    moments: Moments | None = None
-    centre: bool = False
+    moments: Moments | None
+    centre: bool
+    clamp: bool
 
     @classmethod
-    def fit(cls, pages: DataFrame) -> PageFeatures:
-        return cls(Indicators.fit(pages, "category"))
-
-    @property
-    def names(self) -> list[str]:
-        return [*(f"category={category}" for category in self.indicators.categories), *PAGE_MEASURES]
-
-    @property
-    def sql(self) -> str:
-        raw = self.indicators.before("measures")
-        return self.moments.scaled(raw, self.centre) if self.moments else raw
-
-    def scaled(self, pages: DataFrame, centre: bool) -> PageFeatures:
-        """These features with unit variance over ``pages``, and with mean zero if centred."""
-        moments = Moments.fit(pages, self.indicators.before("measures"), len(self.names))
-        return PageFeatures(self.indicators, moments, centre)
+    def fit(cls, pages: DataFrame, scale: bool = False, centre: bool = False, clamp: bool = False) -> PageFeatures:
+        measured = clamp_measures(pages) if clamp else pages
+        moments = Moments.fit(measured, "measures", len(PAGE_MEASURES)) if scale else None
+        return cls(Indicators.fit(pages, "category"), moments, centre, clamp)
 
     def transform(self, pages: DataFrame) -> DataFrame:
-        return pages.selectExpr("line_id", "url", "label", f"{self.sql} AS features")
+        """Only the measures are centred here. Linear models allow for the means of the indicators themselves."""
+        rows = self.indicators.transform(clamp_measures(pages) if self.clamp else pages, self.moments is not None)
+        features = self.moments.scaled("measures", self.centre) if self.moments else "measures"
+        return rows.selectExpr("line_id", "url", "label", "indicator", f"{features} AS features")
+
+
+@dataclass(frozen=True)
+class PageClassifier:
+    """A fitted model with all that it needs to read new pages, and the number of its ``trial``."""
+
+    features: PageFeatures
+    model: Tree | LinearClassifier
+    trial: int
+
+    def classify(self, pages: DataFrame) -> DataFrame:
+        """The verdict on each page record. Unlabelled ones have the ``split`` ``score``."""
+        return self.model.predict(weighted_split(self.features.transform(pages), ["line_id"])).selectExpr(
+            "line_id",
+            f"{self.trial} AS trial",
+            "url",
+            "IF(label IS NULL, 'score', split) AS split",
+            "label",
+            "int(prediction) AS prediction",
+            f"{texts(CLASS_NAMES)}[int(prediction)] AS class_name",
+        )
+
+    def save(self, folder: Location) -> None:
+        """Add a version to the folder; earlier ones stay as they are."""
+        features, moments = self.features, self.features.moments
+        note = {
+            "model": type(self.model).__name__,
+            "trial": self.trial,
+            "categories": features.indicators.width,
+            "moments": moments and [moments.means.tolist(), moments.deviations.tolist()],
+            "centre": features.centre,
+            "clamp": features.clamp,
+        }
+        with new_version(folder, note) as target:
+            features.indicators.table.write.parquet((target / "categories").path)
+            self.model.save(target / "weights")
 
-    def describe(self) -> list[dict]:
-        """One row per feature with what is subtracted from it and what it is divided by."""
-        shifts = self.moments.means.tolist() if self.centre else [0.0] * len(self.names)
-        divisors = self.moments.deviations.tolist() if self.moments else [1.0] * len(self.names)
-        return [dict(zip(("feature", "shift", "divisor"), row)) for row in zip(self.names, shifts, divisors)]
+    @classmethod
+    def load(cls, folder: Location) -> PageClassifier:
+        version = require_latest(folder)
+        note, table = version.note, folder.spark.read.parquet((version.folder / "categories").path)
+        moments = note["moments"] and Moments(*np.array(note["moments"]))
+        indicators = Indicators("category", table, note["categories"])
+        features = PageFeatures(indicators, moments, note["centre"], note["clamp"])
+        return cls(features, _MODEL_KINDS[note["model"]].load(version.folder / "weights"), note["trial"])
 
 
 def predict_pages(lines: DataFrame, output: Output, parameters: Mapping = FIRST_TREE) -> DataFrame:
-    """Fit one tree and write the ``verdicts`` for the pages of both files."""
+    """Fit one tree, save it as ``model``, and write the ``verdicts`` for the pages of both files."""
     pages = accept(parse_pages(lines), output)
     labelled = pages.where("file_name = 'train'")
     features = PageFeatures.fit(labelled)
-    examples = _examples(labelled, features, output)
-    tree = fit_trees(examples.where("split = 'train'"), "line_id", len(CLASS_NAMES), [parameters])[0].model
-    tree.save(output.folder / "model")
-    unlabelled = features.transform(pages.where("file_name != 'train'")).withColumn("split", F.lit("score"))
-    verdicts = tree.predict(examples.unionByName(unlabelled)).selectExpr(
-        "line_id",
-        "url",
-        "split",
-        "label",
-        "int(prediction) AS prediction",
-        f"{texts(CLASS_NAMES)}[int(prediction)] AS class_name",
-    )
-    return output.write("verdicts", verdicts)
+    train = split_examples(features.transform(labelled), output).where("split = 'train'")
+    classifier = PageClassifier(features, fit_trees(train, "line_id", len(CLASS_NAMES), [parameters])[0].model, 1)
+    classifier.save(output.folder / "model")
+    return output.write("verdicts", classifier.classify(pages).drop("trial"))
 
 
-def tune_tree(lines: DataFrame, output: Output, trials: Sequence[Mapping] = TREE_GRID) -> Search:
-    """Choose among decision trees. The test set stays untouched."""
-    pages = _labelled(lines, output)
-    examples = _examples(pages, PageFeatures.fit(pages), output)
-    return tune(examples, lambda train: fit_trees(train, "line_id", 2, trials), HARD_LABEL_AUC, output, test=False)
+def tune_pages(
+    lines: DataFrame, family: str, output: Output, trials: Sequence[Mapping] | None = None, timed_alone: bool = False
+) -> Search:
+    """Choose among the trials of one of the families in :data:`GRIDS`, and save the winner as ``model``.
 
+    Logistic regressions and support vector machines read standardised features. Naive Bayes needs non-negative
+    ones, so those are clamped and not centred. Trees read raw features and leave the test set untouched.
+    """
+    return _search(_labelled(lines, output), family, output, trials or GRIDS[family], timed_alone)
 
-def tune_logistic(lines: DataFrame, output: Output, trials: Sequence[Mapping] = LOGISTIC_GRID) -> Search:
-    """Choose among mini-batch logistic regressions on standardised features."""
-    return _tune_descents(lines, output, "logistic", trials)
 
+def sweep_tree(lines: DataFrame, output: Output) -> Search:
+    """Vary one tree parameter at a time. Each trial is fitted and timed by itself."""
+    return tune_pages(lines, "tree", output, TREE_SWEEP, timed_alone=True)
 
-def tune_svm(lines: DataFrame, output: Output, trials: Sequence[Mapping] = SVM_GRID) -> Search:
-    """Choose among linear support vector machines on standardised features."""
-    return _tune_descents(lines, output, "hinge", trials)
 
+def save_winners(lines: DataFrame, output: Output, families: Sequence[str] = tuple(GRIDS)) -> dict[str, Location]:
+    """The folder of each family's best model. A family is tuned only if its folder holds none yet."""
+    folders = {family: output.within(family).folder / "model" for family in families}
+    if missing := [family for family, folder in folders.items() if latest(folder) is None]:
+        pages = _labelled(lines, output)
+        side_by_side(output.spark, lambda family: _search(pages, family, output.within(family), GRIDS[family]), missing)
+    return folders
 
-def tune_bayes(lines: DataFrame, output: Output, trials: Sequence[Mapping] = BAYES_GRID) -> Search:
-    """Choose among naive Bayes models. They need non-negative features, so these are clamped and not centred."""
-    pages = clamp_measures(_labelled(lines, output))
-    features = PageFeatures.fit(pages).scaled(pages, centre=False)
-    examples, width = _examples(pages, features, output), len(features.names)
-    return tune(examples, lambda train: fit_naive_bayes(train, width, 2, trials), HARD_LABEL_AUC, output)
 
+def classify_pages(lines: DataFrame, models: Mapping[str, Location], output: Output) -> DataFrame:
+    """Write the ``verdicts`` of saved models on the pages of any files, each under its name as ``family``."""
+    pages = accept(parse_pages(lines), output)
+    verdicts = (
+        PageClassifier.load(folder).classify(pages).select(F.lit(name).alias("family"), "*")
+        for name, folder in models.items()
+    )
+    return output.write("verdicts", reduce(DataFrame.union, verdicts))
 
-def _tune_descents(lines: DataFrame, output: Output, loss: str, trials: Sequence[Mapping]) -> Search:
-    pages = _labelled(lines, output)
-    features = PageFeatures.fit(pages).scaled(pages, centre=True)
-    examples, width = _examples(pages, features, output), len(features.names)
-    return tune(examples, lambda train: fit_descents(train, "line_id", width, loss, trials), HARD_LABEL_AUC, output)
 
+def _search(
+    pages: DataFrame, family: str, output: Output, trials: Sequence[Mapping], timed_alone: bool = False
+) -> Search:
+    features = PageFeatures.fit(pages, scale=family != "tree", centre=family in _LOSSES, clamp=family == "bayes")
+    classes, width = len(CLASS_NAMES), len(PAGE_MEASURES)
 
-def _labelled(lines: DataFrame, output: Output) -> DataFrame:
-    return accept(parse_pages(lines.where("file_name = 'train'")), output)
+    def fit(train: DataFrame) -> list[Trial]:
+        if family == "tree":
+            return fit_trees(train, "line_id", classes, trials, timed_alone)
+        if family == "bayes":
+            return fit_naive_bayes(train, width, classes, trials, features.indicators.width)
+        return fit_descents(train, "line_id", width, _LOSSES[family], trials, features.indicators.scaled_means())
 
+    search = tune(split_examples(features.transform(pages), output), fit, HARD_LABEL_AUC, output, test=family != "tree")
+    (winner,) = (row["trial"] for row in search.leaderboard if row["is_best"])
+    PageClassifier(features, search.best.model, winner).save(output.folder / "model")
+    return search
 
-def _examples(pages: DataFrame, features: PageFeatures, output: Output) -> DataFrame:
-    output.report("features", features.describe())
-    return split_examples(features.transform(pages), output)
+
+def _labelled(lines: DataFrame, output: Output) -> DataFrame:
+    return accept(parse_pages(lines.where("file_name = 'train'")), output)

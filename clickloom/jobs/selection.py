@@ -28,12 +28,11 @@ def split_examples(examples: DataFrame, output: Output) -> DataFrame:
 def tune(
     examples: DataFrame, fit: Callable[[DataFrame], Sequence[Trial]], metric: Metric, output: Output, test: bool = True
 ) -> Search:
-    """Write the ``trials`` report and the winning ``model``. With ``test``, the winner gains ``test_<metric>``."""
+    """Write the ``trials`` report. With ``test``, the winner gains ``test_<metric>``."""
     search = select(fit(examples.where("split = 'train'")), examples.where("split = 'validation'"), metric)
     if test:
         tested = metric.of(search.best.model.predict(examples.where("split = 'test'")))
         rows = [{**row, f"test_{metric.name}": tested if row["is_best"] else None} for row in search.leaderboard]
         search = replace(search, leaderboard=rows)
     output.report("trials", search.leaderboard)
-    search.best.model.save(output.folder / "model")
     return search

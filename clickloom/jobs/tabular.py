@@ -36,6 +36,7 @@ def _predict_with_best(
 ) -> DataFrame:
     examples = split_examples(records.selectExpr("line_id", "label", "measures AS features"), output)
     best = tune(examples, lambda train: fit_trees(train, "line_id", classes, trials), metric, output).best
+    best.model.save(output.folder / "model")
     predictions = best.model.predict(examples).select(
         "line_id",
         "split",

@@ -1,6 +1,6 @@
-"""Linear classifiers on dense features: gradient descent for logistic and hinge loss, and naive Bayes.
+"""Linear classifiers: gradient descent for logistic and hinge loss, and naive Bayes.
 
-Examples have a ``label`` and an array of ``features``.
+Examples have a ``label``, an array of ``features``, and perhaps an ``indicator``, whose block comes before them.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.arrow import to_lists, to_matrix
 from clickloom.functions.vectors import vector_sum
-from clickloom.models.tuning import DenseModel, Trial
-from clickloom.plans.blocks import BLOCK, BLOCK_ROWS, TOTALS_SCHEMA, Blocks
+from clickloom.models.tuning import DenseModel, FeatureRows, Trial
+from clickloom.plans.blocks import BLOCK, BLOCK_ROWS, CELLS_SCHEMA, Blocks
+from clickloom.plans.parameters import sum_by
 from clickloom.plans.storage import Location
 from clickloom.sources.output import new_version, require_latest
 
@@ -41,12 +41,12 @@ class LinearClassifier(DenseModel):
     intercepts: np.ndarray
 
     @classmethod
-    def of_margin(cls, weights: np.ndarray) -> LinearClassifier:
-        """Class 1 where ``weights·features`` is positive, else class 0."""
-        return cls(np.stack([np.zeros_like(weights), weights]), np.zeros(2))
+    def of_margin(cls, weights: np.ndarray, intercept: float = 0.0) -> LinearClassifier:
+        """Class 1 where ``weights·features + intercept`` is positive, else class 0."""
+        return cls(np.stack([np.zeros_like(weights), weights]), np.array([0.0, intercept]))
 
-    def predict_matrix(self, features: np.ndarray) -> np.ndarray:
-        return np.argmax([features @ weights + shift for weights, shift in zip(self.weights, self.intercepts)], axis=0)
+    def predict_rows(self, rows: FeatureRows) -> np.ndarray:
+        return np.argmax(rows.times(self.weights) + self.intercepts, axis=1)
 
     def save(self, folder: Location) -> None:
         content = {"weights": self.weights.tolist(), "intercepts": self.intercepts.tolist()}
@@ -68,46 +68,62 @@ class Descent(NamedTuple):
 
 
 def descend(
-    examples: DataFrame, key: str, width: int, loss: str, descents: Sequence[Descent], steps: int
+    examples: DataFrame,
+    key: str,
+    width: int,
+    loss: str,
+    descents: Sequence[Descent],
+    steps: int,
+    indicator_means: Sequence[float] = (),
 ) -> Iterator[np.ndarray]:
     """Yield the weights of all descents, one row each, after every step. They start at zero and have no intercept.
 
-    One pass over the examples per step advances all descents together, as two matrix products per block.
+    One pass over the examples per step advances all descents together. ``width`` counts the dense features. The
+    indicators are read as if their means were subtracted, without ever being written out.
     """
     if loss not in _SLOPES:
         raise ValueError(f"unknown loss {loss!r}; choose from {list(_SLOPES)}")
     step_sizes, penalties, fractions = np.array(descents, dtype=float).T
-    weights = np.zeros((len(descents), width))
+    means = np.pad(indicator_means, (0, width))
+    weights = np.zeros((len(descents), len(means)))
     block_rows = min(BLOCK_ROWS, max(1, _BLOCK_VALUES // width))
-    with Blocks(examples.select(key, "label", "features"), [key], examples.count(), block_rows) as blocks:
+    rows = examples.select(key, "label", *FeatureRows.columns(examples))
+    with Blocks(rows, [key], examples.count(), block_rows) as blocks:
         for step in range(1, steps + 1):
-            results = blocks.map(partial(_gradient_sums, loss, weights, fractions, step), TOTALS_SCHEMA)
-            counts, sums = np.hsplit(blocks.total(results, len(descents) * (1 + width)).reshape(-1, 1 + width), [1])
-            gradients = sums / np.maximum(counts, 1) + penalties[:, None] * weights
+            cells = blocks.map(partial(_gradient_sums, loss, weights, -weights @ means, fractions, step), CELLS_SCHEMA)
+            totals = blocks.sparse_total(cells, (2 + len(means)) * len(descents)).reshape(-1, len(descents))
+            counts, slopes, sums = np.hsplit(totals.T, [1, 2])
+            gradients = (sums - slopes * means) / np.maximum(counts, 1) + penalties[:, None] * weights
             weights = weights - step_sizes[:, None] / np.sqrt(step) * gradients
             yield weights
 
 
-def _gradient_sums(loss: str, weights: np.ndarray, fractions: np.ndarray, step: int, block: pa.Table) -> pa.Table:
-    """For each descent, the number of rows that it draws from the block, followed by their summed gradient."""
-    features = to_matrix(block["features"], weights.shape[1])
+def _gradient_sums(
+    loss: str, weights: np.ndarray, intercepts: np.ndarray, fractions: np.ndarray, step: int, block: pa.Table
+) -> pa.Table:
+    """A column per descent: the rows that it draws, their summed slopes, and their gradient in the features present."""
+    rows = FeatureRows.of(block["indicator"], block["features"])
     drawn = np.random.default_rng([step, block[BLOCK][0].as_py()]).random((len(block), 1)) < fractions
-    slopes = _SLOPES[loss](features @ weights.T, block["label"].to_numpy()[:, None]) * drawn
-    return pa.table({"totals": to_lists(np.column_stack([drawn.sum(axis=0), slopes.T @ features]).reshape(1, -1))})
-
-
-def fit_descents(examples: DataFrame, key: str, width: int, loss: str, trials: Sequence[Mapping]) -> list[Trial]:
-    """Fit trials of ``iterations`` and :class:`Descent` parameters. Trials that differ only in length share one."""
+    slopes = _SLOPES[loss](rows.times(weights) + intercepts, block["label"].to_numpy()[:, None]) * drawn
+    positions, by_position = sum_by(rows.positions, slopes * rows.values[:, None])
+    lines = np.concatenate([[0, 1], 2 + positions, np.arange(2 + rows.indicators, 2 + weights.shape[1])])
+    values = np.vstack([drawn.sum(axis=0), slopes.sum(axis=0), by_position, rows.dense.T @ slopes])
+    places = lines[:, None] * len(weights) + np.arange(len(weights))
+    return pa.table({"place": places.ravel(), "value": values.ravel()})
+
+
+def fit_descents(
+    examples: DataFrame, key: str, width: int, loss: str, trials: Sequence[Mapping], means: Sequence[float] = ()
+) -> list[Trial]:
+    """Fit trials of ``iterations`` and :class:`Descent` parameters together, dividing the time by their iterations."""
     own = [Descent(**{name: trial[name] for name in Descent._fields if name in trial}) for trial in trials]
-    descents = list(dict.fromkeys(own))
-    steps, started = max(trial["iterations"] for trial in trials), time.monotonic()
-    stepped = descend(examples, key, width, loss, descents, steps)
-    history = [(weights, time.monotonic() - started) for weights in stepped]
-    results = []
-    for trial, descent in zip(trials, own):
-        weights, seconds = history[trial["iterations"] - 1]
-        results.append(Trial(trial, LinearClassifier.of_margin(weights[descents.index(descent)]), seconds))
-    return results
+    descents, lengths = list(dict.fromkeys(own)), [trial["iterations"] for trial in trials]
+    started, models = time.monotonic(), {}
+    for step, stepped in enumerate(descend(examples, key, width, loss, descents, max(lengths), means), 1):
+        for descent, weights in zip(descents, stepped) if step in lengths else ():
+            models[step, descent] = LinearClassifier.of_margin(weights, -weights[: len(means)] @ means)
+    per_step = (time.monotonic() - started) / sum(lengths)
+    return [Trial(trial, models[steps, one], per_step * steps) for trial, steps, one in zip(trials, lengths, own)]
 
 
 @dataclass(frozen=True)
@@ -119,8 +135,8 @@ class ClassSums:
     sums: np.ndarray
 
     @classmethod
-    def of(cls, examples: DataFrame, width: int, classes: int | None = None) -> ClassSums:
-        """For the labels below ``classes``, or else for those that occur."""
+    def of(cls, examples: DataFrame, width: int, classes: int | None = None, indicators: int = 0) -> ClassSums:
+        """For the labels below ``classes``, or else for those that occur. ``width`` counts the dense features."""
         measures = ("count(*) AS n", f"{vector_sum('features', width)} AS sums", "min(array_min(features)) AS lowest")
         found = {row.label: row for row in examples.groupBy("label").agg(*map(F.expr, measures)).collect()}
         if any(row.lowest < 0 for row in found.values()):
@@ -128,7 +144,12 @@ class ClassSums:
         labels = sorted(found) if classes is None else range(classes)
         counts = [found[label].n if label in found else 0 for label in labels]
         sums = [found[label].sums if label in found else [0.0] * width for label in labels]
-        return cls(labels, np.array(counts, np.int64), np.reshape(sums, (len(labels), width)))
+        sums = np.pad(np.reshape(sums, (len(labels), width)), ((0, 0), (indicators, 0)))
+        if indicators:
+            cells = examples.groupBy("label", "indicator.position").agg(F.sum("indicator.value")).toArrow()
+            own_labels, positions, values = (column.to_numpy() for column in cells.columns)
+            sums[np.searchsorted(labels, own_labels), positions] = values
+        return cls(labels, np.array(counts, np.int64), sums)
 
     def naive_bayes(self, smoothing: float) -> LinearClassifier:
         """Log likelihoods as weights and log priors as intercepts. Classes are places in ``labels``."""
@@ -136,8 +157,11 @@ class ClassSums:
         return LinearClassifier(np.log(sums / sums.sum(axis=1, keepdims=True)), np.log(counts / counts.sum()))
 
 
-def fit_naive_bayes(examples: DataFrame, width: int, classes: int, trials: Sequence[Mapping]) -> list[Trial]:
-    """Fit trials of ``smoothing``, all from one aggregation."""
+def fit_naive_bayes(
+    examples: DataFrame, width: int, classes: int, trials: Sequence[Mapping], indicators: int = 0
+) -> list[Trial]:
+    """Fit trials of ``smoothing``, all from one aggregation, whose time they share equally."""
     started = time.monotonic()
-    sums = ClassSums.of(examples, width, classes)
-    return [Trial(trial, sums.naive_bayes(trial["smoothing"]), time.monotonic() - started) for trial in trials]
+    sums = ClassSums.of(examples, width, classes, indicators)
+    seconds = (time.monotonic() - started) / len(trials)
+    return [Trial(trial, sums.naive_bayes(trial["smoothing"]), seconds) for trial in trials]

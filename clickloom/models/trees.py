@@ -1,7 +1,7 @@
 """Decision trees for a grid of parameters, grown by Spark ML.
 
 A tree is grown greedily from the root, so a shallow tree is the top of a deeper one with the same impurity and
-bins. Trials that differ only in depth therefore share one fit.
+bins. Trials that differ only in depth can therefore share one fit.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.models.tuning import DenseModel, Trial
+from clickloom.models.tuning import DenseModel, FeatureRows, Trial
 from clickloom.plans.fitting import laid_out, side_by_side
 from clickloom.plans.lookup import lookup
 from clickloom.plans.storage import Location, ScratchTable, materialize, scratch
@@ -40,15 +40,15 @@ class Tree(DenseModel):
     nodes: pa.Table
     depth: int
 
-    def predict_matrix(self, features: np.ndarray) -> np.ndarray:
+    def predict_rows(self, rows: FeatureRows) -> np.ndarray:
         feature, threshold, left, right, prediction = (
             self.nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
         )
-        rows, at = np.arange(len(features)), np.zeros(len(features), np.int32)
+        walking, at = np.arange(len(rows.dense)), np.zeros(len(rows.dense), np.int32)
         for _ in range(self.depth):
-            rows = rows[feature[at[rows]] >= 0]
-            nodes = at[rows]
-            at[rows] = np.where(features[rows, feature[nodes]] <= threshold[nodes], left[nodes], right[nodes])
+            walking = walking[feature[at[walking]] >= 0]
+            nodes = at[walking]
+            at[walking] = np.where(rows.at(walking, feature[nodes]) <= threshold[nodes], left[nodes], right[nodes])
         return prediction[at]
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ class Tree(DenseModel):
         if self.nodes.nbytes <= BROADCAST_BYTES.of(df.sparkSession):
             return super().predict(df)
         nodes = materialize(df.sparkSession.createDataFrame(self.nodes).selectExpr("id AS _at", "struct(*) AS _node"))
-        child = "IF(_node.feature < 0, _at, IF(features[_node.feature] <= _node.threshold, _node.left, _node.right))"
+        value = f"{_written_out(df)}[_node.feature]"
+        child = f"IF(_node.feature < 0, _at, IF({value} <= _node.threshold, _node.left, _node.right))"
         level = ScratchTable(df.withColumn("_at", F.lit(0)), "walk")
         for _ in range(self.depth):
             moved = lookup(level.rows, nodes, ["_at"]).withColumn("_at", F.expr(child)).drop("_node")
@@ -74,26 +75,41 @@ class Tree(DenseModel):
         return cls(folder.spark.read.parquet(version.folder.path).toArrow().sort_by("id"), version.note["depth"])
 
 
-def fit_trees(examples: DataFrame, key: str, classes: int | None, trials: Sequence[Mapping]) -> list[Trial]:
+def _written_out(df: DataFrame) -> str:
+    """SQL for the whole feature vector, zeros included. Spark ML bins every feature of every row in any case."""
+    if "indicator" not in df.columns:
+        return "features"
+    block = "array_insert(array_repeat(0D, indicator.width - 1), indicator.position + 1, indicator.value)"
+    return f"concat({block}, features)"
+
+
+def fit_trees(
+    examples: DataFrame, key: str, classes: int | None, trials: Sequence[Mapping], timed_alone: bool = False
+) -> list[Trial]:
     """Fit trials of ``impurity``, ``max_depth`` and ``max_bins``; regression trees if there are no ``classes``.
 
-    Examples have a ``label`` and an array of ``features``, all of which count as continuous.
+    Examples have a ``label``, ``features`` and perhaps an ``indicator``, all of which count as continuous. Fits run
+    side by side, and the trials that share one divide its time by their depths. With ``timed_alone`` each distinct
+    trial is fitted by itself in turn, so its seconds show what its parameters cost.
     """
     spark = examples.sparkSession
     metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-    train = materialize(laid_out(examples.select(key, "label", "features"), key, examples.count())).select(
+    rows = examples.select(key, "label", *FeatureRows.columns(examples))
+    train = materialize(laid_out(rows, key, examples.count())).select(
         F.col("label").cast("double").alias("label", metadata=metadata),
-        array_to_vector(F.col("features")).alias("features"),
+        array_to_vector(F.expr(_written_out(examples))).alias("features"),
     )
 
-    def family(trial: Mapping) -> tuple[str, int]:
-        return trial.get("impurity", "gini" if classes else "variance"), trial["max_bins"]
+    def family(trial: Mapping) -> tuple:
+        impurity = trial.get("impurity", "gini" if classes else "variance")
+        return impurity, trial["max_bins"], trial["max_depth"] if timed_alone else None
 
-    def grow(wanted: tuple[str, int]) -> tuple[pa.Table, float]:
+    def grow(wanted: tuple) -> tuple[pa.Table, float]:
         started = time.monotonic()
         depth = max(trial["max_depth"] for trial in trials if family(trial) == wanted)
         estimator = DecisionTreeClassifier if classes else DecisionTreeRegressor
         model = estimator(impurity=wanted[0], maxBins=wanted[1], maxDepth=depth, seed=_SEED).fit(train)
+        seconds = time.monotonic() - started
         # Saving is the one public way to the predictions of inner nodes.
         saved = scratch(spark, "tree")
         model.save(saved.path)
@@ -106,12 +122,16 @@ def fit_trees(examples: DataFrame, key: str, classes: int | None, trials: Sequen
             "rightChild AS right",
             "prediction",
         )
-        return nodes.toArrow().sort_by("id"), time.monotonic() - started
+        return nodes.toArrow().sort_by("id"), seconds
 
     families = list(dict.fromkeys(map(family, trials)))
-    grown = dict(zip(families, side_by_side(spark, grow, families)))
+    grown = list(map(grow, families)) if timed_alone else side_by_side(spark, grow, families)
     results = []
     for trial in trials:
-        nodes, seconds = grown[family(trial)]
-        results.append(Trial(trial, Tree(nodes, trial["max_depth"]), seconds))
+        fit = families.index(family(trial))
+        nodes, seconds = grown[fit]
+        if not timed_alone:
+            levels = sum(1 + other["max_depth"] for other in trials if family(other) == family(trial))
+            seconds *= (1 + trial["max_depth"]) / levels
+        results.append(Trial(trial, Tree(nodes, trial["max_depth"]), seconds, fit + 1))
     return results

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import to_lists, to_matrix
@@ -22,11 +22,39 @@ from clickloom.plans.workers import ship_package
 from clickloom.session import BROADCAST_BYTES
 
 
+class FeatureRows(NamedTuple):
+    """Feature vectors that begin with a block of ``indicators``, of which a row sets one, and go on with ``dense``."""
+
+    indicators: int
+    positions: np.ndarray
+    values: np.ndarray
+    dense: np.ndarray
+
+    @staticmethod
+    def columns(df: DataFrame) -> list[Column]:
+        """The ``indicator`` and the ``features`` of a table. One without the former has an empty block."""
+        empty = F.expr("struct(0 AS position, 0D AS value, 0 AS width) AS indicator")
+        return [F.col("indicator") if "indicator" in df.columns else empty, F.col("features")]
+
+    @classmethod
+    def of(cls, indicator: pa.StructArray | pa.ChunkedArray, features: pa.Array | pa.ChunkedArray) -> FeatureRows:
+        positions, values, widths = (field.to_numpy() for field in indicator.flatten())
+        return cls(int(widths[0]), positions, values, to_matrix(features, -1))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's dot product with each row of ``weights``."""
+        return weights.T[self.positions] * self.values[:, None] + self.dense @ weights[:, self.indicators :].T
+
+    def at(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        indicated = np.where(self.positions[rows] == places, self.values[rows], 0)
+        return np.where(places < self.indicators, indicated, self.dense[rows, np.maximum(places - self.indicators, 0)])
+
+
 class DenseModel(ABC):
-    """A model that reads an array of ``features``. One whose size grows with the data overrides :meth:`predict`."""
+    """A model that reads :class:`FeatureRows`. One whose size grows with the rows overrides :meth:`predict`."""
 
     @abstractmethod
-    def predict_matrix(self, features: np.ndarray) -> np.ndarray:
+    def predict_rows(self, rows: FeatureRows) -> np.ndarray:
         """One prediction per row."""
 
     @abstractmethod
@@ -53,19 +81,20 @@ def _predict_by_broadcast(models: Sequence[DenseModel], df: DataFrame) -> DataFr
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     @F.arrow_udf("ARRAY<DOUBLE>")
-    def predictions(features: pa.Array) -> pa.Array:
-        matrix = to_matrix(features, -1)
-        return to_lists(np.column_stack([model.predict_matrix(matrix) for model in shared.value]).astype(np.float64))
+    def predictions(indicator: pa.Array, features: pa.Array) -> pa.Array:
+        rows = FeatureRows.of(indicator, features)
+        return to_lists(np.column_stack([model.predict_rows(rows) for model in shared.value]).astype(np.float64))
 
-    return df.select("*", F.posexplode(predictions("features")).alias("model_no", "prediction"))
+    return df.select("*", F.posexplode(predictions(*FeatureRows.columns(df))).alias("model_no", "prediction"))
 
 
 class Trial(NamedTuple):
-    """``seconds`` is the time from the start of the trial's fit to its model; trials may share a fit."""
+    """Trials with the same ``fit`` number come from one fit. ``seconds`` is the trial's share of that fit's time."""
 
     parameters: Mapping
     model: DenseModel
     seconds: float
+    fit: int = 1
 
 
 class Metric(NamedTuple):
@@ -106,7 +135,8 @@ def select(trials: Sequence[Trial], validation: DataFrame, metric: Metric) -> Se
     names = measured.columns[1:]
     measures = {row[0]: dict(zip(names, row[1:])) for row in measured.collect()}
     rows = [
-        {"trial": place + 1, **trial.parameters, **measures.get(place, dict.fromkeys(names)), "seconds": trial.seconds}
+        {"trial": place + 1, **trial.parameters, **measures.get(place, dict.fromkeys(names))}
+        | {"fit": trial.fit, "seconds": trial.seconds}
         for place, trial in enumerate(trials)
     ]
 

@@ -6,9 +6,11 @@ the number of fields. Dictionaries stay DataFrames, however large they are.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -18,8 +20,10 @@ from clickloom.functions.values import MISSING_CATEGORY, category, hash_bucket,
 from clickloom.plans.lookup import lookup
 from clickloom.plans.ordering import number_rows
 from clickloom.plans.storage import materialize
+from clickloom.session import BROADCAST_BYTES
 
-_MOST_DENSE_INDICATORS = 65_536
+# What a dictionary entry takes in memory besides its text.
+_CODE_ROW_BYTES = 64
 
 
 def fill_missing(df: DataFrame, sparse: Sequence[str] = (), dense: Sequence[str] = ()) -> DataFrame:
@@ -58,13 +62,35 @@ def one_hot_vocabulary(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def label_encode(df: DataFrame, key: str, fields: Sequence[str], dictionary: DataFrame) -> DataFrame:
-    """The unique ``key`` and each field's code; null for a value that the dictionary does not list."""
+    """The unique ``key`` and each field's code; null for a value that the dictionary does not list.
+
+    The fields with the smallest dictionaries, as many as fit one broadcast, are encoded within the row. Only the
+    cells of the others are joined by a shuffle and gathered again.
+    """
     field_no = f"CAST(array_position({texts(fields)}, field) - 1 AS INT) AS field_no"
     codes = materialize(dictionary.selectExpr(field_no, "category", "code"))
-    coded = lookup(cells(df, fields, [key]), codes, ["field_no", "category"])
-    row = array(f"max(IF(field_no = {place}, code, NULL))" for place in range(len(fields)))
-    columns = (f"codes[{place}] AS {quoted(field)}" for place, field in enumerate(fields))
-    return coded.groupBy(key).agg(F.expr(f"{row} AS codes")).selectExpr(quoted(key), *columns)
+    sizes = dict(codes.groupBy("field_no").agg(F.sum(F.octet_length("category") + _CODE_ROW_BYTES)).collect())
+    by_size = sorted(range(len(fields)), key=lambda place: sizes.get(place, 0))
+    totals = itertools.accumulate(sizes.get(place, 0) for place in by_size)
+    fitting = sum(total <= BROADCAST_BYTES.of(df.sparkSession) for total in totals)
+    small, large = by_size[:fitting], by_size[fitting:]
+
+    def cell(place: int) -> str:
+        return f"named_struct('field_no', {place}, 'category', {category(quoted(fields[place]))})"
+
+    def entries(places: Sequence[int]) -> DataFrame:
+        return codes.where(F.col("field_no").isin(places)).selectExpr("struct(field_no, category) AS _cell", "code")
+
+    rows, shared = df.selectExpr(quoted(key), *(quoted(fields[place]) for place in small)), entries(small)
+    for place in small:
+        own = F.broadcast(shared.toDF("_cell", f"_code{place}"))
+        rows = rows.join(own, F.expr(f"{cell(place)} = _cell"), "left").drop("_cell")
+    if large:
+        wanted = df.selectExpr(quoted(key), f"explode({array(map(cell, large))}) AS _cell")
+        picks = (F.expr(f"max(IF(_cell.field_no = {place}, code, NULL)) AS _code{place}") for place in large)
+        gathered = lookup(wanted, entries(large), ["_cell"]).groupBy(key).agg(*picks)
+        rows = rows.join(gathered, key) if small else gathered
+    return rows.selectExpr(quoted(key), *(f"_code{place} AS {quoted(field)}" for place, field in enumerate(fields)))
 
 
 def one_hot_encode(
@@ -95,19 +121,36 @@ def hash_encode(df: DataFrame, key: str, fields: Sequence[str], buckets: int) ->
 
 @dataclass(frozen=True)
 class Indicators:
-    """A dense block of 0/1 indicators for a text column with few values. An unseen value sets none."""
+    """A block of 0/1 indicators for a text column with any number of values. A row carries only the one it sets.
+
+    ``table`` has each ``category`` with its ``position``, and its indicator's ``mean`` and sample ``deviation``.
+    """
 
     column: str
-    categories: tuple[str, ...]
+    table: DataFrame
+    width: int
 
     @classmethod
     def fit(cls, df: DataFrame, column: str) -> Indicators:
-        rows = df.selectExpr(category(quoted(column))).distinct().limit(_MOST_DENSE_INDICATORS + 1).collect()
-        if len(rows) > _MOST_DENSE_INDICATORS:
-            raise ValueError(f"{column!r} has too many values for dense indicators; use one_hot_encode")
-        return cls(column, tuple(sorted(row[0] for row in rows)))
-
-    def before(self, numbers: str) -> str:
-        """SQL for the indicators followed by the array ``numbers``."""
-        own = category(quoted(self.column))
-        return f"concat(transform({texts(self.categories)}, _known -> double(_known = {own})), {numbers})"
+        counts = number_rows(df.groupBy(F.expr(category(quoted(column))).alias("category")).count(), ["category"], "at")
+        width, rows = counts.selectExpr("count(*)", "coalesce(sum(count), 0)").collect()[0]
+        variance = f"coalesce(try_divide(count / {rows}D * ({rows}L - count), {rows - 1}D), 0D)"
+        moments = (f"count / {rows}D AS mean", f"sqrt({variance}) AS deviation")
+        return cls(column, materialize(counts.selectExpr("category", "int(at) AS position", *moments)), width)
+
+    def transform(self, df: DataFrame, scaled: bool = False) -> DataFrame:
+        """Add ``indicator``: the ``position`` of the row's category, its ``value``, and the ``width`` of the block.
+
+        The value is 1, divided by the deviation if ``scaled``. It is 0 for a constant that is scaled and for a
+        category that was not seen.
+        """
+        value = "coalesce(try_divide(1D, deviation), 0D)" if scaled else "1D"
+        known = self.table.selectExpr("category AS _category", "position AS _position", f"{value} AS _value")
+        rows = lookup(df.withColumn("_category", F.expr(category(quoted(self.column)))), known, ["_category"])
+        indicator = f"struct(nvl(_position, 0) AS position, nvl(_value, 0D) AS value, {self.width} AS width)"
+        return rows.selectExpr(*map(quoted, df.columns), f"{indicator} AS indicator")
+
+    def scaled_means(self) -> np.ndarray:
+        """The mean of each scaled indicator, by position. A linear model folds it into its intercept."""
+        means = self.table.selectExpr("position", "coalesce(try_divide(mean, deviation), 0D)").toArrow()
+        return means.sort_by("position")[1].to_numpy()

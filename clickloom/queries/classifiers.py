@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.values import non_negative
 from clickloom.jobs import pages, tabular
 from clickloom.jobs.click_logs import fit_binned_logistic
 from clickloom.models.linear import ClassSums, Descent, descend
-from clickloom.models.tuning import Search
+from clickloom.operators.encoding import Indicators
 from clickloom.operators.scaling import Moments, filled_array
+from clickloom.plans.lookup import lookup
 from clickloom.plans.storage import materialize, spread
 from clickloom.queries.features import DISPLAY_SPEC
 from clickloom.queries.ingestion import PARSED_PAGES_SQL, PARSED_PLOTS_SQL
@@ -32,14 +31,24 @@ def page_scaled_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every feature of every labelled page: raw, standardised, and clamped and scaled for naive Bayes."""
     labelled = records(parse_pages(_page_lines(spark, sf_dir).where("file_name = 'train'")))
     labelled = materialize(labelled.select("line_id", "category", "measures"))
-    features = pages.PageFeatures.fit(labelled)
-    rows = labelled.selectExpr("line_id", f"{features.sql} AS raw")
-    rows = rows.selectExpr("*", f"transform(raw, x -> {non_negative('x')}) AS clamped")
-    standardized = Moments.fit(rows, "raw", len(features.names)).scaled("raw", centre=True)
-    unit_variance = Moments.fit(rows, "clamped", len(features.names)).scaled("clamped", centre=False)
-    rows = rows.selectExpr("line_id", "raw", f"{standardized} AS standardized", f"{unit_variance} AS unit_variance")
-    cells = rows.selectExpr("line_id", "posexplode(arrays_zip(raw, standardized, unit_variance)) AS (position, cell)")
-    return cells.select("line_id", "position", "cell.*")
+    indicators = Indicators.fit(labelled, "category")
+    rows = labelled.selectExpr("line_id", "measures AS raw", f"transform(measures, x -> {non_negative('x')}) clamped")
+    standardized = Moments.fit(rows, "raw", len(PAGE_MEASURES)).scaled("raw", centre=True)
+    unit_variance = Moments.fit(rows, "clamped", len(PAGE_MEASURES)).scaled("clamped", centre=False)
+    measures = (
+        rows.selectExpr("line_id", "raw", f"{standardized} AS standardized", f"{unit_variance} AS unit_variance")
+        .selectExpr("line_id", "posexplode(arrays_zip(raw, standardized, unit_variance)) AS (place, cell)")
+        .selectExpr("line_id", f"place + {indicators.width} AS position", "cell.*")
+    )
+    places = labelled.selectExpr("line_id", "category AS own", f"explode(sequence(0, {indicators.width - 1})) position")
+    flags = lookup(places, indicators.table, ["position"]).selectExpr(
+        "line_id",
+        "position",
+        "double(category = own) AS raw",
+        "coalesce(try_divide(raw - mean, deviation), 0D) AS standardized",
+        "coalesce(try_divide(raw, deviation), 0D) AS unit_variance",
+    )
+    return flags.unionByName(measures)
 
 
 SCALED_PAGE_FEATURES_SQL = f"""
@@ -69,7 +78,7 @@ def _with_class_sizes(trial: dict) -> dict:
 def page_tree_tune_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation results of 72 decision trees for the pages, with the best one marked."""
     output = Output.fresh(spark, "page-trees")
-    search = pages.tune_tree(_page_lines(spark, sf_dir), output)
+    search = pages.tune_pages(_page_lines(spark, sf_dir), "tree", output)
     n_train = output.read_report("split_sizes")[0]["train"]
     rows = (_with_class_sizes(trial) | {"n_train": n_train} for trial in search.leaderboard)
     return small_table(spark, rows, f"trial INT, {_TREE_PARAMETERS}, n_train BIGINT, {_TREE_OUTCOMES}, is_best BOOLEAN")
@@ -77,29 +86,35 @@ def page_tree_tune_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_tree_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each decision tree parameter alone changes the validation result for the pages."""
-    search = pages.tune_tree(_page_lines(spark, sf_dir), Output.fresh(spark, "page-sweep"), pages.TREE_SWEEP)
+    search = pages.sweep_tree(_page_lines(spark, sf_dir), Output.fresh(spark, "page-sweep"))
     rows = map(_with_class_sizes, search.leaderboard)
     return small_table(spark, rows, f"trial INT, swept STRING, {_TREE_PARAMETERS}, {_TREE_OUTCOMES}")
 
 
-def _leaderboard(spark: SparkSession, sf_dir: str, job: Callable[..., Search], parameters: str) -> DataFrame:
-    search = job(_page_lines(spark, sf_dir), Output.fresh(spark, "page-tuning"))
+def _leaderboard(spark: SparkSession, sf_dir: str, family: str, parameters: str) -> DataFrame:
+    search = pages.tune_pages(_page_lines(spark, sf_dir), family, Output.fresh(spark, "page-tuning"))
     return small_table(spark, search.leaderboard, f"trial INT, {parameters}, {_TESTED}")
 
 
 def page_logistic_tune_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation results of 36 mini-batch logistic regressions, and the test result of the best."""
-    return _leaderboard(spark, sf_dir, pages.tune_logistic, "iterations INT, step_size DOUBLE, fraction DOUBLE")
+    return _leaderboard(spark, sf_dir, "logistic", "iterations INT, step_size DOUBLE, fraction DOUBLE")
 
 
 def page_svm_tune_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation results of 60 linear support vector machines, and the test result of the best."""
-    return _leaderboard(spark, sf_dir, pages.tune_svm, "iterations INT, step_size DOUBLE, penalty DOUBLE")
+    return _leaderboard(spark, sf_dir, "svm", "iterations INT, step_size DOUBLE, penalty DOUBLE")
 
 
 def page_bayes_tune_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation results of 11 naive Bayes models, and the test result of the best."""
-    return _leaderboard(spark, sf_dir, pages.tune_bayes, "smoothing DOUBLE")
+    return _leaderboard(spark, sf_dir, "bayes", "smoothing DOUBLE")
+
+
+def page_winner_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The verdict on every page, labelled or not, of each family's best model after it was saved and loaded again."""
+    lines, output = _page_lines(spark, sf_dir), Output.fresh(spark, "page-winners")
+    return pages.classify_pages(lines, pages.save_winners(lines, output), output)
 
 
 def cover_tree_tune_job(spark: SparkSession, sf_dir: str) -> DataFrame:

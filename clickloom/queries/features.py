@@ -197,7 +197,7 @@ FROM bins GROUP BY line_id
 
 def head_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first ten rows of the display log, as a preview."""
-    return splits.head(read_table(spark, sf_dir, "display_ads"), "line_id", 10)
+    return read_table(spark, sf_dir, "display_ads").orderBy("line_id").limit(10)
 
 
 FIRST_ROWS_SQL = "SELECT * FROM display_ads ORDER BY line_id LIMIT 10"

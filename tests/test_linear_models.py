@@ -23,9 +23,14 @@ def page_matrix(folder):
     return x, rows.label.to_numpy(), rows.line_id.map(plain_split).to_numpy()
 
 
-def scaled(x, centre):
-    varies = np.ptp(x, axis=0) > 0
-    return (x - centre * x.mean(axis=0)) * varies / np.where(varies, x.std(axis=0, ddof=1), 1)
+def scaled(x, centre, fitted=slice(None)):
+    varies = np.ptp(x[fitted], axis=0) > 0
+    return (x - centre * x[fitted].mean(axis=0)) * varies / np.where(varies, x[fitted].std(axis=0, ddof=1), 1)
+
+
+def evidence(x, in_class, smoothing):
+    sums = x[in_class].sum(axis=0) + smoothing
+    return np.log(in_class.sum() + smoothing) + x @ np.log(sums / sums.sum())
 
 
 def plain_descent(x, y, slope, steps, step_size, penalty):
@@ -90,14 +95,13 @@ def test_naive_bayes_models(request, spark, tables):
     x, y, split = page_matrix(folder)
     x = scaled(x.clip(0), centre=False)
 
-    def evidence(label, smoothing):
-        own = x[(split == "train") & (y == label)]
-        sums = own.sum(axis=0) + smoothing
-        return np.log(len(own) + smoothing) + x @ np.log(sums / sums.sum())
+    def predicted(row):
+        against, in_favour = (evidence(x, (split == "train") & (y == label), row.smoothing) for label in (0, 1))
+        return in_favour > against
 
     board = classifiers.page_bayes_tune_job(spark, folder).collect()
     assert len(board) == 11
-    assert_leaderboard(board, y, split, lambda row: evidence(1, row.smoothing) > evidence(0, row.smoothing))
+    assert_leaderboard(board, y, split, predicted)
 
 
 @on_ordinary_and_odd_tables
@@ -138,13 +142,41 @@ def test_binned_logistic_comes_close_to_the_optimum(spark, small_tables, output)
     assert 0.65 <= plain_auc(test.label, test.score) == pytest.approx(curve[-1]["test_auc"])
 
 
-def test_the_winner_is_saved_with_its_features(spark, small_tables, output):
-    search = pages.tune_bayes(read_table(spark, small_tables, "page_lines"), output)
-    loaded = LinearClassifier.load(output.folder / "model")
-    assert np.array_equal(loaded.weights, search.best.model.weights)
-    assert len(output.read_report("features")) == loaded.weights.shape[1]
-    assert output.read_report("trials") == search.leaderboard
-    assert all(trial["seconds"] > 0 for trial in search.leaderboard)
+def test_saved_winners_judge_labelled_and_new_pages_as_before_saving(spark, small_tables, output):
+    lines = read_table(spark, small_tables, "page_lines")
+    verdicts = pages.classify_pages(lines, pages.save_winners(lines, output), output).toPandas()
+    records = run_sql(small_tables, f"FROM ({PARSED_PAGES_SQL}) WHERE status = 'ok' ORDER BY line_id").to_pandas()
+    known, y = (records.file_name == "train").to_numpy(), records.label.to_numpy()
+    train = known & (records.line_id.map(plain_split) == "train").to_numpy()
+    indicators = records.category.to_numpy()[:, None] == np.unique(records.category[known])
+    x = np.hstack([indicators, records[list(PAGE_MEASURES)]])
+    assert not indicators[~known].any(axis=1).all()
+
+    found, best = {}, {}
+    for family, own in verdicts.sort_values("line_id").groupby("family"):
+        trials, checked = output.within(family).read_report("trials"), own[own.split == "validation"]
+        found[family], best[family] = own.prediction.tolist(), next(trial for trial in trials if trial["is_best"])
+        assert (own.trial == best[family]["trial"]).all() and ((own.split == "score") == ~known).all()
+        assert plain_auc(checked.label, checked.prediction) == pytest.approx(best[family]["auc"])
+        assert all(trial["seconds"] > 0 for trial in trials)
+    assert best["tree"]["auc"] >= 0.65 and best["logistic"]["auc"] >= 0.7
+
+    standard, descent = scaled(x, True, known), [best["svm"][name] for name in ("iterations", "step_size", "penalty")]
+    assert found["svm"] == (standard @ plain_descent(standard[train], y[train], hinge_slope, *descent) > 0).tolist()
+    clamped, smoothing = scaled(x.clip(0), False, known), best["bayes"]["smoothing"]
+    against, in_favour = (evidence(clamped, train & (y == label), smoothing) for label in (0, 1))
+    assert found["bayes"] == (in_favour > against).tolist()
+    assert [folder.names() for folder in pages.save_winners(lines, output).values()] == [["v000001"]] * 4
+
+
+@pytest.mark.parametrize(
+    ("family", "trial"), [("bayes", {"smoothing": 1.0}), ("svm", {"iterations": 2, "step_size": 10.0})]
+)
+def test_seventy_thousand_categories_are_learned(spark, output, family, trial):
+    record = "concat_ws('\t', 'url', id, '{}', id % 70000, array_repeat('1', 22), id % 2)"
+    lines = spark.range(-1, 140_000).selectExpr("id AS line_id", "'train' AS file_name", f"{record} AS line")
+    search = pages.tune_pages(lines, family, output, [trial])
+    assert search.best.model.weights.shape == (2, 70_022) and search.leaderboard[0]["auc"] > 0.85
 
 
 def test_without_validation_rows_the_first_trial_wins(spark):

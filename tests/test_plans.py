@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from clickloom.operators import splits
 from clickloom.queries import companies, embeddings, evaluation, features, histories
-from tests.helpers import plan_of
+from clickloom.session import BROADCAST_BYTES
+from clickloom.sources.tables import read_table
+from tests.helpers import assert_matches_sql, plan_of, session_with
 
 
 def shuffles(plan: str) -> int:
@@ -23,7 +26,8 @@ def shuffles(plan: str) -> int:
         (companies.name_tokens, 0),
         (companies.bag_of_words, 0),
         (features.stats_with_missing, 1),
-        (features.label_encode, 1),
+        (features.label_encode, 0),
+        (features.one_hot_encode, 0),
         (embeddings.second_order_features, 1),
         (histories.behaviour_history, 4),
     ],
@@ -40,10 +44,22 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_tables):
 
 
 def test_the_head_of_a_log_is_a_filter_on_the_scan(spark, tiny_tables):
-    plan = plan_of(features.head_rows(spark, tiny_tables))
+    plan = plan_of(splits.head(read_table(spark, tiny_tables, "display_ads"), "line_id", 10))
     assert "LessThan(line_id" in plan and "Exchange" not in plan
 
 
+def test_a_preview_is_one_scan(spark, tiny_tables):
+    plan = plan_of(features.head_rows(spark, tiny_tables))
+    assert plan.startswith("TakeOrderedAndProject") and plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_only_fields_with_large_dictionaries_are_regrouped(spark, tiny_tables):
+    coded = features.label_encode(session_with(spark, {BROADCAST_BYTES.key: 20_000}), tiny_tables)
+    logical = coded._jdf.queryExecution().analyzed().toString()
+    assert 3 < logical.count("max(if") < 23
+    assert_matches_sql(coded, tiny_tables, features.CODED_LOG_SQL)
+
+
 def test_eleven_lookups_share_one_broadcast(spark, tiny_tables):
     vectors = embeddings.embed_fields(spark, tiny_tables)
     vectors.collect()

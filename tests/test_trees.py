@@ -5,9 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from clickloom.jobs import tabular
 from clickloom.models.trees import Tree, fit_trees
 from clickloom.models.tuning import grid, predict_each
 from clickloom.queries import classifiers
+from clickloom.sources.tables import read_table
 from tests.helpers import assert_rows, plain_split, rows_of
 
 
@@ -57,14 +59,29 @@ def test_page_sweep(spark, small_tables):
     assert board.auc[[0, 4, 10]].nunique() == 1 and board.auc.mean() >= 0.55
 
 
-def test_forest_cover(spark, small_tables):
-    test = classifiers.cover_tree_tune_job(spark, small_tables).where("split = 'test'").toPandas()
-    assert (test.prediction == test.label).mean() >= 0.65
+def test_trials_are_timed_alone_or_divide_the_time_of_their_fit(spark):
+    trials = grid(max_depth=(1, 5), max_bins=(10,))
+    alone, shared = (fit_trees(made_up_examples(spark), "id", 3, trials, timed) for timed in (True, False))
+    assert [trial.fit for trial in alone + shared] == [1, 2, 1, 1]
+    assert len(alone[0].model.nodes) < len(alone[1].model.nodes) and alone[0].seconds != alone[1].seconds
+    assert shared[1].seconds == pytest.approx(3 * shared[0].seconds)
 
 
-def test_rentals(spark, small_tables):
-    test = classifiers.bike_tree_tune_job(spark, small_tables).where("split = 'test'").toPandas()
-    assert ((test.prediction - test.label) ** 2).mean() ** 0.5 < 0.6 * test.label.std()
+def test_forest_cover(spark, small_tables, output):
+    rows = tabular.classify_cover(read_table(spark, small_tables, "cover_lines"), output).toPandas()
+    accuracies = (rows.prediction == rows.label).groupby(rows.split).mean()
+    best = max(output.read_report("trials"), key=lambda trial: round(trial["accuracy"], 9))
+    assert accuracies["test"] >= 0.65 and accuracies["validation"] == pytest.approx(best["accuracy"])
+    assert best["is_best"] and all((rows[name] == best[name]).all() for name in ("impurity", "max_depth", "max_bins"))
+
+
+def test_rentals(spark, small_tables, output):
+    rows = tabular.predict_rentals(read_table(spark, small_tables, "bike_lines"), output).toPandas()
+    errors = ((rows.prediction - rows.label) ** 2).groupby(rows.split).mean() ** 0.5
+    best = min(output.read_report("trials"), key=lambda trial: round(trial["rmse"], 9))
+    assert errors["test"] < 0.6 * rows.label[rows.split == "test"].std()
+    assert errors["validation"] == pytest.approx(best["rmse"])
+    assert best["is_best"] and all((rows[name] == best[name]).all() for name in ("max_depth", "max_bins"))
 
 
 @pytest.mark.parametrize(
