@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickloom.functions.literals import quoted
 from clickloom.plans.storage import Location, scratch
 
 logger = logging.getLogger(__name__)
@@ -85,11 +86,13 @@ class Output:
         """Write a Parquet table and return it as read back, so later steps do not compute it again."""
         with new_version(self.folder / name, {"schema": df.schema.jsonValue()}) as target:
             df.write.partitionBy(list(partition_by)).parquet(target.path)
-        return self._scan(target, df.schema)
+        return self._scan(target, df.schema, "parquet", {})
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a table, in whatever format it was written."""
         version = require_latest(self.folder / name)
-        return self._scan(version.folder, StructType.fromJson(version.note["schema"]))
+        note = {"format": "parquet", "options": {}} | version.note
+        return self._scan(version.folder, StructType.fromJson(note["schema"]), note["format"], note["options"])
 
     def path(self, name: str) -> str:
         """The folder that holds the current files of a result, for readers outside this library."""
@@ -108,5 +111,5 @@ class Output:
         content = (require_latest(self.folder / name).folder / "report.json").read()
         return [json.loads(line) for line in content.splitlines()]
 
-    def _scan(self, folder: Location, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+    def _scan(self, folder: Location, schema: StructType, form: str, options: Mapping) -> DataFrame:
+        return self.spark.read.load(folder.path, form, schema, **options).select(*map(quoted, schema.names))

@@ -6,11 +6,14 @@ of its file, and ``bad`` for anything else. The typed columns are null unless th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clickloom.functions.literals import quoted
 from clickloom.functions.values import NUMBER, NUMBER_OR_MISSING, matches, non_negative, parse_number
 from clickloom.plans.lookup import lookup
 from clickloom.plans.storage import materialize
@@ -89,6 +92,28 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     return _parse(lines, _TRIMMED, " ", matches("body", "(?s)[^ ]++ [^ ]++ [01](?: .*)?"), columns)
 
 
+def parse_delimited(lines: DataFrame, schema: str, separator: str, more_fields: bool = False) -> DataFrame:
+    """Headerless fields without quoting rules, as the columns of ``schema``. An empty field is null.
+
+    A line is bad if it has too few fields, or too many unless ``more_fields`` allows them, if a field cannot be read
+    as its type, or if one that the schema marks ``NOT NULL`` is empty.
+    """
+    declared = StructType.fromDDL(schema)
+    raw = [f"nullif(get(fields, {place}), '')" for place in range(len(declared))]
+    typed = [f"try_cast({value} AS {field.dataType.simpleString()})" for value, field in zip(raw, declared)]
+    checks = (
+        f"({value} IS NOT NULL OR {field.nullable} AND {source} IS NULL)"
+        for source, value, field in zip(raw, typed, declared)
+    )
+    valid = " AND ".join([f"size(fields) {'>=' if more_fields else '='} {len(declared)}", *checks])
+    columns = (f"IF(status = 'ok', {value}, NULL) AS {quoted(field.name)}" for value, field in zip(typed, declared))
+    return (
+        lines.select(*_LINE, F.split("line", re.escape(separator)).alias("fields"))
+        .selectExpr("*", f"IF({valid}, 'ok', 'bad') AS status")
+        .selectExpr(*_LINE, "status", *columns)
+    )
+
+
 def records(parsed: DataFrame) -> DataFrame:
     """The records among parsed lines, without their text."""
     return parsed.where("status = 'ok'").drop("status", "line")

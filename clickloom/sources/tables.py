@@ -56,6 +56,11 @@ SCHEMAS = {
     ),
     "field_vectors": "feature_id BIGINT, field STRING, weight DOUBLE, vec ARRAY<DOUBLE>",
     "score_log": "score_id BIGINT, model STRING, task STRING, scored_at TIMESTAMP_NTZ, label DOUBLE, prediction DOUBLE",
+    "model_embeddings": (
+        "entry_id BIGINT, field STRING, value STRING, weight DOUBLE, vec ARRAY<DOUBLE>, gen_vec ARRAY<DOUBLE>, "
+        "region_vec ARRAY<DOUBLE>, pair_vec ARRAY<DOUBLE>, cross_vec ARRAY<DOUBLE>"
+    ),
+    "model_layers": "layer_row_id BIGINT, model STRING, tensor STRING, row_no INT, weights ARRAY<DOUBLE>",
     "documents": "doc_id BIGINT, text STRING",
 }
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.literals import quoted
+from clickloom.fields import Field
+from clickloom.functions.literals import quoted, text
+from clickloom.functions.vectors import unpadded
 from clickloom.plans.lookup import broadcast_if_small
 from clickloom.plans.ordering import Slices
 from clickloom.plans.storage import materialize
@@ -22,6 +25,26 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
 }
+_WITH_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
+
+
+class ListColumn(NamedTuple):
+    """A column whose text lists integer ids. A model pools the first ``length`` that are neither empty nor 0."""
+
+    name: str
+    length: int
+    combiner: str = "mean"
+    separator: str = "|"
+
+    @property
+    def field(self) -> Field:
+        return Field(self.name, "multi", shape=(self.length,), combiner=self.combiner)
+
+    @property
+    def ids(self) -> str:
+        """SQL for those ids."""
+        parts = f"split({quoted(self.name)}, {text(re.escape(self.separator))})"
+        return unpadded(f"CAST(array_remove({parts}, '') AS ARRAY<BIGINT>)", self.length)
 
 
 def in_reading_order(scan: DataFrame, name: str = "line_id") -> DataFrame:
@@ -45,9 +68,10 @@ def in_reading_order(scan: DataFrame, name: str = "line_id") -> DataFrame:
     return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift", *split)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files at a path as ``(line_id, file_name, line)``, each file named by its full path."""
-    return in_reading_order(spark.read.text(path).selectExpr("_metadata.file_path AS file_name", "value AS line"))
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The files at a path as ``(line_id, file_name, line)``, each file named by its full path."""
+    line = "value" if encoding.upper() == "UTF-8" else f"decode(CAST(value AS BINARY), {text(encoding)})"
+    return in_reading_order(spark.read.text(path).selectExpr("_metadata.file_path AS file_name", f"{line} AS line"))
 
 
 def read_named_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -59,11 +83,6 @@ def read_named_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     return lines
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, separator: str, encoding: str = "UTF-8") -> DataFrame:
-    """Headerless text without quoting rules. Fields beyond the schema are ignored; unreadable ones are null."""
-    return spark.read.csv(path, schema=schema, sep=separator, quote="", encoding=encoding)
-
-
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = False) -> DataFrame:
     """Comma-separated files with a header. Without a schema, names come from the header and all columns are text.
 
@@ -72,29 +91,39 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, line_bre
     """
     reader = spark.read.options(**_CSV, enforceSchema=False, mode="FAILFAST")
     if line_breaks:
-        reader = reader.options(multiLine=True, lineSep="\n")
+        reader = reader.options(**_WITH_LINE_BREAKS)
     return reader.csv(path, schema=schema)
 
 
-def read_click_log(spark: SparkSession, path: str, label: str, dense: str, key: str | None = None) -> DataFrame:
+def read_click_log(
+    spark: SparkSession,
+    path: str,
+    label: str,
+    dense: str,
+    key: str | None = None,
+    lists: Sequence[ListColumn] = (),
+    time: str | None = None,
+) -> DataFrame:
     """A comma-separated click log with a header.
 
     The ``label`` column becomes an integer named ``label``, which is null if the file has no such column. Columns
-    whose whole name matches the pattern ``dense`` become doubles, and all others stay exact text. Without a ``key``
-    column, the rows are numbered as ``line_id``.
+    whose whole name matches the pattern ``dense`` become doubles, ``lists`` become arrays and ``time`` a timestamp.
+    All others stay exact text. Without a ``key`` column, the rows are numbered as ``line_id``.
     """
     log = read_csv(spark, path)
-    typed = [
-        f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" if re.fullmatch(dense, name) else quoted(name)
-        for name in log.columns
-        if name != label
-    ]
+    parsed = {name: f"CAST({quoted(name)} AS DOUBLE)" for name in log.columns if re.fullmatch(dense, name)}
+    parsed |= {column.name: column.ids for column in lists}
+    parsed |= {time: f"CAST({quoted(time)} AS TIMESTAMP_NTZ)"} if time else {}
+    if unknown := [name for name in parsed if name not in log.columns]:
+        raise ValueError(f"the log has no columns {unknown}")
+    typed = [f"{parsed.get(name, quoted(name))} AS {quoted(name)}" for name in log.columns if name != label]
     log = log.selectExpr(*typed, f"CAST({quoted(label) if label in log.columns else 'NULL'} AS INT) AS label")
     return log.select(*map(quoted, [key, *log.drop(key).columns])) if key else in_reading_order(log)
 
 
 def write_csv(output: Output, name: str, df: DataFrame) -> str:
     """Write comma-separated files, each with a header, and return their folder. File names keep the row order."""
-    with new_version(output.folder / name, {}) as target:
+    note = {"schema": df.schema.jsonValue(), "format": "csv", "options": _CSV | _WITH_LINE_BREAKS}
+    with new_version(output.folder / name, note) as target:
         df.write.options(**_CSV, lineSep="\n").csv(target.path)
     return target.path

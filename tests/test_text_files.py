@@ -1,9 +1,11 @@
 from pathlib import Path
 
+import pytest
+
 from clickloom.jobs.click_logs import extract_heads
 from clickloom.jobs.ingest import ingest
 from clickloom.sources import text
-from clickloom.sources.records import parse_quotas
+from clickloom.sources.records import parse_delimited, parse_quotas
 from tests.helpers import assert_rows, lines_table, session_with
 
 
@@ -24,10 +26,21 @@ def test_named_inputs_follow_each_other(spark, tmp_path):
     assert_rows(found, [(1, "train", "1"), (2, "train", "2"), (3, "score", "3")])
 
 
-def test_delimited_text_has_no_quoting(spark, tmp_path):
-    (tmp_path / "movies").write_bytes('1|"Café|1990\n2|Two "Q" \nx|Bad\n3|\n'.encode("latin-1"))
-    found = text.read_delimited(spark, str(tmp_path), "id BIGINT, title STRING", "|", "ISO-8859-1")
-    assert_rows(found, [(1, '"Café'), (2, 'Two "Q" '), (None, "Bad"), (3, None)])
+def test_delimited_text_has_no_quoting_and_bad_lines_are_marked(spark, tmp_path):
+    # Made-up lines, the last three broken on purpose.
+    (tmp_path / "movies").write_bytes('1|"Café|1990\n2|Two "Q" \n3|\nx|Bad\n|No id\n4\n'.encode("latin-1"))
+    lines = text.read_lines(spark, str(tmp_path), "ISO-8859-1")
+    found = parse_delimited(lines, "id BIGINT NOT NULL, title STRING", "|", more_fields=True)
+    expected = [("ok", 1, '"Café'), ("ok", 2, 'Two "Q" '), ("ok", 3, None), *[("bad", None, None)] * 3]
+    assert_rows(found.select("status", "id", "title"), expected)
+
+
+def test_list_columns_are_read_as_their_first_real_ids(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("id,tags\na,3.0..3.5.6\nb,\n")
+    found = text.read_click_log(spark, str(tmp_path), "label", "", "id", [text.ListColumn("tags", 3, "max", ".")])
+    assert_rows(found, [("a", [3, 3, 5], None), ("b", [], None)])
+    with pytest.raises(ValueError, match="topics"):
+        text.read_click_log(spark, str(tmp_path), "label", "", lists=[text.ListColumn("topics", 3)])
 
 
 def test_a_click_log_keeps_its_categories_as_text(spark, tmp_path):
@@ -44,6 +57,7 @@ def test_extracts_hold_the_first_rows_in_order_under_their_own_headers(large, ou
     found = extract_heads(logs, output, {"train": 5000, "test": 3})
     expected = [("train", n, n % 2, str(n)) for n in range(1, 5001)] + [("test", n, None, str(n)) for n in (1, 2, 3)]
     assert_rows(found, expected)
+    assert_rows(output.read("train"), [(n % 2, str(n)) for n in range(1, 5001)])
     for name, header in (("train", "label,c1"), ("test", "c1")):
         files = list(Path(output.path(name)).glob("*.csv"))
         assert len(files) > 1 and {file.read_text().splitlines()[0] for file in files} == {header}
