@@ -7,7 +7,8 @@ Examples are labelled rows with a ``split``.
 from __future__ import annotations
 
 import statistics
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +19,21 @@ from clickloom.models.neural.model import ClickModel
 from clickloom.models.neural.training import Epoch, Schedule, Trainer
 from clickloom.operators import metrics
 from clickloom.operators.profile import with_vocabularies
-from clickloom.operators.splits import holdout_split
+from clickloom.operators.splits import chronological_split, holdout_split
+from clickloom.plans.storage import materialize
 from clickloom.sources.output import Output, latest
 
 # The architectures that are compared unless the caller names others.
 COMPARED = ("deepfm", "ccpm", "fnn", "pnn", "nfm", "afm", "dcn", "xdeepfm", "autoint", "fgcnn")
 
 
-def labelled_examples(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The labelled rows, shuffled into train, validation and test sets of 64:16:20."""
-    return holdout_split(log.where("label IS NOT NULL"), key)
+def labelled_examples(log: DataFrame, key: Sequence[str], time: str | None = None) -> DataFrame:
+    """The labelled rows, shuffled into train, validation and test sets of 64:16:20.
+
+    With a ``time`` column the log is one of events: a redelivered row counts once, and the sets follow one another.
+    """
+    labelled = log.where("label IS NOT NULL")
+    return chronological_split(materialize(labelled.distinct()), time, *key) if time else holdout_split(labelled, key)
 
 
 def train_and_score(
@@ -39,9 +45,9 @@ def train_and_score(
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Write the fitted ``model`` and the ``scores`` of all examples; report the ``losses`` and the ``test_quality``."""
-    with Trainer.of(examples, key, _checked(examples, spec, [architecture]), schedule) as trainer:
+    with prepared_trainer(examples, key, spec, [architecture], schedule) as trainer:
         model, epochs = trainer.fit(architecture)
-    _report_losses(epochs, output)
+    report_losses(epochs, output)
     model.save(output.folder / "model", only=False)
     scores = output.write("scores", trainer.scores(model))
     _report_quality(scores, architecture, output)
@@ -55,12 +61,13 @@ def model_click_log(
     architecture: Architecture,
     output: Output,
     schedule: Schedule = Schedule(),
+    time: str | None = None,
 ) -> DataFrame:
     """Split a log, report its ``fields`` with their roles and vocabulary sizes, and :func:`train_and_score`."""
     architecture.check(spec)
     spec = with_vocabularies(log.where("label IS NOT NULL"), spec)
     output.report("fields", ({"field": f.name, "role": f.role, "vocabulary": f.vocabulary or 0} for f in spec))
-    return train_and_score(labelled_examples(log, key), key, spec, architecture, output, schedule)
+    return train_and_score(labelled_examples(log, key, time), key, spec, architecture, output, schedule)
 
 
 def train_resumably(
@@ -70,12 +77,13 @@ def train_resumably(
     architecture: Architecture,
     output: Output,
     schedule: Schedule = Schedule(),
+    time: str | None = None,
 ) -> list[Epoch]:
     """Train with the ``state`` saved after every epoch. Run again on the same folder, it goes on where it stopped."""
-    examples = labelled_examples(log, key)
-    with Trainer.of(examples, key, _checked(examples, spec, [architecture]), schedule) as trainer:
+    examples = labelled_examples(log, key, time)
+    with prepared_trainer(examples, key, spec, [architecture], schedule) as trainer:
         model, epochs = trainer.fit(architecture, state=output.folder / "state", rescore_train=True)
-    _report_losses(epochs, output)
+    report_losses(epochs, output)
     model.save(output.folder / "model", only=False)
     return epochs
 
@@ -94,9 +102,9 @@ def score_unlabelled(
     """
     examples, folder = labelled_examples(log, key), output.folder / "model"
     if latest(folder) is None:
-        with Trainer.of(examples, key, _checked(examples, spec, [architecture]), schedule) as trainer:
+        with prepared_trainer(examples, key, spec, [architecture], schedule) as trainer:
             model, epochs = trainer.fit(architecture)
-        _report_losses(epochs, output)
+        report_losses(epochs, output)
         model.save(folder)
     rows = examples.unionByName(log.where("label IS NULL").withColumn("split", F.lit("score")))
     return output.write("scores", ClickModel.load(folder).score(rows, key, ["split", "label"]), partition_by=["split"])
@@ -113,7 +121,7 @@ def compare_models(
     """Train the architectures on one split and encoding. Keep their ``test_scores`` and report the ``comparison``."""
     examples = labelled_examples(log, key)
     seconds, scores = {}, None
-    with Trainer.of(examples, key, _checked(examples, spec, architectures.values()), schedule) as trainer:
+    with prepared_trainer(examples, key, spec, architectures.values(), schedule) as trainer:
         for name, architecture in architectures.items():
             model, epochs = trainer.fit(architecture)
             seconds[name] = statistics.fmean(epoch.seconds for epoch in epochs)
@@ -136,18 +144,26 @@ def compare_models(
     return output.report("comparison", rows)
 
 
-def _checked(examples: DataFrame, spec: FeatureSpec, architectures: Iterable[Architecture]) -> FeatureSpec:
-    """Reject unsuitable fields or parameters before any training, and count vocabularies where they are needed."""
+def prepared_trainer(
+    examples: DataFrame,
+    key: Sequence[str],
+    spec: FeatureSpec,
+    architectures: Collection[Architecture],
+    schedule: Schedule,
+) -> AbstractContextManager[Trainer]:
+    """Reject unsuitable fields or parameters, count vocabularies where needed, and size the blocks for all models."""
     spec.validate(examples.schema)
-    needed = False
     for architecture in architectures:
         architecture.check(spec)
-        needed |= architecture.needs_vocabulary
     uncounted = any(field.vocabulary is None for field in spec.having("sparse", "multi"))
-    return with_vocabularies(examples, spec) if needed and uncounted else spec
+    if uncounted and any(architecture.needs_vocabulary for architecture in architectures):
+        spec = with_vocabularies(examples, spec)
+    for architecture in architectures:
+        schedule = schedule.within_memory(architecture, spec)
+    return Trainer.of(examples, key, spec, schedule)
 
 
-def _report_losses(epochs: Sequence[Epoch], output: Output) -> None:
+def report_losses(epochs: Sequence[Epoch], output: Output) -> None:
     output.report("losses", (epoch._asdict() for epoch in epochs))
 
 

@@ -124,7 +124,7 @@ class _Embedded(Architecture):
 
     def check(self, spec):
         super().check(spec)
-        _require(self.needs_vocabulary or self.width >= 1, "the embedding width must be positive")
+        _require(self.width is None or self.width >= 1, "the embedding width must be positive")
 
     def parts(self, spec):
         return {"embedding": self.width} | ({"linear": 1} if self.linear else {})
@@ -280,9 +280,10 @@ class PNN(_Deep):
 
 @dataclass(frozen=True, kw_only=True)
 class DCN(_Deep):
-    """Cross layers beside a network. Without a ``width``, each field's width follows its vocabulary size."""
+    """Cross layers beside a network. Without a ``width`` or ``field_widths``, a field's follows its vocabulary."""
 
     width: int | None = None
+    field_widths: Sequence[int] | None = None
     cross_layers: int = 2
     l2_cross: float = 1e-5
 
@@ -290,7 +291,7 @@ class DCN(_Deep):
 
     @property
     def needs_vocabulary(self):
-        return self.width is None
+        return self.width is None and self.field_widths is None
 
     def check(self, spec):
         super().check(spec)
@@ -299,9 +300,8 @@ class DCN(_Deep):
     def parts(self, spec):
         return {"embedding": self.width or max(self._widths(spec), default=1)}
 
-    @staticmethod
-    def _widths(spec: FeatureSpec) -> list[int]:
-        return [auto_width(max(1, field.vocabulary)) for field in spec.having("sparse", "multi")]
+    def _widths(self, spec: FeatureSpec) -> Sequence[int]:
+        return self.field_widths or [auto_width(max(1, field.vocabulary)) for field in spec.having("sparse", "multi")]
 
     def _terms(self, x, net):
         if self.width:
@@ -569,13 +569,16 @@ class DIEN(_Behavioural):
 class DSIN(_Behavioural):
     """Self-attention within each session and a bidirectional LSTM across them, both pooled by relevance.
 
-    Places within a session are marked by fixed sinusoids, or by learned biases with ``bias_encoding``.
+    Places within a session are marked by fixed sinusoids, by a learned table with ``learned_positions``, or by
+    learned biases with ``bias_encoding``. With ``hard_gates`` the LSTM's sigmoids are clipped straight lines.
     """
 
     activation: str = "sigmoid"
     attention_activation: str = "sigmoid"
     heads: int = 8
     bias_encoding: bool = False
+    learned_positions: bool = False
+    hard_gates: bool = False
     lstm_dropout: float = 0.2
 
     history_depth: ClassVar = 2
@@ -592,7 +595,8 @@ class DSIN(_Behavioural):
         for name in ("forward", "backward"):
             states = sessions
             for layer in range(2):
-                states = net.lstm(f"{name}.{layer}", net.dropout(states, self.lstm_dropout), name == "backward")
+                states = net.dropout(states, self.lstm_dropout)
+                states = net.lstm(f"{name}.{layer}", states, name == "backward", self.hard_gates)
             directions.append(states)
         for name, states in (("session_attention", sessions), ("linked_attention", sum(directions) * 0.5)):
             yield self._relevance(x, net, states, used, name).swap(1, 2) @ states
@@ -603,6 +607,8 @@ class DSIN(_Behavioural):
         if self.bias_encoding:
             for axis, shape in (("session", (sessions, 1, 1)), ("place", (places, 1)), ("dimension", (width,))):
                 entries = entries + net.weight(f"encoding.{axis}", *shape, fill=0.0)
+        elif self.learned_positions:
+            waves = net.weight("encoding.position", places, width, fill=0.0)
         else:
             angles = np.arange(places)[:, None] / 10_000 ** (2 * np.arange(width) / width)
             waves = np.where(np.arange(width) % 2, np.cos(angles), np.sin(angles)) * math.sqrt(width)

@@ -186,19 +186,24 @@ class Layers:
             states.append(state)
         return concat(states).reshape(rows, steps, width) * mask, state
 
-    def lstm(self, name: str, x: Tensor, backwards: bool) -> Tensor:
+    def lstm(self, name: str, x: Tensor, backwards: bool, hard_gates: bool = False) -> Tensor:
         rows, steps, width = x.shape
+        opening = _hard_sigmoid if hard_gates else sigmoid
         inputs = self.dense(name, x, 4 * width, bias=1.0)
         state = cell = x.like(np.zeros((rows, width)))
         states = {}
         for step in sorted(range(steps), reverse=backwards):
             mixed = inputs[:, step] + self.dense(f"{name}.state", state, 4 * width, bias=None)
             admit, keep, proposal, emit = (mixed[:, gate * width : (gate + 1) * width] for gate in range(4))
-            cell = sigmoid(keep) * cell + sigmoid(admit) * tanh(proposal)
-            state = states[step] = sigmoid(emit) * tanh(cell)
+            cell = opening(keep) * cell + opening(admit) * tanh(proposal)
+            state = states[step] = opening(emit) * tanh(cell)
         return concat([states[step] for step in range(steps)]).reshape(rows, steps, width)
 
 
+def _hard_sigmoid(x: Tensor) -> Tensor:
+    return relu(x * 0.2 + 0.5) - relu(x * 0.2 - 0.5)
+
+
 def attend(queries: Tensor, keys: Tensor, values: Tensor, heads: int, visible: np.ndarray | None = None) -> Tensor:
     """Multi-head attention on ``(rows, places, width)``. ``visible`` is ``(rows, 1, key place, query place)``."""
     rows, places, width = queries.shape

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickloom.fields import FeatureSpec
+from clickloom.fields import FeatureSpec, Field
 from clickloom.jobs import click_models as jobs
-from clickloom.jobs.shoppers import model_behaviour
+from clickloom.jobs import shoppers
 from clickloom.models.neural import architectures as models
+from clickloom.models.neural import supplied
 from clickloom.models.neural.architectures import Architecture
-from clickloom.plans.storage import spread
+from clickloom.plans.fitting import side_by_side
+from clickloom.plans.storage import ScratchTable, materialize, spread
 from clickloom.queries.features import DISPLAY_SPEC, MOBILE_SPEC
 from clickloom.sources.output import Output
 from clickloom.sources.tables import MOBILE_SPARSE, read_table, small_table
+from clickloom.sources.text import ListColumn, read_click_log, write_csv
 
+TAGS = ListColumn("tags", length=6, combiner="mean", separator="|")
 HASHED_FIELD_BUCKETS = 10_000
 _DISPLAY_KEY = ("line_id",)
 _MOBILE_KEY = ("request_id",)
@@ -45,7 +52,7 @@ def _on_mobile(
 
 def _on_shop(spark: SparkSession, sf_dir: str, architecture: Architecture, sample_negatives: bool = False) -> DataFrame:
     log = read_table(spark, sf_dir, "shop_impressions")
-    return model_behaviour(log, architecture, _output(spark), sample_negatives=sample_negatives)
+    return shoppers.model_behaviour(log, architecture, _output(spark), sample_negatives=sample_negatives)
 
 
 def display_ctr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -164,3 +171,49 @@ def ctr_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     architectures = {name: models.build(name) for name in jobs.COMPARED}
     rows = jobs.compare_models(_mobile_log(spark, sf_dir), _MOBILE_KEY, MOBILE_SPEC, architectures, _output(spark))
     return small_table(spark, rows, "model STRING, n_train BIGINT, n_test BIGINT, auc DOUBLE, rank INT")
+
+
+def behaviour_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest fifth of the impressions, scored by three behaviour models that were saved before seeing them."""
+    log, output = read_table(spark, sf_dir, "shop_impressions"), _output(spark)
+    architectures = {name: models.build(name) for name in shoppers.BEHAVIOUR_MODELS}
+    return shoppers.score_new_impressions(log, shoppers.save_behaviour_models(log, architectures, output), output)
+
+
+def multi_value_ctr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A deep factorization model that pools each impression's tags, trained on the shop log as comma-separated text."""
+    output = _output(spark)
+    exported = read_table(spark, sf_dir, "shop_impressions").select(
+        "impression_id",
+        F.col("shown_at").cast("string"),
+        *shoppers.ID_FIELDS,
+        F.array_join(F.col("tag_ids").cast("array<string>"), TAGS.separator, "").alias(TAGS.name),
+        "discount",
+        "clicked",
+    )
+    files = write_csv(output, "log", exported)
+    log = read_click_log(spark, files, "clicked", "discount", "impression_id", [TAGS], "shown_at")
+    log = materialize(log.withColumn("impression_id", F.col("impression_id").cast("bigint")).fillna("0").distinct())
+    spec = FeatureSpec.of(shoppers.ID_FIELDS).plus(Field("discount", "dense", scaled=False), TAGS.field)
+    scores = jobs.model_click_log(log, ["impression_id"], spec, models.DeepFM(), output, time="shown_at")
+    tagged = scores.join(log.select("impression_id", TAGS.name), "impression_id")
+    return tagged.select("impression_id", "split", "label", TAGS.name, "score")
+
+
+def neural_score_given_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``(model, row_id, score)`` from sixteen imported models: thirteen on the display log, three on the shop log."""
+    layers, display = read_table(spark, sf_dir, "model_layers"), spread(_display_log(spark, sf_dir))
+    entries = ScratchTable(supplied.latest_entries(read_table(spark, sf_dir, "model_embeddings")), "entries").rows
+    impressions = materialize(shoppers.distinct_impressions(read_table(spark, sf_dir, "shop_impressions")))
+    specs = {name: shoppers.spec_for(models.build(name)) for name in shoppers.BEHAVIOUR_MODELS}
+    shop = {spec: materialize(shoppers.with_histories(impressions, spec)) for spec in set(specs.values())}
+
+    def scores(name: str) -> DataFrame:
+        if spec := specs.get(name):
+            model = supplied.import_behaviour_model(name, layers, read_table(spark, sf_dir, "field_vectors"), spec)
+            scored = model.score(shop[spec], ["impression_id"])
+        else:
+            scored = supplied.import_field_model(name, layers, entries, DISPLAY_SPEC).score(display, _DISPLAY_KEY)
+        return scored.select(F.lit(name), "*").toDF("model", "row_id", "score")
+
+    return reduce(DataFrame.union, side_by_side(spark, scores, models.ARCHITECTURES))

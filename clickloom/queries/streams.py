@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.models.neural.model import ClickModel
+from clickloom.models.neural.supplied import import_field_model, latest_entries
+from clickloom.plans.storage import materialize
 from clickloom.queries.embeddings import model_inputs, supplied_machine
 from clickloom.queries.evaluation import BINARY, ROW_LOSSES_SQL
+from clickloom.queries.features import DISPLAY_SPEC
 from clickloom.sources.output import Output
-from clickloom.sources.tables import DISPLAY_DENSE, SCHEMAS, table_path
+from clickloom.sources.tables import DISPLAY_DENSE, SCHEMAS, read_table, table_path
 from clickloom.streaming import jobs
 from clickloom.streaming.arrivals import read_arrivals
 
+_DEEPFM_ENTRY = ("entry_id", "field", "value", "weight", "vec")
+
 
 def _arrivals(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     # A stream cannot name a single file, but a glob matches it as well as a folder of files.
@@ -23,6 +29,16 @@ def stream_score_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.score_impressions(impressions, supplied_machine(spark, sf_dir), Output.fresh(spark, "stream")).result()
 
 
+def stream_score_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every arriving display row's score from the supplied DeepFM, after that was saved and loaded again."""
+    output = Output.fresh(spark, "stream")
+    entries = materialize(latest_entries(read_table(spark, sf_dir, "model_embeddings").select(*_DEEPFM_ENTRY)))
+    layers = read_table(spark, sf_dir, "model_layers")
+    import_field_model("deepfm", layers, entries, DISPLAY_SPEC).save(output.folder / "model")
+    model = ClickModel.load(output.folder / "model")
+    return jobs.score_clicks(_arrivals(spark, sf_dir, "display_ads"), "line_id", model, output).result()
+
+
 def stream_stats_with_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing-aware statistics of the dense fields, merged batch by batch."""
     log = _arrivals(spark, sf_dir, "display_ads")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.models.neural.model import ClickModel
 from clickloom.operators.embeddings import SuppliedMachine
 from clickloom.operators.metrics import ROW_LOG_LOSS
 from clickloom.operators.profile import SUMMARY_SCHEMA, merge_summaries, summarize
@@ -44,6 +45,16 @@ def score_impressions(
     return Following(table, query)
 
 
+def score_clicks(log: DataFrame, key: str, model: ClickModel, output: Output, every: str | None = None) -> Following:
+    """Append the ``scores`` of a log in which no ``key`` occurs twice.
+
+    Each micro-batch is scored like a table, so the model's embeddings may be far too large to broadcast.
+    """
+    model.encoder.spec.validate(log.schema)
+    table = StreamTable(output, "scores", f"{log.select(key).schema.toNullable().toDDL()}, score DOUBLE")
+    return Following(table, table.feed(log, lambda batch: model.score(batch, [key]), every=every))
+
+
 def track_summary(rows: DataFrame, fields: Sequence[str], output: Output, every: str | None = None) -> Following:
     """Merge every batch's missing-aware statistics into the stored ``summary``."""
     table = StreamTable(output, "summary", SUMMARY_SCHEMA, ["field"])
@@ -55,17 +66,17 @@ def track_summary(rows: DataFrame, fields: Sequence[str], output: Output, every:
 
 
 def track_histories(
-    impressions: DataFrame, output: Output, length: int = HISTORY_LENGTH, every: str | None = None
+    impressions: DataFrame, output: Output, length: int = HISTORY_LENGTH, every: str | None = None, buckets: int = 32
 ) -> Following:
     """Keep each user's last clicks in ``histories``, as ``entries`` of time, impression, item and category.
 
     The table is all the state there is. A redelivered click is either still in the history, where it is recognised,
-    or too old to enter it.
+    or too old to enter it. A batch reads only the ``buckets`` of its users, so give a large table thousands.
     """
     category = "coalesce(category_id, 0) AS category_id"
     clicks = impressions.where(IS_CLICK).selectExpr("user_id", *TIME_ORDER, "item_id", category)
     entry = clicks.drop("user_id").schema.toNullable().simpleString()
-    table = StreamTable(output, "histories", f"user_id BIGINT, entries ARRAY<{entry}>", ["user_id"])
+    table = StreamTable(output, "histories", f"user_id BIGINT, entries ARRAY<{entry}>", ["user_id"], buckets)
 
     def updated(batch: DataFrame) -> DataFrame:
         stored = table.read(only=batch).select("user_id", F.inline("entries"))

@@ -3,12 +3,13 @@
 import math
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from clickloom.queries import click_models as queries
-from clickloom.queries import recommendations
+from clickloom.queries import histories, recommendations
 from clickloom.sources.tables import table_path
-from tests.helpers import plain_auc
+from tests.helpers import plain_auc, rows_of, run_sql
 
 SCORING_QUERIES = [
     queries.display_ctr_job,
@@ -57,6 +58,36 @@ def test_the_comparison_ranks_ten_models(spark, small_tables):
     assert board.auc.min() >= 0.75 and board.n_train.nunique() == board.n_test.nunique() == 1
 
 
-def test_rating_regression_beats_the_mean(spark, small_tables):
-    test = recommendations.rating_regression_deepfm(spark, small_tables).where("split = 'test'").toPandas()
-    assert ((test.prediction - test.label) ** 2).mean() ** 0.5 < 0.95 * test.label.std()
+def test_rating_regression_beats_the_mean(spark, medium_tables):
+    test = recommendations.rating_regression_deepfm(spark, medium_tables).where("split = 'test'").toPandas()
+    assert ((test.prediction - test.label) ** 2).mean() ** 0.5 < 0.93 * test.label.std()
+
+
+def impressions_in_order(folder) -> list[dict]:
+    rows = {row["impression_id"]: row for row in pq.read_table(table_path(folder, "shop_impressions")).to_pylist()}
+    return sorted(rows.values(), key=lambda row: (row["shown_at"], row["impression_id"]))
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_tags_survive_the_text_files_and_the_split_follows_time(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    log = impressions_in_order(folder)
+    scores = queries.multi_value_ctr_job(spark, folder).toPandas().set_index("impression_id", verify_integrity=True)
+    scores = scores.loc[[row["impression_id"] for row in log]]
+    assert list(map(list, scores.tags)) == [list(filter(None, row["tag_ids"] or []))[:6] for row in log]
+    test = scores[scores.split == "test"]
+    assert test.equals(scores.iloc[-math.ceil(len(log) / 5) :]) and scores.score.between(0, 1).all()
+    assert len(log) < 5000 or plain_auc(test.label, test.score) >= 0.65
+
+
+def test_saved_behaviour_models_rank_new_impressions(spark, small_tables):
+    scores = queries.behaviour_score_job(spark, small_tables).toPandas()
+    log = impressions_in_order(small_tables)
+    new = [row["impression_id"] for row in log[-math.ceil(len(log) / 5) :]]
+    clicks = run_sql(small_tables, f"SELECT impression_id, hist_len FROM ({histories.CLICK_HISTORIES_SQL})")
+    counted = "len(flatten(sessions))"
+    sessions = run_sql(small_tables, f"SELECT impression_id, {counted} FROM ({histories.SESSION_HISTORIES_SQL})")
+    for model, lengths in (("din", clicks), ("dien", clicks), ("dsin", sessions)):
+        own, lengths = scores[scores.model == model], dict(rows_of(lengths))
+        assert sorted(zip(own.impression_id, own.n_history)) == sorted((one, lengths[one]) for one in new)
+        assert plain_auc(own.label, own.score) >= 0.65

@@ -46,6 +46,7 @@ VARIANTS = [
     *((models.DIEN(**ATTENDING, recurrence=kind), CLICKS) for kind in ("GRU", "AIGRU", "AGRU")),
     (models.DIEN(**ATTENDING, recurrence="AUGRU"), NEGATIVES),
     *((models.DSIN(**ATTENDING, heads=heads, bias_encoding=heads == 2), SESSIONS) for heads in (2, 4)),
+    (models.DSIN(**ATTENDING, heads=2, learned_positions=True, hard_gates=True), SESSIONS),
 ]
 
 

@@ -13,10 +13,11 @@ from clickloom.models.neural.architectures import DIEN, DeepFM
 from clickloom.models.neural.model import ClickModel, Encoder
 from clickloom.models.neural.training import Schedule, Trainer
 from clickloom.operators.scaling import MinMax
-from clickloom.plans.blocks import KEYS
-from clickloom.plans.parameters import BroadcastVectors, JoinedVectors, RandomStart
+from clickloom.plans.blocks import KEYS, Blocks
+from clickloom.plans.parameters import BroadcastVectors, JoinedVectors, Merge, RandomStart, Report, Vectors
+from clickloom.session import EXCHANGE_BYTES
 from clickloom.sources.tables import read_table, small_table
-from tests.helpers import assert_rows, plain_sigmoid
+from tests.helpers import assert_rows, plain_sigmoid, session_with
 
 SPEC = FeatureSpec.of(["hot", "rare"], ["price"]).plus(Field("tags", "multi", shape=(2,), buckets=5))
 MODEL = DeepFM(hidden_units=(4,), batch_norm=True, dropout=0.1)
@@ -63,6 +64,45 @@ def test_joined_vectors_train_like_broadcast_ones(examples, large):
     assert epochs[0][:5] == pytest.approx(small_epochs[0][:5])
 
 
+def test_the_number_of_rows_does_not_alter_the_merges(examples):
+    one_row_blocks = replace(SHORT, block_rows=1)
+    for rows in (examples.where("id < 20"), examples):
+        with Trainer.of(rows, ["id"], SPEC, one_row_blocks) as trainer:
+            assert len(trainer.train) == Schedule.merges_per_epoch
+
+
+def test_wide_vectors_get_smaller_blocks():
+    narrow, wide = (Schedule().within_memory(DeepFM(width=width), SPEC).block_rows for width in (8, 1023))
+    assert narrow == Schedule.block_rows and wide * 4 * 1024 * 16 == Schedule.block_bytes
+
+
+@pytest.mark.parametrize(
+    ("exchange_bytes", "route"), [(1 << 30, BroadcastVectors), (5000, BroadcastVectors), (0, JoinedVectors)]
+)
+def test_totals_add_up_alike_with_many_blocks_per_task(spark, exchange_bytes, route):
+    rows = session_with(spark, {EXCHANGE_BYTES.key: exchange_bytes}).range(900).selectExpr("id", f"array(7L) {KEYS}")
+    merge = Merge(np.add, RandomStart((0.0,), seed=0), width=1, totals=2001)
+
+    def count_rows(block, _):
+        return Report(np.array([7]), np.array([[len(block)]]), len(block) * np.arange(2001))
+
+    with Blocks(rows, ["id"], 900, block_rows=10) as blocks:
+        vectors, totals = Vectors.for_training([blocks], merge).step(blocks, count_rows, merge)
+    assert isinstance(vectors, route) and np.array_equal(totals, 900 * np.arange(2001))
+    assert_rows(vectors.table(), [(7, [900.0])])
+
+
+def test_loaded_behaviour_models_score_like_fresh_ones_and_are_trained_once(spark, odd_tables, output):
+    log, short = read_table(spark, odd_tables, "shop_impressions"), Schedule(epochs=1)
+    fresh = shoppers.model_behaviour(log, DIEN(), output.within("fresh"), short).where("split = 'test'")
+    for _ in range(2):
+        saved = shoppers.save_behaviour_models(log, {"dien": DIEN()}, output, short)
+    loaded = shoppers.score_new_impressions(log, saved, output).drop("model")
+    assert scores_of(loaded).equals(scores_of(fresh)) and saved["dien"].names() == ["v000001"]
+    with pytest.raises(ValueError, match="brand_id"):
+        shoppers.score_new_impressions(log.drop("brand_id"), saved, output)
+
+
 def test_row_order_and_held_out_labels_change_no_score(examples, baseline):
     flipped = examples.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)"))
     assert fitted(flipped.repartition(3).sortWithinPartitions("price"))[2].equals(baseline[2])
