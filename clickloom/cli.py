@@ -9,10 +9,11 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.fields import FeatureSpec
 from clickloom.jobs import click_logs, click_models, companies, movies, pages, shoppers, tabular
-from clickloom.jobs.ingest import ingest
+from clickloom.jobs.ingest import accept, ingest
 from clickloom.models.als import FactorModel
 from clickloom.models.neural.architectures import ARCHITECTURES, build
 from clickloom.models.neural.model import ClickModel
@@ -23,6 +24,8 @@ from clickloom.session import build_session
 from clickloom.sources import records, text
 from clickloom.sources.output import Output
 from clickloom.sources.tables import DISPLAY_FIELDS_SCHEMA, SCHEMAS, small_table
+from clickloom.streaming import jobs as streams
+from clickloom.streaming.arrivals import read_arrivals
 
 Arguments = argparse.Namespace
 Option = tuple[str, dict]
@@ -33,13 +36,8 @@ _RECORD_FORMATS = {
     "quotas": (records.parse_quotas, ()),
     "pairs": (records.parse_pairs, ()),
 }
-_PAGE_SEARCHES = {
-    "tree": (pages.tune_tree, pages.TREE_GRID),
-    "sweep": (pages.tune_tree, pages.TREE_SWEEP),
-    "logistic": (pages.tune_logistic, pages.LOGISTIC_GRID),
-    "svm": (pages.tune_svm, pages.SVM_GRID),
-    "bayes": (pages.tune_bayes, pages.BAYES_GRID),
-}
+_RATING_FIELDS = "user_id BIGINT NOT NULL, movie_id BIGINT NOT NULL, rating DOUBLE"
+_MOVIE_FIELDS = "movie_id BIGINT NOT NULL, title STRING"
 
 
 def _path(flag: str, meaning: str) -> Option:
@@ -50,6 +48,11 @@ def _option(flag: str, meaning: str, **details) -> Option:
     return flag, {"help": meaning, **details}
 
 
+def _list_column(declaration: str) -> text.ListColumn:
+    name, length, *rest = declaration.split(":", 3)
+    return text.ListColumn(name, int(length), *rest)
+
+
 _LABELLED_PAGES = _path("--train", "quoted tab-separated pages with labels")
 _UNLABELLED_PAGES = _path("--score", "quoted tab-separated pages without labels")
 _LEXICON = _path("--lexicon", "the words to cut names into, one per line")
@@ -59,12 +62,22 @@ _CLICK_LOG = (
     _option("--label", "the column that holds 1 for a click and 0 for none", default="label"),
     _option("--key", "a unique id column; without one, rows are numbered as line_id"),
     _option("--dense", "a pattern for the names of the numeric columns", default="[iI][0-9]+"),
+    _option(
+        "--lists",
+        "columns that list ids, each as NAME:LENGTH[:sum|mean|max[:SEPARATOR]]",
+        type=_list_column,
+        nargs="+",
+        default=(),
+    ),
+    _option("--time", "a timestamp column that is no field; train-clicks then splits by it"),
 )
+_IMPRESSIONS = _path("--input", "Parquet files of shop impressions")
 _BUCKETS = _option("--buckets", "hash each sparse field into this many buckets", type=int)
 _SCHEDULE = (
     _option("--epochs", "passes over the train rows", type=int, default=Schedule.epochs),
     _option("--batch-size", "rows per Adam step", type=int, default=Schedule.batch_size),
     _option("--learning-rate", "Adam's rate", type=float, default=Schedule.learning_rate),
+    _option("--merges", "times per epoch that the blocks are averaged", type=int, default=Schedule.merges_per_epoch),
 )
 _PARAMETERS = _option("--parameters", "the architecture's parameters as a JSON object", type=json.loads, default={})
 
@@ -100,11 +113,32 @@ def predict_pages(spark: SparkSession, args: Arguments, output: Output) -> None:
     pages.predict_pages(_page_lines(spark, args), output)
 
 
-@_command(_option("search", "which models to try", choices=_PAGE_SEARCHES), _LABELLED_PAGES)
+@_command(_option("search", "which models to try", choices=(*pages.GRIDS, "sweep")), _LABELLED_PAGES)
 def tune_pages(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Search a grid of page classifiers and save the best."""
-    search, trials = _PAGE_SEARCHES[args.search]
-    search(text.read_named_lines(spark, {"train": args.train}), output, trials)
+    lines = text.read_named_lines(spark, {"train": args.train})
+    if args.search == "sweep":
+        pages.sweep_tree(lines, output)
+    else:
+        pages.tune_pages(lines, args.search, output)
+
+
+@_command(
+    _LABELLED_PAGES,
+    _UNLABELLED_PAGES,
+    _option("--families", "which models to tune", choices=pages.GRIDS, nargs="+", default=tuple(pages.GRIDS)),
+)
+def score_page_winners(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Save each family's best page classifier unless the output folder holds it, and apply them to both files."""
+    lines = _page_lines(spark, args)
+    pages.classify_pages(lines, pages.save_winners(lines, output, args.families), output)
+
+
+@_command(_UNLABELLED_PAGES, _path("--model", "the model folder of tune-pages or predict-pages"))
+def score_pages(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Call new pages ephemeral or evergreen with a saved classifier."""
+    lines = text.read_named_lines(spark, {"score": args.score})
+    pages.classify_pages(lines, {args.model: Location(spark, args.model)}, output)
 
 
 @_command(_path("--input", "comma-separated forest plots"))
@@ -127,9 +161,11 @@ def predict_rentals(spark: SparkSession, args: Arguments, output: Output) -> Non
 )
 def recommend_movies(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Recommend movies to every user from a factor model, which is fitted unless the output folder holds one."""
-    ratings = text.read_delimited(spark, args.ratings, "user_id BIGINT, movie_id BIGINT, rating DOUBLE", "\t")
-    titles = text.read_delimited(spark, args.movies, "movie_id BIGINT, title STRING", "|", args.encoding)
-    movies.recommend_movies(ratings.dropna(), titles.dropDuplicates(["movie_id"]), output, args.top)
+    ratings = records.parse_delimited(text.read_lines(spark, args.ratings), _RATING_FIELDS, "\t", more_fields=True)
+    catalogue = text.read_lines(spark, args.movies, args.encoding)
+    listed = accept(records.parse_delimited(catalogue, _MOVIE_FIELDS, "|", more_fields=True), output.within("movies"))
+    titles = listed.groupBy("movie_id").agg(F.min_by("title", "line_id").alias("title"))
+    movies.recommend_movies(accept(ratings, output.within("ratings")), titles, output, args.top)
 
 
 @_command(
@@ -167,7 +203,10 @@ def classify_quotas(spark: SparkSession, args: Arguments, output: Output) -> Non
 def extract_logs(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Cut the heads of two raw click logs into comma-separated extracts with headers."""
     inputs = {"train": (args.train, f"label INT, {DISPLAY_FIELDS_SCHEMA}"), "test": (args.test, DISPLAY_FIELDS_SCHEMA)}
-    logs = {name: text.in_reading_order(text.read_delimited(spark, *source, "\t")) for name, source in inputs.items()}
+    logs = {}
+    for name, (path, schema) in inputs.items():
+        parsed = records.parse_delimited(text.read_lines(spark, path), schema, "\t")
+        logs[name] = accept(parsed, output.within(f"{name}_lines")).drop("file_name")
     click_logs.extract_heads(logs, output, {"train": args.train_rows, "test": args.test_rows})
 
 
@@ -199,7 +238,7 @@ def train_clicks(spark: SparkSession, args: Arguments, output: Output) -> None:
     """Train a neural click model, save it, score the labelled rows and report the test AUC."""
     log, key, spec = _click_log(spark, args, args.buckets)
     job = click_models.train_resumably if args.resumable else click_models.model_click_log
-    job(log, [key], spec, build(args.model, **args.parameters), output, _schedule(args))
+    job(log, [key], spec, build(args.model, **args.parameters), output, _schedule(args), args.time)
 
 
 @_command(*_CLICK_LOG, _path("--model", "the model folder of train-clicks"))
@@ -209,6 +248,17 @@ def score_clicks(spark: SparkSession, args: Arguments, output: Output) -> None:
     output.write("scores", ClickModel.load(Location(spark, args.model)).score(spread(log), [key]))
 
 
+@_command(
+    _path("--input", "a folder in which Parquet files of the display log arrive"),
+    _path("--model", "the folder of a saved click model"),
+    _option("--every", "a trigger interval such as '1 minute'; without one, stop when all files are scored"),
+)
+def stream_clicks(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Score an arriving display log with a saved model. Run again on the same output, it goes on where it stopped."""
+    log, model = read_arrivals(spark, args.input, SCHEMAS["display_ads"]), ClickModel.load(Location(spark, args.model))
+    streams.score_clicks(log, "line_id", model, output, args.every).result()
+
+
 @_command(
     *_CLICK_LOG,
     _option("--models", "the architectures", choices=ARCHITECTURES, nargs="+", default=click_models.COMPARED),
@@ -222,8 +272,8 @@ def compare_models(spark: SparkSession, args: Arguments, output: Output) -> None
 
 
 @_command(
-    _path("--input", "Parquet files of shop impressions"),
-    _option("--model", "the architecture", choices=("din", "dien", "dsin"), default="din"),
+    _IMPRESSIONS,
+    _option("--model", "the architecture", choices=shoppers.BEHAVIOUR_MODELS, default="din"),
     _PARAMETERS,
     _option("--negatives", "sample unclicked items for an auxiliary loss", action="store_true"),
     *_SCHEDULE,
@@ -234,6 +284,24 @@ def model_behaviour(spark: SparkSession, args: Arguments, output: Output) -> Non
     shoppers.model_behaviour(log, build(args.model, **args.parameters), output, _schedule(args), args.negatives)
 
 
+@_command(
+    _IMPRESSIONS,
+    _option("--models", "what to train", choices=shoppers.BEHAVIOUR_MODELS, nargs="+", default=("din", "dien", "dsin")),
+    _option("--saved", "score with the model in this folder, and train none", metavar="PATH"),
+    _option("--new-share", "the latest share of the impressions to score", type=float, default=0.2),
+    *_SCHEDULE,
+)
+def score_behaviour(spark: SparkSession, args: Arguments, output: Output) -> None:
+    """Score the latest impressions with behaviour models, which are trained unless the output folder holds them."""
+    log = spark.read.parquet(args.input)
+    if args.saved:
+        saved = {args.saved: Location(spark, args.saved)}
+    else:
+        architectures = {name: build(name) for name in args.models}
+        saved = shoppers.save_behaviour_models(log, architectures, output, _schedule(args))
+    shoppers.score_new_impressions(log, saved, output, args.new_share)
+
+
 def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     try:
         return pkgutil.resolve_name(f"clickloom.queries.{name.replace('.', ':')}")
@@ -259,13 +327,14 @@ def _lexicon(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _click_log(spark: SparkSession, args: Arguments, buckets: int | None = None) -> tuple[DataFrame, str, FeatureSpec]:
-    log, key = text.read_click_log(spark, args.input, args.label, args.dense, args.key), args.key or "line_id"
-    found = FeatureSpec.infer(log.schema, exclude=[key, "label"])
-    return log, key, FeatureSpec.of(found.names("sparse"), found.names("dense"), buckets)
+    log = text.read_click_log(spark, args.input, args.label, args.dense, args.key, args.lists, args.time)
+    key, lists = args.key or "line_id", [column.field for column in args.lists]
+    found = FeatureSpec.infer(log.schema, exclude=filter(None, [key, "label", args.time, *(f.name for f in lists)]))
+    return log, key, FeatureSpec.of(found.names("sparse"), found.names("dense"), buckets).plus(*lists)
 
 
 def _schedule(args: Arguments) -> Schedule:
-    return Schedule(epochs=args.epochs, batch_size=args.batch_size, learning_rate=args.learning_rate)
+    return Schedule(args.epochs, args.batch_size, args.learning_rate, merges_per_epoch=args.merges)
 
 
 def _parser() -> argparse.ArgumentParser:

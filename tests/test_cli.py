@@ -2,33 +2,114 @@
 
 import shlex
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from clickloom.cli import main
+from clickloom.queries import ingestion
 from clickloom.sources.output import Output
 from clickloom.sources.tables import table_path
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, run_sql
 
-# Each command, and a result that it must leave.
+PAGES = "--train {files}/train --score {files}/score"
+SHOP = "--input {tables}/shop_impressions.parquet --epochs 1"
+IMPRESSIONS = "(SELECT DISTINCT impression_id, shown_at, clicked FROM shop_impressions)"
+
+
+def records(columns: str, parsed: str, condition: str = "status = 'ok'") -> str:
+    return f"SELECT {columns} FROM ({parsed}) WHERE {condition}"
+
+
+# Each command, a result that it must leave, expressions over that result, and SQL for the rows that they must give.
 COMMANDS = {
-    "ingest-pages --train {files}/train --score {files}/score": "records",
-    "ingest-records rentals --input {files}/town_0000": "quarantine",
-    "predict-pages --train {files}/train --score {files}/score": "verdicts",
-    "tune-pages bayes --train {files}/train": "trials",
-    "classify-cover --input {files}/cover": "predictions",
-    "predict-rentals --input {files}/town_0000": "predictions",
-    "match-brands --input {files}/pairs --lexicon {files}/words": "precision_recall",
-    "classify-quotas --input {files}/quotas --lexicon {files}/words": "fold_outcomes",
-    "extract-logs --train {files}/labelled.tsv --test {files}/unlabelled.tsv --train-rows 50": "train",
-    "profile-log --input {files}/mobile.csv": "statistics",
-    "binned-logistic --input {files}/display.csv --epochs 2": "learning_curve",
-    "train-clicks --input {files}/display.csv --model mlr --epochs 1 --resumable": "state",
-    "compare-models --input {files}/display.csv --models fnn dcn --epochs 1": "comparison",
-    "model-behaviour --input {tables}/shop_impressions.parquet --epochs 1": "scores",
-    "run-query streams.stream_user_history --tables {tables}": "result",
+    f"ingest-pages {PAGES}": ("records", "url, f3, label", records("url, f3, label", ingestion.PARSED_PAGES_SQL)),
+    "ingest-records rentals --input {files}/town_0000": (
+        "records",
+        "hr, label",
+        records("hr, label", ingestion.PARSED_RENTALS_SQL, "status = 'ok' AND file_name = 'town_0000'"),
+    ),
+    f"predict-pages {PAGES}": (
+        "verdicts",
+        "url, label, prediction BETWEEN 0 AND 1",
+        records("url, label, true", ingestion.PARSED_PAGES_SQL),
+    ),
+    f"score-page-winners {PAGES} --families bayes": (
+        "verdicts",
+        "family, url, label, prediction BETWEEN 0 AND 1",
+        records("'bayes', url, label, true", ingestion.PARSED_PAGES_SQL),
+    ),
+    "tune-pages bayes --train {files}/train": ("trials", "count(auc), count_if(is_best)", "SELECT 11, 1"),
+    "classify-cover --input {files}/cover": (
+        "predictions",
+        "label, prediction BETWEEN 0 AND 6",
+        records("label, true", ingestion.PARSED_PLOTS_SQL),
+    ),
+    "predict-rentals --input {files}/town_0000": (
+        "predictions",
+        "label, prediction >= 0",
+        records("label, true", ingestion.PARSED_RENTALS_SQL, "status = 'ok' AND file_name = 'town_0000'"),
+    ),
+    "match-brands --input {files}/pairs --lexicon {files}/words": (
+        "scores",
+        "brand, company, label, abs(score) < 9",
+        records("brand, company, label, true", ingestion.PARSED_PAIRS_SQL),
+    ),
+    "classify-quotas --input {files}/quotas --lexicon {files}/words": (
+        "predictions",
+        "company, label, probability BETWEEN 0 AND 1",
+        records("company, flag, true", ingestion.PARSED_QUOTAS_SQL),
+    ),
+    "extract-logs --train {files}/labelled.tsv --test {files}/unlabelled.tsv --train-rows 50": (
+        "train",
+        "label, c1, c3",
+        "SELECT label, c1, c3 FROM display_ads WHERE label IS NOT NULL ORDER BY line_id LIMIT 50",
+    ),
+    "profile-log --input {files}/mobile.csv": (
+        "columns",
+        "column_name",
+        "SELECT column_name FROM (DESCRIBE mobile_ads)",
+    ),
+    "binned-logistic --input {files}/display.csv --epochs 2": (
+        "learning_curve",
+        "epoch, train_loss < ln(2)",
+        "VALUES (1, true), (2, true)",
+    ),
+    "train-clicks --input {files}/display.csv --model mlr --epochs 1 --merges 2 --resumable": (
+        "losses",
+        "epoch, n_train + n_validation",
+        "SELECT 1, count(label) * 4 // 5 FROM display_ads",
+    ),
+    "train-clicks --input {files}/shop.csv --key id --time shown_at --lists 'tags:6:max:;' --model fnn --epochs 1": (
+        "fields",
+        "field, role, vocabulary > 1",
+        "VALUES ('slot_id', 'sparse', true), ('tags', 'multi', true)",
+    ),
+    "compare-models --input {files}/display.csv --models fnn dcn --epochs 1": (
+        "comparison",
+        "model, auc BETWEEN 0 AND 1",
+        "VALUES ('fnn', true), ('dcn', true)",
+    ),
+    f"model-behaviour {SHOP}": (
+        "scores",
+        "impression_id, label, score BETWEEN 0 AND 1",
+        f"SELECT impression_id, clicked, true FROM {IMPRESSIONS}",
+    ),
+    f"score-behaviour {SHOP} --models dsin": (
+        "scores",
+        "impression_id, label, score BETWEEN 0 AND 1",
+        f"""SELECT impression_id, clicked, true FROM {IMPRESSIONS}
+            QUALIFY row_number() OVER (ORDER BY shown_at, impression_id) > count(*) OVER () * 4 // 5""",
+    ),
+    "run-query streams.stream_user_history --tables {tables}": (
+        "result",
+        "user_id",
+        "SELECT DISTINCT user_id FROM shop_impressions WHERE clicked = 1 AND user_id IS NOT NULL",
+    ),
 }
+# Lines that are broken on purpose.
+BAD_LINES = ["junk", "1\tx\t3", "\t2\t3"]
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +125,14 @@ def files(tmp_path_factory, tiny_tables):
     (folder / "words").write_text("\n".join(table("lexicon").word), encoding="utf-8")
     titles = table("movies").dropna(subset="title")
     catalogue = "".join(f"{movie.movie_id}|{movie.title}|x\n" for movie in titles.itertuples())
-    (folder / "movies").write_text(catalogue, encoding="utf-8")
-    display, raw = table("display_ads").drop(columns="line_id"), {"sep": "\t", "header": False, "index": False}
+    repeated = "".join(f"{movie_id}|Listed again\n" for movie_id in titles.movie_id)
+    (folder / "movies").write_text(catalogue + repeated, encoding="utf-8")
+    display = table("display_ads").sort_values("line_id").drop(columns="line_id")
+    raw = {"sep": "\t", "header": False, "index": False, "mode": "a"}
+    for name in ("ratings", "labelled.tsv"):
+        (folder / name).write_text("".join(f"{line}\n" for line in BAD_LINES))
+    shop = "SELECT impression_id AS id, shown_at, slot_id, array_to_string(tag_ids, ';') AS tags, clicked AS label"
+    run_sql(tiny_tables, f"{shop} FROM shop_impressions").to_pandas().to_csv(folder / "shop.csv", index=False)
     table("movie_ratings").to_csv(folder / "ratings", **raw)
     display.dropna(subset="label").to_csv(folder / "labelled.tsv", **raw)
     display[display.label.isna()].drop(columns="label").to_csv(folder / "unlabelled.tsv", **raw)
@@ -66,14 +153,43 @@ def runs(spark, files, tiny_tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
-def test_a_job_writes_its_result(runs, command):
-    assert runs[command].result().path(COMMANDS[command]).endswith("v000001")
+def test_a_job_writes_the_right_result(spark, tiny_tables, runs, command):
+    output, (name, expressions, sql) = runs[command].result(), COMMANDS[command]
+    report = Path(output.path(name), "report.json")
+    result = spark.read.json(str(report)) if report.exists() else output.read(name)
+    assert_rows(result.selectExpr(*expressions.split(", ")), rows_of(run_sql(tiny_tables, sql)))
+
+
+def finished(runs, start: str) -> Output:
+    return next(run for command, run in runs.items() if command.startswith(start)).result()
+
+
+def test_bad_log_lines_are_quarantined(runs):
+    lines = finished(runs, "extract-logs").within("train_lines")
+    assert_rows(lines.read("quarantine").select("line"), zip(BAD_LINES))
+
+
+def test_a_saved_page_model_needs_only_the_new_file(runs, files, output):
+    model = finished(runs, "tune-pages").folder / "model"
+    main(shlex.split(f"score-pages --score {files}/score --model {model.path} --output {output.folder.path}"))
+    together = finished(runs, "score-page-winners").read("verdicts").where("split = 'score'")
+    assert_rows(output.read("verdicts").drop("family", "line_id"), rows_of(together.drop("family", "line_id")))
+
+
+def test_a_saved_click_model_scores_arriving_files(runs, tiny_tables, output):
+    model, arrivals = finished(runs, "train-clicks").folder / "model", table_path(tiny_tables, "{display_ads}")
+    main(shlex.split(f"stream-clicks --input {arrivals} --model {model.path} --output {output.folder.path}"))
+    expected = rows_of(run_sql(tiny_tables, "SELECT line_id, true FROM display_ads"))
+    scores = output.spark.read.parquet(output.path("scores"))
+    assert_rows(scores.selectExpr("line_id", "score BETWEEN 0 AND 1"), expected)
 
 
 def test_a_saved_recommender_answers_questions(files, output):
     inputs = f"--ratings {files}/ratings --movies {files}/movies"
     main(shlex.split(f"recommend-movies {inputs} --output {output.folder.path}"))
     best = output.read("recommendations").where("rank = 1 AND title IS NOT NULL").first()
+    assert output.within("ratings").read_report("line_counts")[0]["bad"] == len(BAD_LINES)
+    assert output.read("recommendations").where("title = 'Listed again'").isEmpty()
     question = f"--model {output.folder.path}/model --user {best.user_id} --movie {best.movie_id}"
     main(shlex.split(f"ask-recommender {question} --output {output.folder.path}"))
     assert output.read_report("prediction")[0]["prediction"] == pytest.approx(best.score)
