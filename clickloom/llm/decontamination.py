@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.corpus import text_key, unpacked, whole_text, with_findings
-from clickloom.plans.lookup import broadcast_if_small, lookup
+from clickloom.plans.lookup import broadcast_if_small, fits_broadcast, lookup
 from clickloom.plans.storage import materialize
 
 _BITS = 64
 # Weights are whole numbers on this scale, so that their sums do not depend on the order of the rows.
 _WEIGHT_SCALE = 256
+# Words of 64 bits in the Bloom filter. With ten million shingles in it, about one other in a hundred passes.
+_FILTER_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -135,10 +137,10 @@ def _window_starts(docs: DataFrame, vocabulary: DataFrame, matching: Matching) -
         .withColumn("at", F.expr("explode(IF(length > 0, sequence(0, length - 1), NULL))"))
         .select("key", "length", "at", _shingle(matching).alias("shingle"))
     )
-    known = lookup(shingles, vocabulary.drop("weight"), ["shingle"]).where("sizes IS NOT NULL")
     # The windows that start in one stretch of `size` shingles end within the next, which bounds each group.
     stretches = (
-        known.withColumn("size", F.explode("sizes"))
+        _known(shingles, vocabulary.drop("weight"))
+        .withColumn("size", F.explode("sizes"))
         .withColumn("first", F.expr("explode(array(at - at % size, at - at % size - size))"))
         .withColumn("last", F.expr("least(first + size - 1, greatest(length - size, 0))"))
         .withColumn("needed", F.ceil(matching.min_similarity * F.least("size", "length") - 1e-9))
@@ -159,6 +161,20 @@ def _window_starts(docs: DataFrame, vocabulary: DataFrame, matching: Matching) -
     )
 
 
+def _known(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The shingles that the vocabulary lists, with their ``sizes``.
+
+    If it is too large to broadcast, a Bloom filter of it keeps nearly all other shingles out of the shuffle.
+    """
+    if fits_broadcast(vocabulary):
+        return shingles.join(F.broadcast(vocabulary), "shingle")
+    cell = F.pmod("shingle", F.lit(_FILTER_CELLS)).alias("cell")
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {low}) & 63))" for low in (46, 52, 58)))
+    cells = F.broadcast(vocabulary.groupBy(cell).agg(F.bit_or(marks).alias("marked")))
+    likely = shingles.select("*", cell).join(cells, "cell").where(F.col("marked").bitwiseAND(marks) == marks)
+    return lookup(likely.select(shingles.columns), vocabulary, ["shingle"], costly_rows=True).where("sizes IS NOT NULL")
+
+
 def _window_shingles(docs: DataFrame, starts: DataFrame, matching: Matching) -> DataFrame:
     suspects = with_findings(docs.select("text"), text_key(), starts).where("windows IS NOT NULL")
     last = F.least(F.col("start") + F.col("size") - 1, F.size("words") - matching.shingle_words)
