@@ -6,6 +6,9 @@ last return the columns that they were given, extra ones included, and give an e
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from clickloom.llm.quality_classifier import QualityClassifier
 from clickloom.llm.queries import PACKING_TOKENIZER
 from clickloom.llm.simhash import drop_near_duplicates
 from clickloom.llm.tokens import SharedTokenizer
+from clickloom.session import build_session
 from clickloom.sources.output import Output
 
 
@@ -66,9 +70,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
-    output = Output.fresh(spark, "corpus")
-    docs = read_corpus(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, keeping their results in a new folder under ``spark.checkpoint.dir``."""
+    return run_into(Output.fresh(spark, "corpus"), sf_dir)
+
+
+def run_into(output: Output, sf_dir: str) -> DataFrame:
+    """Write each stage's result as Parquet under its name, and hand it as read back to the next stage."""
+    docs = read_corpus(output.spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.write(name, stage(spark, docs, sf_dir))
+        docs = output.write(name, stage(output.spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the result of every stage")
+    args = parser.parse_args(argv)
+    run_into(Output(build_session("corpus pipeline"), args.output), args.tables)
+
+
+if __name__ == "__main__":
+    main()
