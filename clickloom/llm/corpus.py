@@ -21,7 +21,7 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if len(table.inputFiles()) < cores and Location(spark, path).size() < _SMALL_TABLE_BYTES:
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores, table[0])
     return table
 
 

@@ -1,7 +1,4 @@
-import pytest
-
 import corpus_pipeline
-from clickloom.sources.output import Output
 from clickloom.sources.tables import small_table, table_path
 from tests.helpers import assert_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, plain_ids, prose
@@ -27,16 +24,10 @@ def write_tables(spark, folder, rows) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def stage_results(output, monkeypatch) -> Output:
-    monkeypatch.setattr(Output, "fresh", lambda *_: output)
-    return output
-
-
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, stage_results):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
     folder = write_tables(spark, tmp_path, [*CLEAN, *JUNK, *COPIES, LEAK, *ODD_ROWS])
-    pieces = corpus_pipeline.run(spark, folder)
-    tables = [stage_results.read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    corpus_pipeline.main(["--tables", folder, "--output", output.folder.path])
+    *tables, pieces = (output.read(name) for name, _ in corpus_pipeline.STAGES)
     assert all(table.dtypes == spark.read.parquet(table_path(folder, "documents")).dtypes for table in tables)
     good, stripped, unique, clean = (rows_of(table.select("doc_id", "text", "n_chars")) for table in tables)
 
