@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ COMBINERS = ("sum", "mean", "max")
 
 @dataclass(frozen=True)
 class Field:
-    """A model input, bound to the column of the same name.
+    """A model input, bound to the column of the same name unless it names another ``column``.
 
     Attributes:
         role: ``sparse`` is one category and ``dense`` one number. ``multi`` is a list of integer ids that is pooled
@@ -27,6 +27,7 @@ class Field:
         of: The sparse field whose embeddings a ``history`` or ``negative`` field shares.
         scaled: Whether a trained model min-max scales a ``dense`` field.
         vocabulary: The number of distinct values, once it has been counted.
+        width: The embedding width, in a model that has one per field; by default it follows the vocabulary.
     """
 
     name: str
@@ -37,8 +38,11 @@ class Field:
     of: str | None = None
     scaled: bool = True
     vocabulary: int | None = None
+    width: int | None = None
+    column: str | None = None
 
     def __post_init__(self):
+        object.__setattr__(self, "column", self.column or self.name)
         object.__setattr__(self, "shape", tuple(self.shape))
         if self.role not in ROLES:
             raise ValueError(f"field {self.name!r} has the unknown role {self.role!r}; choose from {ROLES}")
@@ -57,6 +61,15 @@ class Field:
         """How many values the field holds per row, padding included."""
         return math.prod(self.shape)
 
+    @property
+    def own_width(self) -> int:
+        return self.width or auto_width(max(1, self.vocabulary))
+
+    def pieces(self, width: int) -> list[Field]:
+        """Fields on this one's column whose embeddings, each at most ``width`` wide, together make up its own."""
+        starts = enumerate(range(0, self.own_width, width))
+        return [replace(self, name=f"{self.name}#{n}", width=min(width, self.own_width - start)) for n, start in starts]
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -113,15 +126,15 @@ class FeatureSpec:
 
     def validate(self, schema: T.StructType) -> None:
         """Raise ``ValueError`` unless every field is a column of a suitable type."""
-        if unknown := [name for name in self.names() if name not in schema.names]:
+        if unknown := [field.column for field in self if field.column not in schema.names]:
             raise ValueError(f"the table has no columns {unknown}")
         for field in self:
-            kind, depth = schema[field.name].dataType, 0
+            kind, depth = schema[field.column].dataType, 0
             while isinstance(kind, T.ArrayType):
                 kind, depth = kind.elementType, depth + 1
             wanted = {"dense": T.NumericType, "multi": T.IntegralType}.get(field.role, T.AtomicType)
             if depth != len(field.shape) or not isinstance(kind, wanted):
-                found = schema[field.name].dataType.simpleString()
+                found = schema[field.column].dataType.simpleString()
                 raise ValueError(f"column {field.name!r} of type {found} cannot be a {field.role} field")
 
 

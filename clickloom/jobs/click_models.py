@@ -118,16 +118,21 @@ def compare_models(
     output: Output,
     schedule: Schedule = Schedule(),
 ) -> list[dict]:
-    """Train the architectures on one split and encoding. Keep their ``test_scores`` and report the ``comparison``."""
+    """Train the architectures on one split. Keep their ``test_scores`` and report the ``comparison``."""
     examples = labelled_examples(log, key)
+    spec = _checked(examples, spec, architectures.values())
+    by_encoding: dict[FeatureSpec, dict[str, Architecture]] = {}
+    for name, architecture in architectures.items():
+        by_encoding.setdefault(architecture.stored_fields(spec), {})[name] = architecture
     seconds, scores = {}, None
-    with prepared_trainer(examples, key, spec, architectures.values(), schedule) as trainer:
-        for name, architecture in architectures.items():
-            model, epochs = trainer.fit(architecture)
-            seconds[name] = statistics.fmean(epoch.seconds for epoch in epochs)
-            own = output.within("test_scores").write(name, trainer.scores(model, "test"))
-            own = own.select(F.lit(name).alias("model"), "label", F.col("score").alias("prediction"))
-            scores = own if scores is None else scores.union(own)
+    for sharing in by_encoding.values():
+        with prepared_trainer(examples, key, spec, sharing.values(), schedule) as trainer:
+            for name, architecture in sharing.items():
+                model, epochs = trainer.fit(architecture)
+                seconds[name] = statistics.fmean(epoch.seconds for epoch in epochs)
+                own = output.within("test_scores").write(name, trainer.scores(model, "test"))
+                own = own.select(F.lit(name).alias("model"), "label", F.col("score").alias("prediction"))
+                scores = own if scores is None else scores.union(own)
     measured = metrics.roc_auc(scores, ["model"]).collect()
     ranked = enumerate(sorted(measured, key=lambda row: (row.auc is None, -(row.auc or 0), row.model)), 1)
     rows = (
@@ -151,16 +156,22 @@ def prepared_trainer(
     architectures: Collection[Architecture],
     schedule: Schedule,
 ) -> AbstractContextManager[Trainer]:
-    """Reject unsuitable fields or parameters, count vocabularies where needed, and size the blocks for all models."""
+    """A trainer for architectures that store their fields alike, with blocks that suit the widest of them."""
+    spec = _checked(examples, spec, architectures)
+    (stored,) = {architecture.stored_fields(spec) for architecture in architectures}
+    for architecture in architectures:
+        schedule = schedule.within_memory(architecture, stored)
+    return Trainer.of(examples, key, stored, schedule)
+
+
+def _checked(examples: DataFrame, spec: FeatureSpec, architectures: Collection[Architecture]) -> FeatureSpec:
+    """Reject unsuitable fields or parameters before any training, and count vocabularies where they are needed."""
     spec.validate(examples.schema)
     for architecture in architectures:
         architecture.check(spec)
+    needed = any(architecture.needs_vocabulary for architecture in architectures)
     uncounted = any(field.vocabulary is None for field in spec.having("sparse", "multi"))
-    if uncounted and any(architecture.needs_vocabulary for architecture in architectures):
-        spec = with_vocabularies(examples, spec)
-    for architecture in architectures:
-        schedule = schedule.within_memory(architecture, spec)
-    return Trainer.of(examples, key, spec, schedule)
+    return with_vocabularies(examples, spec) if needed and uncounted else spec
 
 
 def report_losses(epochs: Sequence[Epoch], output: Output) -> None:

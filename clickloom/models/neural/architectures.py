@@ -11,7 +11,7 @@ from typing import ClassVar
 
 import numpy as np
 
-from clickloom.fields import FeatureSpec, auto_width
+from clickloom.fields import FeatureSpec
 from clickloom.models.neural.layers import ACTIVATIONS, Batch, Layers, attend, bi_interaction, pair_sides
 from clickloom.models.neural.tensor import (
     Tensor,
@@ -29,6 +29,9 @@ from clickloom.models.neural.tensor import (
 
 Names = Sequence[str] | None
 
+# Each piece of an embedding is a row to join, so even the widest is cut into no more than these.
+_MOST_PIECES = 8
+
 
 def _require(condition: object, problem: str) -> None:
     if not condition:
@@ -65,6 +68,10 @@ class Architecture(ABC):
         _require(all(field.role in self.roles for field in spec), f"{name} takes only fields of the roles {self.roles}")
         _require(len(spec.fields) >= self.least_fields, f"{name} needs at least {self.least_fields} fields")
 
+    def stored_fields(self, spec: FeatureSpec) -> FeatureSpec:
+        """The fields as they are best stored, given that all of a model's vectors have one width."""
+        return spec
+
     @abstractmethod
     def parts(self, spec: FeatureSpec) -> dict[str, int]:
         """The named parts of each key's vector, with their widths. Parts named ``...embedding`` are embeddings."""
@@ -124,7 +131,7 @@ class _Embedded(Architecture):
 
     def check(self, spec):
         super().check(spec)
-        _require(self.width is None or self.width >= 1, "the embedding width must be positive")
+        _require(self.needs_vocabulary or self.width >= 1, "the embedding width must be positive")
 
     def parts(self, spec):
         return {"embedding": self.width} | ({"linear": 1} if self.linear else {})
@@ -280,10 +287,9 @@ class PNN(_Deep):
 
 @dataclass(frozen=True, kw_only=True)
 class DCN(_Deep):
-    """Cross layers beside a network. Without a ``width`` or ``field_widths``, a field's follows its vocabulary."""
+    """Cross layers beside a network. Without a ``width``, each field's width follows its vocabulary size."""
 
     width: int | None = None
-    field_widths: Sequence[int] | None = None
     cross_layers: int = 2
     l2_cross: float = 1e-5
 
@@ -291,17 +297,26 @@ class DCN(_Deep):
 
     @property
     def needs_vocabulary(self):
-        return self.width is None and self.field_widths is None
+        return self.width is None
 
     def check(self, spec):
         super().check(spec)
         _require(self.cross_layers > 0 or self.hidden_units, "DCN needs cross layers or hidden layers")
 
+    def stored_fields(self, spec):
+        """Embeddings in pieces, so that a field takes up its own width, to the next piece, and not the widest one's."""
+        if self.width:
+            return spec
+        piece = max(min(self._widths(spec), default=1), math.ceil(max(self._widths(spec), default=1) / _MOST_PIECES))
+        pieces = [part for field in spec.having("sparse", "multi") for part in field.pieces(piece)]
+        return FeatureSpec([*pieces, *spec.having("dense")])
+
     def parts(self, spec):
         return {"embedding": self.width or max(self._widths(spec), default=1)}
 
-    def _widths(self, spec: FeatureSpec) -> Sequence[int]:
-        return self.field_widths or [auto_width(max(1, field.vocabulary)) for field in spec.having("sparse", "multi")]
+    @staticmethod
+    def _widths(spec: FeatureSpec) -> list[int]:
+        return [field.own_width for field in spec.having("sparse", "multi")]
 
     def _terms(self, x, net):
         if self.width:

@@ -46,7 +46,7 @@ class Encoder:
         absent = [name for name in self.spec.names("negative") if name not in df.columns]
         df = df.selectExpr("*", *(f"CAST(NULL AS ARRAY<STRING>) AS {quoted(name)}" for name in absent))
         self.spec.validate(df.schema)
-        single = array(self._key(field, quoted(field.name)) for field in self.spec.having("sparse"))
+        single = array(self._key(field, quoted(field.column)) for field in self.spec.having("sparse"))
         lists = (self._keys(field) for field in self.spec.having(*KEYED_ROLES) if field.shape)
         values = array(
             self.scaling.scaled(name) if name in self.scaling.ranges else or_zero(quoted(name))
@@ -75,7 +75,7 @@ class Encoder:
             lists = f"transform({last}, {entry} -> {fitted(entry, inner)})"
             return padded(f"flatten({lists})", field.slots, f"{PADDING_KEY}L")
 
-        column = quoted(field.name)
+        column = quoted(field.column)
         return fitted(unpadded(column, field.slots) if field.role == "multi" else column, field.shape)
 
 

@@ -324,6 +324,12 @@ def test_unsound_parameters_are_rejected(architecture, spec, complaint):
         architecture.check(spec)
 
 
+def test_one_huge_vocabulary_does_not_widen_the_other_fields():
+    spec = FeatureSpec([Field("huge", vocabulary=10**8), *(Field(f"small{n}", vocabulary=20_000) for n in range(25))])
+    whole, stored = (Network(models.DCN(), fields) for fields in (spec, models.DCN().stored_fields(spec)))
+    assert stored.shapes == whole.shapes and stored.slots * stored.width < 1.2 * (600 + 25 * 66)
+
+
 @pytest.mark.parametrize("name", models.ARCHITECTURES)
 def test_an_architecture_is_rebuilt_from_its_description(name):
     architecture = replace(models.build(name), task="regression")
