@@ -19,7 +19,7 @@ from clickloom.jobs.ingest import accept
 from clickloom.jobs.selection import BINS, DEPTHS, IMPURITIES, split_examples, tune
 from clickloom.models.linear import LinearClassifier, fit_descents, fit_naive_bayes
 from clickloom.models.trees import Tree, fit_trees
-from clickloom.models.tuning import HARD_LABEL_AUC, Search, Trial, grid, sweep
+from clickloom.models.tuning import HARD_LABEL_AUC, Model, Search, Trial, grid, sweep
 from clickloom.operators.encoding import Indicators
 from clickloom.operators.scaling import Moments
 from clickloom.operators.splits import weighted_split
@@ -42,7 +42,6 @@ BAYES_GRID = grid(smoothing=(1.0, 3.0, 5.0, 15.0, 25.0, 30.0, 35.0, 40.0, 45.0,
 GRIDS = {"tree": TREE_GRID, "logistic": LOGISTIC_GRID, "svm": SVM_GRID, "bayes": BAYES_GRID}
 
 _LOSSES = {"logistic": "logistic", "svm": "hinge"}
-_MODEL_KINDS = {kind.__name__: kind for kind in (Tree, LinearClassifier)}
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ class PageClassifier:
     """A fitted model with all that it needs to read new pages, and the number of its ``trial``."""
 
     features: PageFeatures
-    model: Tree | LinearClassifier
+    model: Model
     trial: int
 
     def classify(self, pages: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ class PageClassifier:
         """Add a version to the folder; earlier ones stay as they are."""
         features, moments = self.features, self.features.moments
         note = {
-            "model": type(self.model).__name__,
+            "linear": isinstance(self.model, LinearClassifier),
             "trial": self.trial,
             "categories": features.indicators.width,
             "moments": moments and [moments.means.tolist(), moments.deviations.tolist()],
@@ -109,7 +108,8 @@ class PageClassifier:
         moments = note["moments"] and Moments(*np.array(note["moments"]))
         indicators = Indicators("category", table, note["categories"])
         features = PageFeatures(indicators, moments, note["centre"], note["clamp"])
-        return cls(features, _MODEL_KINDS[note["model"]].load(version.folder / "weights"), note["trial"])
+        model = (LinearClassifier if note["linear"] else Tree).load(version.folder / "weights")
+        return cls(features, model, note["trial"])
 
 
 def predict_pages(lines: DataFrame, output: Output, parameters: Mapping = FIRST_TREE) -> DataFrame:

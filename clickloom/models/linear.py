@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import vector_sum
-from clickloom.models.tuning import DenseModel, FeatureRows, Trial
+from clickloom.models.tuning import FeatureRows, LocalModel, Trial
 from clickloom.plans.blocks import BLOCK, BLOCK_ROWS, CELLS_SCHEMA, Blocks
 from clickloom.plans.parameters import sum_by
 from clickloom.plans.storage import Location
@@ -34,7 +34,7 @@ _SLOPES = {
 
 
 @dataclass(frozen=True)
-class LinearClassifier(DenseModel):
+class LinearClassifier(LocalModel):
     """Predicts the class with the highest ``weights[class]·features + intercepts[class]``, ties to the lowest."""
 
     weights: np.ndarray

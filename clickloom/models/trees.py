@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.models.tuning import DenseModel, FeatureRows, Trial
+from clickloom.models.tuning import FeatureRows, LocalModel, Model, Trial
 from clickloom.plans.fitting import laid_out, side_by_side
-from clickloom.plans.lookup import lookup
+from clickloom.plans.lookup import fits_broadcast, lookup
 from clickloom.plans.storage import Location, ScratchTable, materialize, scratch
 from clickloom.session import BROADCAST_BYTES
 from clickloom.sources.output import new_version, require_latest
@@ -34,7 +34,7 @@ _SAVED_NODES = (
 
 
 @dataclass(frozen=True)
-class Tree(DenseModel):
+class Tree(LocalModel):
     """A node table, in the order of its ids, read down to ``depth``. Rows at or below a threshold go left."""
 
     nodes: pa.Table
@@ -52,27 +52,45 @@ class Tree(DenseModel):
         return prediction[at]
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``. The rows walk down a tree that is too large to broadcast by one join per level."""
         if self.nodes.nbytes <= BROADCAST_BYTES.of(df.sparkSession):
             return super().predict(df)
-        nodes = materialize(df.sparkSession.createDataFrame(self.nodes).selectExpr("id AS _at", "struct(*) AS _node"))
-        value = f"{_written_out(df)}[_node.feature]"
-        child = f"IF(_node.feature < 0, _at, IF({value} <= _node.threshold, _node.left, _node.right))"
+        return StoredTree(materialize(df.sparkSession.createDataFrame(self.nodes)), self.depth).predict(df)
+
+    def save(self, folder: Location) -> None:
+        StoredTree(folder.spark.createDataFrame(self.nodes).coalesce(1), self.depth).save(folder)
+
+    @staticmethod
+    def load(folder: Location) -> Tree | StoredTree:
+        version = require_latest(folder)
+        return StoredTree(folder.spark.read.parquet(version.folder.path), version.note["depth"]).local_if_small()
+
+
+@dataclass(frozen=True)
+class StoredTree(Model):
+    """A tree whose nodes are too many to collect. Rows walk down it by one join per level."""
+
+    nodes: DataFrame
+    depth: int
+
+    def local_if_small(self) -> Tree | StoredTree:
+        return Tree(self.nodes.toArrow().sort_by("id"), self.depth) if fits_broadcast(self.nodes) else self
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        nodes, node = self.nodes.selectExpr("id AS _at", "struct(*) AS _node"), F.col("_node")
+        indicator, features = FeatureRows.columns(df)
+        indicated = F.when(indicator["position"] == node["feature"], indicator["value"]).otherwise(0.0)
+        value = F.coalesce(F.get(features, node["feature"] - indicator["width"]), indicated)
+        child = F.when(node["feature"] < 0, node["id"]).when(value <= node["threshold"], node["left"])
         level = ScratchTable(df.withColumn("_at", F.lit(0)), "walk")
         for _ in range(self.depth):
-            moved = lookup(level.rows, nodes, ["_at"]).withColumn("_at", F.expr(child)).drop("_node")
+            moved = lookup(level.rows, nodes, ["_at"]).withColumn("_at", child.otherwise(node["right"])).drop("_node")
             above, level = level, ScratchTable(moved, "walk")
             above.drop()
         return lookup(level.rows, nodes, ["_at"]).select(*df.columns, "_node.prediction")
 
     def save(self, folder: Location) -> None:
         with new_version(folder, {"depth": self.depth}) as target:
-            folder.spark.createDataFrame(self.nodes).coalesce(1).write.parquet(target.path)
-
-    @classmethod
-    def load(cls, folder: Location) -> Tree:
-        version = require_latest(folder)
-        return cls(folder.spark.read.parquet(version.folder.path).toArrow().sort_by("id"), version.note["depth"])
+            self.nodes.write.parquet(target.path)
 
 
 def _written_out(df: DataFrame) -> str:
@@ -104,7 +122,7 @@ def fit_trees(
         impurity = trial.get("impurity", "gini" if classes else "variance")
         return impurity, trial["max_bins"], trial["max_depth"] if timed_alone else None
 
-    def grow(wanted: tuple) -> tuple[pa.Table, float]:
+    def grow(wanted: tuple) -> tuple[Tree | StoredTree, float]:
         started = time.monotonic()
         depth = max(trial["max_depth"] for trial in trials if family(trial) == wanted)
         estimator = DecisionTreeClassifier if classes else DecisionTreeRegressor
@@ -122,16 +140,16 @@ def fit_trees(
             "rightChild AS right",
             "prediction",
         )
-        return nodes.toArrow().sort_by("id"), seconds
+        return StoredTree(nodes, depth).local_if_small(), seconds
 
     families = list(dict.fromkeys(map(family, trials)))
     grown = list(map(grow, families)) if timed_alone else side_by_side(spark, grow, families)
     results = []
     for trial in trials:
         fit = families.index(family(trial))
-        nodes, seconds = grown[fit]
+        tree, seconds = grown[fit]
         if not timed_alone:
             levels = sum(1 + other["max_depth"] for other in trials if family(other) == family(trial))
             seconds *= (1 + trial["max_depth"]) / levels
-        results.append(Trial(trial, Tree(nodes, trial["max_depth"]), seconds, fit + 1))
+        results.append(Trial(trial, replace(tree, depth=trial["max_depth"]), seconds, fit + 1))
     return results

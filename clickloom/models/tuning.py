@@ -50,33 +50,41 @@ class FeatureRows(NamedTuple):
         return np.where(places < self.indicators, indicated, self.dense[rows, np.maximum(places - self.indicators, 0)])
 
 
-class DenseModel(ABC):
-    """A model that reads :class:`FeatureRows`. One whose size grows with the rows overrides :meth:`predict`."""
+class Model(ABC):
+    """A model that reads the columns of :class:`FeatureRows`."""
 
     @abstractmethod
-    def predict_rows(self, rows: FeatureRows) -> np.ndarray:
-        """One prediction per row."""
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
 
     @abstractmethod
     def save(self, folder: Location) -> None: ...
 
+
+class LocalModel(Model):
+    """A model that a task holds whole."""
+
+    @abstractmethod
+    def predict_rows(self, rows: FeatureRows) -> np.ndarray:
+        """One prediction per row."""
+
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``."""
         return _predict_by_broadcast([self], df).drop("model_no")
 
 
-def predict_each(models: Sequence[DenseModel], df: DataFrame) -> DataFrame:
+def predict_each(models: Sequence[Model], df: DataFrame) -> DataFrame:
     """One row per input row and model, with the model's place from 0 as ``model_no``, and its ``prediction``.
 
     Models that fit one broadcast together share one pass over the rows.
     """
-    if len(pickle.dumps(models)) <= BROADCAST_BYTES.of(df.sparkSession):
+    local = all(isinstance(model, LocalModel) for model in models)
+    if local and len(pickle.dumps(models)) <= BROADCAST_BYTES.of(df.sparkSession):
         return _predict_by_broadcast(models, df)
     own_passes = (model.predict(df.withColumn("model_no", F.lit(place))) for place, model in enumerate(models))
     return reduce(DataFrame.unionByName, own_passes)
 
 
-def _predict_by_broadcast(models: Sequence[DenseModel], df: DataFrame) -> DataFrame:
+def _predict_by_broadcast(models: Sequence[LocalModel], df: DataFrame) -> DataFrame:
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(models)
 
@@ -92,7 +100,7 @@ class Trial(NamedTuple):
     """Trials with the same ``fit`` number come from one fit. ``seconds`` is the trial's share of that fit's time."""
 
     parameters: Mapping
-    model: DenseModel
+    model: Model
     seconds: float
     fit: int = 1
 

@@ -6,8 +6,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from clickloom.jobs import tabular
-from clickloom.models.trees import Tree, fit_trees
+from clickloom.models.trees import StoredTree, Tree, fit_trees
 from clickloom.models.tuning import grid, predict_each
+from clickloom.plans.storage import Location
 from clickloom.queries import classifiers
 from clickloom.sources.tables import read_table
 from tests.helpers import assert_rows, plain_split, rows_of
@@ -30,10 +31,15 @@ def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, output, classes, esti
     assert_rows(loaded.select("id", "prediction"), rows_of(direct.select("id", "prediction")))
 
 
-def test_trees_that_are_too_large_to_broadcast_predict_the_same(spark, large):
-    trials = fit_trees(made_up_examples(spark), "id", 3, grid(max_depth=(1, 3), max_bins=(10,)))
-    trees = [trial.model for trial in trials]
-    assert_rows(predict_each(trees, made_up_examples(large)), rows_of(predict_each(trees, made_up_examples(spark))))
+def test_trees_that_are_too_large_to_collect_predict_the_same(spark, large, output):
+    indicator = F.expr("struct(int(id * id % 7 + label) % 3 AS position, 1D AS value, 3 AS width)")
+    examples, many = (made_up_examples(session).withColumn("indicator", indicator) for session in (spark, large))
+    trees = [trial.model for trial in fit_trees(examples, "id", 3, grid(max_depth=(1, 3), max_bins=(10,)))]
+    trees[1].save(output.folder)
+    stored = Tree.load(Location(large, output.folder.path))
+    assert isinstance(stored, StoredTree)
+    expected = rows_of(predict_each(trees, examples).drop("indicator"))
+    assert_rows(predict_each([trees[0], stored], many).drop("indicator"), expected)
 
 
 def test_page_verdicts(spark, small_tables):
