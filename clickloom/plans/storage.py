@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import closing
@@ -74,7 +76,9 @@ def shared_folder(spark: SparkSession) -> Location:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
+        own_folder = tempfile.mkdtemp(prefix="clickloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return Location(spark, context.getCheckpointDir())
 
 
