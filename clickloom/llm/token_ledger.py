@@ -54,7 +54,7 @@ class TokenLedger:
         """All signed rows, by ``doc_id``. They add up to the totals."""
         return self._read("journal", _JOURNAL, list(self.batches().values()))
 
-    def commit(self, batch_id: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
+    def commit(self, batch_id: str | int, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
         """Apply a batch unless one of that id has been, and tell whether it was applied now.
 
         ``upserts`` (``doc_id``, ``text``, ``source``, ``lang``) insert new documents and revise known ones, which
@@ -65,7 +65,7 @@ class TokenLedger:
         a delete wins, and then the text with most bytes and most tokens, so repeated rows count once. Rows with a null
         id each count and can never be revised. Other columns are ignored. An empty batch leaves the totals as they are.
         """
-        earlier = self.batches()
+        batch_id, earlier = str(batch_id), self.batches()
         if batch_id in earlier:
             return False
         nothing = small_table(self.spark, [], _CHANGES)

@@ -73,7 +73,7 @@ def test_totals_equal_a_recount_after_inserts_revisions_and_deletes(spark, ledge
 
     reopened = TokenLedger(spark, ledger.folder.path, tokenizers)
     assert not reopened.commit("first", documents(spark, [(4, "delivered again")]))
-    assert reopened.commit("nothing") and list(reopened.batches()) == ["first", "second", "nothing"]
+    assert reopened.commit(3) and not reopened.commit(3) and list(reopened.batches()) == ["first", "second", "3"]
     assert_rows(reopened.totals(), recounted(state.values(), tokenizers))
 
 
