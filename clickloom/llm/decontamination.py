@@ -191,6 +191,8 @@ def _fingerprints(shingles: DataFrame, by: list[str], vocabulary: DataFrame, ite
     """For each group its count of ``shingles``, their ``weights`` and ``total``, and their weighted SimHash."""
     weighed = (
         lookup(shingles.select(*by, "shingle"), vocabulary.drop("sizes"), ["shingle"])
+        # A group is as small as an item, and its rows are smaller than its 64 partial sums would be.
+        .repartition(*by)
         .groupBy(*by, "shingle")
         .agg(F.count("*").alias("copies"), F.sum(F.coalesce("weight", _weight(items, F.lit(0)))).alias("weight"))
     )
