@@ -8,11 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.plans.lookup import lookup
+from clickloom.llm.bloom import USEFUL_KEYS, screen
+from clickloom.plans.lookup import fits_broadcast, lookup
 from clickloom.plans.storage import Location
 from clickloom.sources.tables import table_path
 
 _SMALL_TABLE_BYTES = 64 << 20
+# With findings for a larger share of the rows, setting those rows aside saves too little of the shuffle.
+_RARE_FINDINGS = 0.25
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,9 +46,16 @@ def text_key() -> Column:
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Each row as the struct ``row``, beside the columns that the stored table ``findings`` holds for its ``key``.
 
-    Inside the struct, no column of the caller can clash with one of the operator. Hot keys are safe.
+    Inside the struct, no column of the caller can clash with one of the operator. Hot keys are safe. Where findings
+    are rare but too many to broadcast, the texts that surely have none pass by the join and are not shuffled.
     """
-    return lookup(docs.select(F.struct("*").alias("row"), key.alias("key")), findings, ["key"])
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), "key", "left")
+    if findings.count() > min(USEFUL_KEYS, _RARE_FINDINGS * docs.count()):
+        return lookup(rows, findings, ["key"])
+    likely, others = screen(rows, findings, "xxhash64(key)")
+    return lookup(likely, findings, ["key"], costly_rows=True).unionByName(others, allowMissingColumns=True)
 
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.bloom import screen
 from clickloom.llm.corpus import text_key, unpacked, whole_text, with_findings
 from clickloom.plans.lookup import broadcast_if_small, fits_broadcast, lookup
 from clickloom.plans.storage import materialize
@@ -24,8 +25,6 @@ from clickloom.plans.storage import materialize
 _BITS = 64
 # Weights are whole numbers on this scale, so that their sums do not depend on the order of the rows.
 _WEIGHT_SCALE = 256
-# Words of 64 bits in the Bloom filter. With ten million shingles in it, about one other in a hundred passes.
-_FILTER_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -168,11 +167,8 @@ def _known(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     if fits_broadcast(vocabulary):
         return shingles.join(F.broadcast(vocabulary), "shingle")
-    cell = F.pmod("shingle", F.lit(_FILTER_CELLS)).alias("cell")
-    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {low}) & 63))" for low in (46, 52, 58)))
-    cells = F.broadcast(vocabulary.groupBy(cell).agg(F.bit_or(marks).alias("marked")))
-    likely = shingles.select("*", cell).join(cells, "cell").where(F.col("marked").bitwiseAND(marks) == marks)
-    return lookup(likely.select(shingles.columns), vocabulary, ["shingle"], costly_rows=True).where("sizes IS NOT NULL")
+    likely, _ = screen(shingles, vocabulary, "shingle")
+    return lookup(likely, vocabulary, ["shingle"], costly_rows=True).where("sizes IS NOT NULL")
 
 
 def _window_shingles(docs: DataFrame, starts: DataFrame, matching: Matching) -> DataFrame:
