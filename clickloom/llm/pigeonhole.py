@@ -19,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.components import MEMBERSHIPS, Forest, connected_components
 from clickloom.llm.corpus import tasks_for
 from clickloom.llm.texts import portions
-from clickloom.plans.lookup import lookup
+from clickloom.llm.tiles import Tiling
 from clickloom.plans.storage import materialize
-from clickloom.plans.workers import settle_worker, ship_package
+from clickloom.plans.workers import ship_package
 
 BITS = 64
 
@@ -60,13 +59,9 @@ def hamming_components(
         for batch in batches:
             yield from planner.value.signatures(_unsigned(batch["fingerprint"]))
 
-    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settle_worker()
-        return (_verify(rows, max_distance) for rows in _whole_tiles(batches))
-
     rows = distinct.mapInArrow(signatures, "part INT, value BIGINT, probe BOOLEAN, fingerprint BIGINT")
-    tiles = _tiled(rows.select(F.xxhash64("part", "value").alias("bucket"), "probe", "fingerprint"), tile_rows)
-    return connected_components(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(forests, MEMBERSHIPS))
+    buckets = rows.select(F.xxhash64("part", "value").alias("bucket"), "probe", "fingerprint")
+    return Tiling(max_distance, tile_rows).components(buckets)
 
 
 @dataclass(frozen=True)
@@ -234,53 +229,3 @@ def _signatures(fingerprints: np.ndarray, number: int, part: Part, radius: int,
             "fingerprint": fingerprints.repeat(len(flips)).view(np.int64),
         }
     )
-
-
-def _tiled(signatures: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a crowded bucket's entries and probes into strips; each tile holds one strip of either."""
-    sides = {"entry_strips": ~F.col("probe"), "probe_strips": F.col("probe")}
-    crowded = materialize(
-        signatures.groupBy("bucket")
-        .agg(*(F.ceil(F.count_if(side) / tile_rows).alias(name) for name, side in sides.items()))
-        .where("entry_strips > 1 OR probe_strips > 1")
-    )
-    return (
-        lookup(signatures, crowded, ["bucket"])
-        .fillna(1, list(sides))
-        .where("entry_strips > 0 AND probe_strips > 0")
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(fingerprint), IF(probe, probe_strips, entry_strips)) AS own",
-            "explode(sequence(0, IF(probe, entry_strips, probe_strips) - 1)) AS met",
-        )
-        .selectExpr("xxhash64(bucket, IF(probe, own, met), IF(probe, met, own)) AS tile", "probe", "fingerprint")
-    )
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by tile, cut anew so that no tile spans two batches."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*waiting, batch])
-        tiles = rows["tile"].to_numpy()
-        last = np.searchsorted(tiles, tiles[-1])
-        yield rows[:last]
-        waiting = [rows[last:]]
-    yield from waiting
-
-
-def _verify(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare each probe with the entries of its tile, a bounded number at a time, and merge the matches."""
-    tiles, probing = rows["tile"].to_numpy(), rows["probe"].to_numpy(zero_copy_only=False)
-    nodes, places = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
-    entries, probes, values = places[~probing], places[probing], nodes.view(np.uint64)
-    first = np.searchsorted(tiles[~probing], tiles[probing])
-    counts = np.searchsorted(tiles[~probing], tiles[probing], side="right") - first
-    forest = Forest(nodes)
-    for some in portions(counts, _ROWS_AT_ONCE):
-        met = counts[some]
-        left = probes[some].repeat(met)
-        right = entries[np.arange(len(left)) + (first[some] - met.cumsum() + met).repeat(met)]
-        near = np.bitwise_count(values[left] ^ values[right]) <= max_distance
-        forest.link(left[near], right[near])
-    return forest.memberships()

@@ -11,6 +11,7 @@ from clickloom.llm import queries
 from clickloom.llm.components import MEMBERSHIPS, connected_components
 from clickloom.llm.pigeonhole import Planner, allocate, cheapest_part_count, group_bits, hamming_components
 from clickloom.llm.simhash import drop_near_duplicates, near_duplicates
+from clickloom.llm.tiles import Tiling
 from clickloom.sources.tables import small_table
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_ROWS, documents, prose
@@ -78,6 +79,35 @@ def test_any_parts_and_tiles_find_every_link(spark, distance, parts, tile_rows):
     assert partition(found) == partition(zip(values.view(np.int64).tolist(), plain_groups(values, distance)))
 
 
+def one_bucket(spark, values):
+    return table_of(spark, values).selectExpr("7L AS bucket", "explode(array(true, false)) AS probe", "fingerprint")
+
+
+def test_a_great_crowd_keeps_the_links_that_its_core_does_not_hold(spark):
+    crowd = np.arange(1024, dtype=np.uint64)
+    # Each of these is near one member of the crowd alone.
+    fringe = np.array([member | 0b1111 << 12 + 4 * place for place, member in enumerate(range(0, 1024, 90))], np.uint64)
+    values = np.unique(np.concatenate([crowd, fringe, crowded_fingerprints()]))
+    # Half of the fringe can only find the crowd, and the other half can only be found by it.
+    finders, found = (tuple(fringe[first::2].tolist()) for first in (0, 1))
+    rows = one_bucket(spark, values).where(f"IF(probe, fingerprint NOT IN {found}, fingerprint NOT IN {finders})")
+    groups = Tiling(max_distance=4, tile_rows=64).components(rows).collect()
+    assert partition(groups) == partition(zip(values.view(np.int64).tolist(), plain_groups(values, 4)))
+
+
+def test_a_core_is_not_compared_with_itself(spark):
+    strangers = np.random.default_rng(3).integers(2**64, size=20, dtype=np.uint64)
+    rows = one_bucket(spark, np.append(np.arange(4096, dtype=np.uint64), strangers))
+
+    def pairs(tiling):
+        tiles, _ = tiling.tiles(rows)
+        sides = tiles.toPandas().groupby("tile").probe.agg(["sum", "size"])
+        return (sides["sum"] * (sides["size"] - sides["sum"])).sum()
+
+    assert pairs(Tiling(max_distance=4, tile_rows=128, core_strips=100)) == 4116**2
+    assert pairs(Tiling(max_distance=4, tile_rows=128)) == 4116**2 - 4096**2
+
+
 def test_a_crowd_skips_the_parts_in_which_it_agrees(spark):
     values = crowded_fingerprints()
     thresholds = Planner.fit(table_of(spark, values), len(values), 4, parts=8).thresholds(values)
