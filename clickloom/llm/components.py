@@ -50,7 +50,8 @@ def connected_components(memberships: DataFrame, links_per_task: int = 500_000)
         # A node has at most one root per forest that it stands in.
         level = materialize(memberships.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         levels.append(level.selectExpr("node", "roots[0] AS root"))
-        links = level.selectExpr("roots[0] AS one", "explode(slice(roots, 2, size(roots))) AS other")
+        # All nodes that two trees share give the same link.
+        links = level.selectExpr("roots[0] AS one", "explode(slice(roots, 2, size(roots))) AS other").distinct()
         count = links.count()
         if count == 0:
             break
