@@ -13,6 +13,9 @@ from clickloom.plans.lookup import fits_broadcast, lookup
 from clickloom.plans.storage import Location
 from clickloom.sources.tables import table_path
 
+# More than ISO 639-3 has codes. It bounds the size of models that hold something for every language.
+MOST_LANGUAGES = 8192
+
 _SMALL_TABLE_BYTES = 64 << 20
 # With findings for a larger share of the rows, setting those rows aside saves too little of the shuffle.
 _RARE_FINDINGS = 0.25

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.llm.corpus import whole_text
+from clickloom.llm.corpus import MOST_LANGUAGES, whole_text
 from clickloom.llm.texts import CharacterClass, TextBatch, text_portions
 from clickloom.plans.workers import ship_package
 
@@ -67,12 +67,13 @@ class Reference:
 
 
 def learn_references(
-    docs: DataFrame, common_words: int = 32, min_documents: int = 5, max_languages: int = 512
+    docs: DataFrame, common_words: int = 32, min_documents: int = 5, max_languages: int = MOST_LANGUAGES
 ) -> list[Reference]:
     """The mean histograms of all texts of each ``lang``; a long text weighs no more than a short one.
 
-    Texts without words or language add nothing, repeated rows each count, and ties go to the smaller word. The
-    ``max_languages`` largest languages with ``min_documents`` texts get a reference, which bounds the result.
+    Texts without words or language add nothing, repeated rows each count, and ties go to the smaller word. Every
+    language with ``min_documents`` texts gets a reference. Should ``lang`` hold more such values than there are
+    languages, the ``max_languages`` largest do, which bounds the result.
     """
     ship_package(docs.sparkSession)
     texts = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.llm.corpus import whole_text
+from clickloom.llm.corpus import MOST_LANGUAGES, whole_text
 from clickloom.llm.texts import CharacterClass, character_classes, code_points, each_text
 from clickloom.plans.storage import materialize
 from clickloom.plans.workers import settle_worker, ship_package
@@ -29,8 +29,6 @@ _LONGEST_NGRAM = 4
 _BUCKET_BITS = 16
 # An odd number near 2³² divided by the golden ratio, for multiplicative hashing.
 _MIXER = np.uint32(0x9E3779B1)
-# More labels than ISO 639-3 has codes are not languages. The bound keeps the model under 35 MB.
-_MOST_LANGUAGES = 8192
 _EXHAUSTIVE_LANGUAGES = 6
 _EXAMPLES_PER_SHARD = 1024
 _STEPS_PER_SHARD = 4096
@@ -97,9 +95,9 @@ class LanguageIdentifier:
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
         labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         labelled = labelled.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-        sizes = sorted(labelled.groupBy("lang").agg(F.count_distinct("draw")).limit(_MOST_LANGUAGES + 1).collect())
-        if len(sizes) > _MOST_LANGUAGES:
-            raise ValueError(f"lang holds over {_MOST_LANGUAGES} values, so it is no column of languages")
+        sizes = sorted(labelled.groupBy("lang").agg(F.count_distinct("draw")).limit(MOST_LANGUAGES + 1).collect())
+        if len(sizes) > MOST_LANGUAGES:
+            raise ValueError(f"lang holds over {MOST_LANGUAGES} values, so it is no column of languages")
         code = design_code(len(sizes), seed)
         weights = np.zeros((1 << _BUCKET_BITS, code.shape[1]), np.float32)
         model = cls(tuple(lang for lang, _ in sizes), code, np.ones_like(code), weights)

@@ -61,6 +61,12 @@ def test_references_are_the_mean_histograms_of_their_languages(references):
         assert reference.character_shares.sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_each_of_many_languages_gets_its_own_reference(spark):
+    rows = [(n, f"word{n % 600} and", f"lang{n % 600}") for n in range(3000)]
+    words = {reference.lang: reference.words.to_pylist() for reference in learn_references(documents(spark, rows))}
+    assert words == {f"lang{n}": ["and", f"word{n}"] for n in range(600)}
+
+
 def test_divergent_texts_are_rejected_unless_too_short_to_tell(spark, references):
     rare_words = [word for word in prose(7, 600).split() if len(word) > 3]
     cases = [
