@@ -64,7 +64,9 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
-        trial = pa.array([_TRIAL_TEXT.encode()], pa.large_binary())
+        # An added token may span a cut, or take in the space beside it.
+        added = (f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values())
+        trial = pa.array([_TRIAL_TEXT, *added]).cast(pa.large_binary())
         self.by_words = self._encode_words(trial) == self._encode_each(trial)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

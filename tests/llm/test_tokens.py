@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, normalizers
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from clickloom.llm.token_ledger import TokenLedger
 from clickloom.llm.tokens import SharedTokenizer, WordEncoder
@@ -39,6 +39,14 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoder.encode(pa.array(["a b c"])).to_pylist() == [tokenizer.encode("a b c").ids]
 
 
+@pytest.mark.parametrize("token", [AddedToken("<end of turn>"), AddedToken("<turn>", rstrip=True)], ids=str)
+def test_an_added_token_that_reaches_across_a_space_is_not_cut(token):
+    tokenizer = Tokenizer.from_str(plain_tokenizer(NAMES[1]).to_str())
+    tokenizer.add_tokens([token])
+    text = f"so {token.content} it goes"
+    assert WordEncoder(tokenizer.to_str()).encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
 @pytest.fixture(scope="module")
 def tokenizers(spark):
     return [SharedTokenizer.load(spark, name) for name in NAMES]
