@@ -4,11 +4,15 @@ A batch tokenizes only its own documents. It appends signed rows to a journal: m
 counted so far, plus what it counts now. Their sums are added to the previous totals. Journal and totals become
 visible together, when the batch's note is written, and that note lists every batch so far. So a crash leaves the
 totals as they were, and a batch that is delivered again changes nothing.
+
+What a document counted so far is read from runs: stretches of the journal in which the rows that cancel are gone.
+Runs of equal length are merged, so a commit opens a number of tables that is logarithmic in the number of batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +35,28 @@ _JOURNAL = f"doc_id BIGINT, {_TOTALS}"
 _CHANGES = "doc_id BIGINT, text STRING, source STRING, lang STRING"
 
 
+class _Run(NamedTuple):
+    """A ``table`` within the ledger's folder that holds the net rows of that many consecutive ``batches``."""
+
+    table: str
+    batches: int
+
+
 class TokenLedger:
-    """The ledger in the folder ``path``, which one application at a time may commit to."""
+    """The ledger in the folder ``path``, which one application at a time may commit to.
 
-    def __init__(self, spark: SparkSession, path: str, tokenizers: Sequence[SharedTokenizer]):
+    Runs are merged ``fan_in`` at a time. More of them make commits write less and read more.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tokenizers: Sequence[SharedTokenizer], fan_in: int = 8):
         if not tokenizers or len({tokenizer.version for tokenizer in tokenizers}) < len(tokenizers):
             raise ValueError("a ledger needs one or more different tokenizers")
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be 2 or more, not {fan_in}")
         self.spark = spark
         self.folder = Location(spark, path)
         self.tokenizers = tuple(tokenizers)
+        self.fan_in = fan_in
 
     def batches(self) -> dict[str, str]:
         """The ids of the committed batches, oldest first, each with the name of its folder."""
@@ -48,11 +65,15 @@ class TokenLedger:
 
     def totals(self) -> DataFrame:
         """``n_docs``, ``n_bytes`` and ``n_tokens`` of every source, language and tokenizer version with a document."""
-        return self._read("totals", _TOTALS, list(self.batches().values())[-1:])
+        return self._read(_TOTALS, [f"{name}/totals" for name in self.batches().values()][-1:])
 
     def journal(self) -> DataFrame:
         """All signed rows, by ``doc_id``. They add up to the totals."""
-        return self._read("journal", _JOURNAL, list(self.batches().values()))
+        return self._read(_JOURNAL, (f"{name}/journal" for name in self.batches().values()))
+
+    def balances(self) -> DataFrame:
+        """What each document counts now, per tokenizer version. Those without an id share one row in each group."""
+        return _net(self._rows_of(self._runs()), ["doc_id", *_GROUP])
 
     def commit(self, batch_id: str | int, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
         """Apply a batch unless one of that id has been, and tell whether it was applied now.
@@ -75,8 +96,10 @@ class TokenLedger:
         with new_version(self.folder, note) as target:
             name = note["batches"][batch_id] = target.path.rpartition("/")[2]
             signed.write.parquet((target / "journal").path)
-            deltas = self._read("journal", _JOURNAL, [name]).drop("doc_id")
+            own = _Run(f"{name}/journal", 1)
+            deltas = self._rows_of([own]).drop("doc_id")
             _net(self.totals().unionByName(deltas), _GROUP).write.parquet((target / "totals").path)
+            note["runs"] = self._merged([*self._runs(), own], f"{name}/merged")
             if self.batches() != earlier:
                 raise RuntimeError(f"another batch was committed while {batch_id!r} was; commit it again")
         return True
@@ -118,14 +141,30 @@ class TokenLedger:
         touched = changes.select("doc_id")
         # The range reaches the scan, so a batch of new, rising ids reads none of the journal's row groups.
         lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).collect()[0]
-        history = self.journal().where(F.col("doc_id").between(F.lit(lowest), F.lit(highest)))
+        history = self._rows_of(self._runs()).where(F.col("doc_id").between(F.lit(lowest), F.lit(highest)))
         own = history.join(broadcast_if_small(touched), "doc_id", "left_semi")
         return own.withColumns({amount: -F.col(amount) for amount in _AMOUNTS})
 
-    def _read(self, table: str, schema: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*((self.folder / name / table).path for name in folders))
+    def _runs(self) -> list[_Run]:
+        version = latest(self.folder)
+        return [_Run(*run) for run in version.note["runs"]] if version else []
+
+    def _merged(self, runs: list[_Run], table: str) -> list[_Run]:
+        """The runs after the newest were written as one to ``table``, where they carry over like a counter's digits."""
+        first, batches = len(runs) - 1, 1
+        while (oldest := first - self.fan_in + 1) >= 0 and runs[oldest].batches <= batches:
+            first, batches = oldest, sum(run.batches for run in runs[oldest:])
+        if batches == 1:
+            return runs
+        _net(self._rows_of(runs[first:]), ["doc_id", *_GROUP]).write.parquet((self.folder / table).path)
+        return [*runs[:first], _Run(table, batches)]
+
+    def _rows_of(self, runs: Iterable[_Run]) -> DataFrame:
+        return self._read(_JOURNAL, (run.table for run in runs))
+
+    def _read(self, schema: str, tables: Iterable[str]) -> DataFrame:
+        paths = [(self.folder / table).path for table in tables]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
 
 def _net(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -98,3 +98,17 @@ def test_a_batch_that_crashed_counts_once_when_it_is_committed_again(spark, ledg
     longest = {row[0]: row for row in by_size if row[0] not in (None, 9004)}
     counted = [*longest.values(), *(row for row in ODD_ROWS if row[0] is None)]
     assert_rows(ledger.totals(), recounted([(*row, None, None) for row in counted], tokenizers))
+
+
+def test_merged_runs_keep_the_totals_and_forget_what_cancelled(spark, tmp_path, tokenizers):
+    ledger, state = TokenLedger(spark, str(tmp_path), tokenizers[:1], fan_in=2), {}
+    for batch in range(5):
+        upserts = {n: (n, prose(batch + n, 10 + batch), "aa", f"site{batch % 2}") for n in (100, batch)}
+        assert ledger.commit(batch, documents(spark, upserts.values()), documents(spark, [(batch - 2, None)]))
+        state = {doc_id: row for doc_id, row in (state | upserts).items() if doc_id != batch - 2}
+    assert_rows(ledger.totals(), recounted(state.values(), tokenizers[:1]))
+    counts = [(doc_id, 1, len(plain_ids(NAMES[0], text))) for doc_id, text, *_ in state.values()]
+    assert_rows(ledger.balances().select("doc_id", "n_docs", "n_tokens"), counts)
+    tables = {"/".join(file.split("/")[-3:-1]) for file in ledger.balances().inputFiles()}
+    assert tables == {"v000004/merged", "v000005/journal"}
+    assert_rows(spark.read.parquet(str(tmp_path / "v000004/merged")).select("doc_id"), [(2,), (3,), (100,)])
