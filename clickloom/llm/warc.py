@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickloom.llm.corpus import whole_text
+from clickloom.llm.corpus import whole_text, with_findings
 from clickloom.llm.seekable import FrameReader, FrameWriter
 from clickloom.llm.texts import text_portions
 from clickloom.plans.lookup import lookup
@@ -172,11 +172,11 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     captures = captures.withColumn("digest", F.sha2("payload", 256))
     originals = (
         captures.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
+        .groupBy(F.col("digest").alias("key"))
         .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return lookup(captures, materialize(originals.drop("copies")), ["digest"])
+    return with_findings(captures, F.col("digest"), materialize(originals.drop("copies"))).select("row.*", "original")
 
 
 def _record_id(*identity) -> str:

@@ -102,3 +102,13 @@ def test_damage_is_noticed_and_spares_the_other_frames():
 
 def test_archived_pages_match_sql(spark, small_tables):
     assert_matches_sql(queries.archived_pages(spark, small_tables), small_tables, queries.PAGE_RECORDS_SQL)
+
+
+def test_unique_payloads_are_written_by_the_tasks_that_read_them(large, tmp_path):
+    html = "repeat(concat(IF(id % 50 = 0, 0, id), ' '), 100) AS html"
+    pages = large.range(0, 600, numPartitions=3).selectExpr("id AS page_id", "string(id) AS url", html)
+    archive = Archive.write(pages, str(tmp_path))
+    unique = archive.index().where("page_id % 50 > 0").toPandas()
+    assert len(unique) == 588 and unique.groupby(unique.page_id // 200).bundle.nunique().tolist() == [1, 1, 1]
+    revisits = archive.records(payloads=False).where("record_type = 'revisit'")
+    assert_rows(revisits.select("page_id"), [(page_id,) for page_id in range(50, 600, 50)])
