@@ -13,9 +13,9 @@ from clickloom.models.neural.architectures import DIEN, DeepFM
 from clickloom.models.neural.model import ClickModel, Encoder
 from clickloom.models.neural.training import Schedule, Trainer
 from clickloom.operators.scaling import MinMax
-from clickloom.plans.blocks import KEYS, Blocks
+from clickloom.plans.blocks import KEYS, Blocks, distinct_keys
 from clickloom.plans.parameters import BroadcastVectors, JoinedVectors, Merge, RandomStart, Report, Vectors
-from clickloom.session import EXCHANGE_BYTES
+from clickloom.session import BUNDLE_BYTES, EXCHANGE_BYTES
 from clickloom.sources.tables import read_table, small_table
 from tests.helpers import assert_rows, plain_sigmoid, session_with
 
@@ -201,3 +201,31 @@ def test_starting_values_are_normal_and_follow_the_key():
     assert values.std(axis=0) == pytest.approx([0.01, 0.01, 0], rel=0.02) and abs(values.mean()) < 1e-4
     assert abs(np.corrcoef(values[:, 0], values[:, 1])[0, 1]) < 0.02
     assert np.array_equal(start(keys[7:9]), values[7:9])
+
+
+def shared_key_rows(spark):
+    return spark.range(4000).selectExpr("id", f"array(xxhash64(id % 50), xxhash64(-1 - id)) AS {KEYS}")
+
+
+def test_bundles_give_the_sums_of_single_blocks_and_store_a_row_per_shard(spark, large):
+    merge = Merge(np.add, RandomStart((1.0, 1.0), seed=0), width=2, totals=1)
+
+    def report(block, vectors):
+        keys = distinct_keys(block)
+        return Report(keys, np.sin(vectors.take(keys, merge.start) * len(block)), np.array([len(block)]))
+
+    tables = []
+    for session, key_bytes in ((spark, 0), (large, 64)):
+        with Blocks(shared_key_rows(session), ["id"], 4000, block_rows=20, key_bytes=key_bytes) as blocks:
+            vectors = Vectors.for_training([blocks], merge)
+            for _ in range(2):
+                vectors, totals = vectors.step(blocks, report, merge)
+        assert totals.tolist() == [4000]
+        tables.append(sorted(vectors.table().collect()))
+    assert tables[0] == tables[1] and len(tables[0]) == 4050
+    assert blocks.bundles < blocks.count and vectors._rows.count() == spark.sparkContext.defaultParallelism
+
+
+def test_bundles_are_no_larger_than_memory_allows(spark):
+    blocks = Blocks(shared_key_rows(spark), ["id"], 4000, block_rows=20, key_bytes=BUNDLE_BYTES.default // 100)
+    assert 2 <= blocks.count / blocks.bundles <= 3
