@@ -102,7 +102,7 @@ class FactorizationMachine:
         with _blocks(_keyed(examples), key) as blocks:
             size, width = blocks.size, 1 + factors
             merge = Merge(lambda old, sums: old - rate * (sums / size + 2 * penalty * old), start, width, totals=2)
-            vectors = Vectors.for_training([blocks], merge)
+            vectors = Vectors.for_training([blocks], merge, steps=steps)
             for _ in range(steps):
                 vectors, (slope, squares) = vectors.step(blocks, partial(_machine_gradient, start, bias), merge)
                 bias -= rate * float(slope) / size

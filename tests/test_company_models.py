@@ -8,10 +8,12 @@ import pytest
 
 from clickloom.jobs import companies
 from clickloom.models.counted import FactorizationMachine, LogisticModels
+from clickloom.plans.parameters import BroadcastVectors, JoinedVectors
 from clickloom.queries import companies as queries
 from clickloom.queries.ingestion import company_file
+from clickloom.session import FIT_EXCHANGE_BYTES
 from clickloom.sources.tables import read_table, small_table
-from tests.helpers import plain_auc, plain_sigmoid, run_sql
+from tests.helpers import plain_auc, plain_sigmoid, run_sql, session_with
 
 FEATURES = list("abcde")
 
@@ -48,6 +50,14 @@ def test_the_machine_descends_the_numeric_gradient(request, session):
     assert found == pytest.approx(scores(flat), abs=1e-5)
 
 
+def test_a_long_descent_does_not_collect_its_gradients(spark):
+    session = session_with(spark, {FIT_EXCHANGE_BYTES.key: 1200})
+    examples = small_table(session, random_rows(30)[0], "id INT, label INT, features ARRAY<STRING>")
+    short, long = (FactorizationMachine.fit(examples, "id", steps=steps) for steps in (2, 3))
+    assert isinstance(short.vectors, BroadcastVectors) and isinstance(long.vectors, JoinedVectors)
+    assert long.train_errors[:2] == short.train_errors
+
+
 def newton_probabilities(x, y, seen, loss_weight):
     x, penalty = np.column_stack([x, np.ones(len(x))]), np.diag([1.0] * x.shape[1] + [0.0])
     weights = np.zeros(x.shape[1])
