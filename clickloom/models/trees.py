@@ -1,4 +1,4 @@
-"""Decision trees for a grid of parameters, grown by Spark ML.
+"""Decision trees for a grid of parameters.
 
 A tree is grown greedily from the root, so a shallow tree is the top of a deeper one with the same impurity and
 bins. Trials that differ only in depth can therefore share one fit.
@@ -7,31 +7,27 @@ bins. Trials that differ only in depth can therefore share one fit.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickloom.models.tuning import FeatureRows, LocalModel, Model, Trial
+from clickloom.functions.arrow import to_lists
+from clickloom.models.growing import grow_tree
+from clickloom.models.splitting import NODES_SCHEMA
+from clickloom.models.tuning import FeatureRows, LocalModel, Model, Trial, by_model
 from clickloom.plans.fitting import laid_out, side_by_side
-from clickloom.plans.lookup import fits_broadcast, lookup
-from clickloom.plans.storage import Location, ScratchTable, materialize, scratch
-from clickloom.session import BROADCAST_BYTES
+from clickloom.plans.lookup import measured_bytes
+from clickloom.plans.storage import Location, materialize
+from clickloom.plans.workers import ship_package
+from clickloom.session import BRANCH_ROWS, BROADCAST_BYTES
 from clickloom.sources.output import new_version, require_latest
 
-_SEED = 42
-# The columns of a saved Spark ML tree that describe its nodes. A leaf has the feature index -1.
-_SAVED_NODES = (
-    "id INT, prediction DOUBLE, leftChild INT, rightChild INT, "
-    "split STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>"
-)
-
 
 @dataclass(frozen=True)
 class Tree(LocalModel):
@@ -41,15 +37,20 @@ class Tree(LocalModel):
     depth: int
 
     def predict_rows(self, rows: FeatureRows) -> np.ndarray:
-        feature, threshold, left, right, prediction = (
-            self.nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
+        return self.nodes["prediction"].to_numpy()[self.walk(rows)]
+
+    def walk(self, rows: FeatureRows) -> np.ndarray:
+        """The place in the table of the node at which each row stops."""
+        ids, feature, threshold, left, right = (
+            self.nodes[name].to_numpy() for name in ("id", "feature", "threshold", "left", "right")
         )
         walking, at = np.arange(len(rows.dense)), np.zeros(len(rows.dense), np.int32)
         for _ in range(self.depth):
             walking = walking[feature[at[walking]] >= 0]
             nodes = at[walking]
-            at[walking] = np.where(rows.at(walking, feature[nodes]) <= threshold[nodes], left[nodes], right[nodes])
-        return prediction[at]
+            children = np.where(rows.at(walking, feature[nodes]) <= threshold[nodes], left[nodes], right[nodes])
+            at[walking] = np.searchsorted(ids, children)
+        return at
 
     def predict(self, df: DataFrame) -> DataFrame:
         if self.nodes.nbytes <= BROADCAST_BYTES.of(df.sparkSession):
@@ -62,45 +63,71 @@ class Tree(LocalModel):
     @staticmethod
     def load(folder: Location) -> Tree | StoredTree:
         version = require_latest(folder)
-        return StoredTree(folder.spark.read.parquet(version.folder.path), version.note["depth"]).local_if_small()
+        nodes = folder.spark.read.schema(NODES_SCHEMA).parquet(version.folder.path)
+        return StoredTree(nodes, version.note["depth"]).local_if_small()
 
 
 @dataclass(frozen=True)
 class StoredTree(Model):
-    """A tree whose nodes are too many to collect. Rows walk down it by one join per level."""
+    """A tree whose nodes are too many to collect. Rows walk down its top and then meet their branch in one shuffle."""
 
     nodes: DataFrame
     depth: int
 
-    def local_if_small(self) -> Tree | StoredTree:
-        return Tree(self.nodes.toArrow().sort_by("id"), self.depth) if fits_broadcast(self.nodes) else self
+    def local_if_small(self, trees: int = 1) -> Tree | StoredTree:
+        """The collected tree, if that many ``trees`` of its size fit one broadcast."""
+        small = trees * measured_bytes(self.nodes) <= BROADCAST_BYTES.of(self.nodes.sparkSession)
+        return Tree(self.nodes.toArrow().sort_by("id"), self.depth) if small else self
+
+    @property
+    def shared_pass(self) -> Hashable:
+        return id(self.nodes)
 
     def predict(self, df: DataFrame) -> DataFrame:
-        nodes, node = self.nodes.selectExpr("id AS _at", "struct(*) AS _node"), F.col("_node")
+        return self.predict_together({0: self}, df).drop("model_no")
+
+    def predict_together(self, models: Mapping[int, StoredTree], df: DataFrame) -> DataFrame:
+        spark, depths = df.sparkSession, [model.depth for model in models.values()]
+        ship_package(spark)
+        # To the top of the tree, the first node of a branch is a leaf.
+        ends = self.nodes.where("branch IS NULL OR id = branch")
+        ends = ends.withColumn("feature", F.expr("IF(branch IS NULL, feature, -1)"))
+        top = spark.sparkContext.broadcast(ends.toArrow().sort_by("id"))
+        schema = T.StructType([*df.schema, T.StructField("_predictions", T.ArrayType(T.DoubleType()))])
+        result = to_arrow_schema(schema)
+
+        @F.arrow_udf("INT")
+        def reached(indicator: pa.Array, features: pa.Array) -> pa.Array:
+            places = Tree(top.value, max(depths)).walk(FeatureRows.of(indicator, features))
+            return pa.array(top.value["id"].to_numpy()[places])
+
+        def finish(rows: pa.Table, branch: pa.Table) -> pa.Table:
+            if not len(rows):
+                return result.empty_table()
+            above = top.value.filter(top.value["branch"].is_null())
+            nodes = pa.concat_tables([above, branch.select(above.column_names)], promote_options="default").sort_by("id")
+            features = FeatureRows.of(rows["_indicator"], rows["features"])
+            predictions = np.column_stack([Tree(nodes, depth).predict_rows(features) for depth in depths])
+            return rows.append_column("_predictions", to_lists(predictions)).select(result.names).cast(result)
+
         indicator, features = FeatureRows.columns(df)
-        indicated = F.when(indicator["position"] == node["feature"], indicator["value"]).otherwise(0.0)
-        value = F.coalesce(F.get(features, node["feature"] - indicator["width"]), indicated)
-        child = F.when(node["feature"] < 0, node["id"]).when(value <= node["threshold"], node["left"])
-        level = ScratchTable(df.withColumn("_at", F.lit(0)), "walk")
-        for _ in range(self.depth):
-            moved = lookup(level.rows, nodes, ["_at"]).withColumn("_at", child.otherwise(node["right"])).drop("_node")
-            above, level = level, ScratchTable(moved, "walk")
-            above.drop()
-        return lookup(level.rows, nodes, ["_at"]).select(*df.columns, "_node.prediction")
+        # The row number is safe to deal by because it is stored before anything reads it.
+        added = {"_indicator": indicator, "_at": reached(indicator, features), "_row": F.monotonically_increasing_id()}
+        rows = materialize(df.withColumns(added))
+        # A branch that very many rows reach is copied, so that no task has to hold them all.
+        copies = F.ceil(F.count("*") / BRANCH_ROWS.of(spark)).alias("_copies")
+        copies = F.broadcast(rows.groupBy("_at").agg(copies))
+        dealt = rows.join(copies, "_at").withColumn("_copy", F.expr("pmod(xxhash64(_row), _copies)"))
+        branches = self.nodes.join(copies.toDF("branch", "_copies"), "branch")
+        branches = branches.selectExpr("*", "explode(sequence(0L, _copies - 1)) AS _copy")
+        met = dealt.groupBy("_at", "_copy").cogroup(branches.groupBy("branch", "_copy")).applyInArrow(finish, schema)
+        return by_model(met, F.col("_predictions"), list(models)).drop("_predictions")
 
     def save(self, folder: Location) -> None:
         with new_version(folder, {"depth": self.depth}) as target:
             self.nodes.write.parquet(target.path)
 
 
-def _written_out(df: DataFrame) -> str:
-    """SQL for the whole feature vector, zeros included. Spark ML bins every feature of every row in any case."""
-    if "indicator" not in df.columns:
-        return "features"
-    block = "array_insert(array_repeat(0D, indicator.width - 1), indicator.position + 1, indicator.value)"
-    return f"concat({block}, features)"
-
-
 def fit_trees(
     examples: DataFrame, key: str, classes: int | None, trials: Sequence[Mapping], timed_alone: bool = False
 ) -> list[Trial]:
@@ -110,12 +137,10 @@ def fit_trees(
     side by side, and the trials that share one divide its time by their depths. With ``timed_alone`` each distinct
     trial is fitted by itself in turn, so its seconds show what its parameters cost.
     """
-    spark = examples.sparkSession
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
+    spark, size = examples.sparkSession, examples.count()
     rows = examples.select(key, "label", *FeatureRows.columns(examples))
-    train = materialize(laid_out(rows, key, examples.count())).select(
-        F.col("label").cast("double").alias("label", metadata=metadata),
-        array_to_vector(F.expr(_written_out(examples))).alias("features"),
+    train = materialize(laid_out(rows, key, size)).selectExpr(
+        "double(label) AS label", "indicator", "CAST(features AS ARRAY<DOUBLE>) AS features"
     )
 
     def family(trial: Mapping) -> tuple:
@@ -125,22 +150,9 @@ def fit_trees(
     def grow(wanted: tuple) -> tuple[Tree | StoredTree, float]:
         started = time.monotonic()
         depth = max(trial["max_depth"] for trial in trials if family(trial) == wanted)
-        estimator = DecisionTreeClassifier if classes else DecisionTreeRegressor
-        model = estimator(impurity=wanted[0], maxBins=wanted[1], maxDepth=depth, seed=_SEED).fit(train)
+        nodes = grow_tree(train, size, classes, wanted[0].lower(), depth, wanted[1])
         seconds = time.monotonic() - started
-        # Saving is the one public way to the predictions of inner nodes.
-        saved = scratch(spark, "tree")
-        model.save(saved.path)
-        nodes = spark.read.schema(_SAVED_NODES).parquet((saved / "data").path)
-        nodes = nodes.selectExpr(
-            "id",
-            "split.featureIndex AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "leftChild AS left",
-            "rightChild AS right",
-            "prediction",
-        )
-        return StoredTree(nodes, depth).local_if_small(), seconds
+        return StoredTree(nodes, depth).local_if_small(len(families)), seconds
 
     families = list(dict.fromkeys(map(family, trials)))
     grown = list(map(grow, families)) if timed_alone else side_by_side(spark, grow, families)

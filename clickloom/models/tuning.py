@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -60,6 +60,15 @@ class Model(ABC):
     @abstractmethod
     def save(self, folder: Location) -> None: ...
 
+    @property
+    def shared_pass(self) -> Hashable:
+        """Equal for models that can predict in one pass over the rows."""
+        return id(self)
+
+    def predict_together(self, models: Mapping[int, Model], df: DataFrame) -> DataFrame:
+        """What :func:`predict_each` gives for numbered models that share this one's pass."""
+        return self.predict(df).withColumn("model_no", F.explode(F.lit(list(models))))
+
 
 class LocalModel(Model):
     """A model that a task holds whole."""
@@ -69,7 +78,7 @@ class LocalModel(Model):
         """One prediction per row."""
 
     def predict(self, df: DataFrame) -> DataFrame:
-        return _predict_by_broadcast([self], df).drop("model_no")
+        return _predict_by_broadcast({0: self}, df).drop("model_no")
 
 
 def predict_each(models: Sequence[Model], df: DataFrame) -> DataFrame:
@@ -77,23 +86,34 @@ def predict_each(models: Sequence[Model], df: DataFrame) -> DataFrame:
 
     Models that fit one broadcast together share one pass over the rows.
     """
-    local = all(isinstance(model, LocalModel) for model in models)
-    if local and len(pickle.dumps(models)) <= BROADCAST_BYTES.of(df.sparkSession):
-        return _predict_by_broadcast(models, df)
-    own_passes = (model.predict(df.withColumn("model_no", F.lit(place))) for place, model in enumerate(models))
-    return reduce(DataFrame.unionByName, own_passes)
-
-
-def _predict_by_broadcast(models: Sequence[LocalModel], df: DataFrame) -> DataFrame:
+    local = {place: model for place, model in enumerate(models) if isinstance(model, LocalModel)}
+    if len(pickle.dumps(local)) > BROADCAST_BYTES.of(df.sparkSession):
+        local = {}
+    others: dict[Hashable, dict[int, Model]] = {}
+    for place, model in enumerate(models):
+        if place not in local:
+            others.setdefault(model.shared_pass, {})[place] = model
+    passes = [_predict_by_broadcast(local, df)] if local else []
+    passes += (models[min(group)].predict_together(group, df) for group in others.values())
+    return reduce(DataFrame.unionByName, passes).select(*df.columns, "model_no", "prediction")
+
+
+def _predict_by_broadcast(models: Mapping[int, LocalModel], df: DataFrame) -> DataFrame:
     ship_package(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(models)
+    shared = df.sparkSession.sparkContext.broadcast(list(models.values()))
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def predictions(indicator: pa.Array, features: pa.Array) -> pa.Array:
         rows = FeatureRows.of(indicator, features)
         return to_lists(np.column_stack([model.predict_rows(rows) for model in shared.value]).astype(np.float64))
 
-    return df.select("*", F.posexplode(predictions(*FeatureRows.columns(df))).alias("model_no", "prediction"))
+    return by_model(df, predictions(*FeatureRows.columns(df)), list(models))
+
+
+def by_model(df: DataFrame, predictions: Column, numbers: list[int]) -> DataFrame:
+    """A row with ``model_no`` and ``prediction`` for each entry of an array that follows the order of ``numbers``."""
+    rows = df.select("*", F.posexplode(predictions).alias("model_no", "prediction"))
+    return rows.withColumn("model_no", F.get(F.lit(numbers), "model_no"))
 
 
 class Trial(NamedTuple):

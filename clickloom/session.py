@@ -29,6 +29,8 @@ EXCHANGE_BYTES = Limit("spark.clickloom.exchangeBytes", 64 << 20)
 FIT_EXCHANGE_BYTES = Limit("spark.clickloom.fitExchangeBytes", 128 << 20)
 # Memory for the keys of the blocks that one task works through together, and for their vectors and updates.
 BUNDLE_BYTES = Limit("spark.clickloom.bundleBytes", 256 << 20)
+# Most rows from which one task grows a whole branch of a decision tree, or which it leads down a stored one.
+BRANCH_ROWS = Limit("spark.clickloom.branchRows", 131_072)
 # Largest word list that is compiled into one regular expression; larger ones are joined.
 LEXICON_BYTES = Limit("spark.clickloom.lexiconBytes", 1 << 20)
 # Vectors per searchable chunk in top-k search.

@@ -6,12 +6,15 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from clickloom.jobs import tabular
+from clickloom.models.splitting import Splitter
 from clickloom.models.trees import StoredTree, Tree, fit_trees
-from clickloom.models.tuning import grid, predict_each
-from clickloom.plans.storage import Location
+from clickloom.models.tuning import FeatureRows, grid, predict_each
+from clickloom.plans.fitting import laid_out
+from clickloom.plans.storage import Location, materialize
 from clickloom.queries import classifiers
+from clickloom.session import BRANCH_ROWS, BROADCAST_BYTES
 from clickloom.sources.tables import read_table
-from tests.helpers import assert_rows, plain_split, rows_of
+from tests.helpers import assert_rows, plain_split, rows_of, session_with
 
 
 def made_up_examples(spark):
@@ -42,6 +45,36 @@ def test_trees_that_are_too_large_to_collect_predict_the_same(spark, large, outp
     assert_rows(predict_each([trees[0], stored], many).drop("indicator"), expected)
 
 
+@pytest.mark.parametrize(("classes", "impurity"), [(None, "variance"), (4, "gini"), (4, "entropy")])
+def test_a_tree_grown_and_applied_in_branches_equals_that_of_spark_ml(spark, classes, impurity):
+    session = session_with(spark, {BRANCH_ROWS.key: 5000, BROADCAST_BYTES.key: 0})
+    examples = session.range(24_000).selectExpr(
+        "id",
+        "struct(int(id % 3) AS position, 1D AS value, 3 AS width) AS indicator",
+        "array(sin(id), cos(3 * id), double(id % 5), 1D) AS features",
+        "int(abs(sin(id) + cos(3 * id) + sin(id * id) + id % 3 / 3)) AS label",
+    )
+    train = examples.where("id < 12000")
+    trials = fit_trees(train, "id", classes, grid(impurity=[impurity], max_depth=(1, 9), max_bins=[20]))
+    assert trials[1].model.nodes.select("branch").distinct().count() > 3
+    found = predict_each([trial.model for trial in trials], examples).toPandas().sort_values("id")
+
+    whole = array_to_vector(F.expr("concat(transform(array(0, 1, 2), n -> double(n = indicator.position)), features)"))
+    vectors = materialize(laid_out(train, "id", 12_000)).withColumn("features", whole)
+    estimator = DecisionTreeClassifier if classes else DecisionTreeRegressor
+    for number, depth in enumerate((1, 9)):
+        direct = estimator(impurity=impurity, maxDepth=depth, maxBins=20, seed=42).fit(vectors)
+        expected = direct.transform(examples.withColumn("features", whole)).select("id", "prediction").toPandas()
+        assert found.prediction[found.model_no == number].tolist() == expected.sort_values("id").prediction.tolist()
+
+
+def test_a_category_without_a_threshold_is_never_split_off():
+    splitter = Splitter("gini", 2, 1, [np.array([np.inf, np.inf, 0.5, 0.5])])
+    features = FeatureRows(3, np.array([0, 0, 1, 2]), np.ones(4), np.empty((4, 0)))
+    splits = splitter.branch(0, splitter.binned(features, np.array([1.0, 1.0, 0.0, 0.0])))
+    assert splitter.nodes(splits)["feature"].to_pylist() == [1, -1, -1]
+
+
 def test_page_verdicts(spark, small_tables):
     verdicts = classifiers.page_tree_predict_job(spark, small_tables).toPandas()
     labelled, held_out = verdicts[verdicts.label.notna()], verdicts[verdicts.split.isin(["validation", "test"])]
