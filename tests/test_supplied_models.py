@@ -12,7 +12,7 @@ import pytest
 from clickloom.models.neural import supplied
 from clickloom.models.neural.architectures import ARCHITECTURES
 from clickloom.models.neural.model import ClickModel
-from clickloom.plans.parameters import BroadcastVectors, JoinedVectors
+from clickloom.plans.parameters import BroadcastVectors, JoinedVectors, Vectors
 from clickloom.queries import click_models, histories, streams
 from clickloom.queries.features import DISPLAY_SPEC
 from clickloom.sources.output import Output
@@ -273,3 +273,11 @@ def test_a_model_of_any_size_scores_a_stream_despite_a_stop(request, tiny_tables
     pq.write_table(log[:500], arrivals / "second.parquet")
     streamed = jobs.score_clicks(stream, "line_id", model, output).result().collect()
     assert len(streamed) == len(log) and dict(streamed) == pytest.approx(scores["fnn"].to_dict())
+
+
+def test_imported_models_are_held_one_at_a_time(spark, tiny_tables, monkeypatch):
+    events, load, release = [], Vectors.of, BroadcastVectors.release
+    monkeypatch.setattr(Vectors, "of", lambda *table: events.append("load") or load(*table))
+    monkeypatch.setattr(BroadcastVectors, "release", lambda vectors: events.append("release") or release(vectors))
+    scores = click_models.neural_score_given_weights(spark, tiny_tables)
+    assert events == ["load", "release"] * 16 and scores.select("model").distinct().count() == 16
