@@ -6,8 +6,10 @@ keyed vector, and each step is one pass over the blocks of rows.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +28,8 @@ _INTERCEPT_KEY = 0
 # The multiples of a Newton step that the line search tries. The first wins a tie.
 _STEP_LENGTHS = np.array([1, 1.5, 2, 4, *0.5 ** np.arange(1, 13)])
 _MOST_CONJUGATE_STEPS = 1000
+_PAIRS_AT_ONCE = 1 << 21
+_HESSIAN_CELLS = "stripe INT, places ARRAY<BIGINT>, values ARRAY<DOUBLE>"
 
 
 class _Counts:
@@ -48,10 +52,12 @@ class _Counts:
         return self._product(by_row, self._rows, self._columns, len(self.keys), power)
 
     def per_pair(self, by_row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The two keys of each cell of the matrix's weighted Gram matrix, and the cell's value for each weighting."""
+        """The two keys, the lower first, of each cell of the weighted Gram matrix, and its value for each weighting."""
         sizes = np.bincount(self._rows)[self._rows]
         left = np.arange(len(sizes)).repeat(sizes)
         right = np.arange(len(left)) + (np.searchsorted(self._rows, self._rows) - sizes.cumsum() + sizes)[left]
+        rising = self.keys[self._columns[left]] <= self.keys[self._columns[right]]
+        left, right = left[rising], right[rising]
         amounts = by_row[self._rows[left]] * (self._counts[left] * self._counts[right])[:, None]
         cells, sums = sum_by(self._columns[left] * len(self.keys) + self._columns[right], amounts)
         return self.keys[cells // len(self.keys)], self.keys[cells % len(self.keys)], sums
@@ -166,10 +172,9 @@ class LogisticModels:
         start = RandomStart((0.0,) * models * len(_State._fields), seed=0, dtype=np.float64)
         stride = length = np.zeros(models)
         with _blocks(_keyed(examples, intercept=True), key, "fold") as blocks:
-            vectors = Vectors.for_training([blocks], Merge(np.add, start, len(start.deviations)))
-            pairs = blocks.rows.selectExpr(f"sum(pow(size({KEYS}), 2))").collect()[0][0]
-            few_pairs = pairs * (16 + 8 * models) <= EXCHANGE_BYTES.of(examples.sparkSession)
-            newton = _Newton(blocks, start, loss_weight, few_pairs and isinstance(vectors, BroadcastVectors))
+            widest = Merge(np.add, start, len(start.deviations))
+            placed = partial(Vectors.for_training, [blocks], widest, steps=most_steps)
+            vectors, newton = placed(), _Newton(blocks, start, loss_weight, placed, _hessian_route(blocks, models))
             for step in range(most_steps + 1):
                 vectors = newton.moved(vectors, stride, length)
                 norms = np.sqrt(vectors.total(_search_dots)[0])
@@ -240,14 +245,39 @@ class _Examples(_Counts):
         return -self.signs * misses, misses * _sigmoid(margins)
 
 
+class _Hessian(Enum):
+    """How the products with the Hessian come about: from its collected cells, or else by one pass each."""
+
+    CELLS_BY_BLOCK = auto()
+    SUMMED_CELLS = auto()
+    PASSES = auto()
+
+
+def _hessian_route(blocks: Blocks, models: int) -> _Hessian:
+    """The Hessian has a cell per pair of features that share a row, however many rows they share."""
+    limit, cell_bytes = EXCHANGE_BYTES.of(blocks.rows.sparkSession), 16 + 8 * models
+    rows = blocks.rows.select(F.array_distinct(KEYS).alias("keys"))
+    pairs, longest = rows.selectExpr("sum(pow(size(keys), 2))", "max(size(keys))").collect()[0]
+    if pairs * cell_bytes <= limit:
+        return _Hessian.CELLS_BY_BLOCK
+    if longest**2 * cell_bytes > limit:
+        return _Hessian.PASSES
+    listed = rows.selectExpr("keys", "explode(keys) AS low").selectExpr("low", "explode(keys) AS high")
+    counts = ("approx_count_distinct(xxhash64(low, high))", "approx_count_distinct(low)")
+    cells, keys = listed.where("low <= high").selectExpr(*counts).collect()[0]
+    fits = cells * cell_bytes + keys * 8 * models * len(_State._fields) <= limit
+    return _Hessian.SUMMED_CELLS if fits else _Hessian.PASSES
+
+
 @dataclass(frozen=True)
 class _Newton:
-    """The passes of one Newton step. With ``collect_hessian`` one pass takes the place of one per product."""
+    """The passes of one Newton step. ``placed`` makes vectors for passes over the blocks out of a table."""
 
     blocks: Blocks
     start: RandomStart
     loss_weight: float
-    collect_hessian: bool
+    placed: Callable[[DataFrame], Vectors]
+    hessian: _Hessian
 
     def moved(self, vectors: Vectors, stride: np.ndarray, length: np.ndarray) -> Vectors:
         """Take that ``length`` of the Newton step, and start a new search from the gradient there."""
@@ -270,8 +300,14 @@ class _Newton:
 
     def solved(self, vectors: Vectors, targets: np.ndarray) -> tuple[Vectors, np.ndarray]:
         """The vectors and the last stride of a search whose residuals have shrunk to ``targets``."""
-        if not self.collect_hessian:
+        if self.hessian is _Hessian.PASSES:
             return _conjugate_gradients(vectors, self._multiply, lambda own: own.total(_search_dots), targets)
+        if not isinstance(vectors, BroadcastVectors):
+            local = LocalVectors.from_arrow(vectors.table().toArrow(), vectors.width)
+            found, stride = self.solved(BroadcastVectors(self.blocks.rows.sparkSession, local), targets)
+            table = found.table()
+            found.release()
+            return self.placed(table), stride
         values, stride = _conjugate_gradients(vectors.local.values, self._multiplier(vectors), _search_dots, targets)
         return vectors.replaced(LocalVectors(vectors.local.keys, values)), stride
 
@@ -311,16 +347,26 @@ class _Newton:
     def _multiplier(self, vectors: BroadcastVectors) -> Callable[..., np.ndarray]:
         """What :meth:`_multiply` does, from the non-zero cells of the Hessian, whose number has been checked."""
         loss_weight, keys = self.loss_weight, vectors.local.keys
+        stripes = self.blocks.tasks if self.hessian is _Hessian.SUMMED_CELLS else 1
 
-        def cells(block: pa.Table, own: LocalVectors) -> pa.Table:
-            rows = _Examples(block, own, loss_weight)
+        def portion_cells(portion: pa.Table, own: LocalVectors) -> tuple[np.ndarray, np.ndarray]:
+            rows = _Examples(portion, own, loss_weight)
             left, right, values = rows.per_pair(rows.slopes_and_curvatures(rows.state.weights)[1])
-            places = np.searchsorted(own.keys, left) * len(own.keys) + np.searchsorted(own.keys, right)
-            return pa.table({"places": to_lists(places[None]), "values": to_lists(values.reshape(1, -1))})
+            return np.searchsorted(own.keys, left) * len(own.keys) + np.searchsorted(own.keys, right), values
 
-        parts = vectors.map_blocks(self.blocks, cells, "places ARRAY<BIGINT>, values ARRAY<DOUBLE>").toArrow()
-        places, values = (column.combine_chunks().flatten().to_numpy() for column in parts.columns)
-        places, values = sum_by(places, values.reshape(len(places), -1))
+        def cells(block: pa.Table, own: LocalVectors) -> pa.Table:
+            pairs = np.square(block[KEYS].combine_chunks().value_lengths().to_numpy(), dtype=np.int64).cumsum()
+            cuts = [0, *(np.flatnonzero(np.diff(pairs // _PAIRS_AT_ONCE)) + 1).tolist(), len(block)]
+            parts = [portion_cells(block[first:end], own) for first, end in itertools.pairwise(cuts)]
+            return _cell_rows(*sum_by(*map(np.concatenate, zip(*parts))), stripes)
+
+        parts = vectors.map_blocks(self.blocks, cells, _HESSIAN_CELLS)
+        if self.hessian is _Hessian.SUMMED_CELLS:
+            by_stripe = parts.repartitionById(stripes, "stripe").groupBy("stripe")
+            parts = by_stripe.applyInArrow(lambda own: _cell_rows(*_summed_cells(own)), _HESSIAN_CELLS)
+        places, values = _summed_cells(parts.toArrow())
+        low, high = np.divmod(places, len(keys))
+        places, values = np.append(places, (high * len(keys) + low)[low < high]), np.vstack([values, values[low < high]])
         order = np.argsort(places)
         (left, right), values = np.divmod(places[order], len(keys)), values[order].T.copy()
         starts = np.searchsorted(left, np.arange(len(keys)))
@@ -332,6 +378,21 @@ class _Newton:
         return multiply
 
 
+def _cell_rows(places: np.ndarray, values: np.ndarray, stripes: int = 1) -> pa.Table:
+    """The cells dealt by their places into that many rows at most."""
+    order = np.argsort(places % stripes)
+    used, starts = np.unique(places[order] % stripes, return_index=True)
+    bounds = np.int32([*starts, len(places)])
+    place_lists = pa.ListArray.from_arrays(bounds, places[order])
+    value_lists = pa.ListArray.from_arrays(bounds * values.shape[1], values[order].ravel())
+    return pa.table({"stripe": np.int32(used), "places": place_lists, "values": value_lists})
+
+
+def _summed_cells(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    places, values = (rows[name].combine_chunks().flatten().to_numpy() for name in ("places", "values"))
+    return sum_by(places, values.reshape(len(places), -1))
+
+
 def _conjugate_gradients[States](
     states: States, multiply: Callable[..., States], dots: Callable[[States], np.ndarray], targets: np.ndarray
 ) -> tuple[States, np.ndarray]:

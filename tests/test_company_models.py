@@ -11,7 +11,7 @@ from clickloom.models.counted import FactorizationMachine, LogisticModels
 from clickloom.plans.parameters import BroadcastVectors, JoinedVectors
 from clickloom.queries import companies as queries
 from clickloom.queries.ingestion import company_file
-from clickloom.session import FIT_EXCHANGE_BYTES
+from clickloom.session import EXCHANGE_BYTES, FIT_EXCHANGE_BYTES
 from clickloom.sources.tables import read_table, small_table
 from tests.helpers import plain_auc, plain_sigmoid, run_sql, session_with
 
@@ -85,6 +85,16 @@ def test_each_fold_reaches_the_optimum_of_the_other_folds(request, session, widt
         assert found[:, fold] == pytest.approx(newton_probabilities(x, y, np.arange(120) % 2 != fold, 1000), abs=1e-5)
 
 
+def test_many_rows_of_few_features_need_no_pass_per_product(spark, monkeypatch):
+    monkeypatch.delattr("clickloom.models.counted._Newton._multiply")
+    rows, x, y = random_rows(300)
+    session = session_with(spark, {EXCHANGE_BYTES.key: 2000, FIT_EXCHANGE_BYTES.key: 0})
+    examples = small_table(session, rows, "id INT, label INT, features ARRAY<STRING>")
+    found = LogisticModels.fit(examples, "id").probabilities(examples, "id").toPandas().sort_values("id")
+    expected = newton_probabilities(x, y, y >= 0, 1000)
+    assert np.stack(found.probabilities)[:, 0] == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_fit_that_has_not_converged_raises(spark):
     examples = small_table(spark, random_rows(50)[0], "id INT, label INT, features ARRAY<STRING>")
     with pytest.raises(ArithmeticError, match="not converged"):
