@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from clickloom.models.neural.layers import attend, attend_to_others
-from clickloom.models.neural.tensor import Tensor
+from clickloom.models.neural.tensor import Tensor, permuted
 
 
 @pytest.mark.parametrize("fullest", [0, 1])
@@ -25,3 +25,11 @@ def test_the_gradient_of_a_slice_leaves_a_shared_gradient_alone():
     first = x[:1]
     (x + y + first).mean().backward()
     assert x.gradient.tolist() == [1.5, 0.5] and y.gradient.tolist() == [0.5, 0.5]
+
+
+def test_a_permutation_keeps_rows_in_one_piece_and_returns_each_gradient():
+    x, order = Tensor(np.arange(12.0).reshape(2, 3, 2), tracked=True), np.array([2, 0, 1])
+    y = permuted(x, order, 1)
+    (y * y).mean().backward()
+    assert y.value.flags.c_contiguous and np.array_equal(y.value, x.value[:, order])
+    assert x.gradient == pytest.approx(x.value / 6)
