@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.bloom import USEFUL_KEYS, screen
 from clickloom.plans.lookup import fits_broadcast, lookup
 from clickloom.plans.storage import Location
+from clickloom.session import TEXT_BATCH_BYTES
 from clickloom.sources.tables import table_path
 
 # More than ISO 639-3 has codes. It bounds the size of models that hold something for every language.
@@ -31,6 +32,15 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Set the size of this session's Arrow batches.
+
+    By default a batch of texts grows to 64 MiB, and each task holds several copies of it outside the heap, in the JVM
+    and in its Python worker. A text longer than the bound still travels whole.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES.of(spark))
+
+
 def held_out() -> Column:
     """Whether a row is in the third of the ids that no model learns from. A null id is not."""
     return F.expr("crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3 <=> 1")

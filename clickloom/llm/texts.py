@@ -67,7 +67,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[slice]:
     """Ranges of about ``limit`` bytes of text, which bound a task's memory however large its batches are."""
     settle_worker()
-    return portions(pc.binary_length(texts).to_numpy() + 256, limit)
+    yield from portions(pc.binary_length(texts).to_numpy() + 256, limit)
+    # Workers outlive their stage, and Arrow would keep its freed memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 class TextBatch:

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and ``benchmark`` tables. All but the
-last return the columns that they were given, extra ones included, and give an empty table for an empty one.
+last return the columns that they were given, extra ones included, and give an empty table for an empty one. Those
+that hand texts to Python lower the session's Arrow batch size to ``spark.clickloom.textBatchBytes``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm.corpus import held_out, read_corpus
+from clickloom.llm.corpus import bound_text_batches, held_out, read_corpus
 from clickloom.llm.decontamination import drop_contaminated
 from clickloom.llm.line_templates import Boilerplate
 from clickloom.llm.packing import pack_documents
@@ -29,6 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without usable labels, all rows with words stay. Repeated rows and null ids are judged like any other.
     """
+    bound_text_batches(spark)
     labels = read_corpus(spark, sf_dir, "labels").where(~held_out())
     return QualityClassifier.fit(docs, labels).keep_good(docs)
 
@@ -47,6 +49,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     All texts without words, null among them, are one group.
     """
+    bound_text_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -57,6 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row in sequences of 2,048 tokens. A null or empty text is one end token."""
+    bound_text_batches(spark)
     return pack_documents(docs, SharedTokenizer.load(spark, PACKING_TOKENIZER))
 
 

@@ -1,6 +1,9 @@
+import pyarrow as pa
+
 import corpus_pipeline
+from clickloom.session import TEXT_BATCH_BYTES
 from clickloom.sources.tables import small_table, table_path
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, session_with
 from tests.llm.samples import ODD_ROWS, documents, plain_ids, prose
 
 FOOTER = "Share this page with your friends"
@@ -45,3 +48,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
+
+
+def test_texts_reach_python_whole_and_in_small_batches(spark):
+    session = session_with(spark, {TEXT_BATCH_BYTES.key: 10_000})
+    corpus_pipeline.pack_sequences(session, documents(session, CLEAN[:1]), "")
+    texts = session.range(0, 50, numPartitions=1).selectExpr("repeat('word ', 3000) AS text")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [len("".join(batch["text"].to_pylist()))]}) for batch in batches)
+
+    assert_rows(texts.mapInArrow(sizes, "size BIGINT"), [(15_000,)] * 50)
