@@ -72,7 +72,13 @@ class Splitter:
     def histograms(self, rows: np.ndarray, node: np.ndarray, nodes: int) -> Iterator[Histogram]:
         """One per column. ``node`` is each row's place among that many ``nodes``."""
         labels = rows["label"].astype(np.intp if self.classes else float)
+        if self.classes:
+            groups = node * self.classes + labels
+            totals = np.bincount(groups, minlength=nodes * self.classes).reshape(nodes, self.classes)
         for thresholds, codes in zip(self.thresholds, [rows["indicator"], *np.ascontiguousarray(rows["dense"].T)]):
+            if self.classes and nodes * len(thresholds) <= len(rows):
+                yield _class_counts(codes, len(thresholds), groups, totals)
+                continue
             cells, places = _occupied(node * len(thresholds) + codes, nodes * len(thresholds))
             if self.classes:
                 counts = np.bincount(places * self.classes + labels, minlength=len(cells) * self.classes)
@@ -95,6 +101,8 @@ class Splitter:
             left_rows = self._sizes(left)
             divides = (left_rows > 0) & (left_rows < sizes[node]) & np.isfinite(self.thresholds[column][bins])
             usable = np.flatnonzero(divides & growing[node])
+            if not len(usable):
+                continue
             node, bins, left, left_rows = node[usable], bins[usable], left[usable], left_rows[usable]
             gain = impurities[node] - left_rows / sizes[node] * self._impurities(left)
             gain -= (sizes[node] - left_rows) / sizes[node] * self._impurities(totals[node] - left)
@@ -169,6 +177,21 @@ def _goes_right(rows: np.ndarray, chosen: np.ndarray, splits: np.ndarray, node:
     return right
 
 
+def _class_counts(codes: np.ndarray, bins: int, groups: np.ndarray, totals: np.ndarray) -> Histogram:
+    """The histogram of a column with few cells. ``groups`` is each row's place in the ``totals`` by node and class.
+
+    The first bin holds what the others leave of the totals, so a flag costs only as much as the rows that set it.
+    """
+    if 2 * np.count_nonzero(codes) < len(codes):
+        raised = np.flatnonzero(codes != 0)
+        codes, groups = codes[raised], groups[raised]
+    counts = np.bincount(codes * np.intp(totals.size) + groups, minlength=bins * totals.size).reshape(-1, *totals.shape)
+    counts[0] = totals - counts[1:].sum(0)
+    counts = counts.swapaxes(0, 1).reshape(-1, totals.shape[1])
+    cells = np.flatnonzero(np.einsum("ij->i", counts))
+    return cells, counts.take(cells, 0).astype(float)
+
+
 def _occupied(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells in rising order, and each one's place among them. A well filled range needs no sorting."""
     if size > 16 * len(cells):
