@@ -17,7 +17,7 @@ from clickloom.plans.blocks import KEYS, Blocks, distinct_keys
 from clickloom.plans.parameters import BroadcastVectors, JoinedVectors, Merge, RandomStart, Report, Vectors
 from clickloom.session import BUNDLE_BYTES, EXCHANGE_BYTES
 from clickloom.sources.tables import read_table, small_table
-from tests.helpers import assert_rows, plain_sigmoid, session_with
+from tests.helpers import assert_rows, plain_sigmoid, plan_of, rows_of, session_with
 
 SPEC = FeatureSpec.of(["hot", "rare"], ["price"]).plus(Field("tags", "multi", shape=(2,), buckets=5))
 MODEL = DeepFM(hidden_units=(4,), batch_norm=True, dropout=0.1)
@@ -229,3 +229,12 @@ def test_bundles_give_the_sums_of_single_blocks_and_store_a_row_per_shard(spark,
 def test_bundles_are_no_larger_than_memory_allows(spark):
     blocks = Blocks(shared_key_rows(spark), ["id"], 4000, block_rows=20, key_bytes=BUNDLE_BYTES.default // 100)
     assert 2 <= blocks.count / blocks.bundles <= 3
+
+
+def test_examples_are_scored_in_the_blocks_that_they_lie_in(examples):
+    examples = examples.withColumn("split", F.expr("IF(id = 1, NULL, split)"))
+    with Trainer.of(examples, ["id"], SPEC, replace(SHORT, epochs=1)) as trainer:
+        model, _ = trainer.fit(MODEL)
+        scores = trainer.scores(model)
+        assert plan_of(scores).count("InMemoryTableScan") == 2
+        assert_rows(scores, rows_of(model.score(examples, ["id"], ["split", "label"])))
