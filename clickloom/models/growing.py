@@ -29,6 +29,8 @@ _LEAST_SAMPLE = 10_000
 _SAMPLE_SEED = 444_206_279
 # A further pass over the table takes longer than growing a branch of this many rows.
 _QUICK_BRANCH_ROWS = 16_384
+# The binned rows that one task counts in a pass. They are so compact that a smaller task is mostly start-up.
+_COUNTED_BYTES = 16 << 20
 _PACKED = "id BIGINT, packed BINARY"
 
 
@@ -63,7 +65,11 @@ def grow_tree(train: DataFrame, size: int, classes: int | None, impurity: str, d
 
     binned = train.mapInArrow(to_bins, _PACKED).persist()
     try:
-        top = _large_nodes(binned, splitter, size, branch_rows)
+        counted = binned.coalesce(1 + size * splitter.row_type.itemsize // _COUNTED_BYTES)
+        if size > branch_rows:
+            # Binning is the costly pass, so it fills the cache with all of its own tasks.
+            binned.count()
+        top = _large_nodes(counted, splitter, size, branch_rows)
         branches = binned.mapInArrow(to_branches, _PACKED) if len(top) else binned
         by_branch = branches.repartition(1 + 2 * size // branch_rows, "id").groupBy("id")
         nodes = by_branch.applyInArrow(grow_branch, NODES_SCHEMA)

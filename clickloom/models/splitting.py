@@ -160,13 +160,13 @@ class Splitter:
 
 def descend(rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """The node at which each binned row runs out of these splits, which are listed by rising id."""
-    splits = splits[splits["column"] >= 0]
-    ids, at, walking = np.append(splits["id"], -1), np.zeros(len(rows), np.int64), np.arange(len(rows))
-    while len(walking):
-        node = np.searchsorted(ids[:-1], at[walking])
-        inner = ids[node] == at[walking]
-        walking = walking[inner]
-        at[walking] = 2 * at[walking] + 1 + _goes_right(rows, walking, splits, node[inner])
+    at, waiting = np.zeros(len(rows), np.int64), {0: np.arange(len(rows))}
+    for node, column, code in splits[splits["column"] >= 0][["id", "column", "bin"]].tolist():
+        if len(own := waiting.pop(node, ())):
+            right = rows["dense"][:, column - 1][own] > code if column else rows["indicator"][own] == code
+            waiting[2 * node + 1], waiting[2 * node + 2] = own.compress(~right), own.compress(right)
+    for node, own in waiting.items():
+        at[own] = node
     return at
 
 
