@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterable, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,16 @@ def session_with(spark: SparkSession, settings: dict) -> SparkSession:
     return session
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that ``work`` holds at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over views of the tables in a folder."""
     with duckdb.connect() as connection:
