@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from clickloom.models.neural.layers import pair_sides
-from clickloom.models.neural.tensor import Tensor, max_pooled, pair_dots
+from clickloom.models.neural.tensor import Tensor, concat, max_pooled, pair_dots
+from tests.helpers import peak_bytes
 
 
 @pytest.mark.parametrize("count", [2, 22, 79])
@@ -40,3 +41,24 @@ def test_pooling_passes_its_gradient_to_the_first_maximum_of_each_whole_window(w
     first = windows.argmax(2, keepdims=True) == np.arange(width)[:, None]
     assert np.array_equal(pooled.value, windows.max(2))
     assert np.array_equal(x.gradient[:, :end], first.reshape(4, end, 5)) and not x.gradient[:, end:].any()
+
+
+@pytest.mark.parametrize("count", [1, 2, 79])
+def test_fields_can_share_one_array_with_their_pair_dots(count):
+    random = np.random.default_rng(0)
+    values = random.normal(size=(23, count, 4))
+    own, plain = Tensor(values, tracked=True), Tensor(values, tracked=True)
+    found, expected = pair_dots(own, with_fields=True), concat([plain.flat(), pair_dots(plain)])
+    slopes = random.normal(size=expected.shape)
+    for result in (found, expected):
+        (result * slopes).mean().backward()
+    assert np.array_equal(found.value, expected.value) and np.array_equal(own.gradient, plain.gradient)
+
+
+def test_pooling_never_holds_both_sides_of_all_windows():
+    x = Tensor(np.random.default_rng(0).normal(size=(2000, 39, 14)), tracked=True)
+    pooled, windows = max_pooled(x, 2), x.value[:, :38].reshape(2000, 19, 2, 14)
+    assert peak_bytes(lambda: max_pooled(x, 2)) < 1.5 * pooled.value.nbytes
+    pooled.reshape(-1).sum(0).backward()
+    assert np.array_equal(pooled.value, windows.max(2))
+    assert np.array_equal(x.gradient[:, :38].reshape(windows.shape), windows == windows.max(2, keepdims=True))
