@@ -12,7 +12,9 @@ from clickloom.models.neural.recurrence import Steps, gated_states
 from clickloom.models.neural.tensor import (
     Tensor,
     affine,
+    cached_pieces,
     concat,
+    jointly,
     largest,
     placed,
     relu,
@@ -223,11 +225,53 @@ def _hard_sigmoid(x: Tensor) -> Tensor:
 
 
 def attend(queries: Tensor, keys: Tensor, values: Tensor, heads: int, visible: np.ndarray | None = None) -> Tensor:
-    """Multi-head attention on ``(rows, places, width)``. ``visible`` is ``(rows, 1, key place, query place)``."""
+    """Multi-head attention on ``(rows, places, width)``. ``visible`` is ``(rows, 1, key place, query place)``.
+
+    A few rows are weighed at a time. The key place is the outermost axis of their weights, so that the softmax over it
+    works on long runs of numbers.
+    """
     rows, places, width = queries.shape
-    queries, keys, values = (x.swap(1, 2).reshape(rows, heads, -1, places) for x in (queries, keys, values))
-    weights = softmax(keys.swap(2, 3) @ queries, 2, visible)
-    return (values @ weights).reshape(rows, width, places).swap(1, 2)
+    dtype, tracked = values.value.dtype, queries.tracked or keys.tracked or values.tracked
+
+    def by_head(x: np.ndarray) -> np.ndarray:
+        return x.reshape(len(x), places, heads, width // heads).swapaxes(1, 2)
+
+    def by_row(weights: np.ndarray) -> np.ndarray:
+        return weights.transpose(1, 2, 0, 3)
+
+    def by_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        products = np.empty((places, len(left), heads, places), dtype)
+        np.matmul(left, right, out=by_row(products))
+        return products
+
+    attended, kept = np.empty(values.shape, dtype), []
+    for at in cached_pieces(rows, heads * places**2):
+        query, value = (np.ascontiguousarray(by_head(x.value[at]).mT) for x in (queries, values))
+        weights = by_key(by_head(keys.value[at]), query)
+        if visible is not None:
+            np.copyto(by_row(weights), -(2.0**32), where=~visible[at])
+        weights -= weights.max(0)
+        np.exp(weights, out=weights)
+        weights /= weights.sum(0)
+        by_head(attended[at])[:] = (value @ by_row(weights)).mT
+        if tracked:
+            kept.append((at, weights))
+
+    def pass_back(gradient):
+        of_queries, of_keys, of_values = np.empty((3, *attended.shape), dtype)
+        for at, weights in kept:
+            own = by_head(gradient[at])
+            np.matmul(by_row(weights), own, out=by_head(of_values[at]))
+            of_scores = by_key(by_head(values.value[at]), np.ascontiguousarray(own.mT))
+            of_scores -= (of_scores * weights).sum(0)
+            of_scores *= weights
+            if visible is not None:
+                np.copyto(by_row(of_scores), 0, where=~visible[at])
+            np.matmul(by_row(of_scores), by_head(queries.value[at]), out=by_head(of_keys[at]))
+            np.matmul(by_row(of_scores).mT, by_head(keys.value[at]), out=by_head(of_queries[at]))
+        return of_queries, of_keys, of_values
+
+    return jointly(attended, [queries, keys, values], pass_back)
 
 
 def attend_to_others(queries: Tensor, keys: Tensor, values: Tensor, heads: int, filled: np.ndarray) -> Tensor:
