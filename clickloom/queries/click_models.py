@@ -192,11 +192,12 @@ def multi_value_ctr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     files = write_csv(output, "log", exported)
     log = read_click_log(spark, files, "clicked", "discount", "impression_id", [TAGS], "shown_at")
-    log = materialize(log.withColumn("impression_id", F.col("impression_id").cast("bigint")).fillna("0").distinct())
+    log = materialize(log.withColumn("impression_id", F.col("impression_id").cast("bigint")).fillna("0"))
     spec = FeatureSpec.of(shoppers.ID_FIELDS).plus(Field("discount", "dense", scaled=False), TAGS.field)
     scores = jobs.model_click_log(log, ["impression_id"], spec, models.DeepFM(), output, time="shown_at")
-    tagged = scores.join(log.select("impression_id", TAGS.name), "impression_id")
-    return tagged.select("impression_id", "split", "label", TAGS.name, "score")
+    # The job drops redelivered rows itself. For the tags, one shuffle serves both that and the join.
+    tags = log.select("impression_id", TAGS.name).repartition("impression_id").distinct()
+    return scores.join(tags, "impression_id").select("impression_id", "split", "label", TAGS.name, "score")
 
 
 def neural_score_given_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
