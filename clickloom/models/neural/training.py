@@ -159,7 +159,7 @@ class Trainer:
                 raise ValueError(f"{state.path} holds a training run on other data or with other parameters")
             resumed = ClickModel.load(state)
             table, layers, epochs = resumed.vectors.table(), resumed.layers, [Epoch(*e) for e in saved.note["epochs"]]
-        vectors = Vectors.for_training(self.train, merge, table, schedule.epochs)
+        vectors = Vectors.for_training(self.train, merge, table, schedule.epochs, self.validation)
         model = ClickModel(self.encoder, network, vectors, layers)
 
         for epoch in range(len(epochs) + 1, schedule.epochs + 1):

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import to_matrix
+from clickloom.functions.literals import array
 from clickloom.functions.values import key_hash
+from clickloom.plans.storage import bucket_labels
 from clickloom.plans.workers import settle_worker, ship_package
 from clickloom.session import BUNDLE_BYTES, EXCHANGE_BYTES, most_tasks
 
@@ -39,7 +41,8 @@ class Blocks:
     """``size`` rows dealt into blocks of up to about ``block_rows`` and ordered within them, by hashes of the row key.
 
     A block that is lost with its executor comes back identical. Inside a ``with`` statement the blocks are cached.
-    Each block is a bundle of its own unless ``key_bytes`` says how much memory a task needs per distinct key.
+    Each block is a bundle of its own unless ``key_bytes`` says how much memory a task needs per distinct key. Then the
+    bundles are ``bucketed``: each is named by a label of its own bucket, so a stored table meets it without a shuffle.
     """
 
     def __init__(
@@ -58,7 +61,10 @@ class Blocks:
         dealt = df.withColumn(BLOCK, block)
         self.bundles = _bundle_count(dealt, self.count, key_bytes) if key_bytes else self.count
         self.tasks = self.bundles if key_bytes else min(self.count, most_tasks(df.sparkSession))
-        bundled = dealt.withColumn(BUNDLE, F.col(BLOCK) % self.bundles).repartitionById(self.tasks, BUNDLE)
+        self.bucketed, bundle = bool(key_bytes), f"{BLOCK} % {self.bundles}"
+        if self.bucketed:
+            bundle = f"{array(map(str, bucket_labels(df.sparkSession, self.bundles)))}[{bundle}]"
+        bundled = self.by_bundle(dealt.withColumn(BUNDLE, F.expr(bundle)))
         # A hash does not compress, so it is worked out behind the shuffle.
         ordered = bundled.withColumn(_ORDER, F.expr(key_hash(row_key, "order")))
         self.rows = ordered.sortWithinPartitions(BUNDLE, BLOCK, _ORDER)
@@ -77,17 +83,21 @@ class Blocks:
         while self._cached:
             self._cached.pop().unpersist()
 
+    def by_bundle(self, rows: DataFrame) -> DataFrame:
+        """Send rows to the tasks of the bundles that they name."""
+        return rows.repartition(self.tasks, BUNDLE) if self.bucketed else rows.repartitionById(self.tasks, BUNDLE)
+
     def map(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return self._groups.applyInArrow(lambda block: task(_prepared(block)), schema)
 
     def map_bundles(
         self, task: Callable[[pa.Table, pa.Table | None], pa.Table], schema: str, others: DataFrame | None = None
     ) -> DataFrame:
-        """Run ``task`` on every bundle and on the rows of ``others`` that carry its number."""
+        """Run ``task`` on every bundle and on the rows of ``others`` that name it, laid out :meth:`by_bundle`."""
         bundles = self.rows.groupBy(BUNDLE)
         if others is None:
             return bundles.applyInArrow(lambda bundle: task(bundle, None), schema)
-        pairs = bundles.cogroup(others.repartitionById(self.tasks, BUNDLE).groupBy(BUNDLE))
+        pairs = bundles.cogroup(others.groupBy(BUNDLE))
         return pairs.applyInArrow(lambda bundle, own: task(bundle, own), schema)
 
     def derived(self, name: object, derive: Callable[[], DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import uuid
 from contextlib import closing
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,6 +100,13 @@ def release_shuffles(spark: SparkSession) -> None:
     getattr(spark._jvm, "java.lang.System").gc()
 
 
+@lru_cache(maxsize=16)
+def bucket_labels(spark: SparkSession, count: int) -> list[int]:
+    """For each bucket a number that Spark hashes to it. The buckets' own numbers would leave a third empty."""
+    candidates = spark.range(0, 64 * count, 1, 1).selectExpr("int(id) AS label", f"pmod(hash(int(id)), {count}) AS n")
+    return [label for _, label in sorted(candidates.groupBy("n").min("label").collect())]
+
+
 class ScratchTable:
     """The state of one step of a loop, as Parquet in the shared folder.
 
