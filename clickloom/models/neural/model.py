@@ -19,7 +19,7 @@ from clickloom.models.neural.layers import KEYED_ROLES
 from clickloom.models.neural.network import PADDING_KEY, VALUES, Network
 from clickloom.operators.scaling import MinMax
 from clickloom.plans.blocks import KEYS, Blocks
-from clickloom.plans.parameters import VECTORS_SCHEMA, LocalVectors, Vectors
+from clickloom.plans.parameters import LocalVectors, Vectors
 from clickloom.plans.storage import Location
 from clickloom.sources.output import new_version, require_latest
 
@@ -110,26 +110,30 @@ class ClickModel:
 
     def save(self, folder: Location, only: bool = True, **notes) -> None:
         """Save encoder, fields and weights together. With ``only``, an existing model raises ``FileExistsError``."""
-        note = {
+        with new_version(folder, self.note() | notes, only) as target:
+            self.vectors.save(target)
+            self.save_layers(target)
+
+    def note(self) -> dict:
+        """What a saved version holds besides the weights."""
+        return {
             "architecture": describe(self.network.architecture),
             "fields": self.encoder.spec.to_dicts(),
             "ranges": self.encoder.scaling.ranges,
-            **notes,
         }
+
+    def save_layers(self, version: Location) -> None:
         layers = io.BytesIO()
         np.savez(layers, **self.network.unflatten(self.layers))
-        with new_version(folder, note, only) as target:
-            self.vectors.table().write.parquet((target / "vectors").path)
-            (target / "layers.npz").create(layers.getvalue())
+        (version / "layers.npz").create(layers.getvalue())
 
     @classmethod
     def load(cls, folder: Location) -> ClickModel:
         version = require_latest(folder)
         encoder = Encoder(FeatureSpec.from_dicts(version.note["fields"]), MinMax(version.note["ranges"]))
         network = Network(build(**version.note["architecture"]), encoder.spec)
-        table = folder.spark.read.schema(VECTORS_SCHEMA).parquet((version.folder / "vectors").path)
         layers = np.load(io.BytesIO((version.folder / "layers.npz").read()))
-        return cls(encoder, network, Vectors.of(table, network.width), network.flatten(dict(layers)))
+        return cls(encoder, network, Vectors.load(version.folder, network.width), network.flatten(dict(layers)))
 
     @classmethod
     def from_weights(

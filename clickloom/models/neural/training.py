@@ -12,7 +12,7 @@ import json
 import math
 import time
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -31,7 +31,7 @@ from clickloom.models.neural.network import LABEL, VALUES, Network
 from clickloom.plans.blocks import BLOCK, BLOCK_ROWS, KEYS, TOTALS_SCHEMA, Blocks
 from clickloom.plans.parameters import LocalVectors, Merge, Report, Vectors, bytes_per_key
 from clickloom.plans.storage import Location, materialize, spread
-from clickloom.sources.output import latest
+from clickloom.sources.output import latest, new_version
 
 # A task holds each vector four times in single precision: as it was, as it is, and Adam's two moments.
 _BYTES_PER_VECTOR_VALUE = 16
@@ -162,27 +162,40 @@ class Trainer:
         vectors = Vectors.for_training(self.train, merge, table, schedule.epochs, self.validation)
         model = ClickModel(self.encoder, network, vectors, layers)
 
+        # A version's note is written last, and so lists the epoch that the version holds.
+        note = model.note() | {"recipe": recipe, "epochs": epochs}
         for epoch in range(len(epochs) + 1, schedule.epochs + 1):
-            started, summed_loss, block_seconds = time.monotonic(), 0.0, 0.0
-            for turn, blocks in enumerate(self.train):
-                task = partial(_train_block, network, model.layers, schedule, (epoch, turn))
-                vectors, totals = model.vectors.step(blocks, task, merge)
-                layers = (model.layers + totals[2:-1] / totals[0]).astype(np.float32)
-                model = replace(model, vectors=vectors, layers=layers)
-                summed_loss += float(totals[1])
-                block_seconds += float(totals[-1])
-            if not math.isfinite(summed_loss):
-                raise FloatingPointError(f"the loss is not finite in epoch {epoch}; check the labels and the rate")
-            if rescore_train:
-                summed_loss = sum(_summed_loss(model, blocks) for blocks in self.train)
-            held_out = self.validation.size
-            validation_loss = _summed_loss(model, self.validation) / held_out if held_out else None
-            train_loss, seconds = summed_loss / self.n_train, time.monotonic() - started
-            epochs.append(Epoch(epoch, self.n_train, held_out, train_loss, validation_loss, seconds, block_seconds))
-            if state:
-                model.save(state, only=False, recipe=recipe, epochs=epochs)
+            with new_version(state, note) if state else nullcontext() as version:
+                model, losses = self._epoch(model, merge, epoch, rescore_train, version)
+                epochs.append(losses)
         return model, epochs
 
+    def _epoch(
+        self, model: ClickModel, merge: Merge, epoch: int, rescore_train: bool, version: Location | None
+    ) -> tuple[ClickModel, Epoch]:
+        """Pass over the train rows once, and save the new weights in ``version`` if there is one."""
+        started, summed_loss, block_seconds = time.monotonic(), 0.0, 0.0
+        for turn, blocks in enumerate(self.train):
+            task = partial(_train_block, model.network, model.layers, self.schedule, (epoch, turn))
+            if version and blocks is self.train[-1]:
+                vectors, totals = model.vectors.saved_step(blocks, task, merge, version)
+            else:
+                vectors, totals = model.vectors.step(blocks, task, merge)
+            layers = (model.layers + totals[2:-1] / totals[0]).astype(np.float32)
+            model = replace(model, vectors=vectors, layers=layers)
+            summed_loss += float(totals[1])
+            block_seconds += float(totals[-1])
+        if not math.isfinite(summed_loss):
+            raise FloatingPointError(f"the loss is not finite in epoch {epoch}; check the labels and the rate")
+        if version:
+            model.save_layers(version)
+        if rescore_train:
+            summed_loss = sum(_summed_loss(model, blocks) for blocks in self.train)
+        held_out = self.validation.size
+        validation_loss = _summed_loss(model, self.validation) / held_out if held_out else None
+        train_loss, seconds = summed_loss / self.n_train, time.monotonic() - started
+        return model, Epoch(epoch, self.n_train, held_out, train_loss, validation_loss, seconds, block_seconds)
+
     def scores(self, model: ClickModel, split: str | None = None) -> DataFrame:
         """``(key..., split, label, score)`` for all examples, or for those of one split."""
         if split is not None:

@@ -34,13 +34,15 @@ from clickloom.functions.arrow import factorize, to_binary, to_lists, to_matrix
 from clickloom.functions.compression import compress, decompress
 from clickloom.functions.literals import array
 from clickloom.plans.blocks import BLOCK, BUNDLE, KEYS, Blocks, blocks_of, distinct_keys
-from clickloom.plans.storage import ScratchTable, bucket_labels, release_shuffles
+from clickloom.plans.storage import Location, ScratchTable, bucket_labels, release_shuffles
 from clickloom.plans.workers import settle_worker, ship_package
 from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, FIT_EXCHANGE_BYTES
 from clickloom.sources.tables import small_table
 
 VECTORS_SCHEMA = "key BIGINT, vector ARRAY<FLOAT>"
 
+# Saved vectors lie in one of these folders: as a ``(key, vector)`` table, or as a step stores them.
+_SAVED_TABLE, _SAVED_PARCELS = "vectors", "parcels"
 # The volume of reports that one task merges.
 _SHARD_BYTES = 32 << 20
 # The volume of reports after which the files of finished shuffles are given back.
@@ -266,6 +268,16 @@ def _table_schema(dtype: type) -> str:
     return VECTORS_SCHEMA.replace("FLOAT", "DOUBLE") if dtype == np.float64 else VECTORS_SCHEMA
 
 
+def _unpacked(parcels: DataFrame, width: int, dtype: type) -> DataFrame:
+    """The ``(key, vector)`` rows in these parcels."""
+    ship_package(parcels.sparkSession)
+
+    def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (LocalVectors.ordered(*_opened(batch, width, dtype)).to_arrow() for batch in batches)
+
+    return parcels.mapInArrow(as_arrays, _table_schema(dtype))
+
+
 def sum_by(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct places, and the sum of the rows of ``amounts`` at each."""
     distinct, rows = factorize(places)
@@ -310,6 +322,18 @@ class Vectors(ABC):
             return BroadcastVectors(spark, LocalVectors.from_arrow(table.toArrow(), width))
         return JoinedVectors(spark, table, width, _shard_count(spark, size))
 
+    @staticmethod
+    def load(folder: Location, width: int) -> Vectors:
+        """The single-precision vectors that :meth:`save` or :meth:`saved_step` left in a folder."""
+        read = folder.spark.read
+        if not (folder / _SAVED_PARCELS).exists():
+            return Vectors.of(read.schema(VECTORS_SCHEMA).parquet((folder / _SAVED_TABLE).path), width)
+        rows = read.schema(_REPORT_ROWS).parquet((folder / _SAVED_PARCELS).path, recursiveFileLookup=True)
+        return Vectors.of(_unpacked(rows.where("NOT is_total"), width, np.float32), width)
+
+    def save(self, folder: Location) -> None:
+        self.table().write.parquet((folder / _SAVED_TABLE).path)
+
     @abstractmethod
     def table(self) -> DataFrame:
         """The vectors as ``(key, vector)``."""
@@ -342,6 +366,14 @@ class Vectors(ABC):
     def step(self, blocks: Blocks, task: Task[Report], merge: Merge) -> tuple[Vectors, np.ndarray]:
         """Sum the reports of all blocks, and return the new vectors and the totals. These vectors are then spent."""
 
+    def saved_step(
+        self, blocks: Blocks, task: Task[Report], merge: Merge, folder: Location
+    ) -> tuple[Vectors, np.ndarray]:
+        """Take a :meth:`step` and save the new vectors. A step that stores them anyway does so in that folder."""
+        vectors, totals = self.step(blocks, task, merge)
+        vectors.save(folder)
+        return vectors, totals
+
     @abstractmethod
     def total(self, summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """A short sum over all vectors, where ``summand`` gives the part of any matrix of them."""
@@ -436,14 +468,9 @@ class JoinedVectors(Vectors):
         self._unpack = lambda parcels: LocalVectors.ordered(*_opened(parcels, width, dtype))
 
     def table(self):
-        unpack, schema = self._unpack, _table_schema(self._dtype)
         if self._rows is None:
-            return small_table(self._spark, [], schema)
-
-        def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (unpack(batch).to_arrow() for batch in batches)
-
-        return self._rows.mapInArrow(as_arrays, schema) if self._packed else self._rows
+            return small_table(self._spark, [], _table_schema(self._dtype))
+        return _unpacked(self._rows, self.width, self._dtype) if self._packed else self._rows
 
     def total(self, summand):
         unpack, nothing = self._unpack, summand(np.empty((0, self.width)))
@@ -469,8 +496,11 @@ class JoinedVectors(Vectors):
         blocks = Blocks(df, row_key, df.count(), multiple_of=cores, key_bytes=bytes_per_key(self.width))
         return self.map_blocks(blocks, task, schema)
 
-    def step(self, blocks, task, merge):
-        return self._merged(self._reports(blocks, task, merge), merge, merge.report_bytes(blocks))
+    def step(self, blocks, task, merge, kept_in: Location | None = None):
+        return self._merged(blocks, self._reports(blocks, task, merge), merge, kept_in)
+
+    def saved_step(self, blocks, task, merge, folder):
+        return self.step(blocks, task, merge, folder / _SAVED_PARCELS)
 
     def _reports(self, blocks: Blocks, task: Task[Report], merge: Merge, own: DataFrame | None = None) -> DataFrame:
         totals = _Totals(merge.totals, self._shards)
@@ -478,7 +508,9 @@ class JoinedVectors(Vectors):
         reports = self._map_bundles(blocks, report, _REPORT_ROWS, own)
         return reports.mapInArrow(totals.combine, _REPORT_ROWS) if blocks.bundles > blocks.tasks else reports
 
-    def _merged(self, reports: DataFrame, merge: Merge, report_bytes: int) -> tuple[JoinedVectors, np.ndarray]:
+    def _merged(
+        self, blocks: Blocks, reports: DataFrame, merge: Merge, kept_in: Location | None
+    ) -> tuple[JoinedVectors, np.ndarray]:
         unpack, dtype, shards, labels = self._unpack, self._dtype, self._shards, self._labels
         totals, shuffled = _Totals(merge.totals, shards), self._shuffled_bytes
         if shuffled > _RELEASE_BYTES:
@@ -498,12 +530,12 @@ class JoinedVectors(Vectors):
             return _table_of([_parcel(shard, vectors.keys, vectors.values, dtype), totals.drained()])
 
         merged = self._grouped(reports).cogroup(self._stored()).applyInArrow(merge_shard, _REPORT_ROWS)
-        result = ScratchTable(self._labelled(merged), "vectors", buckets=(shards, "shard"))
+        result = ScratchTable(self._labelled(merged), "vectors", (shards, "shard"), kept_in)
         if self._scratch:
             self._scratch.drop()
         if merge.totals:
             totals.absorb(result.rows.where("is_total").toArrow())
-        rows, shuffled = result.rows.where("NOT is_total"), shuffled + report_bytes
+        rows, shuffled = result.rows.where("NOT is_total"), shuffled + merge.report_bytes(blocks)
         return JoinedVectors(self._spark, rows, self.width, shards, dtype, result, shuffled), totals.result()
 
     def _parcels(self) -> DataFrame:
@@ -616,7 +648,7 @@ class ResidentVectors(Vectors):
     def _map_rows(self, df, row_key, task, schema):
         return self._joined()._map_rows(df, row_key, task, schema)
 
-    def step(self, blocks, task, merge):
+    def step(self, blocks, task, merge, kept_in: Location | None = None):
         if blocks is not self._home:
             raise ValueError("resident vectors learn only from the blocks that they reside with")
         label = F.expr(f"int(key DIV {self._shared._shards}) - {len(_PARCEL_FORMS)}")
@@ -624,14 +656,17 @@ class ResidentVectors(Vectors):
         reports = self._shared._reports(blocks, task, merge, self._own).persist()
         try:
             resident = reports.where(label >= 0).withColumn(BUNDLE, label)
-            result = ScratchTable(resident, "resident-vectors", buckets=(blocks.tasks, BUNDLE))
-            shared, totals = self._shared._merged(reports.where(label < 0), merge, merge.report_bytes(blocks))
+            result = ScratchTable(resident, "resident-vectors", (blocks.tasks, BUNDLE), kept_in)
+            shared, totals = self._shared._merged(blocks, reports.where(label < 0), merge, kept_in)
         finally:
             reports.unpersist()
         if self._scratch:
             self._scratch.drop()
         return ResidentVectors(shared, blocks, self._held_out, result.rows, result), totals
 
+    def saved_step(self, blocks, task, merge, folder):
+        return self.step(blocks, task, merge, folder / _SAVED_PARCELS)
+
     def _joined(self) -> JoinedVectors:
         """All vectors, for rows that may want any of them."""
         shared = self._shared

@@ -112,24 +112,28 @@ class ScratchTable:
 
     Unlike a checkpoint it gives the planner a true size, where estimates would compound from step to step, and
     it can be dropped as soon as the next step is written. With ``buckets``, their number and a column, the rows can be
-    grouped by that column without a shuffle.
+    grouped by that column without a shuffle. A state that is ``kept_in`` a caller's folder is never dropped.
     """
 
-    def __init__(self, df: DataFrame, purpose: str, buckets: tuple[int, str] | None = None):
+    def __init__(
+        self, df: DataFrame, purpose: str, buckets: tuple[int, str] | None = None, kept_in: Location | None = None
+    ):
         spark = df.sparkSession
-        self._own_folder = scratch(spark, purpose)
+        self._own_folder = None if kept_in else scratch(spark, purpose)
+        path = (kept_in / purpose).qualified() if kept_in else self._own_folder.path
         if buckets:
             name = f"clickloom_{uuid.uuid4().hex}"
-            df.write.bucketBy(*buckets).saveAsTable(name, "parquet", path=self._own_folder.path)
+            df.write.bucketBy(*buckets).saveAsTable(name, "parquet", path=path)
             self.rows = spark.table(name)
             # The rows remember their buckets, and an external table's files outlive its entry in the catalog.
             spark.sql(f"DROP TABLE {name}")
         else:
-            df.write.parquet(self._own_folder.path)
-            self.rows = spark.read.schema(df.schema).parquet(self._own_folder.path)
+            df.write.parquet(path)
+            self.rows = spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:
-        self._own_folder._system.delete(self._own_folder._handle, True)
+        if self._own_folder:
+            self._own_folder._system.delete(self._own_folder._handle, True)
 
 
 def spread(stored: DataFrame) -> DataFrame:

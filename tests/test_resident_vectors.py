@@ -1,10 +1,17 @@
 """Vectors that a single bundle uses stay with it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from clickloom.fields import FeatureSpec
+from clickloom.jobs.click_models import prepared_trainer
+from clickloom.models.neural.architectures import DeepFM
+from clickloom.models.neural.training import Schedule
 from clickloom.plans.blocks import KEYS, Blocks, distinct_keys
 from clickloom.plans.parameters import JoinedVectors, Merge, RandomStart, Report, ResidentVectors, Vectors
+from clickloom.sources.output import versions
 from tests.helpers import plan_of, rows_of
 
 MERGE = Merge(np.add, RandomStart((1.0, 1.0), seed=0), width=2, totals=1)
@@ -49,3 +56,16 @@ def test_rare_vectors_never_reach_the_shards_and_give_the_same_numbers(spark, la
 def test_vectors_that_all_bundles_use_get_no_second_table(large):
     with dealt(large, 0, 800, rare="id % 7") as blocks, dealt(large, 0, 0) as held_out:
         assert isinstance(Vectors.for_training([blocks], MERGE, steps=2, held_out=held_out), JoinedVectors)
+
+
+def test_a_resumable_fit_writes_each_epoch_once_and_keeps_it(large, output):
+    rows = large.range(200).selectExpr("id", "'train' AS split", "int(id % 3 = 0) AS label", "id % 6 AS a", "id AS b")
+    model, schedule = DeepFM(hidden_units=(4,)), Schedule(epochs=3, least_blocks=2)
+    with prepared_trainer(rows, ["id"], FeatureSpec.of("ab"), [model], schedule) as trainer:
+        stopped, _ = replace(trainer, schedule=replace(schedule, epochs=2)).fit(model, output.folder)
+        (resumed, epochs), (unbroken, _) = trainer.fit(model, output.folder), trainer.fit(model)
+    assert isinstance(stopped.vectors, ResidentVectors) and [epoch.epoch for epoch in epochs] == [1, 2, 3]
+    assert rows_of(resumed.vectors.table()) == rows_of(unbroken.vectors.table())
+    assert np.array_equal(resumed.layers, unbroken.layers)
+    saved = [version.folder for version in versions(output.folder)]
+    assert [(folder / "parcels").size() > 0 and "vectors" not in folder.names() for folder in saved] == [True] * 3
