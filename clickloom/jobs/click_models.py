@@ -9,6 +9,7 @@ from __future__ import annotations
 import statistics
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -140,7 +141,7 @@ def compare_models(
         trainers: dict[str, Trainer] = {}
         for sharing in by_encoding.values():
             trainer = caches.enter_context(prepared_trainer(examples, key, spec, sharing.values(), schedule))
-            trainers |= dict.fromkeys(sharing, trainer)
+            trainers |= dict.fromkeys(sharing, replace(trainer, fits=len(architectures)))
         scores, curves = zip(*side_by_side(output.spark, fit, architectures))
     elapsed = max(statistics.fmean(epoch.seconds for epoch in epochs) for epochs in curves)
     work = {name: sum(epoch.block_seconds for epoch in epochs) for name, epochs in zip(architectures, curves)}

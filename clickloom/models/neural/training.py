@@ -90,7 +90,7 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Trainer:
-    """Encoded and cached examples, on which any number of architectures can be fitted."""
+    """Encoded and cached examples, on which any number of architectures can be fitted, ``fits`` of them at a time."""
 
     encoder: Encoder
     encoded: DataFrame
@@ -102,6 +102,7 @@ class Trainer:
     mean_label: float
     binary_labels: bool
     checksum: int
+    fits: int = 1
 
     @classmethod
     @contextmanager
@@ -159,7 +160,7 @@ class Trainer:
                 raise ValueError(f"{state.path} holds a training run on other data or with other parameters")
             resumed = ClickModel.load(state)
             table, layers, epochs = resumed.vectors.table(), resumed.layers, [Epoch(*e) for e in saved.note["epochs"]]
-        vectors = Vectors.for_training(self.train, merge, table, schedule.epochs, self.validation)
+        vectors = Vectors.for_training(self.train, merge, table, schedule.epochs, self.validation, self.fits)
         model = ClickModel(self.encoder, network, vectors, layers)
 
         # A version's note is written last, and so lists the epoch that the version holds.

@@ -10,6 +10,9 @@ is combined before any shuffle. Three strategies bring vectors and blocks togeth
 * :class:`ResidentVectors` in its place where many keys are so rare that a single bundle uses them. Their vectors are
   stored with that bundle and never travel.
 
+Where the latter two train bucketed blocks, a bounded number of hot vectors, which many bundles use, are broadcast
+after each step instead of being served to one bundle after another.
+
 All give the same numbers. The totals of a report, such as the changes to a network's layers, take their own way:
 each task adds up those of its blocks, and a shuffle adds up those of the tasks unless they are few and short.
 """
@@ -27,6 +30,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +40,7 @@ from clickloom.functions.literals import array
 from clickloom.plans.blocks import BLOCK, BUNDLE, KEYS, Blocks, blocks_of, distinct_keys
 from clickloom.plans.storage import Location, ScratchTable, bucket_labels, release_shuffles
 from clickloom.plans.workers import settle_worker, ship_package
-from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, FIT_EXCHANGE_BYTES
+from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, FIT_EXCHANGE_BYTES, HOT_ENTRY_BYTES
 from clickloom.sources.tables import small_table
 
 VECTORS_SCHEMA = "key BIGINT, vector ARRAY<FLOAT>"
@@ -59,9 +63,13 @@ _REQUESTS = pa.schema({"asker": pa.int32(), "key": pa.int64(), "place": pa.int64
 # What a bundle is handed: vectors from the shards, those that reside with it, and the places of keys that may do so.
 _SERVED, _RESIDENT, _LONE = range(3)
 # The place in its shard of a vector that resides with a bundle.
-_IN_NO_SHARD = -1
+_IN_NO_SHARD = -_PLACES
 # The share of requests that resident vectors must spare in order to repay a second table.
 _LEAST_LONE_SHARE = 0.2
+# A shard's hot vectors are stored apart, under its number plus this many times the number of shards.
+_HOT_FORM = 1
+# The bundles that must use a vector in order to repay its way through the application's own process.
+_LEAST_HOT_BUNDLES = 4
 
 
 @dataclass(frozen=True)
@@ -163,6 +171,21 @@ class Merge:
         return blocks.request_count * (8 + np.dtype(self.start.dtype).itemsize * self.width)
 
 
+class _Hot(NamedTuple):
+    """The vectors that every task is sent. They lie last in their shards, so their places count from the end."""
+
+    vectors: LocalVectors
+    stored_at: np.ndarray
+
+    @classmethod
+    def of(cls, parcels: pa.Table, width: int, dtype: type, shards: int) -> _Hot:
+        vectors = LocalVectors.ordered(*_opened(parcels, width, dtype))
+        stored_at = np.arange(len(vectors.keys))
+        for _, at in _by_shard(vectors.keys, shards):
+            stored_at[at] -= at.stop
+        return cls(vectors, stored_at)
+
+
 class _Bundle(NamedTuple):
     """A bundle's rows, their distinct keys, the vectors that there are for them, and where each lies in its shard.
 
@@ -176,17 +199,20 @@ class _Bundle(NamedTuple):
     lone: np.ndarray = np.empty(0, np.int64)
 
     @classmethod
-    def of(cls, rows: pa.Table, handed: pa.Table | None, width: int, dtype: type) -> _Bundle:
+    def of(cls, rows: pa.Table, handed: pa.Table | None, hot: _Hot | None, width: int, dtype: type) -> _Bundle:
         def parcels(kind: int) -> pa.Table | None:
             return handed and handed.filter(pc.equal(handed["kind"], kind))
 
         both_places, served = _opened(parcels(_SERVED), width, dtype)
         resident_keys, resident = _opened(parcels(_RESIDENT), width, dtype)
         keys, (places, stored_at) = distinct_keys(rows), np.divmod(both_places, _PLACES)
-        known = np.append(keys[places], resident_keys)
-        stored_at = np.append(stored_at, np.full(len(resident_keys), _IN_NO_SHARD))
+        parts = [(keys[places], served, stored_at), (resident_keys, resident, np.full(len(resident), _IN_NO_SHARD))]
+        if hot:
+            at, found = hot.vectors.find(keys)
+            parts.append((keys[found], hot.vectors.values[at[found]], hot.stored_at[at[found]]))
+        known, values, stored_at = map(np.concatenate, zip(*parts))
         order = np.argsort(known, kind="stable")
-        vectors = LocalVectors(known[order], np.vstack([served, resident])[order])
+        vectors = LocalVectors(known[order], values[order])
         return cls(rows, keys, vectors, stored_at[order], _opened(parcels(_LONE), 0, np.float32)[0])
 
 
@@ -299,16 +325,21 @@ class Vectors(ABC):
         table: DataFrame | None = None,
         steps: int = 1,
         held_out: Blocks | None = None,
+        fits: int = 1,
     ) -> Vectors:
         """Vectors for so many steps of this kind over ``blocks``, from a ``(key, vector)`` table or from nothing.
 
         A fit that names the ``held_out`` blocks, which read the vectors between its steps, may get resident ones.
+        So many ``fits`` run side by side, and share the volume of hot vectors that one may collect.
         """
         spark, width, dtype = blocks[0].rows.sparkSession, len(merge.start.deviations), merge.start.dtype
         totals = 8 * merge.totals * max(own.tasks for own in blocks)
         reported = sum(map(merge.report_bytes, blocks))
         if reported > EXCHANGE_BYTES.of(spark) or reported * steps > FIT_EXCHANGE_BYTES.of(spark):
-            joined = JoinedVectors(spark, table, width, _shard_count(spark, reported + totals), dtype)
+            hot_bytes = min(HOT_ENTRY_BYTES.of(spark), FIT_EXCHANGE_BYTES.of(spark) // max(1, steps * len(blocks)))
+            most_hot = hot_bytes // fits // (16 + np.dtype(dtype).itemsize * width) if blocks[0].bucketed else 0
+            shards = _shard_count(spark, reported + totals)
+            joined = JoinedVectors(spark, table, width, shards, dtype, most_hot=most_hot)
             may_reside = held_out and table is None and steps > 1 and len(blocks) == 1 and blocks[0].bucketed
             return ResidentVectors.if_worthwhile(joined, blocks[0], held_out) if may_reside else joined
         local = LocalVectors.empty(width, dtype) if table is None else LocalVectors.from_arrow(table.toArrow(), width)
@@ -443,7 +474,8 @@ class BroadcastVectors(Vectors):
 class JoinedVectors(Vectors):
     """Before the first step, ``rows`` is a ``(key, vector)`` table, parcels under their shards' numbers, or None.
 
-    After a step they are one parcel per shard and lie in ``scratch``, which the next step drops.
+    After a step they are one parcel per shard and lie in ``scratch``, which the next step drops. The first step picks
+    up to ``most_hot`` vectors that most bundles report. They get a second parcel, and ``hot`` is their broadcast.
     """
 
     def __init__(
@@ -455,6 +487,8 @@ class JoinedVectors(Vectors):
         dtype: type = np.float32,
         scratch: ScratchTable | None = None,
         shuffled_bytes: int = 0,
+        most_hot: int = 0,
+        hot: Broadcast[_Hot] | None = None,
     ):
         self.width = width
         self._shards = shards
@@ -465,6 +499,9 @@ class JoinedVectors(Vectors):
         self._packed = rows is not None and "is_total" in rows.columns
         self._scratch = scratch
         self._shuffled_bytes = shuffled_bytes
+        self._most_hot = most_hot
+        self._hot = hot
+        self._is_hot = f"key DIV {shards} = {_HOT_FORM}"
         self._unpack = lambda parcels: LocalVectors.ordered(*_opened(parcels, width, dtype))
 
     def table(self):
@@ -512,31 +549,39 @@ class JoinedVectors(Vectors):
         self, blocks: Blocks, reports: DataFrame, merge: Merge, kept_in: Location | None
     ) -> tuple[JoinedVectors, np.ndarray]:
         unpack, dtype, shards, labels = self._unpack, self._dtype, self._shards, self._labels
-        totals, shuffled = _Totals(merge.totals, shards), self._shuffled_bytes
+        totals, shuffled, most_hot = _Totals(merge.totals, shards), self._shuffled_bytes, self._most_hot // shards
         if shuffled > _RELEASE_BYTES:
             release_shuffles(self._spark)
             shuffled = 0
 
         def merge_shard(label: tuple[pa.Scalar], reports: pa.Table, stored: pa.Table) -> pa.Table:
-            shard, vectors, reports = labels.index(label[0].as_py()), unpack(stored), totals.absorb(reports)
-            keys, amounts = [], []
+            shard, reports = labels.index(label[0].as_py()), totals.absorb(reports)
+            numbers = shard, shard + shards * _HOT_FORM
+            served, hot = (unpack(stored.filter(pc.equal(stored["key"], number))) for number in numbers)
+            stored_keys, keys, amounts = np.append(served.keys, hot.keys), [], []
             for form, (by_place, double) in enumerate(_PARCEL_FORMS):
                 parcels = reports.filter(pc.equal(reports["key"], shard + shards * form))
                 names, sums = _opened(parcels, merge.width, np.float64 if double else dtype)
-                keys.append(vectors.keys[names] if by_place else names)
+                keys.append(stored_keys[names] if by_place else names)
                 amounts.append(sums)
             keys, amounts = np.concatenate(keys), np.vstack(amounts)
-            vectors = vectors.merged(keys, amounts, merge)
-            return _table_of([_parcel(shard, vectors.keys, vectors.values, dtype), totals.drained()])
+            new = LocalVectors.ordered(stored_keys, np.vstack([served.values, hot.values])).merged(keys, amounts, merge)
+            is_hot = np.isin(new.keys, _hottest(keys, most_hot) if most_hot else hot.keys, assume_unique=True)
+            parts = zip(numbers, (~is_hot, is_hot) if is_hot.any() else (slice(None),))
+            return _table_of([*(_parcel(n, new.keys[at], new.values[at], dtype) for n, at in parts), totals.drained()])
 
         merged = self._grouped(reports).cogroup(self._stored()).applyInArrow(merge_shard, _REPORT_ROWS)
         result = ScratchTable(self._labelled(merged), "vectors", (shards, "shard"), kept_in)
         if self._scratch:
             self._scratch.drop()
-        if merge.totals:
-            totals.absorb(result.rows.where("is_total").toArrow())
+        hot = None
+        if merge.totals or most_hot or self._hot:
+            parcels = totals.absorb(result.rows.where(f"is_total OR {self._is_hot}").toArrow())
+            hot = self._spark.sparkContext.broadcast(_Hot.of(parcels, self.width, dtype, shards)) if parcels else None
+        if self._hot:
+            self._hot.destroy()
         rows, shuffled = result.rows.where("NOT is_total"), shuffled + merge.report_bytes(blocks)
-        return JoinedVectors(self._spark, rows, self.width, shards, dtype, result, shuffled), totals.result()
+        return JoinedVectors(self._spark, rows, self.width, shards, dtype, result, shuffled, hot=hot), totals.result()
 
     def _parcels(self) -> DataFrame:
         width, dtype, shards = self.width, self._dtype, self._shards
@@ -559,8 +604,9 @@ class JoinedVectors(Vectors):
     def _grouped(self, rows: DataFrame) -> GroupedData:
         return self._sharded(rows).groupBy("shard")
 
-    def _stored(self) -> GroupedData:
-        return self._rows.groupBy("shard") if self._scratch else self._grouped(self._parcels())
+    def _stored(self, wanted: str = "true") -> GroupedData:
+        parcels = self._parcels().where(wanted)
+        return parcels.groupBy("shard") if self._scratch else self._grouped(parcels)
 
     def _requests(self, blocks: Blocks) -> GroupedData:
         """The keys that each bundle wants, by shard."""
@@ -587,7 +633,7 @@ class JoinedVectors(Vectors):
 
         Both sides know the keys, so a vector is served under its places in bundle and shard, which compress far better.
         """
-        unpack, width, dtype = self._unpack, self.width, self._dtype
+        unpack, width, dtype, hot = self._unpack, self.width, self._dtype, self._hot
 
         def serve(asked: pa.Table, stored: pa.Table) -> pa.Table:
             vectors, parcels = unpack(stored), []
@@ -597,12 +643,16 @@ class JoinedVectors(Vectors):
                 parcels.append(_parcel(request["asker"], both_places, vectors.values[places[known]], dtype))
             return _table_of(parcels)
 
+        def run(rows: pa.Table, parcels: pa.Table | None) -> pa.Table:
+            return task(_Bundle.of(rows, parcels, hot and hot.value, width, dtype))
+
         handed = own
         if self._rows is not None:
-            served = self._requests(blocks).cogroup(self._stored()).applyInArrow(serve, _REPORT_ROWS)
+            stored = self._stored(f"NOT {self._is_hot}") if hot else self._stored()
+            served = self._requests(blocks).cogroup(stored).applyInArrow(serve, _REPORT_ROWS)
             served = blocks.by_bundle(served.selectExpr(f"int(key) AS {BUNDLE}", f"{_SERVED} AS kind", "vector"))
             handed = served if own is None else served.union(own)
-        return blocks.map_bundles(lambda rows, parcels: task(_Bundle.of(rows, parcels, width, dtype)), schema, handed)
+        return blocks.map_bundles(run, schema, handed)
 
 
 class ResidentVectors(Vectors):
@@ -673,7 +723,14 @@ class ResidentVectors(Vectors):
         if not self._scratch:
             return shared
         parcels = shared._rows.drop("shard").union(self._scratch.rows.drop(BUNDLE))
-        return JoinedVectors(shared._spark, parcels, self.width, shared._shards, shared._dtype)
+        return JoinedVectors(shared._spark, parcels, self.width, shared._shards, shared._dtype, hot=shared._hot)
+
+
+def _hottest(reported: np.ndarray, most: int) -> np.ndarray:
+    """Up to so many of the keys that enough bundles have reported, the most frequent first."""
+    keys, bundles = np.unique(reported, return_counts=True)
+    first = np.argsort(-bundles, kind="stable")[:most]
+    return keys[first[bundles[first] >= _LEAST_HOT_BUNDLES]]
 
 
 def _lone_places(asked: pa.Table, also_asked: pa.Table) -> pa.Table:
@@ -714,8 +771,8 @@ def _bundle_report(task: Task[Report], merge: Merge, totals: _Totals, shards: in
     for shard, at in _by_shard(keys, shards):
         for form, (by_place, double) in enumerate(_PARCEL_FORMS):
             if (chosen := sent[at] & (stored[at] == by_place) & (too_fine[at] == double)).any():
-                precision = np.float64 if double else dtype
-                parcels.append(_parcel(shard + shards * form, names[at][chosen], sums[at][chosen], precision))
+                own = LocalVectors.ordered(names[at][chosen], sums[at][chosen])
+                parcels.append(_parcel(shard + shards * form, own.keys, own.values, np.float64 if double else dtype))
         if resides[at].any():
             old, changed = keys[at][resides[at] & stored[at]], resides[at] & reported[at]
             new = LocalVectors(old, vectors.take(old)).merged(keys[at][changed], sums[at][changed], merge)

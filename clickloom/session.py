@@ -25,7 +25,7 @@ BROADCAST_BYTES = Limit("spark.clickloom.broadcastBytes", 64 << 20)
 HOT_ENTRY_BYTES = Limit("spark.clickloom.hotEntryBytes", 64 << 20)
 # Largest volume of weight updates per training pass that is summed in the application's own process.
 EXCHANGE_BYTES = Limit("spark.clickloom.exchangeBytes", 64 << 20)
-# The same over all passes of a fit.
+# The same over all passes of a fit. A larger fit collects at most this volume of hot vectors, to broadcast them.
 FIT_EXCHANGE_BYTES = Limit("spark.clickloom.fitExchangeBytes", 128 << 20)
 # Memory for the keys of the blocks that one task works through together, and for their vectors and updates.
 BUNDLE_BYTES = Limit("spark.clickloom.bundleBytes", 256 << 20)
