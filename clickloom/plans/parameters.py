@@ -11,7 +11,8 @@ is combined before any shuffle. Three strategies bring vectors and blocks togeth
   stored with that bundle and never travel.
 
 Where the latter two train bucketed blocks, a bounded number of hot vectors, which many bundles use, are broadcast
-after each step instead of being served to one bundle after another.
+after each step instead of being served to one bundle after another. Bundles that have so much in common also add up
+their reports, a few at a time, ahead of the shuffle.
 
 All give the same numbers. The totals of a report, such as the changes to a network's layers, take their own way:
 each task adds up those of its blocks, and a shuffle adds up those of the tasks unless they are few and short.
@@ -22,6 +23,7 @@ from __future__ import annotations
 import itertools
 import math
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -40,7 +42,7 @@ from clickloom.functions.literals import array
 from clickloom.plans.blocks import BLOCK, BUNDLE, KEYS, Blocks, blocks_of, distinct_keys
 from clickloom.plans.storage import Location, ScratchTable, bucket_labels, release_shuffles
 from clickloom.plans.workers import settle_worker, ship_package
-from clickloom.session import BROADCAST_BYTES, EXCHANGE_BYTES, FIT_EXCHANGE_BYTES, HOT_ENTRY_BYTES
+from clickloom.session import BROADCAST_BYTES, BUNDLE_BYTES, EXCHANGE_BYTES, FIT_EXCHANGE_BYTES, HOT_ENTRY_BYTES
 from clickloom.sources.tables import small_table
 
 VECTORS_SCHEMA = "key BIGINT, vector ARRAY<FLOAT>"
@@ -70,6 +72,8 @@ _LEAST_LONE_SHARE = 0.2
 _HOT_FORM = 1
 # The bundles that must use a vector in order to repay its way through the application's own process.
 _LEAST_HOT_BUNDLES = 4
+# The fewest and the most bundles whose reports one task adds up.
+_COMBINED_BUNDLES = (4, 8)
 
 
 @dataclass(frozen=True)
@@ -534,7 +538,15 @@ class JoinedVectors(Vectors):
         return self.map_blocks(blocks, task, schema)
 
     def step(self, blocks, task, merge, kept_in: Location | None = None):
-        return self._merged(blocks, self._reports(blocks, task, merge), merge, kept_in)
+        reports = self._reports(blocks, task, merge)
+        if not self._hot:
+            return self._merged(blocks, reports, merge, kept_in)
+        try:
+            # All tasks fill the cache, from which fewer then add up the reports.
+            reports.persist().count()
+            return self._merged(blocks, reports, merge, kept_in)
+        finally:
+            reports.unpersist()
 
     def saved_step(self, blocks, task, merge, folder):
         return self.step(blocks, task, merge, folder / _SAVED_PARCELS)
@@ -548,6 +560,7 @@ class JoinedVectors(Vectors):
     def _merged(
         self, blocks: Blocks, reports: DataFrame, merge: Merge, kept_in: Location | None
     ) -> tuple[JoinedVectors, np.ndarray]:
+        """The vectors and the totals after these reports, which must lie in the cache if any vectors are hot."""
         unpack, dtype, shards, labels = self._unpack, self._dtype, self._shards, self._labels
         totals, shuffled, most_hot = _Totals(merge.totals, shards), self._shuffled_bytes, self._most_hot // shards
         if shuffled > _RELEASE_BYTES:
@@ -570,6 +583,10 @@ class JoinedVectors(Vectors):
             parts = zip(numbers, (~is_hot, is_hot) if is_hot.any() else (slice(None),))
             return _table_of([*(_parcel(n, new.keys[at], new.values[at], dtype) for n, at in parts), totals.drained()])
 
+        if self._hot:
+            together = np.clip(blocks.tasks // self._spark.sparkContext.defaultParallelism, *_COMBINED_BUNDLES)
+            combine = partial(_combined_reports, merge, shards, BUNDLE_BYTES.of(self._spark) // 2)
+            reports = reports.coalesce(max(2, math.ceil(blocks.tasks / together))).mapInArrow(combine, _REPORT_ROWS)
         merged = self._grouped(reports).cogroup(self._stored()).applyInArrow(merge_shard, _REPORT_ROWS)
         result = ScratchTable(self._labelled(merged), "vectors", (shards, "shard"), kept_in)
         if self._scratch:
@@ -726,6 +743,41 @@ class ResidentVectors(Vectors):
         return JoinedVectors(shared._spark, parcels, self.width, shared._shards, shared._dtype, hot=shared._hot)
 
 
+def _combined_reports(
+    merge: Merge, shards: int, most_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The reports of several bundles, added up whenever ``most_bytes`` of them have gathered."""
+    totals, gathered = _Totals(merge.totals, shards), []
+    for reports in batches:
+        gathered.append(totals.absorb(reports))
+        if sum(rows.nbytes for rows in gathered) >= most_bytes:
+            yield from _summed_parcels(gathered, merge, shards)
+            gathered = []
+    yield from _summed_parcels(gathered, merge, shards)
+    yield totals.drained()
+
+
+def _summed_parcels(reports: Iterable[pa.RecordBatch], merge: Merge, shards: int) -> Iterator[pa.RecordBatch]:
+    """These parcels with each key once. They are opened a shard at a time, and no sum is rounded."""
+    dtype, alike = merge.start.dtype, defaultdict(list)
+    precisions = dtype, np.float64
+    for rows in reports:
+        for number, parcel in zip(rows["key"].to_pylist(), rows["vector"]):
+            by_place, double = _PARCEL_FORMS[number // shards]
+            alike[number % shards, by_place].append((parcel.as_buffer(), merge.width, precisions[double]))
+    for (shard, by_place), parcels in alike.items():
+        names, amounts = zip(*itertools.starmap(decompress, parcels))
+        distinct = np.sort(pa.array(np.concatenate(names)).unique())
+        sums = np.zeros((len(distinct), merge.width))
+        for own, amount in zip(names, amounts):
+            sums[np.searchsorted(distinct, own)] += amount
+        too_fine = (sums != sums.astype(dtype)).any(axis=1)
+        for double in (False, True):
+            if (chosen := too_fine == double).any():
+                number = shard + shards * _PARCEL_FORMS.index((by_place, double))
+                yield _parcel(number, distinct[chosen], sums[chosen], precisions[double])
+
+
 def _hottest(reported: np.ndarray, most: int) -> np.ndarray:
     """Up to so many of the keys that enough bundles have reported, the most frequent first."""
     keys, bundles = np.unique(reported, return_counts=True)
