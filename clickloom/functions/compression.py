@@ -1,4 +1,4 @@
-"""Lossless compression of keyed vectors inside tasks."""
+"""Lossless compression of keyed vectors and of tables inside tasks."""
 
 from __future__ import annotations
 
@@ -33,3 +33,16 @@ def decompress(packed: bytes | pa.Buffer, width: int, dtype: type) -> tuple[np.n
     for plane, (first, end) in zip([*steps.T, *values.T], spans):
         plane[:] = np.frombuffer(codec.decompress(packed[first:end], len(plane)), np.uint8)
     return steps.view(np.int64).cumsum(), values.view(dtype).reshape(width, count).T.copy()
+
+
+def compress_table(rows: pa.Table) -> bytes:
+    """Rows of any schema, compressed column by column."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def decompress_table(packed: bytes | pa.Buffer) -> pa.Table:
+    """The rows that :func:`compress_table` was given."""
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

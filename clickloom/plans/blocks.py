@@ -2,6 +2,7 @@
 
 Rows are dealt at random, so a hot value never makes a large block, and a task can hold a block as NumPy arrays.
 Blocks have many keys in common, so those that one task works through form a bundle, which asks for each key once.
+For the same reason a bundle's rows compress well by column, so they are shuffled and cached in such packs.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 import itertools
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import to_matrix
+from clickloom.functions.compression import compress_table, decompress_table
 from clickloom.functions.literals import array
 from clickloom.functions.values import key_hash
 from clickloom.plans.storage import bucket_labels
@@ -33,6 +36,11 @@ TOTALS_SCHEMA = "totals ARRAY<DOUBLE>"
 CELLS_SCHEMA = "place BIGINT, value DOUBLE"
 
 _ORDER = "_order"
+_PACK = "_pack"
+# The rows that a task gathers before it cuts them into one pack per bundle.
+_GATHERED_BYTES = 32 << 20
+# With more bundles than this, packs would be too short to repay their headers.
+_MOST_PACKED_BUNDLES = 1024
 # The numbers of blocks per bundle whose memory is measured.
 _BUNDLE_SIZES = (2, 3, 4, 6, 8, 12, 16, 24)
 
@@ -64,10 +72,13 @@ class Blocks:
         self.bucketed, bundle = bool(key_bytes), f"{BLOCK} % {self.bundles}"
         if self.bucketed:
             bundle = f"{array(map(str, bucket_labels(df.sparkSession, self.bundles)))}[{bundle}]"
-        bundled = self.by_bundle(dealt.withColumn(BUNDLE, F.expr(bundle)))
-        # A hash does not compress, so it is worked out behind the shuffle.
-        ordered = bundled.withColumn(_ORDER, F.expr(key_hash(row_key, "order")))
-        self.rows = ordered.sortWithinPartitions(BUNDLE, BLOCK, _ORDER)
+        bundled, order = dealt.withColumn(BUNDLE, F.expr(bundle)), F.expr(key_hash(row_key, "order"))
+        # A hash does not compress, so for plain rows it is worked out behind the shuffle.
+        self.rows = self.by_bundle(bundled).withColumn(_ORDER, order).sortWithinPartitions(BUNDLE, BLOCK, _ORDER)
+        self._stored, self._packed = self.rows, self.bucketed and self.bundles <= _MOST_PACKED_BUNDLES
+        if self._packed:
+            packs = bundled.withColumn(_ORDER, order).mapInArrow(_packs, f"{BUNDLE} INT, {_PACK} BINARY")
+            self._stored = self.by_bundle(packs).sortWithinPartitions(BUNDLE)
         self._groups = self.rows.groupBy(BUNDLE, BLOCK)
         self._cached: list[DataFrame] = []
         self._derived: dict[object, DataFrame] = {}
@@ -76,7 +87,7 @@ class Blocks:
         self._deriving = threading.Lock()
 
     def __enter__(self) -> Blocks:
-        self._cached.append(self.rows.persist())
+        self._cached.append(self._stored.persist())
         return self
 
     def __exit__(self, *error) -> None:
@@ -88,17 +99,28 @@ class Blocks:
         return rows.repartition(self.tasks, BUNDLE) if self.bucketed else rows.repartitionById(self.tasks, BUNDLE)
 
     def map(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return self._groups.applyInArrow(lambda block: task(_prepared(block)), schema)
+        if not self._packed:
+            return self._groups.applyInArrow(lambda block: task(_prepared(block)), schema)
+
+        def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if packs := [pack for batch in batches for pack in batch[_PACK]]:
+                for block in blocks_of(_unpacked(packs)):
+                    yield from task(block).to_batches()
+
+        return self._stored.mapInArrow(each_block, schema)
 
     def map_bundles(
         self, task: Callable[[pa.Table, pa.Table | None], pa.Table], schema: str, others: DataFrame | None = None
     ) -> DataFrame:
         """Run ``task`` on every bundle and on the rows of ``others`` that name it, laid out :meth:`by_bundle`."""
-        bundles = self.rows.groupBy(BUNDLE)
+        bundles, packed = self._stored.groupBy(BUNDLE), self._packed
+
+        def run(stored: pa.Table, own: pa.Table | None) -> pa.Table:
+            return task(_unpacked(stored[_PACK]) if packed else stored, own)
+
         if others is None:
-            return bundles.applyInArrow(lambda bundle: task(bundle, None), schema)
-        pairs = bundles.cogroup(others.groupBy(BUNDLE))
-        return pairs.applyInArrow(lambda bundle, own: task(bundle, own), schema)
+            return bundles.applyInArrow(lambda stored: run(stored, None), schema)
+        return bundles.cogroup(others.groupBy(BUNDLE)).applyInArrow(run, schema)
 
     def derived(self, name: object, derive: Callable[[], DataFrame]) -> DataFrame:
         """A table that follows from the blocks alone. It is cached under its name if the blocks are."""
@@ -141,8 +163,40 @@ def blocks_of(bundle: pa.Table) -> Iterator[pa.Table]:
     """The blocks of a bundle, each in its fixed order."""
     if (np.diff(bundle[BLOCK].to_numpy()) < 0).any():
         bundle = bundle.sort_by(BLOCK)
-    cuts = np.flatnonzero(np.diff(bundle[BLOCK].to_numpy())) + 1
-    return (_prepared(bundle[first:end]) for first, end in itertools.pairwise([0, *cuts.tolist(), len(bundle)]))
+    return (_prepared(block) for _, block in _runs(bundle, BLOCK))
+
+
+def _runs(rows: pa.Table, column: str) -> Iterator[tuple[int, pa.Table]]:
+    """Each stretch of rows with one value in the column, after that value."""
+    values = rows[column].to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(rows)]
+    return ((int(values[first]), rows[first:end]) for first, end in itertools.pairwise(cuts) if end > first)
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """These rows as compressed packs, each of one bundle and sorted by block."""
+    gathered, size = defaultdict(list), 0
+
+    def drained() -> pa.RecordBatch:
+        labels = list(gathered)
+        packs = [compress_table(pa.concat_tables(gathered.pop(label)).sort_by(BLOCK)) for label in labels]
+        return pa.record_batch({BUNDLE: pa.array(labels, pa.int32()), _PACK: pa.array(packs, pa.binary())})
+
+    settle_worker()
+    for batch in batches:
+        for label, rows in _runs(pa.table(batch).sort_by(BUNDLE), BUNDLE):
+            gathered[label].append(rows)
+        size += batch.nbytes
+        if size >= _GATHERED_BYTES:
+            yield drained()
+            size = 0
+    yield drained()
+
+
+def _unpacked(packs: Iterable[pa.BinaryScalar]) -> pa.Table:
+    """The rows of these packs by rising block, without a second copy of them."""
+    runs = (run for pack in packs for run in _runs(decompress_table(pack.as_buffer()), BLOCK))
+    return pa.concat_tables(rows for _, rows in sorted(runs, key=lambda run: run[0]))
 
 
 def _bundle_count(dealt: DataFrame, blocks: int, key_bytes: int) -> int:
