@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from clickloom.functions.arrow import to_lists
+from clickloom.functions.arrow import held_back, to_lists
 from clickloom.plans import blocks
 from clickloom.plans.blocks import BLOCK, BUNDLE, KEYS, Blocks, blocks_of
 from tests.helpers import rows_of
@@ -42,3 +42,15 @@ def test_packs_are_small_and_leave_a_task_as_it_reads(monkeypatch):
     assert len(packs) == 3 * 2 and packs.nbytes < rows.nbytes / 3
     found = blocks._unpacked(packs[blocks._PACK])
     assert found.equals(rows.sort_by(BLOCK))
+
+
+def test_packs_wait_for_the_end_of_the_input_as_far_as_memory_allows():
+    def batches():
+        for number in range(5):
+            read.append(number)
+            yield pa.record_batch({"number": [number]})
+
+    for most_bytes, expected in ((1000, [5] * 5), (16, [2, 2, 4, 4, 5])):
+        read = []
+        found = [(batch["number"][0].as_py(), len(read)) for batch in held_back(batches(), most_bytes)]
+        assert found == list(enumerate(expected))
