@@ -12,6 +12,7 @@ from tests.helpers import assert_rows, rows_of, session_with
 SCHEDULE = Schedule(epochs=2)
 CASES = {
     "wide_deep": (models.WideDeep(hidden_units=(4,)), FeatureSpec.of("ab", "c")),
+    "nfm": (models.NFM(hidden_units=(4,)), FeatureSpec.of("ab", "c")),
 }
 
 
