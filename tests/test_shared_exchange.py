@@ -14,6 +14,7 @@ CASES = {
     "wide_deep": (models.WideDeep(hidden_units=(4,)), FeatureSpec.of("ab", "c")),
     "nfm": (models.NFM(hidden_units=(4,)), FeatureSpec.of("ab", "c")),
     "regression": (models.DeepFM(hidden_units=(4,), task="regression"), FeatureSpec.of("ab")),
+    "hashed": (models.DeepFM(hidden_units=(4,)), FeatureSpec.of("ab", buckets=20)),
 }
 
 
